@@ -1,0 +1,45 @@
+"""Folder operations on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path object behind a location."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it doesn't exist."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def list_data(spark: SparkSession, path: str) -> list[str]:
+    """:func:`list_names` without the markers and bookkeeping that Spark's readers skip."""
+    return [name for name in list_names(spark, path) if not name.startswith(("_", "."))]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless the path exists."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        system.mkdirs(location)
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    system, location = resolve(spark, path)
+    system.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system."""
+    system, location = resolve(spark, source)
+    if not system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")

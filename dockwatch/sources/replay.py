@@ -1,0 +1,65 @@
+"""Playing a stored log back as a stream, to reprocess history with the live jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from dockwatch.functions.times import instant
+from dockwatch.sources import files
+from dockwatch.sources.scratch import scratch_folder
+from dockwatch.streaming.control import catch_up, stopping
+
+DEFAULT_BATCHES = 3
+
+
+class Replay:
+    """A log that reaches a file stream batch by batch.
+
+    The log is written once, in parallel, with a folder per batch. Releasing a batch moves its
+    folder into the stream's view, so a batch can have any number of files and still arrives whole.
+    """
+
+    def __init__(self, log: DataFrame, batch_number: Column, batches: int) -> None:
+        self._spark = log.sparkSession
+        self._schema = log.schema
+        self._folder = scratch_folder(self._spark, "replay")
+        self._unreleased = [f"batch={number}" for number in range(batches)]
+        log.withColumn("batch", batch_number).write.partitionBy("batch").parquet(f"{self._folder}/held")
+        files.make_folder(self._spark, f"{self._folder}/released")
+
+    @classmethod
+    def in_order(cls, log: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES) -> Replay:
+        """Cut a log into batches of about equal size along a whole-number or timestamp column."""
+        position = F.col(arrival).cast("long")
+        shares = [number / batches for number in range(1, batches)]
+        cuts = log.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+        return cls(log, sum(((position > cut).cast("int") for cut in cuts), F.lit(0)), batches)
+
+    @classmethod
+    def cut_at(cls, log: DataFrame, arrival: str, moments: Sequence[datetime]) -> Replay:
+        """Cut a log so that a new batch starts at each of the given times."""
+        number = sum(((F.col(arrival) >= instant(moment)).cast("int") for moment in moments), F.lit(0))
+        return cls(log, number, len(moments) + 1)
+
+    def stream(self) -> DataFrame:
+        """The stream of the released batches."""
+        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{self._folder}/released")
+
+    def release(self) -> None:
+        """Let the next batch arrive."""
+        name = self._unreleased.pop(0)
+        if name in files.list_data(self._spark, f"{self._folder}/held"):
+            files.move(self._spark, f"{self._folder}/held/{name}", f"{self._folder}/released/{name}")
+
+    def feed(self, *queries: StreamingQuery) -> None:
+        """Release the remaining batches one at a time to running queries, then stop the queries."""
+        with stopping(queries):
+            while self._unreleased:
+                self.release()
+                catch_up(queries)

@@ -1,0 +1,72 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dockwatch.session import runs_on_one_machine
+from dockwatch.sources import files
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The library's corner of the shared checkpoint folder."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not runs_on_one_machine(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dockwatch-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/dockwatch"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path that nothing else uses."""
+    path = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block, if it succeeds.
+
+    Jobs and micro-batches run in a scope, so a process that lives for months leaves nothing behind.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+    for path in made:
+        system, location = files.resolve(spark, path)
+        system.delete(location, True)
+
+
+def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute rows once into shared storage and return a scan of them.
+
+    This cuts the lineage, survives the loss of any executor, and tells the optimizer the true
+    size, so that a later join broadcasts the rows only if they really are small.
+    """
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str = "stage") -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block."""
+    with scratch_scope(rows.sparkSession):
+        yield materialize(rows, label)
