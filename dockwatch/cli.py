@@ -1,0 +1,230 @@
+"""The command line: one subcommand per job, for any scheduler to call."""
+
+from __future__ import annotations
+
+import inspect
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockwatch import schemas
+from dockwatch.functions.times import REPORT_END_HOUR
+from dockwatch.operators.prediction import BASELINE_DAYS_BACK, RainRule
+from dockwatch.operators.skew import spread
+from dockwatch.operators.snapshots import MAX_STATIONS_PER_MESSAGE
+from dockwatch.plans import daily, maintenance, weather
+from dockwatch.plans.ingest import ingest_feeds
+from dockwatch.plans.quarantine import Quarantine
+from dockwatch.queries.index import all_queries
+from dockwatch.session import build_session
+from dockwatch.sources.console import preview
+from dockwatch.sources.landing import read_landed
+from dockwatch.sources.scratch import scratch_scope
+from dockwatch.sources.tables import Table, open_table
+from dockwatch.sources.topics import open_topic
+from dockwatch.streaming.control import drain, supervise
+from dockwatch.streaming.live import CATCHING_UP, LiveJob, Triggers
+
+# The options that name a table, and what each table holds.
+_TABLES = {
+    "registry": schemas.FEED_REGISTRY,
+    "codes": schemas.CITY_CODES,
+    "readings": schemas.STATION_READINGS,
+    "hourly": schemas.STATION_HOURS,
+    "archive": schemas.STATION_HOURS,
+    "daily": schemas.STATION_DAYS,
+    "state": schemas.STATION_STATE,
+    "weather": schemas.WEATHER,
+    "predictions": schemas.PREDICTIONS,
+}
+
+
+def _tables(spark: SparkSession, args: Namespace, *options: str) -> list[Table]:
+    return [open_table(spark, getattr(args, option), _TABLES[option]) for option in options]
+
+
+def _responses(spark: SparkSession, args: Namespace, spec: schemas.TableSpec) -> DataFrame:
+    if args.raw_files:
+        return read_landed(spark, args.responses, spec)
+    return spread(open_table(spark, args.responses, spec).read(), spec.keys)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Conform landed feed responses and publish one message per city and poll."""
+    responses = _responses(spark, args, schemas.FEED_RESPONSES)
+    if args.from_poll is not None:
+        responses = responses.where(F.col("poll_id") >= args.from_poll)
+    (registry,) = _tables(spark, args, "registry")
+    topic, quarantine = open_topic(spark, args.topic), Quarantine(spark, args.quarantine, args.strict)
+    ingest_feeds(responses, registry.read(), topic, quarantine, args.corrected, args.max_stations)
+
+
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep the hourly and current state tables up to date from the topic."""
+    job = LiveJob(*_tables(spark, args, "hourly", "state"), args.job_folder, args.watermark, args.console)
+    messages = open_topic(spark, args.topic).stream()
+    if args.catch_up:
+        drain(job.start(messages, CATCHING_UP))
+        job.hourly.compact()
+    else:
+        supervise(job.start(messages, Triggers(args.hourly_every, args.state_every)))
+
+
+def _daily_report(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the previous day's means into the daily table."""
+    daily.report_previous_day(*_tables(spark, args, "hourly", "daily"), args.run_date, args.end_hour)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the means of many days into the daily table."""
+    daily.backfill_days(*_tables(spark, args, "hourly", "daily"), args.start, args.end, args.end_hour)
+
+
+def _refresh_weather(spark: SparkSession, args: Namespace) -> None:
+    """Replace the weather table by the newest run of forecasts."""
+    codes, table = _tables(spark, args, "codes", "weather")
+    quarantine = Quarantine(spark, args.quarantine, args.strict)
+    weather.reload_forecasts(_responses(spark, args, schemas.FORECAST_RESPONSES), codes.read(), table, quarantine)
+
+
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    """Replace the predictions, from last week's hours and the weather table."""
+    tables = _tables(spark, args, "hourly", "weather", "predictions")
+    weather.rebuild_predictions(*tables, args.run_date, RainRule(args.threshold, args.dry_factor), args.span_days)
+
+
+def _refresh_then_predict(spark: SparkSession, args: Namespace) -> None:
+    """Replace the weather table and then the predictions."""
+    codes, *tables = _tables(spark, args, "codes", "hourly", "weather", "predictions")
+    responses = _responses(spark, args, schemas.FORECAST_RESPONSES)
+    quarantine = Quarantine(spark, args.quarantine, args.strict)
+    weather.reload_and_predict(responses, codes.read(), *tables, quarantine, RainRule(args.threshold, args.dry_factor))
+
+
+def _seed(spark: SparkSession, args: Namespace) -> None:
+    """Give every GBFS station placeholder rows in the hourly table."""
+    responses = _responses(spark, args, schemas.FEED_RESPONSES)
+    maintenance.seed_history(responses, *_tables(spark, args, "hourly"), args.start, args.end, args.seed)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Recompute hours of the hourly table from a reading log."""
+    readings, hourly = _tables(spark, args, "readings", "hourly")
+    maintenance.repair_history(readings.read(), hourly)
+
+
+def _merge_state(spark: SparkSession, args: Namespace) -> None:
+    """Merge a reading log into the current state table."""
+    readings, state = _tables(spark, args, "readings", "state")
+    maintenance.merge_readings_into_state(readings.read(), state)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old days from the hourly table to an archive."""
+    maintenance.archive_history(*_tables(spark, args, "hourly", "archive"), args.run_date, args.keep_days)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the live job's recent changes into the hourly table's day folders."""
+    (hourly,) = _tables(spark, args, "hourly")
+    hourly.compact()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a query on a folder of exported tables, and show or save its result."""
+    result = all_queries()[args.name](spark, args.folder)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        preview(result)
+
+
+def _option_groups(now: datetime) -> dict[str, ArgumentParser]:
+    """The options that several subcommands share."""
+    groups = {name: ArgumentParser(add_help=False) for name in ("responses", "quarantine", "run", "day", "rule")}
+    groups["responses"].add_argument("--responses", required=True, help="the table of landed responses")
+    groups["responses"].add_argument("--raw-files", action="store_true", help="it is a folder of one file per response")
+    groups["quarantine"].add_argument("--quarantine", required=True, help="the folder for rejected input")
+    groups["quarantine"].add_argument("--strict", action="store_true", help="fail if any input is rejected")
+    groups["run"].add_argument("--run-date", type=date.fromisoformat, default=now.date(), help="default: today in UTC")
+    groups["day"].add_argument("--end-hour", type=int, default=REPORT_END_HOUR, help="24 counts the whole day")
+    groups["rule"].add_argument("--threshold", type=int, default=RainRule.threshold, help="rain chance that is wet")
+    groups["rule"].add_argument("--dry-factor", type=float, default=RainRule.dry_factor, help="share left when dry")
+    return groups
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all subcommands."""
+    now = datetime.now(timezone.utc).replace(microsecond=0)
+    groups = _option_groups(now)
+    parser = ArgumentParser(prog="dockwatch", description="Bike-share availability analytics on Apache Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable[[SparkSession, Namespace], None], *options: str) -> ArgumentParser:
+        shared = [groups[option] for option in options if option in groups]
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        for table in (option for option in options if option not in groups):
+            added.add_argument(f"--{table}", required=True, help="a Parquet path or cassandra://keyspace/table")
+        added.set_defaults(run=run)
+        return added
+
+    topic_help = "a folder or kafka://host:port/name"
+    ingest = command("ingest", _ingest, "responses", "registry", "quarantine")
+    ingest.add_argument("--topic", required=True, help=topic_help)
+    ingest.add_argument("--from-poll", type=int, help="skip earlier polls")
+    ingest.add_argument("--corrected", action="store_true", help="honour time offsets and publish true capacities")
+    ingest.add_argument("--max-stations", type=int, default=MAX_STATIONS_PER_MESSAGE, help="split larger polls")
+
+    live = command("live", _live, "hourly", "state")
+    live.add_argument("--topic", required=True, help=topic_help)
+    live.add_argument("--job-folder", required=True, help="for checkpoints and logs; give the same one to resume")
+    live.add_argument("--hourly-every", default=Triggers.hourly, help="default: %(default)s")
+    live.add_argument("--state-every", default=Triggers.state, help="default: %(default)s")
+    live.add_argument("--watermark", help="close hours this long after their end, such as '2 hours'")
+    live.add_argument("--console", action="store_true", help="also print the readings")
+    live.add_argument("--catch-up", action="store_true", help="process what has arrived, then stop")
+
+    command("daily-report", _daily_report, "hourly", "daily", "run", "day")
+    backfill = command("backfill", _backfill, "hourly", "daily", "day")
+    backfill.add_argument("--start", type=date.fromisoformat, help="the first day")
+    backfill.add_argument("--end", type=date.fromisoformat, help="the day after the last")
+
+    refresh = ("responses", "quarantine", "codes", "weather")
+    command("refresh-weather", _refresh_weather, *refresh)
+    predict = command("predict", _predict, "hourly", "weather", "predictions", "run", "rule")
+    predict.add_argument("--span-days", type=int, default=1, help="days in the baseline")
+    command("refresh-then-predict", _refresh_then_predict, *refresh, "hourly", "predictions", "rule")
+
+    seed = command("seed", _seed, "responses", "hourly")
+    start, end = maintenance.seeding_range(now)
+    seed.add_argument("--start", type=datetime.fromisoformat, default=start, help="default: three days ago")
+    seed.add_argument("--end", type=datetime.fromisoformat, default=end, help="default: one day ago")
+    seed.add_argument("--seed", type=int, default=0, help="the same seed gives the same counts")
+
+    command("repair", _repair, "readings", "hourly")
+    command("merge-state", _merge_state, "readings", "state")
+    archive = command("archive", _archive, "hourly", "archive", "run")
+    archive.add_argument("--keep-days", type=int, default=BASELINE_DAYS_BACK, help="default: %(default)s")
+    command("compact", _compact, "hourly")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=list(all_queries()), metavar="name", help="see the list command")
+    query.add_argument("--folder", required=True, help="holds <table>.parquet for each table")
+    query.add_argument("--output", help="a new Parquet path for the result")
+    commands.add_parser("list", help="List the queries.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand."""
+    args = build_parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in sorted(all_queries().items()):
+            print(f"{name}: {inspect.getdoc(query)}")
+        return
+    spark = build_session(f"dockwatch-{args.command}")
+    with scratch_scope(spark):
+        args.run(spark, args)

@@ -83,6 +83,6 @@ def daily_occupancy(hours: DataFrame, end_hour: int = REPORT_END_HOUR) -> DataFr
 
 
 def daily_rows(hours: DataFrame, end_hour: int = REPORT_END_HOUR) -> DataFrame:
-    """:func:`daily_occupancy` as rows of the daily table, stamped with the end of their reporting day."""
-    stamp = hour_at(F.col("day") * 24 + end_hour).alias("updated_at")
+    """:func:`daily_occupancy` as rows of the daily table, stamped 23:00 of their day."""
+    stamp = hour_at(F.col("day") * 24 + REPORT_END_HOUR).alias("updated_at")
     return daily_occupancy(hours, end_hour).select(*STATION, stamp, "hourly_rows", "avg_bikes", "avg_occupancy_rate")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwatch.functions.documents import as_integer, as_text, record_shape, with_document
+from dockwatch.functions.documents import as_integer, as_text, record_shape, with_computed_once, with_document
 from dockwatch.functions.measures import RAIN_THRESHOLD
 from dockwatch.functions.times import parse_offset_timestamp
 from dockwatch.operators.feeds import is_accepted

@@ -146,7 +146,9 @@ def tune_rule(
         .agg(mean_error(F.col("trains")).alias("train_mae"), mean_error(~F.col("trains")).alias("test_mae"))
     )
     scored = F.col("train_mae").isNotNull()
-    place = F.row_number().over(Window.partitionBy(scored).orderBy("train_mae", "threshold", "factor_percent"))
+    # Rounding keeps summation noise from deciding between equally good choices.
+    best_first = Window.partitionBy(scored).orderBy(F.round("train_mae", 9), "threshold", "factor_percent")
+    place = F.row_number().over(best_first)
     return scores.withColumn("chosen", scored & (place == 1))
 
 

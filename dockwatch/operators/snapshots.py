@@ -23,7 +23,7 @@ ARRIVAL = ("message_id", "pos")
 MAX_STATIONS_PER_MESSAGE = 200_000
 
 
-def assign_parts(stations: DataFrame, identity: Sequence[str], max_stations: int) -> DataFrame:
+def assign_parts(stations: DataFrame, identity: Sequence[str], max_stations: int = MAX_STATIONS_PER_MESSAGE) -> DataFrame:
     """Add ``part``: 0, except that an oversized poll is dealt into parts of about ``max_stations``."""
     oversized = oversized_groups(stations, POLL, max_stations)
     if oversized is None:

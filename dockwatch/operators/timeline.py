@@ -143,5 +143,5 @@ class Timeline:
         results = {
             name: combine(inside(value, window), F.col(outer[name]), window) for name, value in values.items()
         }
-        joined = sliced.join(surroundings, [*self.keys, _SLICE])
+        joined = sliced.join(surroundings, [*self.keys, _SLICE]).repartition(*self.keys, _SLICE)
         return joined.withColumns(results).drop(_SLICE, *outer.values())

@@ -20,10 +20,10 @@ def landed_records(data: Dataset, *columns: str, corrected: bool = False) -> Dat
     return feeds.feed_records(responses, registry, columns or tuple(STATION_FIELDS), corrected=corrected)
 
 
-def ingest_into(data: Dataset, topic: FolderTopic) -> None:
+def ingest_into(data: Dataset, topic: FolderTopic, corrected: bool = False) -> None:
     """Run the intake job on all the dataset's responses."""
     quarantine = Quarantine(data.spark, data.new_folder("quarantine"))
-    ingest_feeds(data.documents(FEED_RESPONSES), data.read(FEED_REGISTRY), topic, quarantine)
+    ingest_feeds(data.documents(FEED_RESPONSES), data.read(FEED_REGISTRY), topic, quarantine, corrected)
 
 
 def ingest_station_feeds(spark: SparkSession, folder: str) -> DataFrame:

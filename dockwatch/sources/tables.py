@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.functions.times import as_utc, day_of, within
 from dockwatch.operators.keyed import last_per_key, overlay
-from dockwatch.schemas import TableSpec
+from dockwatch.schemas import INT, TableSpec
 from dockwatch.sources import files
 from dockwatch.sources.scratch import scratch_root, staged
 
@@ -100,7 +100,8 @@ class ParquetTable(Table):
             self.upsert(rows)
             return
         pending = self._pending_versions()
-        self.spec.conform(rows).write.parquet(f"{self._changes}/version={pending.stop}")
+        numbered = self.spec.conform(rows).withColumn("version", F.lit(pending.stop))
+        numbered.write.parquet(f"{self._changes}/version={pending.stop}")
         if len(pending) + 1 >= self.compact_every:
             self.compact()
 
@@ -146,8 +147,8 @@ class ParquetTable(Table):
 
     def _read_changes(self, versions: Sequence[int]) -> DataFrame:
         folders = [f"{self._changes}/version={version}" for version in versions]
-        changes = self.spark.read.schema(self.spec.schema).option("basePath", self._changes).parquet(*folders)
-        return last_per_key(changes, self.spec.keys, [F.col("version").cast("long")]).drop("version")
+        changes = self.spark.read.schema(self.spec.extended("changes", version=INT).schema).parquet(*folders)
+        return last_per_key(changes, self.spec.keys, ["version"]).drop("version")
 
     def _merge(self, rows: DataFrame) -> None:
         entries = files.list_data(self.spark, self.path)
