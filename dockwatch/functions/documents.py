@@ -1,14 +1,14 @@
-"""Reading untrusted JSON against a declared schema.
+"""Reading untrusted JSON against a declared schema, so that a bad value nulls only itself.
 
-``from_json`` is too forgiving in some places and too harsh in others: it reads ``true`` as a
-station id and ignores trailing garbage, yet one stray scalar in a list costs the whole list.
-So a document is first cast to its declared shape with every leaf left as a variant, and each
-leaf is then read by its own JSON type. A bad value nulls itself and nothing else.
+``from_json`` is fast but inexact: it reads ``true`` or ``1.5`` as text, can step over a malformed
+string, and gives up a whole list for one stray scalar. Each of these leaves a trace in the result
+or the text. The few documents that show such a trace are read again as variants, which keep
+every value's JSON type but take more than twice as long.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +16,34 @@ from pyspark.sql import types as T
 
 RAW = T.VariantType()
 
+# Text fields that also take a number with a fraction: providers quote epochs or not, as they like.
+_EPOCH_FIELDS = {"last_reported"}
 
-def record_shape(paths: list[str]) -> T.StructType:
-    """The struct of raw leaves that holds the given dotted field paths."""
-    children: dict[str, list[str]] = {}
-    for path in paths:
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_failed",
+}
+
+# How from_json renders a boolean, a list, an object and an overflowing number in a text field.
+_NOT_TEXT = r'true$|false$|\[|\{|"-?Infinity'
+
+# Text in which no string can be malformed: every escape is valid, and no control character is inside.
+_WELL_ESCAPED = r'\A(?:[ -\[\]-\x{10ffff}]*+(?:\\["\\/bfnrt]|\\u\p{XDigit}{4}|\s*+\z))++\z'
+
+
+def nested_struct(fields: Iterable[tuple[str, T.DataType]]) -> T.StructType:
+    """The struct that holds the given dotted field paths, which may repeat."""
+    leaves: dict[str, T.DataType] = {}
+    branches: dict[str, list[tuple[str, T.DataType]]] = {}
+    for path, kind in fields:
         name, _, rest = path.partition(".")
-        children.setdefault(name, []).extend([rest] if rest else [])
-    return T.StructType(
-        [T.StructField(name, record_shape(rest) if rest else RAW) for name, rest in children.items()]
-    )
+        if rest:
+            branches.setdefault(name, []).append((rest, kind))
+        elif leaves.setdefault(name, kind) != kind:
+            raise ValueError(f"The field {name} is declared with two types")
+    members = leaves | {name: nested_struct(inner) for name, inner in branches.items()}
+    return T.StructType([T.StructField(name, kind) for name, kind in members.items()])
 
 
 def quoted(path: str) -> str:
@@ -39,44 +57,69 @@ def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_document(rows: DataFrame, text: Column, shape: T.StructType) -> DataFrame:
-    """Add ``document``: the text in its declared shape, or null unless it is one whole JSON object."""
-    # The parser stops after the first value. Inside a list, text beyond that value is an error.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    parsed = with_computed_once(rows, {"_values": listed.try_cast(T.ArrayType(shape))})
-    return parsed.withColumn("document", F.expr("if(size(_values) = 2, _values[0], NULL)")).drop("_values")
-
-
-def _cast_if(path: str, sql_type: str, type_test: str) -> Column:
-    value = quoted(path)
-    return F.expr(f"if(schema_of_variant({value}) {type_test}, try_cast({value} AS {sql_type}), NULL)")
-
-
-def as_integer(path: str) -> Column:
-    """The raw leaf at ``path`` if it is an integer that fits 32 bits. ``"7"``, ``7.5`` and ``true`` aren't."""
-    return _cast_if(path, "INT", "= 'BIGINT'")
-
-
-def as_number(path: str) -> Column:
-    """The raw leaf at ``path`` if it is any number."""
-    return _cast_if(path, "DOUBLE", "NOT IN ('STRING', 'BOOLEAN')")
-
-
-def as_text(path: str) -> Column:
-    """The raw leaf at ``path`` if it is a string, or its digits if it is an integer."""
-    # An integer too long for 64 bits is typed as a decimal.
-    long_integers = ", ".join(f"'DECIMAL({digits},0)'" for digits in range(19, 39))
-    return _cast_if(path, "STRING", f"IN ('STRING', 'BIGINT', {long_integers})")
-
-
-def as_epoch_text(path: str) -> Column:
-    """The raw leaf at ``path`` as text if it is a string or a number: providers quote epochs or not."""
-    return F.coalesce(as_text(path), _cast_if(path, "STRING", "LIKE 'DECIMAL%'"))
-
-
-def json_type(path: str) -> Column:
-    """Whether a raw leaf is a ``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
-    kind = F.schema_of_variant(quoted(path))
+def with_document(rows: DataFrame, text: Column, schema: T.StructType, name: str = "document") -> DataFrame:
+    """Add the parsed text, or null unless it is one whole JSON object.
+
+    A missing or wrongly typed value is null, except that an integer in a text field gives its
+    digits. A list element that isn't an object is null, and keeps its place.
+    """
+    # Both parsers ignore what follows the first value. So the text goes into a list, and is whole
+    # only if the next element is our own end mark.
+    values = T.ArrayType(T.StructType([*schema, T.StructField("_end", T.IntegerType())]))
+    listed = """concat('[', _text, ',{"_end":1}]')"""
+    outcome = T.StructType().add("values", values).add("_failed", T.StringType())
+    quick = F.from_json(F.expr(f"""concat('{{"values":', {listed}, '}}')"""), outcome, _PARSER_OPTIONS)
+    malformed = f"_quick._failed IS NOT NULL AND (_quick.values IS NULL OR _text NOT RLIKE r'{_WELL_ESCAPED}')"
+    doubtful = f"({malformed}) OR {_in_doubt('get(_quick.values, 0)', schema)}"
+    exact = _read_exactly(f"try_parse_json({listed})", values)
+    parsed = (
+        rows.withColumn("_text", text)
+        .withColumn("_quick", quick)
+        .withColumn("_values", F.expr(f"if({doubtful}, {exact}, _quick.values)"))
+    )
+    whole = F.expr("if(get(_values, 1)._end = 1, _values[0], NULL)").dropFields("_end")
+    return with_computed_once(parsed, {name: whole}).drop("_text", "_quick", "_values")
+
+
+def _in_doubt(value: str, kind: T.DataType, field: str = "") -> str:
+    """SQL that is true if ``from_json`` may have misread a value."""
+    if isinstance(kind, T.StructType):
+        doubts = (_in_doubt(f"{value}.{quoted(member.name)}", member.dataType, member.name) for member in kind)
+        return " OR ".join(doubt for doubt in doubts if doubt != "false") or "false"
+    if isinstance(kind, T.ArrayType):
+        return f"{value} IS NULL OR exists({value}, item -> {_in_doubt('item', kind.elementType)})"
+    if isinstance(kind, T.StringType):
+        number = r"-?[\d.]+E" if field in _EPOCH_FIELDS else r"-?\d+\.\d+(E|$)"
+        return f"{value} RLIKE r'^({_NOT_TEXT}|{number})'"
+    return "false"
+
+
+def _read_exactly(variant: str, kind: T.DataType, field: str = "") -> str:
+    """SQL that reads a variant as the declared type, by the rules of :func:`with_document`."""
+    if isinstance(kind, T.VariantType):
+        return variant
+    if isinstance(kind, T.ArrayType):
+        return f"transform(try_cast({variant} AS ARRAY<VARIANT>), item -> {_read_exactly('item', kind.elementType)})"
+    if isinstance(kind, T.StructType):
+        shape = ", ".join(f"{quoted(name)}: VARIANT" for name in kind.names)
+        members = ", ".join(
+            f"{_read_exactly(f'raw.{quoted(member.name)}', member.dataType, member.name)} AS {quoted(member.name)}"
+            for member in kind
+        )
+        # Transforming a list of one gives the cast a name, so that it runs once.
+        as_struct = f"array(try_cast({variant} AS STRUCT<{shape}>))"
+        return f"transform({as_struct}, raw -> if(raw IS NULL, NULL, struct({members})))[0]"
+    if isinstance(kind, T.StringType):
+        # An integer too long for 64 bits is typed as a decimal of 19 digits or more.
+        accepted = "STRING|BIGINT|DECIMAL" + ("" if field in _EPOCH_FIELDS else r"\((19|[23]\d),0")
+    else:
+        accepted = "BIGINT" if isinstance(kind, T.IntegralType) else "BIGINT|DECIMAL|DOUBLE"
+    return f"if(schema_of_variant({variant}) RLIKE r'^({accepted})', try_cast({variant} AS {kind.typeName()}), NULL)"
+
+
+def json_type(variant: Column | str) -> Column:
+    """Whether a variant is a ``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
+    kind = F.schema_of_variant(variant)
     return (
         F.when(kind == "STRING", "string")
         .when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), "number")

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.times import instant
 from dockwatch.models.features import earlier_in_slot, station_series, wet_indicator
+from dockwatch.models.linear import condense, linear_score
 from dockwatch.operators.prediction import with_rain
 from dockwatch.schemas import STATION
 from dockwatch.sources.scratch import materialize
@@ -35,30 +35,25 @@ def build_examples(hours: DataFrame, weather_history: DataFrame, split: date) ->
     return with_rain(examples, weather_history, "left").withColumn("trains", trains)
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
+def _features() -> list[Column]:
+    """How far the hour usually is from the station's mean, and how rain changes that."""
     swing = F.coalesce("usual", "baseline") - F.col("baseline")
-    features = {
-        "swing": swing,
-        # Lets the model shrink a swing that rests on few days.
-        "unsure_swing": swing / (F.col("seen") + 1),
-        "wet": wet_indicator(),
-        "wet_swing": wet_indicator() * swing,
-    }
-    assembler = VectorAssembler(inputCols=["baseline", *features], outputCol="features")
-    return assembler.transform(examples.withColumns(features))
+    # This lets the model shrink a swing that rests on few days.
+    unsure_swing = swing / (F.col("seen") + 1)
+    return [swing, unsure_swing, wet_indicator(), wet_indicator() * swing]
 
 
 def train(examples: DataFrame, model_path: str) -> None:
-    """Fit the model to the examples and save it at a path that doesn't exist yet."""
+    """Fit the departure from the baseline, and save the model at a path that doesn't exist yet."""
+    cells = condense(examples, _features(), F.col("bikes") - F.col("baseline"), step=0.5)
     # The slight penalty keeps the equations solvable when a feature never varies.
-    regression = LinearRegression(labelCol="bikes", solver="normal", regParam=1e-6)
-    regression.fit(_with_features(examples)).save(model_path)
+    LinearRegression(weightCol="weight", solver="normal", regParam=1e-6).fit(cells).save(model_path)
 
 
 def forecast(examples: DataFrame, model_path: str) -> DataFrame:
     """Apply a saved model. Predictions are never negative."""
-    predicted = LinearRegressionModel.load(model_path).transform(_with_features(examples))
-    return predicted.withColumn("prediction", F.greatest("prediction", F.lit(0.0))).select(*_RESULT)
+    bikes = F.col("baseline") + linear_score(LinearRegressionModel.load(model_path), _features())
+    return examples.withColumn("prediction", F.greatest(bikes, F.lit(0.0))).select(*_RESULT)
 
 
 def train_and_forecast(hours: DataFrame, weather_history: DataFrame, split: date, model_path: str) -> DataFrame:

@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.measures import is_empty
 from dockwatch.functions.times import hour_at, instant
 from dockwatch.models.features import earlier_in_slot, station_series, wet_indicator
+from dockwatch.models.linear import condense, linear_score
 from dockwatch.operators.prediction import with_rain
 from dockwatch.schemas import STATION
 from dockwatch.sources.scratch import materialize
@@ -53,30 +52,25 @@ def build_examples(hours: DataFrame, weather_history: DataFrame) -> DataFrame:
     return with_rain(examples, weather_history, "left", at="later_at")
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
+def _features() -> list[Column]:
+    """The stock now, the usual stock later, the stock after the usual change, past odds and rain."""
     share = F.col("empty_share_later")
     usual_change = F.coalesce(F.col("usual_later") - F.col("usual"), F.lit(0.0))
+    stocks = [F.col("bikes"), F.coalesce("usual_later", "bikes"), F.greatest(F.col("bikes") + usual_change, F.lit(0.0))]
     # Square roots stretch the range near zero, where one bike more or less decides.
-    features = {
-        "stock": F.sqrt("bikes"),
-        "usual_stock": F.sqrt(F.coalesce("usual_later", "bikes")),
-        "expected_stock": F.sqrt(F.greatest(F.col("bikes") + usual_change, F.lit(0.0))),
-        "usual_odds": F.log(share / (1 - share)),
-        "wet": wet_indicator(),
-    }
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples.withColumns(features))
+    return [*map(F.sqrt, stocks), F.log(share / (1 - share)), wet_indicator()]
 
 
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to the examples and save it at a path that doesn't exist yet."""
-    labelled = _with_features(examples).withColumn("label", F.col("empty_later").cast("double"))
-    LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4).fit(labelled).save(model_path)
+    cells = condense(examples, _features(), F.col("empty_later").cast("double"), step=0.4, apart=["empty_later"])
+    LogisticRegression(weightCol="weight", family="binomial", regParam=1e-4, tol=1e-4).fit(cells).save(model_path)
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:
     """Apply a saved model, giving each example's ``risk``."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(examples))
-    return scored.withColumn("risk", vector_to_array("probability")[1]).select(*_RESULT)
+    log_odds = linear_score(LogisticRegressionModel.load(model_path), _features())
+    return examples.withColumn("risk", 1 / (1 + F.exp(-log_odds))).select(*_RESULT)
 
 
 def train_and_score(hours: DataFrame, weather_history: DataFrame, split: date, model_path: str) -> DataFrame:

@@ -37,7 +37,8 @@ def usage_types(hours: DataFrame, types: int = 4, restarts: int = 2, seed: int =
     """
     profiles = materialize(weekday_profiles(hours), "profiles").withColumn("features", array_to_vector("profile"))
     result = [*STATION, "samples", "usage_type", "distance"]
-    if profiles.isEmpty():
+    types = profiles.select("profile").distinct().limit(types).count()
+    if types < 2:
         return profiles.withColumns({"usage_type": F.lit(0), "distance": F.lit(0.0)}).select(result)
     means = KMeans(k=types, predictionCol="usage_type", maxIter=100, tol=0.0)
     fits = (means.setSeed(seed + restart).fit(profiles) for restart in range(restarts))

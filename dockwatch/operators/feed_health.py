@@ -54,12 +54,17 @@ def gbfs_disagreements(records: DataFrame) -> DataFrame:
     )
 
 
+def raw_records(responses: DataFrame, registry: DataFrame) -> DataFrame:
+    """One row per record of each accepted response, with its ``pos`` and the whole ``record`` as a variant."""
+    screened = screen_responses(route_feeds(responses, registry), RAW, RAW)
+    return screened.select("*", F.posexplode(F.coalesce("results", "stations")).alias("pos", "record"))
+
+
 def field_census(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """Every top-level field and JSON type in each provider's records, and when it was seen."""
-    screened = screen_responses(route_feeds(responses, registry), T.MapType(TEXT, RAW))
     return (
-        screened.select("city", "kind", "fetched_at", F.explode("records").alias("record"))
-        .select("*", F.explode("record").alias("field_name", "value"))
+        raw_records(responses, registry)
+        .select("*", F.explode(F.col("record").try_cast(T.MapType(TEXT, RAW))).alias("field_name", "value"))
         .groupBy("city", "kind", "field_name", json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("records"),

@@ -1,12 +1,12 @@
 """Turning the raw responses of five feed layouts into one table of stations.
 
-Each body is parsed once, against the union of the layouts, and each column then picks its field
-by the city's layout. Supporting another provider takes one more entry in ``DIALECTS``.
+Each body is parsed once, a page against the union of the dialects, and each column then picks its
+field by the city's layout. Supporting another provider takes one more entry in ``DIALECTS``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,39 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwatch.functions.documents import (
-    RAW,
-    as_epoch_text,
-    as_integer,
-    as_number,
-    as_text,
-    quoted,
-    record_shape,
-    with_computed_once,
-    with_document,
-)
+from dockwatch.functions.documents import nested_struct, quoted, with_computed_once, with_document
 from dockwatch.functions.times import iso_to_epoch
 from dockwatch.operators.keyed import last_per_key
-from dockwatch.schemas import STATION_FIELDS, struct_of
+from dockwatch.schemas import LONG, STATION_FIELDS, STATION_TYPES, TEXT, struct_of
 
 POLL = ("city", "poll_id")
 RECORD_COLUMNS = ("response_id", "pos", "poll_id", "city", *STATION_FIELDS)
 INFORMATION_COLUMNS = ("station_name", "lat", "lon", "capacity")
 
-# How the raw JSON value of each station column is read.
-VALUE_READERS = {
-    "station_id": as_text,
-    "station_name": as_text,
-    "lat": as_number,
-    "lon": as_number,
-    "capacity": as_integer,
-    "bikes": as_integer,
-    "docks": as_integer,
-    "is_installed": as_integer,
-    "is_renting": as_integer,
-    "is_returning": as_integer,
-    "last_reported": as_epoch_text,
-}
+# A record type for callers that only count records.
+_UNREAD = struct_of(nothing=LONG)
 
 
 @dataclass(frozen=True)
@@ -132,48 +110,49 @@ def route_feeds(responses: DataFrame, registry: DataFrame, dialects: Mapping[str
     return responses.join(routes, "city", "left")
 
 
-def screen_responses(routed: DataFrame, record_type: T.DataType = T.BooleanType()) -> DataFrame:
-    """Add each routed response's ``verdict`` and, if accepted, its ``records`` and ``total_count``.
+def _gbfs_document(record_type: T.DataType) -> T.StructType:
+    return struct_of(data=struct_of(stations=T.ArrayType(record_type)))
+
+
+def screen_responses(
+    routed: DataFrame, paged_record: T.DataType = _UNREAD, gbfs_record: T.DataType = _UNREAD
+) -> DataFrame:
+    """Parse each routed response by its route, and add its ``verdict``.
 
     The verdict is the first of ``unknown_city``, ``unreadable``, ``no_data`` and ``accepted``
-    that applies. Only a rejected response keeps its ``body``. Records are cast to ``record_type``;
-    the default skips their content, for callers that only count them.
+    that applies. An accepted page gets ``total_count`` and ``results``, an accepted GBFS document
+    gets ``stations``, and only a rejected response keeps its ``body``.
     """
-    records = T.ArrayType(record_type)
-    shape = struct_of(total_count=RAW, results=records, data=struct_of(stations=records))
-    document = F.col("document")
-    has_total = F.schema_of_variant(document.total_count) == "BIGINT"
-    page = (F.col("route") == "paged") & (F.col("kind") == "page") & has_total
-    gbfs = (F.col("route") == "gbfs") & F.col("kind").isin("information", "status")
-    verdict = (
-        F.when(F.col("route").isNull(), "unknown_city")
-        .when(document.isNull(), "unreadable")
-        .when(F.col("records").isNull(), "no_data")
-        .otherwise("accepted")
-    )
-    return (
-        with_document(routed, F.col("body"), shape)
-        .withColumn("records", F.when(page, document.results).when(gbfs, document.data.stations))
-        .withColumn("verdict", verdict)
-        .withColumn("total_count", F.when(is_accepted(), as_integer("document.total_count")))
-        .withColumn("body", F.when(~is_accepted(), F.col("body")))
-        .drop("document")
+    page = struct_of(total_count=LONG, results=T.ArrayType(paged_record))
+    for route, schema in (("paged", page), ("gbfs", _gbfs_document(gbfs_record))):
+        routed = with_document(routed, F.when(F.col("route") == route, F.col("body")), schema, name=route)
+    lists = {
+        "results": F.expr("if(kind = 'page' AND paged.total_count IS NOT NULL, paged.results, NULL)"),
+        "stations": F.expr("if(kind IN ('information', 'status'), gbfs.data.stations, NULL)"),
+    }
+    verdict = F.expr(
+        """CASE
+            WHEN route IS NULL THEN 'unknown_city'
+            WHEN paged IS NULL AND gbfs IS NULL THEN 'unreadable'
+            WHEN results IS NULL AND stations IS NULL THEN 'no_data'
+            ELSE 'accepted'
+        END"""
     )
+    kept = {
+        "total_count": F.when(is_accepted(), F.col("paged.total_count").try_cast("int")),
+        "body": F.when(~is_accepted(), F.col("body")),
+    }
+    return routed.withColumns(lists).withColumn("verdict", verdict).withColumns(kept).drop("paged", "gbfs")
 
 
-def _has_layout(layouts: Mapping[str, Layout], trait: Callable[[Layout], bool]) -> Column:
-    return F.col("layout").isin([name for name, layout in layouts.items() if trait(layout)])
+def _record_type(layouts: Iterable[Layout], columns: Iterable[str]) -> T.StructType:
+    return nested_struct((layout.fields[column], STATION_TYPES[column]) for layout in layouts for column in columns)
 
 
-def _station_values(layouts: Mapping[str, Layout], corrected: bool) -> dict[str, Column]:
-    """How to read each station column from a ``raw`` struct that has a field of the same name."""
-    values = {column: read(f"raw.{column}") for column, read in VALUE_READERS.items()}
-    iso = _has_layout(layouts, lambda layout: layout.iso_times)
-    values["last_reported"] = F.when(iso, iso_to_epoch(F.col("time_text"), corrected)).otherwise(F.col("time_text"))
-    if corrected:
-        free = _has_layout(layouts, lambda layout: layout.capacity_is_free_docks)
-        values["capacity"] = F.try_add(values["capacity"], F.when(free, values["bikes"]).otherwise(0))
-    return values
+def _picked(column: str, dialects: Mapping[str, Layout]) -> Column:
+    """A station column, taken from whichever field the row's layout keeps it in."""
+    cases = (f"WHEN {name!r} THEN record.results.{quoted(layout.fields[column])}" for name, layout in dialects.items())
+    return F.expr(f"CASE layout {' '.join(cases)} ELSE record.stations.{GBFS.fields[column]} END")
 
 
 def feed_records(
@@ -188,24 +167,20 @@ def feed_records(
     A rejected or empty response keeps one row, with a null ``pos``. With ``corrected``, ISO times
     keep their offset, and a capacity that really counts the free docks has the bikes added.
     """
-    layouts = {"gbfs": GBFS, **dialects}
-    needed = dict.fromkeys([*columns, "bikes"] if corrected else columns)
-    shape = record_shape([layout.fields[column] for layout in layouts.values() for column in needed])
-
-    def raw_value(column: str) -> Column:
-        cases = (f"WHEN {name!r} THEN record.{quoted(layout.fields[column])}" for name, layout in layouts.items())
-        return F.expr(f"CASE layout {' '.join(cases)} END AS {column}")
-
-    records = (
-        screen_responses(route_feeds(responses, registry, dialects), shape)
-        .select("*", F.posexplode_outer("records").alias("pos", "record"))
-        .withColumn("raw", F.struct(*map(raw_value, needed)))
-    )
-    values = _station_values(layouts, corrected)
-    if "last_reported" in columns:
-        records = records.withColumn("time_text", as_epoch_text("raw.last_reported"))
-    typed = with_computed_once(records, {column: values[column] for column in columns})
-    return typed.drop("records", "record", "raw", "time_text")
+    values = {column: _picked(column, dialects) for column in [*columns, "bikes"]}
+    if "last_reported" in values:
+        time = values["last_reported"]
+        iso = F.col("layout").isin([name for name, layout in dialects.items() if layout.iso_times])
+        values["last_reported"] = F.when(iso, iso_to_epoch(time, corrected)).otherwise(time)
+    if "capacity" in values and corrected:
+        free = F.col("layout").isin([name for name, layout in dialects.items() if layout.capacity_is_free_docks])
+        values["capacity"] = F.try_add(values["capacity"], F.when(free, values["bikes"]).otherwise(0))
+
+    routed = route_feeds(responses, registry, dialects)
+    screened = screen_responses(routed, _record_type(dialects.values(), values), _record_type([GBFS], values))
+    either = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in ("results", "stations")))
+    records = screened.select("*", F.posexplode_outer(either).alias("pos", "record")).drop("results", "stations")
+    return with_computed_once(records, {column: values[column] for column in columns}).drop("record")
 
 
 def records_of(records: DataFrame, kind: str) -> DataFrame:
@@ -245,7 +220,7 @@ def union_feeds(*feeds: DataFrame) -> DataFrame:
 
 def conformed_stations(records: DataFrame) -> DataFrame:
     """Every usable station of every poll, paged and GBFS alike."""
-    return union_feeds(records_of(records, "page"), enrich_status(records)).select(*RECORD_COLUMNS)
+    return union_feeds(records_of(records, "page"), enrich_status(records))
 
 
 def publishable_polls(records: DataFrame) -> DataFrame:
@@ -266,9 +241,8 @@ def publishable_polls(records: DataFrame) -> DataFrame:
 
 def listed_stations(responses: DataFrame) -> DataFrame:
     """The distinct stations in each city's newest readable information document."""
-    shape = struct_of(data=struct_of(stations=T.ArrayType(record_shape(["station_id"]))))
-    documents = with_document(of_kind(responses, "information"), F.col("body"), shape)
+    schema = _gbfs_document(struct_of(station_id=TEXT))
+    documents = with_document(of_kind(responses, "information"), F.col("body"), schema)
     lists = documents.select("city", "response_id", F.col("document.data.stations.station_id").alias("ids"))
     newest = last_per_key(lists.where(F.col("ids").isNotNull()), ["city"], ["response_id"])
-    ids = newest.select("city", F.explode("ids").alias("id"))
-    return ids.select("city", as_text("id").alias("station_id")).dropna().distinct()
+    return newest.select("city", F.explode(F.array_distinct("ids")).alias("station_id")).dropna()

@@ -6,32 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwatch.functions.documents import as_integer, as_text, record_shape, with_computed_once, with_document
+from dockwatch.functions.documents import with_computed_once, with_document
 from dockwatch.functions.measures import RAIN_THRESHOLD
 from dockwatch.functions.times import parse_offset_timestamp
 from dockwatch.operators.feeds import is_accepted
 from dockwatch.operators.keyed import last_per_key
 from dockwatch.operators.skew import join_totals
-from dockwatch.schemas import struct_of
+from dockwatch.schemas import INT, TEXT, struct_of
 
 FORECAST_HOUR = ("city", "forecast_at")
 
 # Of several forecasts for one city and hour, the last in this order counts.
 RECENCY = ("run_at", "response_id", "pos")
 
-_RESPONSE = struct_of(forecast=T.ArrayType(record_shape(["insee", "datetime", "probarain"])))
+_RESPONSE = struct_of(forecast=T.ArrayType(struct_of(insee=TEXT, datetime=TEXT, probarain=INT)))
 
 
 def forecast_elements(responses: DataFrame) -> DataFrame:
     """One row per element of each readable response, with its time still as text."""
     documents = with_document(responses, F.col("body"), _RESPONSE)
     elements = documents.select("response_id", "run_at", F.posexplode("document.forecast").alias("pos", "element"))
-    values = {
-        "insee": as_text("element.insee"),
-        "datetime": as_text("element.datetime"),
-        "proba_rain": as_integer("element.probarain"),
-    }
-    return with_computed_once(elements, values).select("response_id", "pos", "run_at", *values)
+    return elements.select("response_id", "pos", "run_at", "element.*").withColumnRenamed("probarain", "proba_rain")
 
 
 def resolve_city(elements: DataFrame, codes: DataFrame) -> DataFrame:
@@ -47,10 +42,9 @@ def forecast_records(responses: DataFrame, codes: DataFrame) -> DataFrame:
         .when(F.col("forecast_at").isNull(), "bad_time")
         .otherwise("accepted")
     )
-    return (
-        resolve_city(forecast_elements(responses), codes)
-        .withColumn("forecast_at", parse_offset_timestamp(F.col("datetime")))
-        .select("response_id", "pos", "run_at", "insee", *FORECAST_HOUR, "proba_rain", verdict.alias("verdict"))
+    timed = with_computed_once(forecast_elements(responses), {"forecast_at": parse_offset_timestamp(F.col("datetime"))})
+    return resolve_city(timed, codes).select(
+        "response_id", "pos", "run_at", "insee", *FORECAST_HOUR, "proba_rain", verdict.alias("verdict")
     )
 
 

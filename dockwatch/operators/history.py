@@ -26,6 +26,7 @@ from dockwatch.functions.times import (
 )
 from dockwatch.operators.skew import join_totals
 from dockwatch.schemas import STATION
+from dockwatch.sources.scratch import materialize
 
 PLACEHOLDER_CAPACITY = 20
 
@@ -71,8 +72,9 @@ def fill_hour_grid(hours: DataFrame, start: datetime, end: datetime) -> DataFram
 
 
 def _hours_in(mask: Column) -> Column:
-    """The hour numbers of the bits set in a mask of the row's ``day``."""
-    set_bits = F.array_compact(F.array(*(F.when(F.getbit(mask, F.lit(bit)) == 1, bit) for bit in range(24))))
+    """The hour numbers of the bits set in a mask of the row's ``day``. Usually there is just one."""
+    several = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda bit: F.getbit(mask, bit) == 1)
+    set_bits = F.when(F.bit_count(mask) == 1, F.array(F.bit_count(mask - 1))).otherwise(several)
     return F.transform(set_bits, lambda bit: F.col("day") * 24 + bit)
 
 
@@ -81,7 +83,7 @@ def history_gaps(hours: DataFrame) -> DataFrame:
 
     A station's day is first reduced to a 24-bit mask, so only one row per day is shuffled.
     """
-    masks = (
+    masks = materialize(
         hours.where(F.col("bikes").isNotNull())
         .withColumn("hour_of_day", hour_of_day("updated_at"))
         .groupBy(*STATION, day_number("updated_at").alias("day"))
@@ -143,7 +145,7 @@ def roster_changes(hours: DataFrame) -> DataFrame:
 def repair_report(repaired: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """For each repaired hour, what the table holds ``after`` the repair and what it held ``before``."""
     keys = [*STATION, "updated_at"]
-    old = before.select(
+    old = before.join(repaired, keys, "left_semi").select(
         *keys,
         F.lit("replaced").alias("outcome"),
         F.col("bikes").alias("old_bikes"),

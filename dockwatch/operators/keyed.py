@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep each key's last row in ``order``, whole and with its nulls. Nulls sort first.
+    """Keep each key's last row in ``order``, whole and with its nulls.
 
-    As an aggregate it shrinks a hot key before the shuffle, and it also runs on streams.
+    Rows that tie must be copies. The last order column must not be null; in the others, null
+    comes first. As an aggregate it shrinks a hot key before the shuffle, and it also runs on streams.
     """
     values = [name for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        # Without structs, Spark can use a hash table instead of a sort.
+        return rows.groupBy(*keys).agg(*(F.max_by(name, order[0]).alias(name) for name in values))
     last = F.max_by(F.struct(*values), F.struct(*order))
     return rows.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
 

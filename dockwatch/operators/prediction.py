@@ -41,7 +41,7 @@ def station_baseline(hours: DataFrame) -> DataFrame:
     return hours.groupBy(*STATION).agg(F.avg("bikes").alias("baseline"))
 
 
-def join_weather(baseline: DataFrame, weather: DataFrame, salts: int = 16) -> DataFrame:
+def join_weather(baseline: DataFrame, weather: DataFrame, salts: int = 8) -> DataFrame:
     """Pair each station with every forecast hour of its city.
 
     The join multiplies its rows, which adaptive skew handling can't foresee from the input size.

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwatch.functions.documents import RAW, as_text, record_shape, with_computed_once, with_document
+from dockwatch.functions.documents import with_computed_once, with_document
 from dockwatch.functions.times import epoch_to_timestamp
-from dockwatch.operators.feeds import POLL, VALUE_READERS
+from dockwatch.operators.feeds import POLL, conformed_stations, publishable_polls
 from dockwatch.operators.skew import join_totals, oversized_groups
 from dockwatch.schemas import SNAPSHOT_STATION, STATION_FIELDS, TEXT, struct_of
 
@@ -50,10 +50,10 @@ def encode_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumns(encoded).drop("city", "stations")
 
 
-def poll_messages(stations: DataFrame, polls: DataFrame, max_stations: int = MAX_STATIONS_PER_MESSAGE) -> DataFrame:
-    """One message per row of ``polls``, holding that poll's conformed stations, if any."""
-    packed = pack_snapshots(assign_parts(stations, ["response_id", "pos"], max_stations))
-    return encode_snapshots(polls.join(packed, list(POLL), "left").fillna({"part": 0}))
+def poll_messages(records: DataFrame, max_stations: int = MAX_STATIONS_PER_MESSAGE) -> DataFrame:
+    """The message of every publishable poll, from materialized feed records. It may have no stations."""
+    packed = pack_snapshots(conformed_stations(assign_parts(records, ["response_id", "pos"], max_stations)))
+    return encode_snapshots(publishable_polls(records).join(packed, list(POLL), "left").fillna({"part": 0}))
 
 
 def replay_messages(readings: DataFrame, max_stations: int = MAX_STATIONS_PER_MESSAGE) -> DataFrame:
@@ -73,29 +73,28 @@ def decode_snapshots(messages: DataFrame, columns: Sequence[str] = tuple(STATION
 
     Both are null if the payload isn't one whole JSON object.
     """
-    element = record_shape([STATION_FIELDS[column] for column in columns])
-    shape = struct_of(stations=T.ArrayType(element), city=RAW)
-    documents = with_document(messages, F.col("payload").cast("string"), shape)
-    fields = {"city": as_text("document.city"), "stations": F.col("document.stations")}
-    return documents.withColumns(fields).drop("document")
+    element = T.StructType([SNAPSHOT_STATION[STATION_FIELDS[column]] for column in columns])
+    schema = struct_of(stations=T.ArrayType(element), city=TEXT)
+    return with_document(messages, F.col("payload").cast("string"), schema).select("*", "document.*").drop("document")
 
 
-def explode_stations(
-    snapshots: DataFrame, columns: Sequence[str] = tuple(STATION_FIELDS), keep_empty: bool = False
-) -> DataFrame:
+def explode_stations(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per list element, with its ``pos`` and station columns.
 
     With ``keep_empty``, a snapshot without elements keeps one row of nulls.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    elements = snapshots.select("*", explode("stations").alias("pos", "element"))
-    values = {column: VALUE_READERS[column](f"element.{STATION_FIELDS[column]}") for column in columns}
-    return with_computed_once(elements, values).drop("message_key", "payload", "stations", "element")
+    return (
+        snapshots.select("*", explode("stations").alias("pos", "element"))
+        .select("*", "element.*")
+        .drop("message_key", "payload", "stations", "element")
+        .withColumnsRenamed({field: column for column, field in STATION_FIELDS.items() if field != column})
+    )
 
 
 def station_elements(messages: DataFrame, columns: Sequence[str] = tuple(STATION_FIELDS)) -> DataFrame:
     """Decode and explode messages: ``message_id``, ``pos``, ``published_at``, ``city`` and ``columns``."""
-    elements = explode_stations(decode_snapshots(messages, columns), columns)
+    elements = explode_stations(decode_snapshots(messages, columns))
     return elements.select(*ARRIVAL, "published_at", "city", *columns)
 
 
@@ -111,18 +110,12 @@ def to_observations(messages: DataFrame) -> DataFrame:
 
 
 def summarise_replayed(messages: DataFrame) -> DataFrame:
-    """Add the ``city``, ``stations``, ``total_bikes`` and ``newest_report`` of messages that we wrote.
-
-    Our own messages hold no dirt, so the plain typed parser is enough.
-    """
-    schema = struct_of(stations=T.ArrayType(SNAPSHOT_STATION), city=TEXT)
-    bikes = F.col("snapshot.stations.num_bikes_available").cast("array<long>")
+    """Add the ``city``, ``stations``, ``total_bikes`` and ``newest_report`` of :func:`replay_messages`."""
+    bikes, epochs = (F.col(f"stations.{name}").cast("array<long>") for name in ("num_bikes_available", "last_reported"))
     total = F.aggregate(bikes, F.lit(None).cast("long"), lambda sofar, more: F.coalesce(sofar + more, sofar, more))
     summary = {
-        "city": F.col("snapshot.city"),
-        "stations": F.array_size("snapshot.stations"),
+        "stations": F.array_size("stations"),
         "total_bikes": total,
-        "newest_report": F.timestamp_seconds(F.array_max(F.col("snapshot.stations.last_reported").cast("array<long>"))),
+        "newest_report": F.timestamp_seconds(F.array_max(epochs)),
     }
-    decoded = messages.withColumn("snapshot", F.from_json(F.col("payload").cast("string"), schema))
-    return decoded.withColumns(summary).drop("snapshot")
+    return decode_snapshots(messages, ["bikes", "last_reported"]).withColumns(summary)

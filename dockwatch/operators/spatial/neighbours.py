@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,14 +12,11 @@ from pyspark.sql import functions as F
 from dockwatch.functions.geo import grid_cell
 from dockwatch.functions.times import day_number, hour_of_day
 from dockwatch.operators.history import observed_hours
-from dockwatch.operators.skew import join_totals, oversized_groups
+from dockwatch.operators.skew import join_totals, max_group_rows, oversized_groups
 from dockwatch.operators.spatial.links import SPOT, links_within
 from dockwatch.schemas import STATION
 from dockwatch.sources.scratch import materialize
 
-# With more candidates than this in one grid cell, the search starts small and widens.
-CROWDED_CELL = 500
-
 _CLOSEST_FIRST = ("distance_m", "other_station_id")
 
 
@@ -28,9 +26,9 @@ def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: in
 
 
 def _shorter_radii(candidates: DataFrame, radius_m: int) -> list[int]:
-    """Radii to try before the full one: none unless some cell is crowded."""
+    """Radii to try before the full one: none unless pairing within some cell would overload a task."""
     cells = candidates.withColumn("cell", grid_cell(F.col("lat"), F.col("lon"), 2 * radius_m + 2))
-    if oversized_groups(cells, ["city", "cell"], CROWDED_CELL) is None:
+    if oversized_groups(cells, ["city", "cell"], isqrt(max_group_rows(cells.sparkSession))) is None:
         return []
     return [4**power for power in range(12) if 4**power < radius_m]
 
@@ -39,6 +37,7 @@ def nearest_with_bikes(stations: DataFrame, places: int = 3, radius_m: int = 100
     """For every station, the nearest other stations of its city that have a bike.
 
     The search runs once per spot and keeps one place more than asked, as a station must skip itself.
+    Where stations are crowded it starts with a short radius, and widens it only for those still looking.
     """
     stations = materialize(stations)
     wanted = places + 1

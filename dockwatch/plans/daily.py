@@ -7,7 +7,6 @@ from datetime import date
 from dockwatch.functions.times import REPORT_END_HOUR, day_bounds
 from dockwatch.operators.availability import daily_rows
 from dockwatch.sources.console import PREVIEW_ROWS, preview
-from dockwatch.sources.scratch import staged
 from dockwatch.sources.tables import Table
 
 
@@ -15,10 +14,10 @@ def report_previous_day(
     hourly: Table, daily: Table, run_date: date, end_hour: int = REPORT_END_HOUR, preview_rows: int = PREVIEW_ROWS
 ) -> None:
     """Upsert each station's mean bikes and occupancy of the day before ``run_date``, and show some."""
-    yesterday = hourly.read(*day_bounds(run_date, days_back=1, end_hour=end_hour))
-    with staged(daily_rows(yesterday, end_hour)) as report:
-        daily.upsert(report)
-        preview(report, preview_rows)
+    start, end = day_bounds(run_date, days_back=1, end_hour=end_hour)
+    daily.upsert(daily_rows(hourly.read(start, end), end_hour))
+    if preview_rows:
+        preview(daily.read(start, run_date), preview_rows)
 
 
 def backfill_days(

@@ -28,4 +28,4 @@ def ingest_feeds(
     with staged(feeds.feed_records(responses, registry, corrected=corrected), "feed-records") as records:
         quarantine.add(REJECTED_RESPONSES, records.where(~feeds.is_accepted()))
         quarantine.add(UNMATCHED_STATUS, feeds.unmatched_status(records))
-        topic.publish(poll_messages(feeds.conformed_stations(records), feeds.publishable_polls(records), max_stations))
+        topic.publish(poll_messages(records, max_stations))

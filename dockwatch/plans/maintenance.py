@@ -26,9 +26,11 @@ def seed_history(responses: DataFrame, hourly: Table, start: datetime, end: date
     return placeholders
 
 
-def repair_history(readings: DataFrame, hourly: Table) -> None:
-    """Recompute the hours that a reading log covers, and overwrite them in the hourly table."""
-    hourly.upsert(hourly_means(readings))
+def repair_history(readings: DataFrame, hourly: Table) -> DataFrame:
+    """Recompute the hours that a reading log covers, overwrite them in the hourly table, and return them."""
+    recomputed = materialize(hourly_means(readings), "repaired-hours")
+    hourly.upsert(recomputed)
+    return recomputed
 
 
 def merge_readings_into_state(readings: DataFrame, state: Table) -> None:

@@ -43,7 +43,8 @@ def rebuild_predictions(
     """Replace the predictions, with baselines from ``span_days`` days starting a week before ``run_date``."""
     last_week = hourly.read(*day_bounds(run_date, BASELINE_DAYS_BACK, span_days))
     predictions.replace(predict(last_week, weather.read(), rule))
-    preview(predictions.read(), preview_rows)
+    if preview_rows:
+        preview(predictions.read(), preview_rows)
 
 
 def reload_and_predict(

@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.functions.documents import RAW
 from dockwatch.functions.times import epoch_to_timestamp, iso_to_epoch
 from dockwatch.operators import feeds, snapshots
+from dockwatch.operators.feed_health import raw_records
 from dockwatch.queries.intake import ingest_into, landed_records
 from dockwatch.schemas import FEED_REGISTRY, FEED_RESPONSES, SNAPSHOT_MESSAGES
 from dockwatch.sources.dataset import Dataset
@@ -27,8 +27,7 @@ def _dialect_stations(spark: SparkSession, folder: str, dialect: str) -> DataFra
 
 
 def _messages(data: Dataset) -> DataFrame:
-    records = materialize(landed_records(data))
-    return snapshots.poll_messages(feeds.conformed_stations(records), feeds.publishable_polls(records))
+    return snapshots.poll_messages(materialize(landed_records(data)))
 
 
 def response_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,9 +44,9 @@ def response_tallies(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_paged_records(spark: SparkSession, folder: str) -> DataFrame:
     """Gather the records of all accepted pages as JSON text, with every field that the provider sent."""
-    pages = feeds.screen_responses(feeds.of_kind(_routed(Dataset(spark, folder)), "page"), RAW)
-    records = pages.select("response_id", "city", "layout", F.posexplode("records").alias("pos", "record"))
-    return records.withColumn("record", F.to_json("record"))
+    data = Dataset(spark, folder)
+    records = raw_records(feeds.of_kind(data.documents(FEED_RESPONSES), "page"), data.read(FEED_REGISTRY))
+    return records.select("response_id", "pos", "city", "layout", F.to_json("record").alias("record"))
 
 
 def gbfs_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +105,7 @@ def status_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_feed_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Concatenate the conformed stations of every page, poll and city, keeping repeats."""
-    return feeds.conformed_stations(landed_records(Dataset(spark, folder)))
+    return feeds.conformed_stations(landed_records(Dataset(spark, folder))).select(*feeds.RECORD_COLUMNS)
 
 
 def packed_polls(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,9 +48,9 @@ def seed_station_history(
 def hourly_history_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Repair a copy of the hourly table from the reading log, and report what was inserted or replaced."""
     data = Dataset(spark, folder)
-    hourly, readings = data.working_copy(STATION_HOURS), data.read(STATION_READINGS)
-    maintenance.repair_history(readings, hourly)
-    return history.repair_report(hourly_means(readings), before=data.read(STATION_HOURS), after=hourly.read())
+    hourly = data.working_copy(STATION_HOURS)
+    repaired = maintenance.repair_history(data.read(STATION_READINGS), hourly)
+    return history.repair_report(repaired, before=data.read(STATION_HOURS), after=hourly.read())
 
 
 def archive_hourly_history(spark: SparkSession, folder: str, run_date: date = defaults.RUN_DATE) -> DataFrame:

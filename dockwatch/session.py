@@ -21,12 +21,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     # One city can hold a third of all rows. Split its join partitions even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once every partition of one side is seen to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Merge a station's sessions before the shuffle as well as after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# On a local disk, Hadoop starts a process for each rename and already checksums every file.
 LOCAL_SETTINGS = {
+    # Keep small shuffles spread over the cores: each may write dozens of day folders.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing local folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    # On a local disk the default manager starts processes for each rename, and files have checksums anyway.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

@@ -8,6 +8,5 @@ PREVIEW_ROWS = 20
 
 
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> None:
-    """Print the first rows untruncated, or nothing if ``count`` is 0."""
-    if count:
-        rows.show(count, truncate=False)
+    """Print the first rows, untruncated."""
+    rows.show(count, truncate=False)

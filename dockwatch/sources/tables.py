@@ -19,6 +19,9 @@ from dockwatch.sources.scratch import scratch_root, staged
 
 Bound = date | datetime | None
 
+# A month of days hashed into fewer buckets than this loads the writing tasks unevenly.
+_MIN_DAY_BUCKETS = 64
+
 
 class Table(ABC):
     """A stored table with one row per key and one writer at a time.
@@ -182,7 +185,8 @@ class ParquetTable(Table):
         rows = rows.select(*self.spec.columns, self._partition_value().alias(self._partition))
         if self.spec.time_column:
             # Unlike a repartition, this splits a large day over many tasks.
-            rows = rows.hint("rebalance", self._partition)
+            buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_DAY_BUCKETS)
+            rows = rows.hint("rebalance", buckets, self._partition)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(self._partition).parquet(self.path)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.schemas import PUBLISHED_MESSAGES, SNAPSHOT_MESSAGES
 from dockwatch.sources import files
+from dockwatch.sources.scratch import staged
 
 
 class Topic(ABC):
@@ -33,15 +34,22 @@ class FolderTopic(Topic):
         self.files_per_batch = files_per_batch
 
     def publish(self, messages: DataFrame) -> None:
-        if files.list_data(self.spark, self.path):
-            messages = messages.join(self.read(), ["poll_id", "message_key", "part"], "left_anti")
-        PUBLISHED_MESSAGES.conform(messages).write.mode("append").parquet(self.path)
+        messages = PUBLISHED_MESSAGES.conform(messages)
+        if not files.list_data(self.spark, self.path):
+            messages.write.mode("append").parquet(self.path)
+            return
+        with staged(messages) as offered:
+            first_poll = offered.agg(F.min("poll_id")).first()[0]
+            recent = self.read().where(F.col("poll_id") >= F.lit(first_poll))
+            unsent = offered.join(recent, ["poll_id", "message_key", "part"], "left_anti")
+            PUBLISHED_MESSAGES.conform(unsent).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """Everything published so far."""
         return self.spark.read.schema(PUBLISHED_MESSAGES.schema).parquet(self.path)
 
     def stream(self) -> DataFrame:
+        files.make_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(SNAPSHOT_MESSAGES.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

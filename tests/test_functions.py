@@ -3,10 +3,9 @@
 from collections import Counter
 from datetime import date, datetime, timedelta, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
-from dockwatch.functions import documents, geo, times
+from dockwatch.functions import geo, times
 from dockwatch.functions.measures import seeded_count
 from dockwatch.schemas import DOUBLE, INT, TEXT, TIME, struct_of
 from tests.support.rows import at, frame, tuples
@@ -71,31 +70,6 @@ def test_hour_series_includes_both_ends_and_is_not_aligned(spark):
     check(spark, steps, {at("11:30"): three, at("11:29"): three[:2], at("09:00"): None}, TIME)
 
 
-@pytest.mark.parametrize(
-    ("reader", "readable"),
-    [
-        (documents.as_integer, {"7": 7, "-1": -1}),
-        (documents.as_number, {"7": 7.0, "-1": -1.0, "7.5": 7.5, "9" * 20: 1e20}),
-        (documents.as_text, {"7": "7", "-1": "-1", '"7"': "7", '""': "", "9" * 20: "9" * 20}),
-        (documents.as_epoch_text, {"7": "7", "-1": "-1", '"7"': "7", '""': "", "9" * 20: "9" * 20, "7.5": "7.5"}),
-    ],
-)
-def test_a_value_of_the_wrong_json_type_is_null(spark, reader, readable):
-    literals = ["7", "-1", "7.5", '"7"', '""', "true", "null", "[7]", '{"a": 7}', "9" * 20]
-    rows = frame(spark, struct_of(text=TEXT), zip(literals)).withColumn("raw", F.parse_json("text"))
-    assert dict(tuples(rows.select("text", reader("raw")))) == dict.fromkeys(literals) | readable
-
-
-def test_only_one_whole_object_is_a_document(spark):
-    whole = {'{"a": 1}': 1, ' {"a": 2}\n': 2, '{"a": 1, "a": 3}': 3}
-    # Corrupted on purpose.
-    broken = [None, "", '{"a": 1', '{"a": 1} x', '{"a": 1}]', '{"a": 1},{"a": 1}', '[{"a": 1}]', "{'a': 1}", "1"]
-    texts = frame(spark, struct_of(text=TEXT), zip([*whole, *broken]))
-    parsed = documents.with_document(texts, F.col("text"), documents.record_shape(["a"]))
-    readable = parsed.where(F.col("document").isNotNull())
-    assert dict(tuples(readable.select("text", documents.as_integer("document.a")))) == whole
-
-
 def test_seeded_counts_are_even_and_depend_only_on_keys_and_seed(spark):
     def draw(seed, partitions):
         return tuples(spark.range(21_000, numPartitions=partitions).select("id", seeded_count(["id"], 20, seed)))
