@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 HOUR = 3600
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 
 # A reporting day stops at 23:00: its last hour is left out, and its rows are stamped 23:00.
 REPORT_END_HOUR = 23

@@ -39,7 +39,7 @@ def report_steps(readings: DataFrame, max_gap_seconds: int = HOUR) -> DataFrame:
     return (
         timeline.previous(reports, earlier_at=F.col("last_reported"), earlier_bikes=F.col("bikes"))
         .where(seconds_between("earlier_at", "last_reported") <= max_gap_seconds)
-        .select(*STATION, "last_reported", (F.col("bikes") - F.col("earlier_bikes")).alias("change"))
+        .withColumn("change", F.col("bikes") - F.col("earlier_bikes"))
     )
 
 
@@ -57,6 +57,22 @@ def hourly_flows(readings: DataFrame) -> DataFrame:
     )
 
 
+def missed_rentals(readings: DataFrame) -> DataFrame:
+    """The rentals that each station probably lost by being empty, at its own rate while it had bikes."""
+    seconds, was_empty = seconds_between("earlier_at", "last_reported"), F.col("earlier_bikes") == 0
+    return (
+        report_steps(readings)
+        .groupBy(*STATION)
+        .agg(
+            F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("taken"),
+            F.sum(F.when(was_empty, 0).otherwise(seconds)).alias("stocked_seconds"),
+            F.sum(F.when(was_empty, seconds).otherwise(0)).alias("empty_seconds"),
+        )
+        .where(F.col("empty_seconds") > 0)
+        .withColumn("missed_rentals", F.try_divide("taken", "stocked_seconds") * F.col("empty_seconds"))
+    )
+
+
 def busiest_stations(readings: DataFrame, places: int = 10) -> DataFrame:
     """Each city's top stations per day by bike movements, with their share of the city's total."""
     city_day = ["city", "report_day"]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.measures import has_station, occupancy_rate
-from dockwatch.functions.times import REPORT_END_HOUR, day_number, hour_at, hour_of_day
+from dockwatch.functions.times import REPORT_END_HOUR, day_number, day_of, hour_at, hour_of_day
 from dockwatch.operators.keyed import last_per_key
 from dockwatch.schemas import STATION
 
@@ -86,3 +86,25 @@ def daily_rows(hours: DataFrame, end_hour: int = REPORT_END_HOUR) -> DataFrame:
     """:func:`daily_occupancy` as rows of the daily table, stamped 23:00 of their day."""
     stamp = hour_at(F.col("day") * 24 + REPORT_END_HOUR).alias("updated_at")
     return daily_occupancy(hours, end_hour).select(*STATION, stamp, "hourly_rows", "avg_bikes", "avg_occupancy_rate")
+
+
+def audit_daily(stored: DataFrame, hours: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per city and day, how many stored daily rows are correct, wrong or missing by the hourly history."""
+
+    def agrees(name: str) -> Column:
+        held, due = F.col("stored")[name], F.col(name)
+        return held.eqNullSafe(due) | F.coalesce(F.abs(held - due) <= tolerance, F.lit(False))
+
+    keys = [*STATION, "updated_at"]
+    held_rows = stored.select(*keys, F.struct("avg_bikes", "avg_occupancy_rate").alias("stored"))
+    present, equal = F.col("stored").isNotNull(), agrees("avg_bikes") & agrees("avg_occupancy_rate")
+    return (
+        daily_rows(hours)
+        .join(held_rows, keys, "left")
+        .groupBy("city", day_of("updated_at").alias("report_day"))
+        .agg(
+            F.count_if(present & equal).alias("correct"),
+            F.count_if(present & ~equal).alias("wrong"),
+            F.count_if(~present).alias("missing"),
+        )
+    )

@@ -101,5 +101,5 @@ def feed_outages(messages: DataFrame, max_gap_seconds: int = 300) -> DataFrame:
         Timeline(alive, ["city"], ["last_alive"])
         .following(alive, back_at=F.col("last_alive"))
         .where(F.unix_micros(until) - F.unix_micros("last_alive") > max_gap_seconds * 1_000_000)
-        .withColumn("gap_seconds", seconds_between("last_alive", until))
+        .select("city", "last_alive", "back_at", seconds_between("last_alive", until).alias("gap_seconds"))
     )

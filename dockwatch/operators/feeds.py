@@ -20,7 +20,8 @@ from dockwatch.operators.keyed import last_per_key
 from dockwatch.schemas import LONG, STATION_FIELDS, STATION_TYPES, TEXT, struct_of
 
 POLL = ("city", "poll_id")
-RECORD_COLUMNS = ("response_id", "pos", "poll_id", "city", *STATION_FIELDS)
+RECORD = ("response_id", "pos")
+RECORD_COLUMNS = (*RECORD, "poll_id", "city", *STATION_FIELDS)
 INFORMATION_COLUMNS = ("station_name", "lat", "lon", "capacity")
 
 # A record type for callers that only count records.
@@ -197,8 +198,8 @@ def dedupe_information(records: DataFrame) -> DataFrame:
     """One information record per poll and station: the last one delivered."""
     keys = [*POLL, "station_id"]
     information = records_of(records, "information").where(F.col("station_id").isNotNull())
-    candidates = information.select(*keys, *INFORMATION_COLUMNS, "response_id", "pos")
-    return last_per_key(candidates, keys, ["response_id", "pos"]).drop("response_id", "pos")
+    candidates = information.select(*keys, *INFORMATION_COLUMNS, *RECORD)
+    return last_per_key(candidates, keys, RECORD).drop(*RECORD)
 
 
 def enrich_status(records: DataFrame) -> DataFrame:

@@ -113,15 +113,19 @@ def weekly_station_report(days: DataFrame) -> DataFrame:
 
 
 def hour_of_week_profile(hours: DataFrame) -> DataFrame:
-    """Each station's typical week. A group has one row per week of history, so its median is exact."""
-    slot = [day_of_week("updated_at").alias("day_of_week"), hour_of_day("updated_at").alias("hour_of_day")]
+    """Each station's typical week. The exact median comes from one sort, with no list kept per group."""
+    slot = [*STATION, "day_of_week", "hour_of_day"]
+    ascending = Window.partitionBy(slot).orderBy("bikes")
+    size = F.count("*").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
         observed_hours(hours)
-        .groupBy(*STATION, *slot)
+        .withColumns({"day_of_week": day_of_week("updated_at"), "hour_of_day": hour_of_day("updated_at")})
+        .withColumn("in_middle", F.abs(2 * F.row_number().over(ascending) - size - 1) <= 1)
+        .groupBy(slot)
         .agg(
             F.count("*").alias("samples"),
             F.avg("bikes").alias("avg_bikes"),
-            F.median("bikes").alias("median_bikes"),
+            F.avg(F.when(F.col("in_middle"), F.col("bikes"))).alias("median_bikes"),
             F.avg(is_empty().cast("int")).alias("empty_share"),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockwatch.functions.measures import has_station
 from dockwatch.functions.times import DAY, HOUR, seconds_between
 from dockwatch.operators.activity import distinct_reports
+from dockwatch.operators.availability import timed_readings
 from dockwatch.schemas import STATION
 from dockwatch.sources.scratch import materialize
 
@@ -63,3 +64,25 @@ def stuck_counters(readings: DataFrame, min_reports: int = 10, min_seconds: int
         .where((F.col("reports") >= min_reports) & (seconds_between("started_at", "ended_at") >= min_seconds))
         .select(*STATION, "started_at", "ended_at", "bikes", "reports")
     )
+
+
+def clock_offsets(readings: DataFrame, step_seconds: int = 1800) -> DataFrame:
+    """Each city's most common lead of report time over poll time, to the nearest ``step_seconds``.
+
+    A feed that publishes local time as if it were UTC shows up as a whole time zone offset that
+    nearly all its reports share. Each distinct report counts once, at its first poll.
+    """
+    lead = seconds_between(F.min("polled_at"), "last_reported")
+    offset = (F.floor(lead / step_seconds + 0.5) * step_seconds).alias("offset_seconds")
+    votes = timed_readings(readings).groupBy(*STATION, "last_reported").agg(offset)
+    most_votes_then_smallest = F.struct("count", -F.abs("offset_seconds"), "offset_seconds")
+    return (
+        votes.groupBy("city", "offset_seconds")
+        .count()
+        .groupBy("city")
+        .agg(
+            F.max_by("offset_seconds", most_votes_then_smallest).alias("offset_seconds"),
+            F.sum("count").alias("reports"),
+            (F.max("count") / F.sum("count")).alias("agreeing_share"),
+        )
+    )

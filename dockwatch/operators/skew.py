@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.sources.scratch import materialize
+
 MAX_GROUP_ROWS_SETTING = "spark.dockwatch.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
@@ -24,7 +26,7 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFr
     sizes = rows.groupBy(*keys).count().where(F.col("count") > limit)
     if sizes.isEmpty():
         return None
-    return sizes.select(*keys, F.ceil(F.col("count") / limit).alias("parts"))
+    return materialize(sizes.select(*keys, F.ceil(F.col("count") / limit).alias("parts")), "oversized")
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

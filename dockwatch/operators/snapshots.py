@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from dockwatch.functions.documents import with_computed_once, with_document
 from dockwatch.functions.times import epoch_to_timestamp
-from dockwatch.operators.feeds import POLL, conformed_stations, publishable_polls
-from dockwatch.operators.skew import join_totals, oversized_groups
+from dockwatch.operators.feeds import POLL, RECORD, conformed_stations, publishable_polls
+from dockwatch.operators.skew import oversized_groups
 from dockwatch.schemas import SNAPSHOT_STATION, STATION_FIELDS, TEXT, struct_of
 
 OBSERVED_COLUMNS = ("station_id", "bikes", "capacity", "last_reported")
@@ -23,23 +23,25 @@ ARRIVAL = ("message_id", "pos")
 MAX_STATIONS_PER_MESSAGE = 200_000
 
 
-def assign_parts(stations: DataFrame, identity: Sequence[str], max_stations: int = MAX_STATIONS_PER_MESSAGE) -> DataFrame:
+def assign_parts(
+    stations: DataFrame, identity: Sequence[str], max_stations: int = MAX_STATIONS_PER_MESSAGE
+) -> DataFrame:
     """Add ``part``: 0, except that an oversized poll is dealt into parts of about ``max_stations``."""
     oversized = oversized_groups(stations, POLL, max_stations)
     if oversized is None:
         return stations.withColumn("part", F.lit(0))
     part = F.coalesce(F.pmod(F.xxhash64(*identity), F.col("parts")), F.lit(0)).cast("int")
-    return join_totals(stations, oversized, POLL, "left").withColumn("part", part).drop("parts")
+    return stations.join(oversized, list(POLL), "left").withColumn("part", part).drop("parts")
 
 
-def pack_snapshots(stations: DataFrame, *aggregates: Column) -> DataFrame:
+def pack_snapshots(stations: DataFrame, identity: Sequence[str], *aggregates: Column) -> DataFrame:
     """Nest the rows of each city, poll and ``part`` as ``stations``, under the message's field names.
 
-    Elements are sorted, so a retried task builds the same bytes.
+    Copies of a row count once. Elements are in ``identity`` order, so a retry builds the same bytes.
     """
-    columns = {field: column for column, field in STATION_FIELDS.items() if column in stations.columns}
-    element = F.struct(*(F.col(columns[name]).alias(name) for name in SNAPSHOT_STATION.names if name in columns))
-    elements = F.sort_array(F.collect_list(element)).alias("stations")
+    fields = [f"{column} AS {field}" for column, field in STATION_FIELDS.items() if column in stations.columns]
+    identified = F.struct(*identity, F.expr(f"struct({', '.join(fields)})").alias("element"))
+    elements = F.sort_array(F.collect_set(identified)).element.alias("stations")
     return stations.groupBy(*POLL, "part").agg(elements, *aggregates)
 
 
@@ -52,16 +54,17 @@ def encode_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def poll_messages(records: DataFrame, max_stations: int = MAX_STATIONS_PER_MESSAGE) -> DataFrame:
     """The message of every publishable poll, from materialized feed records. It may have no stations."""
-    packed = pack_snapshots(conformed_stations(assign_parts(records, ["response_id", "pos"], max_stations)))
+    packed = pack_snapshots(conformed_stations(assign_parts(records, RECORD, max_stations)), RECORD)
     return encode_snapshots(publishable_polls(records).join(packed, list(POLL), "left").fillna({"part": 0}))
 
 
 def replay_messages(readings: DataFrame, max_stations: int = MAX_STATIONS_PER_MESSAGE) -> DataFrame:
     """Rebuild the messages of a reading log: one per city and poll time, with each reading once."""
-    stations = readings.where(F.col("city").isNotNull()).withColumn("poll_id", F.unix_micros("polled_at"))
-    distinct = assign_parts(stations, ["seq"], max_stations).repartition(*POLL, "part").distinct()
+    columns = {"poll_id": F.unix_micros("polled_at"), "last_reported": F.unix_seconds("last_reported").cast("string")}
+    stations = readings.where(F.col("city").isNotNull()).withColumns(columns)
     packed = pack_snapshots(
-        distinct.withColumn("last_reported", F.unix_seconds("last_reported").cast("string")),
+        assign_parts(stations, ["seq"], max_stations),
+        ["seq"],
         F.min("seq").alias("message_id"),
         F.min("polled_at").alias("published_at"),
     )

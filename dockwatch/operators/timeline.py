@@ -12,6 +12,9 @@ from dockwatch.sources.scratch import materialize
 
 _SLICE = "_slice"
 
+# Slices well below the size limit spread evenly when they are hashed to tasks.
+_SLICES_PER_PART = 8
+
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)
@@ -27,7 +30,8 @@ class Timeline:
     neighbouring slice, with the same result.
 
     Methods take the rows that were counted, or rows derived from them, and add one column per
-    keyword. Keys and order columns must not be null.
+    keyword. They may add a helper column too, so select what you need at the end. Keys and order
+    columns must not be null.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -85,12 +89,19 @@ class Timeline:
 
     def _measure_widths(self, rows: DataFrame, oversized: DataFrame) -> DataFrame:
         """Size slices by the middle half of a key's positions, so that a 1970 clock can't stretch them."""
-        positions = rows.select(*self.keys, self._position.alias("position")).distinct()
-        quartiles = F.percentile_approx("position", [0.25, 0.75])
+        positions = rows.join(oversized, self.keys).select(*self.keys, "parts", self._position.alias("position"))
+        quartiles = F.percentile_approx("position", [0.25, 0.75], 100)
         middle_half = quartiles[1].cast("double") - quartiles[0]
-        width = F.greatest(2 * middle_half / F.col("parts"), F.lit(1.0))
-        widths = positions.join(oversized, self.keys).groupBy(*self.keys, "parts").agg(width.alias("_width"))
-        return materialize(widths.drop("parts"))
+        width = F.greatest(2 * middle_half / (F.col("parts") * _SLICES_PER_PART), F.lit(1.0))
+        return materialize(positions.distinct().groupBy(*self.keys, "parts").agg(width.alias("_width")).drop("parts"))
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Number the slices of oversized keys and shuffle by slice, unless an earlier method has."""
+        if _SLICE in rows.columns:
+            return rows
+        widths = rows.join(self._slice_widths, self.keys, "left")
+        numbered = widths.withColumn(_SLICE, F.floor(self._position / F.col("_width"))).drop("_width")
+        return numbered.repartition(*self.keys, _SLICE)
 
     def _neighbour(
         self,
@@ -129,19 +140,14 @@ class Timeline:
             window = by_key.orderBy(*self.order)
             return rows.withColumns({name: inside(value, window) for name, value in values.items()})
 
-        number = F.coalesce(F.floor(self._position / F.col("_width")), F.lit(0))
-        sliced = rows.join(self._slice_widths, self.keys, "left").withColumn(_SLICE, number).drop("_width")
-        sliced = materialize(sliced)
+        sliced, by_slice = self._sliced(rows), [*self.keys, _SLICE]
         outer = {name: f"_outside_{name}" for name in values}
-        summaries = sliced.groupBy(*self.keys, _SLICE).agg(
-            *(summary(value).alias(outer[name]) for name, value in values.items())
-        )
-        surroundings = summaries.withColumns(
-            {column: outside(F.col(column), by_key.orderBy(_SLICE)) for column in outer.values()}
+        surroundings = materialize(
+            sliced.where(F.col(_SLICE).isNotNull())
+            .groupBy(by_slice)
+            .agg(*(summary(value).alias(outer[name]) for name, value in values.items()))
+            .withColumns({column: outside(F.col(column), by_key.orderBy(_SLICE)) for column in outer.values()})
         )
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        results = {
-            name: combine(inside(value, window), F.col(outer[name]), window) for name, value in values.items()
-        }
-        joined = sliced.join(surroundings, [*self.keys, _SLICE]).repartition(*self.keys, _SLICE)
-        return joined.withColumns(results).drop(_SLICE, *outer.values())
+        window = Window.partitionBy(by_slice).orderBy(*self.order)
+        results = {name: combine(inside(value, window), F.col(outer[name]), window) for name, value in values.items()}
+        return sliced.join(surroundings, by_slice, "left").withColumns(results).drop(*outer.values())

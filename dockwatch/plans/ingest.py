@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockwatch.operators import feeds
 from dockwatch.operators.snapshots import MAX_STATIONS_PER_MESSAGE, poll_messages

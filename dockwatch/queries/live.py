@@ -184,9 +184,7 @@ def stream_prediction_error(spark: SparkSession, folder: str, run_date: date = d
 def stream_forecast_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Grow a copy of the weather history by upserting each arriving forecast."""
     data = Dataset(spark, folder)
-    stored = data.read(schemas.WEATHER_HISTORY)
-    unsourced = stored.withColumns(dict.fromkeys(("run_at", "response_id", "pos"), F.lit(None)))
-    history = data.new_table(schemas.SOURCED_WEATHER_HISTORY, unsourced)
+    history = data.working_copy(schemas.WEATHER_HISTORY, extended=schemas.SOURCED_WEATHER_HISTORY)
     replay = Replay.in_order(data.documents(schemas.FORECAST_RESPONSES), "response_id")
     replay.feed(start_weather_history(replay.stream(), data.read(schemas.CITY_CODES), history, data.new_checkpoint()))
     return history.read().drop("response_id", "pos")

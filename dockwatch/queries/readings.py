@@ -65,3 +65,13 @@ def stuck_counters(spark: SparkSession, folder: str) -> DataFrame:
 def approx_report_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how late reports arrive in each city, to choose a lateness limit and expose wrong clocks."""
     return sketches.report_delays(_readings(spark, folder))
+
+
+def city_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Infer by how much each city's report times are shifted from UTC, so that its hours can be corrected."""
+    return sensor_health.clock_offsets(_readings(spark, folder))
+
+
+def missed_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate the rentals that each station lost while empty, to rank where restocking pays most."""
+    return activity.missed_rentals(_readings(spark, folder))

@@ -1,5 +1,5 @@
 -- uses: conform_paged_feeds
 SELECT city, poll_id, CAST(count(*) AS INTEGER) AS stations,
-    coalesce(string_agg(station_id, '|' ORDER BY station_id), '') AS station_ids
+    coalesce(string_agg(station_id, '|' ORDER BY response_id, pos), '') AS station_ids
 FROM conform_paged_feeds
 GROUP BY ALL

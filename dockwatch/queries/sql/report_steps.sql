@@ -1,5 +1,6 @@
 -- uses: station_reports
-SELECT city, station_id, last_reported, bikes - lag(bikes) OVER in_time AS change
+SELECT *, bikes - lag(bikes) OVER in_time AS change,
+    date_diff('second', lag(last_reported) OVER in_time, last_reported) AS step_seconds
 FROM station_reports
 WINDOW in_time AS (PARTITION BY city, station_id ORDER BY last_reported)
-QUALIFY last_reported <= lag(last_reported) OVER in_time + INTERVAL 1 HOUR
+QUALIFY step_seconds <= 3600

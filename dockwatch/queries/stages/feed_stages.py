@@ -111,7 +111,7 @@ def all_feed_stations(spark: SparkSession, folder: str) -> DataFrame:
 def packed_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Nest each paged poll's stations as a snapshot, and list its size and ids."""
     stations = materialize(feeds.records_of(landed_records(Dataset(spark, folder), "station_id"), "page"))
-    packed = snapshots.pack_snapshots(snapshots.assign_parts(stations, ["response_id", "pos"]))
+    packed = snapshots.pack_snapshots(snapshots.assign_parts(stations, feeds.RECORD), feeds.RECORD)
     ids = F.array_join("stations.station_id", "|").alias("station_ids")
     return packed.select(*feeds.POLL, F.size("stations").alias("stations"), ids)
 

@@ -63,8 +63,8 @@ def state_replaced_by_log(spark: SparkSession, folder: str) -> DataFrame:
 def hours_from_reversed_log(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the reading log newest first, as a backfill does. Readings of any age revise their hour."""
     data = Dataset(spark, folder)
-    log = data.read(schemas.STATION_READINGS).withColumn("age", F.bitwise_not("seq"))
-    replay, hourly = Replay.in_order(log, "age"), data.new_table(schemas.COUNTED_HOURS)
+    replay = Replay.in_order(data.read(schemas.STATION_READINGS), "seq", reverse=True)
+    hourly = data.new_table(schemas.COUNTED_HOURS)
     replay.feed(stream_upsert(hourly_means(replay.stream()), hourly, data.new_checkpoint()))
     return hourly.read()
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockwatch import schemas
 from dockwatch.operators import history
-from dockwatch.operators.availability import hourly_means
+from dockwatch.operators.availability import audit_daily
 from dockwatch.plans import maintenance
 from dockwatch.plans.daily import backfill_days, report_previous_day
 from dockwatch.plans.quarantine import Quarantine, screen_readings
@@ -34,6 +33,12 @@ def daily_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return daily.read()
 
 
+def daily_table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the daily table against the hourly history, to see which days need a backfill."""
+    data = Dataset(spark, folder)
+    return audit_daily(data.read(STATION_DAYS), data.read(STATION_HOURS))
+
+
 def seed_station_history(
     spark: SparkSession, folder: str, now: datetime = defaults.SEEDED_AT, seed: int = 0
 ) -> DataFrame:
@@ -64,7 +69,7 @@ def archive_hourly_history(spark: SparkSession, folder: str, run_date: date = de
 def merge_station_state(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the reading log into a copy of the current state, recording each station's outcome."""
     data = Dataset(spark, folder)
-    state = data.new_table(schemas.MERGED_STATE, data.read(schemas.STATION_STATE).withColumn("outcome", F.lit(None)))
+    state = data.working_copy(schemas.STATION_STATE, extended=schemas.MERGED_STATE)
     maintenance.merge_readings_into_state(data.read(STATION_READINGS), state)
     return state.read()
 

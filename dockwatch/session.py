@@ -28,7 +28,8 @@ DEFAULT_SETTINGS = {
 }
 
 LOCAL_SETTINGS = {
-    # Keep small shuffles spread over the cores: each may write dozens of day folders.
+    # Keep small shuffles spread over the cores, whether they write one day folder or dozens.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Listing local folders is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
@@ -64,7 +65,12 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the library and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = DEFAULT_SETTINGS | (LOCAL_SETTINGS if runs_on_one_machine(spark) else CLUSTER_SETTINGS)
+    if runs_on_one_machine(spark):
+        # A stream keeps a state store per shuffle partition, and 200 of them swamp one machine.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        defaults = DEFAULT_SETTINGS | LOCAL_SETTINGS | partitions
+    else:
+        defaults = DEFAULT_SETTINGS | CLUSTER_SETTINGS
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -51,9 +51,10 @@ class Dataset:
             table.replace(rows)
         return table
 
-    def working_copy(self, spec: TableSpec) -> ParquetTable:
-        """A copy of one of the folder's tables that a job may change."""
-        return self.new_table(spec, self.read(spec))
+    def working_copy(self, spec: TableSpec, extended: TableSpec | None = None) -> ParquetTable:
+        """A copy of one of the folder's tables that a job may change. ``extended`` columns start as null."""
+        target = extended or spec
+        return self.new_table(target, self.spark.read.schema(target.schema).parquet(self._path(spec)))
 
     def _path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"

@@ -26,19 +26,20 @@ class Replay:
 
     def __init__(self, log: DataFrame, batch_number: Column, batches: int) -> None:
         self._spark = log.sparkSession
-        self._schema = log.schema
+        self._no_rows = log.limit(0)
         self._folder = scratch_folder(self._spark, "replay")
         self._unreleased = [f"batch={number}" for number in range(batches)]
         log.withColumn("batch", batch_number).write.partitionBy("batch").parquet(f"{self._folder}/held")
         files.make_folder(self._spark, f"{self._folder}/released")
 
     @classmethod
-    def in_order(cls, log: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES) -> Replay:
+    def in_order(cls, log: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES, reverse: bool = False) -> Replay:
         """Cut a log into batches of about equal size along a whole-number or timestamp column."""
         position = F.col(arrival).cast("long")
         shares = [number / batches for number in range(1, batches)]
         cuts = log.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-        return cls(log, sum(((position > cut).cast("int") for cut in cuts), F.lit(0)), batches)
+        number = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+        return cls(log, batches - 1 - number if reverse else number, batches)
 
     @classmethod
     def cut_at(cls, log: DataFrame, arrival: str, moments: Sequence[datetime]) -> Replay:
@@ -48,14 +49,17 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The stream of the released batches."""
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        reader = self._spark.readStream.schema(self._no_rows.schema).option("recursiveFileLookup", "true")
         return reader.parquet(f"{self._folder}/released")
 
     def release(self) -> None:
         """Let the next batch arrive."""
         name = self._unreleased.pop(0)
-        if name in files.list_data(self._spark, f"{self._folder}/held"):
-            files.move(self._spark, f"{self._folder}/held/{name}", f"{self._folder}/released/{name}")
+        held, released = f"{self._folder}/held/{name}", f"{self._folder}/released/{name}"
+        if not files.list_data(self._spark, held):
+            # A batch without rows still arrives, so that sinks see it.
+            self._no_rows.write.parquet(held)
+        files.move(self._spark, held, released)
 
     def feed(self, *queries: StreamingQuery) -> None:
         """Release the remaining batches one at a time to running queries, then stop the queries."""

@@ -15,7 +15,7 @@ from dockwatch.functions.times import as_utc, day_of, within
 from dockwatch.operators.keyed import last_per_key, overlay
 from dockwatch.schemas import INT, TableSpec
 from dockwatch.sources import files
-from dockwatch.sources.scratch import scratch_root, staged
+from dockwatch.sources.scratch import scratch_folder, scratch_root, scratch_scope, staged
 
 Bound = date | datetime | None
 
@@ -90,7 +90,8 @@ class ParquetTable(Table):
                 stored = stored.where(F.col("day") <= (as_utc(end) - timedelta.resolution).date())
         rows = stored.drop(self._partition)
         if pending := self._pending_versions():
-            rows = overlay(rows, self._read_changes(pending), self.spec.keys)
+            changes = self._read_changes(pending)
+            rows = overlay(rows, changes, self.spec.keys) if files.list_data(self.spark, self.path) else changes
         return self._between(rows, start, end)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -130,8 +131,8 @@ class ParquetTable(Table):
         folder = f"{scratch_root(self.spark)}/{self._rewrites}"
         for name in files.list_names(self.spark, folder):
             markers = files.list_names(self.spark, f"{folder}/{name}")
-            if "_SUCCESS" in markers and "_RESTORED" not in markers:
-                self._write(self.spark.read.schema(self.spec.schema).parquet(f"{folder}/{name}"), "static")
+            if "_COMPLETE" in markers and "_RESTORED" not in markers:
+                self._overwrite_from(f"{folder}/{name}")
                 files.make_marker(self.spark, f"{folder}/{name}/_RESTORED")
 
     def _scan(self) -> DataFrame:
@@ -151,7 +152,8 @@ class ParquetTable(Table):
     def _read_changes(self, versions: Sequence[int]) -> DataFrame:
         folders = [f"{self._changes}/version={version}" for version in versions]
         changes = self.spark.read.schema(self.spec.extended("changes", version=INT).schema).parquet(*folders)
-        return last_per_key(changes, self.spec.keys, ["version"]).drop("version")
+        newest = last_per_key(changes, self.spec.keys, ["version"]) if len(versions) > 1 else changes
+        return newest.drop("version")
 
     def _merge(self, rows: DataFrame) -> None:
         entries = files.list_data(self.spark, self.path)
@@ -178,8 +180,14 @@ class ParquetTable(Table):
 
     def _rewrite(self, rows: DataFrame) -> None:
         """Overwrite the whole folder from a staged copy, which :meth:`prepare` finds after a stop."""
-        with staged(rows, f"{self._rewrites}/rows") as copy:
-            self._write(copy, "static")
+        with scratch_scope(self.spark):
+            copy = scratch_folder(self.spark, f"{self._rewrites}/rows")
+            rows.write.parquet(copy)
+            files.make_marker(self.spark, f"{copy}/_COMPLETE")
+            self._overwrite_from(copy)
+
+    def _overwrite_from(self, copy: str) -> None:
+        self._write(self.spark.read.schema(self.spec.schema).parquet(copy), "static")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         rows = rows.select(*self.spec.columns, self._partition_value().alias(self._partition))

@@ -60,8 +60,8 @@ def test_a_wrong_value_in_any_place_nulls_only_itself(spark):
 def test_only_one_whole_object_is_a_document(spark):
     whole = '{"items": [], "city": "a"}'
     wrapped = [f" {whole}\n", f"{whole} x", f"{whole}]", f"{whole},{whole}", f"{whole},{whole}]", f"[{whole}]"]
-    others = [None, "", "]", whole.replace('"', "'"), '{"items": [], "city": "a", "city": "b"}', '{"items": [], "a": NaN}']
-    assert_read_like_python(spark, wrapped + others)
+    altered = [whole.replace('"', "'"), whole.replace("}", ', "city": "b"}'), whole.replace("}", ', "a": NaN}')]
+    assert_read_like_python(spark, [None, "", "]", *wrapped, *altered])
 
 
 def test_a_document_cut_or_damaged_anywhere_is_never_half_read(spark):

@@ -33,7 +33,7 @@ def elements(payload, city, fields):
 
 def assert_carry_all_stations(messages, folder):
     fields = schemas.STATION_FIELDS
-    carried = [(poll, city, *row) for poll, city, payload in messages for row in elements(payload, city, fields.values())]
+    carried = [(poll, city, *row) for poll, city, text in messages for row in elements(text, city, fields.values())]
     assert_rows(carried, tuples(run_sql(folder, "all_feed_stations"), "poll_id", "city", *fields))
 
 

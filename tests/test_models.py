@@ -107,7 +107,8 @@ def test_usage_types_are_a_tight_and_settled_clustering(spark, sample):
 
 def test_fewer_distinct_profiles_give_fewer_usage_types(spark):
     peaks = {"1": 8, "2": 8, "3": 18}
-    rows = [("a", name, at(f"{hour:02}:00"), 9.0 * (hour == peaks[name]), 9.0) for name, hour in product(peaks, range(24))]
+    slots = product(peaks, range(24))
+    rows = [("a", name, at(f"{hour:02}:00"), 9.0 * (hour == peaks[name]), 9.0) for name, hour in slots]
     first, second, third = tuples(usage_types(frame(spark, STATION_HOURS, rows)))
     assert first[3] == second[3] != third[3]
     assert [first[4], second[4], third[4]] == pytest.approx([0, 0, 0], abs=1e-9)

@@ -29,7 +29,8 @@ def test_a_timeline_agrees_with_a_loop(spark, group_sizes):
     result = frame(spark, struct_of(key=TEXT, position=LONG, tie=INT, value=INT), rows)
     timeline, value = Timeline(result, ["key"], ["position", "tie"]), F.col("value")
     result = timeline.following(timeline.previous(result, before=value), after=value)
-    assert_rows(timeline.running_count(timeline.carried(result, held=value), ones=value == 1), expected)
+    result = timeline.running_count(timeline.carried(result, held=value), ones=value == 1)
+    assert_rows(result.select("key", "position", "tie", "value", "before", "after", "held", "ones"), expected)
 
 
 def test_no_task_gets_all_of_a_key_that_holds_a_third_of_the_rows(spark, settings):

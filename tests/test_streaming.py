@@ -1,13 +1,13 @@
 """Streams across batch cuts, late rows, crashes and restarts."""
 
 import json
-from datetime import timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dockwatch import schemas
+from dockwatch.functions.times import as_utc
 from dockwatch.operators.feeds import feed_records, records_of
 from dockwatch.operators.snapshots import to_observations
 from dockwatch.queries import live
@@ -32,7 +32,7 @@ def one_per_batch(spark, spec, rows):
 
 def message(message_id, published_at, *reports):
     stations = [
-        {"station_id": "1", "num_bikes_available": bikes, "last_reported": time.replace(tzinfo=timezone.utc).timestamp()}
+        {"station_id": "1", "num_bikes_available": bikes, "last_reported": as_utc(time).timestamp()}
         for time, bikes in reports
     ]
     return message_id, published_at, b"a", json.dumps({"stations": stations, "city": "a"}).encode()
