@@ -17,7 +17,7 @@ from dockwatch.sources.scratch import materialize
 def weekday_profiles(hours: DataFrame) -> DataFrame:
     """For stations seen at all 24 hours, the mean weekday occupancy by hour, less its own mean."""
     rate = F.least(F.greatest(occupancy_rate(), F.lit(0.0)), F.lit(1.0))
-    by_hour = F.array(*(F.avg(F.when(F.col("hour") == hour, F.col("rate"))) for hour in range(24)))
+    by_hour = F.array(*(F.expr(f"avg(rate) FILTER (WHERE hour = {hour})") for hour in range(24)))
     return (
         observed_hours(hours)
         .where(has_occupancy() & ~is_weekend("updated_at"))

@@ -2,20 +2,26 @@
 
 Feeds often give many stations one default position. Stations on the same spot are therefore
 merged into a *site* before anything is paired, and results are spread back to them afterwards.
+Where distinct spots are crowded, a search starts with a short radius and widens it step by step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import product
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.geo import distance_m, grid_cell
-from dockwatch.operators.skew import join_totals, max_group_rows
+from dockwatch.operators.skew import join_totals, max_group_rows, oversized_groups
+from dockwatch.sources.scratch import materialize
 
 SPOT = ("city", "lat", "lon")
 TILE = ("city", "tile")
+CLOSEST_FIRST = ("distance_m", "other_station_id")
 
 # A tile is this many link radii wide, so most links lie inside one.
 TILE_RADII = 16
@@ -23,6 +29,8 @@ TILE_RADII = 16
 # A generous guess at the links per station, to turn a budget of rows into one of stations.
 _LINKS_PER_STATION = 100
 
+_SHORT_RADII_M = (2, 16, 128)
+
 
 def sites_of(stations: DataFrame, *alike: str) -> DataFrame:
     """One row per spot and value of the ``alike`` columns, named ``site`` after its first station."""
@@ -51,6 +59,37 @@ def links_within(left: DataFrame, right: DataFrame, radius_m: int) -> DataFrame:
     )
 
 
+def shorter_radii(stations: DataFrame, radius_m: int) -> list[int]:
+    """The radii to work through before the full one: none, unless some grid cube would overload a task."""
+    spots = stations.select(*SPOT).distinct()
+    cells = spots.withColumn("cell", grid_cell(F.col("lat"), F.col("lon"), 2 * (radius_m + 1)))
+    if oversized_groups(cells, ["city", "cell"], isqrt(max_group_rows(cells.sparkSession))) is None:
+        return []
+    return [radius for radius in _SHORT_RADII_M if radius < radius_m]
+
+
+def first_places(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """Each key's first rows with their ``place``. Spark cuts a key's rows before the shuffle too."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def nearest_links(spots: DataFrame, stations: DataFrame, count: int, radius_m: int) -> DataFrame:
+    """The links from each distinct spot to its ``count`` nearest stations, with ties broken by id."""
+    candidates = first_places(stations, SPOT, ["station_id"], count).drop("place")
+
+    def closest(searching: DataFrame, radius: int) -> DataFrame:
+        return first_places(links_within(searching, candidates, radius), SPOT, CLOSEST_FIRST, count)
+
+    found = []
+    for radius in shorter_radii(stations, radius_m):
+        close = materialize(closest(spots, radius))
+        satisfied = close.where(F.col("place") == count).select(*SPOT)
+        found.append(close.join(satisfied, list(SPOT), "left_semi"))
+        spots = spots.join(satisfied, list(SPOT), "left_anti")
+    return reduce(DataFrame.unionByName, found, closest(spots, radius_m))
+
+
 def flag_large_cities(stations: DataFrame) -> DataFrame:
     """Add ``tiled``: whether the city has too many stations for its links to go to one task."""
     limit = max_group_rows(stations.sparkSession) // _LINKS_PER_STATION

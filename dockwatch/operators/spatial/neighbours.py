@@ -2,61 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from math import isqrt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.functions.geo import grid_cell
 from dockwatch.functions.times import day_number, hour_of_day
 from dockwatch.operators.history import observed_hours
-from dockwatch.operators.skew import join_totals, max_group_rows, oversized_groups
-from dockwatch.operators.spatial.links import SPOT, links_within
+from dockwatch.operators.skew import join_totals
+from dockwatch.operators.spatial.links import CLOSEST_FIRST, SPOT, first_places, links_within, nearest_links
 from dockwatch.schemas import STATION
 from dockwatch.sources.scratch import materialize
 
-_CLOSEST_FIRST = ("distance_m", "other_station_id")
-
-
-def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def _shorter_radii(candidates: DataFrame, radius_m: int) -> list[int]:
-    """Radii to try before the full one: none unless pairing within some cell would overload a task."""
-    cells = candidates.withColumn("cell", grid_cell(F.col("lat"), F.col("lon"), 2 * radius_m + 2))
-    if oversized_groups(cells, ["city", "cell"], isqrt(max_group_rows(cells.sparkSession))) is None:
-        return []
-    return [4**power for power in range(12) if 4**power < radius_m]
-
 
 def nearest_with_bikes(stations: DataFrame, places: int = 3, radius_m: int = 1000) -> DataFrame:
     """For every station, the nearest other stations of its city that have a bike.
 
     The search runs once per spot and keeps one place more than asked, as a station must skip itself.
-    Where stations are crowded it starts with a short radius, and widens it only for those still looking.
     """
     stations = materialize(stations)
-    wanted = places + 1
     stocked = stations.where(F.col("bikes") >= 1).select(*SPOT, "station_id", "bikes")
-    candidates = _first(stocked, SPOT, ["station_id"], wanted).drop("place")
-
-    def closest(spots: DataFrame, radius: int) -> DataFrame:
-        return _first(links_within(spots, candidates, radius), SPOT, _CLOSEST_FIRST, wanted)
-
-    searching, found = stations.select(*SPOT).distinct(), []
-    for radius in _shorter_radii(stocked, radius_m):
-        close = materialize(closest(searching, radius))
-        satisfied = close.where(F.col("place") == wanted).select(*SPOT)
-        found.append(close.join(satisfied, list(SPOT), "left_semi"))
-        searching = searching.join(satisfied, list(SPOT), "left_anti")
-    per_spot = reduce(DataFrame.unionByName, found, closest(searching, radius_m))
-
+    per_spot = nearest_links(stations.select(*SPOT).distinct(), stocked, places + 1, radius_m)
     options = join_totals(stations, per_spot, SPOT).where(F.col("station_id") != F.col("other_station_id"))
-    return _first(options, STATION, _CLOSEST_FIRST, places).select(
+    return first_places(options, STATION, CLOSEST_FIRST, places).select(
         *STATION, "place", F.col("other_station_id").alias("other_id"), "distance_m", "other_bikes"
     )
 
@@ -77,7 +43,7 @@ def neighbour_correlation(
         .where(F.col("station_a") < F.col("station_b"))
         .select(pair)
     )
-    by_hour = F.array(*(F.max(F.when(F.col("hour") == hour, F.col("bikes"))) for hour in range(24)))
+    by_hour = F.array(*(F.expr(f"max(bikes) FILTER (WHERE hour = {hour})") for hour in range(24)))
     days = (
         observed_hours(hours)
         .withColumn("hour", hour_of_day("updated_at"))

@@ -19,6 +19,7 @@ from dockwatch.operators.spatial.links import (
     TILE_RADII,
     flag_large_cities,
     links_within,
+    shorter_radii,
     sites_of,
     tile_of,
 )
@@ -77,6 +78,7 @@ def _serve(stations: DataFrame, links: DataFrame, side_m: float, shift_m: float)
         "city", tile.alias("tile"), "site", "station_id", "amount"
     )
     touched_tiles = F.array_distinct(F.array(tile, tile_of(side_m, shift_m, prefix="other_")))
+    # Both sides stem from one table, and a cogroup needs each to have key columns of its own.
     offered = links.select(
         F.col("city").alias("city"), F.explode(touched_tiles).alias("tile"), "site", "other_site", "distance_m"
     )
@@ -90,17 +92,8 @@ def _after(stations: DataFrame, moves: DataFrame) -> DataFrame:
     return served.withColumn("amount", remaining).where(F.col("amount") > 0).drop("moved")
 
 
-def rebalancing_moves(stations: DataFrame, radius_m: int = 1000) -> DataFrame:
-    """The transfers that bring stations towards half full, served in order of distance and ids.
-
-    The result is that of one sequential sweep over each city. A city of ordinary size takes one
-    pass. A tiled city takes further passes, on shifted grids, over what its borders held up.
-    """
-    excess = F.col("bikes") - F.floor(F.col("capacity") / 2)
-    usable = stations.where((F.col("bikes") >= 0) & (F.col("capacity") > 0) & (excess != 0))
-    uneven = usable.select(*SPOT, "station_id", (excess > 0).alias("gives"), F.abs(excess).alias("amount"))
-    uneven = flag_large_cities(materialize(uneven))
-    side_m = TILE_RADII * (radius_m + 1)
+def _moves_within(uneven: DataFrame, radius_m: int, side_m: float) -> DataFrame:
+    """Serve every link up to a radius. Tiled cities take further passes over what their borders held up."""
     links, passes = _open_links(uneven, radius_m), []
     for shift in cycle(_GRID_SHIFTS):
         passes.append(materialize(_serve(uneven, links, side_m, shift * side_m)))
@@ -112,3 +105,21 @@ def rebalancing_moves(stations: DataFrame, radius_m: int = 1000) -> DataFrame:
         if links.isEmpty():
             break
     return reduce(DataFrame.unionByName, passes)
+
+
+def rebalancing_moves(stations: DataFrame, radius_m: int = 1000) -> DataFrame:
+    """The transfers that bring stations towards half full, served in order of distance and ids.
+
+    The result is that of one sequential sweep over each city. Where stations are crowded, short
+    links are served first, which settles most stations before their longer links are ever listed.
+    """
+    excess = F.col("bikes") - F.floor(F.col("capacity") / 2)
+    usable = stations.where((F.col("bikes") >= 0) & (F.col("capacity") > 0) & (excess != 0))
+    uneven = usable.select(*SPOT, "station_id", (excess > 0).alias("gives"), F.abs(excess).alias("amount"))
+    uneven = materialize(uneven)
+    radii, uneven = shorter_radii(uneven, radius_m), flag_large_cities(uneven)
+    side_m, moves = TILE_RADII * (radius_m + 1), []
+    for radius in radii:
+        moves.append(_moves_within(uneven, radius, side_m))
+        uneven = materialize(_after(uneven, moves[-1]))
+    return reduce(DataFrame.unionByName, moves, _moves_within(uneven, radius_m, side_m))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwatch.functions.geo import distance_m, grid_cell
 from dockwatch.functions.workers import runs_on_workers
 from dockwatch.operators.skew import join_totals
 from dockwatch.operators.spatial.links import (
@@ -15,12 +18,13 @@ from dockwatch.operators.spatial.links import (
     crosses_tiles,
     flag_large_cities,
     links_within,
-    sites_of,
     tile_of,
 )
 from dockwatch.schemas import STATION
 from dockwatch.sources.scratch import materialize
 
+_BLOCK = ("city", "block")
+
 # A power of two, so that the tiles of one level nest exactly in those of the next.
 _TILE_GROWTH = 8
 
@@ -50,16 +54,29 @@ def _rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("root", column)).drop("root")
 
 
+def _site_links(spots: DataFrame, sites: DataFrame, radius_m: int) -> DataFrame:
+    """The pairs of sites that have two spots within the radius. The search for a pair stops at the first."""
+    # A site's spots are all within one radius of its own position.
+    nearby = links_within(spots, sites, 2 * (radius_m + 1)).where(F.col("block") < F.col("other_block"))
+    targets = spots.toDF("target_city", "target_lat", "target_lon", "target_block")
+    in_block = (F.col("city") == F.col("target_city")) & (F.col("other_block") == F.col("target_block"))
+    in_reach = distance_m(*map(F.col, ("lat", "lon", "target_lat", "target_lon"))) <= radius_m
+    linked = nearby.join(targets, in_block & in_reach, "left_semi")
+    return linked.select(*_BLOCK, "other_site", "other_lat", "other_lon").distinct().join(sites, list(_BLOCK))
+
+
 def service_areas(stations: DataFrame, radius_m: int = 300) -> DataFrame:
     """Each station's group, named after its first station, with the group's size and bikes.
 
-    Sites are merged within tiles. The links left between tiles are then merged within ever
-    larger tiles, so a handful of levels joins a chain of any length.
+    All stations in a cube whose diagonal is the radius are linked, so each such block is one
+    site, however crowded. Sites are merged within tiles. The links left between tiles are then
+    merged within ever larger tiles, so a handful of levels joins a chain of any length.
     """
-    stations = materialize(stations)
-    sites = flag_large_cities(sites_of(stations))
-    links = materialize(links_within(sites, sites, radius_m).where(F.col("site") < F.col("other_site")))
-    groups = sites_of(stations).withColumnRenamed("site", "group_id")
+    stations = materialize(stations.withColumn("block", grid_cell(F.col("lat"), F.col("lon"), radius_m / math.sqrt(3))))
+    first = F.min(F.struct(F.col("station_id").alias("site"), "lat", "lon")).alias("first")
+    sites = materialize(flag_large_cities(stations.groupBy(*_BLOCK).agg(first).select(*_BLOCK, "first.*")))
+    links = materialize(_site_links(stations.select(*SPOT, "block").distinct(), sites, radius_m))
+    groups = sites.select(*_BLOCK, F.col("site").alias("group_id"))
     side_m = TILE_RADII * (radius_m + 1)
     while True:
         links = links.withColumns({"tile": tile_of(side_m), "other_tile": tile_of(side_m, prefix="other_")})
@@ -73,7 +90,7 @@ def service_areas(stations: DataFrame, radius_m: int = 300) -> DataFrame:
         links = materialize(contracted.dropDuplicates(["city", "site", "other_site"]))
         side_m *= _TILE_GROWTH
 
-    members = join_totals(stations, groups, SPOT)
+    members = join_totals(stations, groups, _BLOCK)
     totals = members.groupBy("city", "group_id").agg(
         F.count("*").alias("group_size"), F.sum(F.greatest("bikes", F.lit(0))).alias("group_bikes")
     )

@@ -18,6 +18,7 @@ from dockwatch.operators.spatial.links import (
     crosses_tiles,
     flag_large_cities,
     links_within,
+    nearest_links,
     sites_of,
     tile_of,
 )
@@ -72,7 +73,7 @@ def _best_routes(offers: DataFrame, links: DataFrame) -> DataFrame:
     crossing = links.where(crosses_tiles())
 
     def spread(routes: DataFrame, within: DataFrame) -> DataFrame:
-        tiles = routes.groupBy(*TILE).cogroup(within.toDF(*within.columns).groupBy(*TILE))
+        tiles = routes.groupBy(*TILE).cogroup(within.groupBy(*TILE))
         return materialize(tiles.applyInArrow(_spread_in_tile, routes.schema))
 
     known = reached = spread(offers, inner)
@@ -87,20 +88,22 @@ def _best_routes(offers: DataFrame, links: DataFrame) -> DataFrame:
 def shortage_depth(stations: DataFrame, radius_m: int = 500, min_bikes: int = 5) -> DataFrame:
     """Each station's best route to one with ``min_bikes``: fewest links, then shortest, then first id.
 
-    The number of passes depends on how many tiles a route crosses, not on how many links it has.
+    A site beside a stocked station is settled by a nearest search, so only links into the sites
+    deeper in are needed. The number of passes over those depends on how many tiles a route
+    crosses, not on how many links it has.
     """
     stations = materialize(stations)
     stocked = F.coalesce(F.col("bikes") >= min_bikes, F.lit(False))
-    short_sites = sites_of(stations.where(~stocked))
-    short = flag_large_cities(short_sites).withColumn("tile", tile_of(TILE_RADII * (radius_m + 1)))
-    first_hops = links_within(short, sites_of(stations.where(stocked)), radius_m).withColumns(
-        {"hops": F.lit(1), "walk_m": F.col("distance_m").cast("long"), "stocked_id": F.col("other_site")}
-    )
-    links = links_within(short, short, radius_m).where(F.col("site") != F.col("other_site"))
-    routes = _best_routes(
-        _best(first_hops), materialize(links.select(*TILE, "site", "other_tile", "other_site", "distance_m"))
-    )
+    sites = flag_large_cities(sites_of(stations.where(~stocked)))
+    sites = materialize(sites.withColumn("tile", tile_of(TILE_RADII * (radius_m + 1))))
+    one_hop = {"hops": F.lit(1), "walk_m": F.col("distance_m").cast("long"), "stocked_id": F.col("other_station_id")}
+    nearest = nearest_links(sites, stations.where(stocked), 1, radius_m)
+    first_hops = materialize(nearest.withColumns(one_hop).select(*TILE, "site", *ROUTE))
+    deeper = sites.join(first_hops, ["city", "site"], "left_anti")
+    links = links_within(sites, deeper, radius_m).where(F.col("site") != F.col("other_site"))
+    links = materialize(links.select(*TILE, "site", "other_tile", "other_site", "distance_m"))
+    routes = _best_routes(first_hops, links)
     at_home = {"hops": F.lit(0), "walk_m": F.lit(0), "stocked_id": F.col("station_id")}
-    return join_totals(stations, short_sites.join(routes, ["city", "site"]), SPOT, "left").select(
+    return join_totals(stations, sites.join(routes, [*TILE, "site"]), SPOT, "left").select(
         *STATION, *(F.when(stocked, value).otherwise(F.col(name)).alias(name) for name, value in at_home.items())
     )
