@@ -57,8 +57,8 @@ def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_document(rows: DataFrame, text: Column, schema: T.StructType, name: str = "document") -> DataFrame:
-    """Add the parsed text, or null unless it is one whole JSON object.
+def with_document(rows: DataFrame, text: Column, schema: T.StructType) -> DataFrame:
+    """Add ``document``: the parsed text, or null unless it is one whole JSON object.
 
     A missing or wrongly typed value is null, except that an integer in a text field gives its
     digits. A list element that isn't an object is null, and keeps its place.
@@ -78,7 +78,7 @@ def with_document(rows: DataFrame, text: Column, schema: T.StructType, name: str
         .withColumn("_values", F.expr(f"if({doubtful}, {exact}, _quick.values)"))
     )
     whole = F.expr("if(get(_values, 1)._end = 1, _values[0], NULL)").dropFields("_end")
-    return with_computed_once(parsed, {name: whole}).drop("_text", "_quick", "_values")
+    return with_computed_once(parsed, {"document": whole}).drop("_text", "_quick", "_values")
 
 
 def _in_doubt(value: str, kind: T.DataType, field: str = "") -> str:

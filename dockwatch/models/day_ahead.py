@@ -17,7 +17,7 @@ from dockwatch.models.features import earlier_in_slot, station_series, wet_indic
 from dockwatch.models.linear import condense, linear_score
 from dockwatch.operators.prediction import with_rain
 from dockwatch.schemas import STATION
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 _RESULT = (*STATION, "updated_at", "bikes", "baseline", "prediction")
 

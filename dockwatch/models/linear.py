@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 
 def condense(

@@ -11,7 +11,7 @@ from dockwatch.functions.measures import has_occupancy, occupancy_rate
 from dockwatch.functions.times import hour_of_day, is_weekend
 from dockwatch.operators.history import observed_hours
 from dockwatch.schemas import STATION
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 
 def weekday_profiles(hours: DataFrame) -> DataFrame:

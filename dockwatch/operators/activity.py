@@ -22,7 +22,7 @@ from dockwatch.functions.times import (
 from dockwatch.operators.availability import timed_readings
 from dockwatch.operators.timeline import Timeline
 from dockwatch.schemas import STATION
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 
 def distinct_reports(readings: DataFrame) -> tuple[DataFrame, Timeline]:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.geo import is_located, map_tile
-from dockwatch.functions.measures import has_station
 from dockwatch.operators.keyed import last_per_key
-from dockwatch.operators.snapshots import ARRIVAL, station_elements
+from dockwatch.operators.snapshots import station_listings
 from dockwatch.operators.timeline import Timeline
 from dockwatch.schemas import STATION
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 ATTRIBUTES = ("station_name", "lat", "lon", "capacity")
 
@@ -25,14 +24,13 @@ def station_catalog(messages: DataFrame) -> DataFrame:
     """Each station's last streamed name, position, capacity and bikes, and when it was seen."""
     described = (*ATTRIBUTES, "bikes")
     stations = (
-        station_elements(messages, ["station_id", *described])
-        .where(has_station())
+        station_listings(messages, described)
         .groupBy(*STATION)
         .agg(
-            F.max_by(F.struct(*described), F.struct(*ARRIVAL)).alias("last"),
+            F.max_by(F.struct(*described), "message_id").alias("last"),
             F.min("published_at").alias("first_seen"),
             F.max("published_at").alias("last_seen"),
-            F.count_distinct("message_id").alias("messages"),
+            F.count("*").alias("messages"),
         )
         .select(*STATION, "last.*", "first_seen", "last_seen", "messages")
     )
@@ -41,16 +39,15 @@ def station_catalog(messages: DataFrame) -> DataFrame:
 
 def located_stations(messages: DataFrame) -> DataFrame:
     """The last streamed position, capacity and bikes of the stations whose last position is valid."""
-    elements = station_elements(messages, ["station_id", "lat", "lon", "capacity", "bikes"])
-    latest = last_per_key(elements.where(has_station()).drop("published_at"), STATION, ARRIVAL)
-    return latest.where(is_located(F.col("lat"), F.col("lon"))).drop(*ARRIVAL)
+    listings = station_listings(messages, ["lat", "lon", "capacity", "bikes"]).drop("published_at")
+    latest = last_per_key(listings, STATION, ["message_id"])
+    return latest.where(is_located(F.col("lat"), F.col("lon"))).drop("message_id")
 
 
 def attribute_history(messages: DataFrame) -> DataFrame:
     """A numbered version for each stretch in which a station's ``ATTRIBUTES`` stayed the same."""
-    elements = materialize(station_elements(messages, ["station_id", *ATTRIBUTES]).where(has_station()))
-    timeline = Timeline(elements, STATION, ["message_id"])
-    listings = last_per_key(timeline.cluster(elements), [*STATION, "message_id"], ["pos"])
+    listings = materialize(station_listings(messages, ATTRIBUTES), "listings")
+    timeline = Timeline(listings, STATION, ["message_id"])
     versions = timeline.changes(listings, *ATTRIBUTES).where("changed")
     numbered = timeline.running_count(versions, version_no=F.lit(True))
     return timeline.following(numbered, valid_to=F.col("published_at")).select(

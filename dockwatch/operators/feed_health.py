@@ -21,7 +21,7 @@ from dockwatch.operators.skew import join_totals
 from dockwatch.operators.snapshots import decode_snapshots, station_elements
 from dockwatch.operators.timeline import Timeline
 from dockwatch.schemas import STATION, STATION_FIELDS, TEXT
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 
 def poll_completeness(records: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def gbfs_disagreements(records: DataFrame) -> DataFrame:
 
 def raw_records(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per record of each accepted response, with its ``pos`` and the whole ``record`` as a variant."""
-    screened = screen_responses(route_feeds(responses, registry), RAW, RAW)
-    return screened.select("*", F.posexplode(F.coalesce("results", "stations")).alias("pos", "record"))
+    screened = screen_responses(route_feeds(responses, registry), RAW)
+    return screened.select("*", F.posexplode("records").alias("pos", "record"))
 
 
 def field_census(responses: DataFrame, registry: DataFrame) -> DataFrame:

@@ -115,45 +115,77 @@ def _gbfs_document(record_type: T.DataType) -> T.StructType:
     return struct_of(data=struct_of(stations=T.ArrayType(record_type)))
 
 
-def screen_responses(
-    routed: DataFrame, paged_record: T.DataType = _UNREAD, gbfs_record: T.DataType = _UNREAD
-) -> DataFrame:
-    """Parse each routed response by its route, and add its ``verdict``.
+def _screen(routed: DataFrame, schema: T.StructType, records: str, total_count: str = "NULL") -> DataFrame:
+    verdict = """CASE
+        WHEN route IS NULL THEN 'unknown_city'
+        WHEN document IS NULL THEN 'unreadable'
+        WHEN records IS NULL THEN 'no_data'
+        ELSE 'accepted'
+    END"""
+    outcome = {
+        "verdict": F.expr(verdict),
+        "total_count": F.expr(f"if(records IS NULL, NULL, try_cast({total_count} AS INT))"),
+        "body": F.expr("if(records IS NULL, body, NULL)"),
+    }
+    documents = with_document(routed, F.col("body"), schema)
+    return documents.withColumn("records", F.expr(records)).withColumns(outcome).drop("document")
+
+
+def _screen_pages(routed: DataFrame, record_type: T.DataType) -> DataFrame:
+    schema = struct_of(total_count=LONG, results=T.ArrayType(record_type))
+    records = "if(route = 'paged' AND document.total_count IS NOT NULL, document.results, NULL)"
+    return _screen(routed.where("kind = 'page'"), schema, records, "document.total_count")
+
+
+def _screen_others(routed: DataFrame, record_type: T.DataType) -> DataFrame:
+    records = "if(route = 'gbfs' AND kind IN ('information', 'status'), document.data.stations, NULL)"
+    return _screen(routed.where("kind <> 'page'"), _gbfs_document(record_type), records)
+
+
+def screen_responses(routed: DataFrame, record_type: T.DataType = _UNREAD) -> DataFrame:
+    """Add each routed response's ``verdict`` and, if it is accepted, its ``records`` and ``total_count``.
 
     The verdict is the first of ``unknown_city``, ``unreadable``, ``no_data`` and ``accepted``
-    that applies. An accepted page gets ``total_count`` and ``results``, an accepted GBFS document
-    gets ``stations``, and only a rejected response keeps its ``body``.
+    that applies. Only a rejected response keeps its ``body``.
     """
-    page = struct_of(total_count=LONG, results=T.ArrayType(paged_record))
-    for route, schema in (("paged", page), ("gbfs", _gbfs_document(gbfs_record))):
-        routed = with_document(routed, F.when(F.col("route") == route, F.col("body")), schema, name=route)
-    lists = {
-        "results": F.expr("if(kind = 'page' AND paged.total_count IS NOT NULL, paged.results, NULL)"),
-        "stations": F.expr("if(kind IN ('information', 'status'), gbfs.data.stations, NULL)"),
-    }
-    verdict = F.expr(
-        """CASE
-            WHEN route IS NULL THEN 'unknown_city'
-            WHEN paged IS NULL AND gbfs IS NULL THEN 'unreadable'
-            WHEN results IS NULL AND stations IS NULL THEN 'no_data'
-            ELSE 'accepted'
-        END"""
-    )
-    kept = {
-        "total_count": F.when(is_accepted(), F.col("paged.total_count").try_cast("int")),
-        "body": F.when(~is_accepted(), F.col("body")),
-    }
-    return routed.withColumns(lists).withColumn("verdict", verdict).withColumns(kept).drop("paged", "gbfs")
+    return union_feeds(_screen_pages(routed, record_type), _screen_others(routed, record_type))
 
 
 def _record_type(layouts: Iterable[Layout], columns: Iterable[str]) -> T.StructType:
     return nested_struct((layout.fields[column], STATION_TYPES[column]) for layout in layouts for column in columns)
 
 
-def _picked(column: str, dialects: Mapping[str, Layout]) -> Column:
-    """A station column, taken from whichever field the row's layout keeps it in."""
-    cases = (f"WHEN {name!r} THEN record.results.{quoted(layout.fields[column])}" for name, layout in dialects.items())
-    return F.expr(f"CASE layout {' '.join(cases)} ELSE record.stations.{GBFS.fields[column]} END")
+def _unnest(screened: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    records = screened.select("*", F.posexplode_outer("records").alias("pos", "record")).drop("records")
+    return with_computed_once(records, values).drop("record")
+
+
+def _by_dialect(column: str, dialects: Mapping[str, Layout]) -> Column:
+    """A station column, taken from whichever field the row's dialect keeps it in."""
+    cases = (f"WHEN {name!r} THEN record.{quoted(layout.fields[column])}" for name, layout in dialects.items())
+    return F.expr(f"CASE layout {' '.join(cases)} END")
+
+
+def paged_records(
+    routed: DataFrame, columns: Sequence[str], dialects: Mapping[str, Layout] = DIALECTS, corrected: bool = False
+) -> DataFrame:
+    """The :func:`feed_records` of the routed responses that are pages."""
+    values = {column: _by_dialect(column, dialects) for column in [*columns, "bikes"]}
+    if "last_reported" in values:
+        time = values["last_reported"]
+        iso = F.col("layout").isin([name for name, layout in dialects.items() if layout.iso_times])
+        values["last_reported"] = F.when(iso, iso_to_epoch(time, corrected)).otherwise(time)
+    if "capacity" in values and corrected:
+        free = F.col("layout").isin([name for name, layout in dialects.items() if layout.capacity_is_free_docks])
+        values["capacity"] = F.try_add(values["capacity"], F.when(free, values["bikes"]).otherwise(0))
+    screened = _screen_pages(routed, _record_type(dialects.values(), values))
+    return _unnest(screened, {column: values[column] for column in columns})
+
+
+def gbfs_records(routed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`feed_records` of the routed responses that aren't pages."""
+    screened = _screen_others(routed, _record_type([GBFS], columns))
+    return _unnest(screened, {column: F.col(f"record.{GBFS.fields[column]}") for column in columns})
 
 
 def feed_records(
@@ -168,20 +200,8 @@ def feed_records(
     A rejected or empty response keeps one row, with a null ``pos``. With ``corrected``, ISO times
     keep their offset, and a capacity that really counts the free docks has the bikes added.
     """
-    values = {column: _picked(column, dialects) for column in [*columns, "bikes"]}
-    if "last_reported" in values:
-        time = values["last_reported"]
-        iso = F.col("layout").isin([name for name, layout in dialects.items() if layout.iso_times])
-        values["last_reported"] = F.when(iso, iso_to_epoch(time, corrected)).otherwise(time)
-    if "capacity" in values and corrected:
-        free = F.col("layout").isin([name for name, layout in dialects.items() if layout.capacity_is_free_docks])
-        values["capacity"] = F.try_add(values["capacity"], F.when(free, values["bikes"]).otherwise(0))
-
     routed = route_feeds(responses, registry, dialects)
-    screened = screen_responses(routed, _record_type(dialects.values(), values), _record_type([GBFS], values))
-    either = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in ("results", "stations")))
-    records = screened.select("*", F.posexplode_outer(either).alias("pos", "record")).drop("results", "stations")
-    return with_computed_once(records, {column: values[column] for column in columns}).drop("record")
+    return union_feeds(paged_records(routed, columns, dialects, corrected), gbfs_records(routed, columns))
 
 
 def records_of(records: DataFrame, kind: str) -> DataFrame:

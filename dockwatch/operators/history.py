@@ -26,7 +26,7 @@ from dockwatch.functions.times import (
 )
 from dockwatch.operators.skew import join_totals
 from dockwatch.schemas import STATION
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 PLACEHOLDER_CAPACITY = 20
 

@@ -10,7 +10,7 @@ from dockwatch.functions.times import DAY, HOUR, seconds_between
 from dockwatch.operators.activity import distinct_reports
 from dockwatch.operators.availability import timed_readings
 from dockwatch.schemas import STATION
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 
 def with_fault(readings: DataFrame, max_lead_seconds: int = 300, max_age_seconds: int = DAY) -> DataFrame:

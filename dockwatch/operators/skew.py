@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.dockwatch.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000

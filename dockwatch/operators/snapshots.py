@@ -22,6 +22,8 @@ ARRIVAL = ("message_id", "pos")
 # About 50 MB of JSON. A larger poll couldn't be built in one task or parsed again.
 MAX_STATIONS_PER_MESSAGE = 200_000
 
+_COLUMNS = {field: column for column, field in STATION_FIELDS.items() if field != column}
+
 
 def assign_parts(
     stations: DataFrame, identity: Sequence[str], max_stations: int = MAX_STATIONS_PER_MESSAGE
@@ -91,7 +93,7 @@ def explode_stations(snapshots: DataFrame, keep_empty: bool = False) -> DataFram
         snapshots.select("*", explode("stations").alias("pos", "element"))
         .select("*", "element.*")
         .drop("message_key", "payload", "stations", "element")
-        .withColumnsRenamed({field: column for column, field in STATION_FIELDS.items() if field != column})
+        .withColumnsRenamed(_COLUMNS)
     )
 
 
@@ -101,6 +103,14 @@ def station_elements(messages: DataFrame, columns: Sequence[str] = tuple(STATION
     return elements.select(*ARRIVAL, "published_at", "city", *columns)
 
 
+def station_listings(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per message and identified station: its last element there. This needs no shuffle."""
+    snapshots = decode_snapshots(messages, ["station_id", *columns]).where(F.col("city").isNotNull())
+    identified = snapshots.withColumn("stations", F.filter("stations", lambda element: element.station_id.isNotNull()))
+    last_by_id = F.map_values(F.map_from_arrays("stations.station_id", "stations"))
+    return identified.select("message_id", "published_at", "city", F.inline(last_by_id)).withColumnsRenamed(_COLUMNS)
+
+
 def with_report_time(stations: DataFrame) -> DataFrame:
     """Turn the epoch text in ``last_reported`` into a timestamp."""
     texts = stations.withColumnRenamed("last_reported", "epoch_text")

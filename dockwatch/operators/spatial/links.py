@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.functions.geo import distance_m, grid_cell
 from dockwatch.operators.skew import join_totals, max_group_rows, oversized_groups
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 SPOT = ("city", "lat", "lon")
 TILE = ("city", "tile")

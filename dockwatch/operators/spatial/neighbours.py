@@ -10,7 +10,7 @@ from dockwatch.operators.history import observed_hours
 from dockwatch.operators.skew import join_totals
 from dockwatch.operators.spatial.links import CLOSEST_FIRST, SPOT, first_places, links_within, nearest_links
 from dockwatch.schemas import STATION
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 
 def nearest_with_bikes(stations: DataFrame, places: int = 3, radius_m: int = 1000) -> DataFrame:

@@ -24,7 +24,7 @@ from dockwatch.operators.spatial.links import (
     tile_of,
 )
 from dockwatch.schemas import STATION
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 _MOVES = "city string, from_id string, to_id string, distance_m int, moved int"
 

@@ -23,7 +23,7 @@ from dockwatch.operators.spatial.links import (
     tile_of,
 )
 from dockwatch.schemas import STATION
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 # A route is better than another if it comes first in this order.
 ROUTE = ("hops", "walk_m", "stocked_id")

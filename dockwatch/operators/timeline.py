@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockwatch.operators.skew import max_group_rows, oversized_groups
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 
 _SLICE = "_slice"
 

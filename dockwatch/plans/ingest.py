@@ -8,7 +8,7 @@ from dockwatch.operators import feeds
 from dockwatch.operators.snapshots import MAX_STATIONS_PER_MESSAGE, poll_messages
 from dockwatch.plans.quarantine import Quarantine
 from dockwatch.schemas import REJECTED_RESPONSES, UNMATCHED_STATUS
-from dockwatch.sources.scratch import staged
+from dockwatch.scratch import staged
 from dockwatch.sources.topics import Topic
 
 

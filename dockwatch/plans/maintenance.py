@@ -10,7 +10,7 @@ from dockwatch.operators.availability import hourly_means, latest_status, merge_
 from dockwatch.operators.feeds import listed_stations
 from dockwatch.operators.history import placeholder_hours
 from dockwatch.operators.prediction import BASELINE_DAYS_BACK
-from dockwatch.sources.scratch import materialize
+from dockwatch.scratch import materialize
 from dockwatch.sources.tables import Table
 
 

@@ -13,8 +13,8 @@ from dockwatch.operators.forecasts import forecast_records, newest_forecasts
 from dockwatch.operators.prediction import BASELINE_DAYS_BACK, RainRule, predict
 from dockwatch.plans.quarantine import Quarantine
 from dockwatch.schemas import REJECTED_FORECASTS
+from dockwatch.scratch import staged
 from dockwatch.sources.console import PREVIEW_ROWS, preview
-from dockwatch.sources.scratch import staged
 from dockwatch.sources.tables import Table
 
 

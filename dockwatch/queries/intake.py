@@ -40,7 +40,7 @@ def feed_response_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Say of every landed response which feed family it belongs to, and whether it is usable."""
     data = Dataset(spark, folder)
     routed = feeds.route_feeds(data.documents(FEED_RESPONSES), data.read(FEED_REGISTRY))
-    records = F.coalesce(F.array_size("results"), F.array_size("stations")).alias("records")
+    records = F.array_size("records").alias("records")
     return feeds.screen_responses(routed).select("response_id", "poll_id", "city", "kind", "route", "verdict", records)
 
 

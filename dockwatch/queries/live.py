@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch import schemas
-from dockwatch.functions.times import hour_at, hour_number
-from dockwatch.operators.availability import hourly_means, latest_status, timed_readings
-from dockwatch.operators.feeds import feed_records, of_kind, records_of
+from dockwatch.functions.times import day_bounds, hour_at, hour_number
+from dockwatch.operators.availability import hourly_means
+from dockwatch.operators.feeds import of_kind
+from dockwatch.operators.prediction import BASELINE_DAYS_BACK, predict
 from dockwatch.operators.snapshots import to_observations
 from dockwatch.plans.daily import report_previous_day
-from dockwatch.plans.weather import rebuild_predictions
 from dockwatch.queries import defaults
 from dockwatch.queries.intake import ingest_into
 from dockwatch.schemas import STATION
 from dockwatch.sources.dataset import Dataset
-from dockwatch.sources.replay import Replay
 from dockwatch.sources.topics import FolderTopic
-from dockwatch.streaming import aggregates
+from dockwatch.streaming import aggregates, monitors
 from dockwatch.streaming.alerts import start_empty_alerts
 from dockwatch.streaming.control import drain
-from dockwatch.streaming.gbfs import JOINED_COLUMNS, start_gbfs_join
+from dockwatch.streaming.gbfs import gbfs_streams, start_gbfs_join
 from dockwatch.streaming.live import CATCHING_UP, LiveJob
-from dockwatch.streaming.sinks import stream_append, stream_replace, stream_upsert
+from dockwatch.streaming.replay import Replay
+from dockwatch.streaming.sinks import stream_append, stream_upsert
 from dockwatch.streaming.weather import start_weather_history
 
 
@@ -96,8 +96,7 @@ def stream_distinct_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Log each distinct station report once, however often polling repeats it."""
     data = Dataset(spark, folder)
     replay, log = message_replay(data), data.new_log(schemas.REPORT)
-    reports = aggregates.first_sightings(to_observations(replay.stream()))
-    replay.feed(stream_append(reports, log, data.new_checkpoint()))
+    replay.feed(monitors.start_distinct_reports(replay.stream(), log, data.new_checkpoint()))
     return log.read()
 
 
@@ -117,7 +116,7 @@ def stream_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each station's state by report time, so that a late report never overwrites a newer one."""
     data = Dataset(spark, folder)
     replay, state = reading_replay(data), data.new_table(schemas.STATION_STATE)
-    replay.feed(stream_upsert(latest_status(replay.stream()), state, data.new_checkpoint()))
+    replay.feed(monitors.start_latest_status(replay.stream(), state, data.new_checkpoint()))
     return state.read()
 
 
@@ -126,11 +125,7 @@ def stream_hourly_late_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     hourly, late = data.new_table(schemas.CUTOFF_HOURS), data.new_log(schemas.STATION_READINGS.schema)
     replay = reading_replay(data)
-    readings = timed_readings(replay.stream())
-    replay.feed(
-        stream_upsert(aggregates.on_time_hourly_means(readings), hourly, data.new_checkpoint()),
-        stream_append(readings.where(aggregates.is_late()), late, data.new_checkpoint()),
-    )
+    replay.feed(*monitors.start_final_hours(replay.stream(), hourly, late, data.new_checkpoint()))
     return hourly.read()
 
 
@@ -138,7 +133,7 @@ def stream_sliding_city_occupancy(spark: SparkSession, folder: str) -> DataFrame
     """Keep each city's occupancy over the last hour, advancing every ten minutes."""
     data = Dataset(spark, folder)
     replay, windows = reading_replay(data), data.new_table(schemas.CITY_WINDOWS)
-    replay.feed(stream_upsert(aggregates.sliding_city_occupancy(replay.stream()), windows, data.new_checkpoint()))
+    replay.feed(monitors.start_city_occupancy(replay.stream(), windows, data.new_checkpoint()))
     return windows.read()
 
 
@@ -146,7 +141,7 @@ def stream_reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Track each station's periods online, separated by silences of more than half an hour."""
     data = Dataset(spark, folder)
     replay, sessions = reading_replay(data), data.new_table(schemas.REPORTING_SESSIONS)
-    replay.feed(stream_replace(aggregates.reporting_sessions(replay.stream()), sessions, data.new_checkpoint()))
+    replay.feed(monitors.start_reporting_sessions(replay.stream(), sessions, data.new_checkpoint()))
     return sessions.read()
 
 
@@ -163,8 +158,7 @@ def stream_gbfs_join(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     responses = of_kind(data.documents(schemas.FEED_RESPONSES), "information", "status")
     replay, enriched = Replay.in_order(responses, "fetched_at"), data.new_table(schemas.ENRICHED_STATUS)
-    records = feed_records(replay.stream(), data.read(schemas.FEED_REGISTRY), JOINED_COLUMNS)
-    status, information = records_of(records, "status"), records_of(records, "information")
+    status, information = gbfs_streams(replay.stream(), data.read(schemas.FEED_REGISTRY))
     replay.feed(start_gbfs_join(status, information, enriched, data.new_checkpoint()))
     return enriched.read()
 
@@ -172,12 +166,10 @@ def stream_gbfs_join(spark: SparkSession, folder: str) -> DataFrame:
 def stream_prediction_error(spark: SparkSession, folder: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """Monitor how far incoming readings are from the published predictions."""
     data = Dataset(spark, folder)
-    predictions, errors = data.new_table(schemas.PREDICTIONS), data.new_table(schemas.PREDICTION_ERRORS)
-    hourly, weather = data.table(schemas.STATION_HOURS), data.table(schemas.WEATHER)
-    rebuild_predictions(hourly, weather, predictions, run_date, preview_rows=0)
-    replay = reading_replay(data)
-    monitor = aggregates.prediction_errors(replay.stream(), predictions.read())
-    replay.feed(stream_upsert(monitor, errors, data.new_checkpoint()))
+    last_week = data.table(schemas.STATION_HOURS).read(*day_bounds(run_date, BASELINE_DAYS_BACK))
+    predictions = predict(last_week, data.read(schemas.WEATHER))
+    replay, errors = reading_replay(data), data.new_table(schemas.PREDICTION_ERRORS)
+    replay.feed(monitors.start_prediction_errors(replay.stream(), predictions, errors, data.new_checkpoint()))
     return errors.read()
 
 

@@ -12,8 +12,8 @@ from dockwatch.operators import feeds, snapshots
 from dockwatch.operators.feed_health import raw_records
 from dockwatch.queries.intake import ingest_into, landed_records
 from dockwatch.schemas import FEED_REGISTRY, FEED_RESPONSES, SNAPSHOT_MESSAGES
+from dockwatch.scratch import materialize
 from dockwatch.sources.dataset import Dataset
-from dockwatch.sources.scratch import materialize
 from dockwatch.sources.topics import FolderTopic
 
 

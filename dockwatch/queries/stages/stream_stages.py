@@ -12,9 +12,9 @@ from dockwatch.operators.availability import hourly_means, latest_status
 from dockwatch.operators.snapshots import ARRIVAL, to_observations
 from dockwatch.queries.live import message_replay, reading_replay
 from dockwatch.sources.dataset import Dataset
-from dockwatch.sources.replay import Replay
 from dockwatch.streaming.control import drain
 from dockwatch.streaming.live import CATCHING_UP, LiveJob
+from dockwatch.streaming.replay import Replay
 from dockwatch.streaming.sinks import stream_append, stream_replace, stream_upsert
 
 

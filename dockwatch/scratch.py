@@ -10,8 +10,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockwatch import files
 from dockwatch.session import runs_on_one_machine
-from dockwatch.sources import files
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 

@@ -9,16 +9,17 @@ from pyspark.sql import SparkSession
 # Results depend on these, so they are always set.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # A JSON object that repeats a key is readable; its last value wins.
+    # Where a JSON object repeats a key, or a message repeats a station, the last one wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 # These only affect speed, so a value chosen by the session's owner is left alone.
 DEFAULT_SETTINGS = {
     # Unlike INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Feed data compresses up to 70 times; a file of a few megabytes is worth splitting.
-    "spark.sql.files.openCostInBytes": str(128 * 1024),
+    # A payload can be a megabyte, and the usual 4,096 rows of them don't fit one column vector.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # One city can hold a third of all rows. Split its join partitions even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every partition of one side is seen to be this small.
@@ -28,6 +29,8 @@ DEFAULT_SETTINGS = {
 }
 
 LOCAL_SETTINGS = {
+    # Feed data compresses up to 70 times; a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": str(128 * 1024),
     # Keep small shuffles spread over the cores, whether they write one day folder or dozens.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

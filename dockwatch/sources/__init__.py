@@ -1 +1 @@
-"""Where data is read and written: tables, topics, logs and scratch space."""
+"""Where data is read and written: tables, topics, logs and landed files."""

@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 
 from dockwatch.operators.skew import spread
 from dockwatch.schemas import TableSpec
+from dockwatch.scratch import scratch_folder
 from dockwatch.session import configure
 from dockwatch.sources.logs import Log
-from dockwatch.sources.scratch import scratch_folder
 from dockwatch.sources.tables import ParquetTable
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dockwatch.sources import files
+from dockwatch import files
 
 
 class Log:
@@ -22,7 +22,7 @@ class Log:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def stream(self) -> DataFrame:
-        """Follow a log that :func:`~dockwatch.streaming.sinks.stream_append` is writing."""
+        """The rows as a stream that follows the files added to the folder."""
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:

@@ -11,11 +11,11 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch import files
 from dockwatch.functions.times import as_utc, day_of, within
 from dockwatch.operators.keyed import last_per_key, overlay
 from dockwatch.schemas import INT, TableSpec
-from dockwatch.sources import files
-from dockwatch.sources.scratch import scratch_folder, scratch_root, scratch_scope, staged
+from dockwatch.scratch import scratch_folder, scratch_root, scratch_scope, staged
 
 Bound = date | datetime | None
 
@@ -79,6 +79,7 @@ class ParquetTable(Table):
         self.compact_every = compact_every
         self._partition = "day" if spec.time_column else "part"
         self._changes = f"{self.path}/_changes"
+        self._checked = False
         self._rewrites = f"rewrites/{hashlib.sha256(self.path.encode()).hexdigest()[:32]}"
 
     def read(self, start: Bound = None, end: Bound = None) -> DataFrame:
@@ -103,6 +104,7 @@ class ParquetTable(Table):
         if not self.spec.time_column:
             self.upsert(rows)
             return
+        self.prepare()
         pending = self._pending_versions()
         numbered = self.spec.conform(rows).withColumn("version", F.lit(pending.stop))
         numbered.write.parquet(f"{self._changes}/version={pending.stop}")
@@ -127,6 +129,9 @@ class ParquetTable(Table):
 
     def prepare(self) -> None:
         """Create the folder, and complete a rewrite that was stopped halfway."""
+        if not self._checked:
+            self._refuse_foreign_content()
+            self._checked = True
         files.make_folder(self.spark, self.path)
         folder = f"{scratch_root(self.spark)}/{self._rewrites}"
         for name in files.list_names(self.spark, folder):
@@ -135,6 +140,18 @@ class ParquetTable(Table):
                 self._overwrite_from(f"{folder}/{name}")
                 files.make_marker(self.spark, f"{folder}/{name}/_RESTORED")
 
+    def _refuse_foreign_content(self) -> None:
+        """Make sure that a mistyped path doesn't get some other data overwritten."""
+        entries = files.list_data(self.spark, self.path)
+        if not entries:
+            return
+        single_file = self.path.endswith(".parquet") and entries == [self.path.rpartition("/")[2]]
+        if single_file or all(name.startswith((f"{self._partition}=", "part-")) for name in entries):
+            columns = set(self.spark.read.parquet(self.path).columns) - {self._partition}
+            if set(self.spec.keys) <= columns <= set(self.spec.columns):
+                return
+        raise ValueError(f"{self.path} holds something other than a {self.spec.name} table")
+
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(self.path)
 

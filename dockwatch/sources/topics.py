@@ -8,9 +8,9 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch import files
 from dockwatch.schemas import PUBLISHED_MESSAGES, SNAPSHOT_MESSAGES
-from dockwatch.sources import files
-from dockwatch.sources.scratch import staged
+from dockwatch.scratch import staged
 
 
 class Topic(ABC):

@@ -12,8 +12,8 @@ from dockwatch.functions.measures import has_station
 from dockwatch.functions.times import seconds_between
 from dockwatch.operators.timeline import Timeline
 from dockwatch.schemas import STATION
+from dockwatch.scratch import staged
 from dockwatch.sources.logs import Log
-from dockwatch.sources.scratch import staged
 from dockwatch.streaming.handover import Handover
 from dockwatch.streaming.sinks import for_each_batch
 
@@ -41,7 +41,7 @@ def _follow_stations(readings: DataFrame, rule: AlertRule) -> DataFrame:
 
 
 def start_empty_alerts(
-    readings: DataFrame, alerts: Log, checkpoint: str, rule: AlertRule = AlertRule(), trigger: str | None = None
+    readings: DataFrame, alerts: Log, checkpoint: str, trigger: str | None = None, rule: AlertRule = AlertRule()
 ) -> StreamingQuery:
     """Log each ``raised`` and ``cleared`` event of a reading stream that arrives in ``seq`` order.
 

@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockwatch.operators.feeds import union_feeds
+from dockwatch.operators.feeds import gbfs_records, records_of, route_feeds, union_feeds
 from dockwatch.operators.keyed import last_per_key
 from dockwatch.operators.timeline import Timeline
 from dockwatch.schemas import STATION
-from dockwatch.sources.scratch import staged
+from dockwatch.scratch import staged
 from dockwatch.sources.tables import Table
 from dockwatch.streaming.handover import Handover
 from dockwatch.streaming.sinks import for_each_batch
 
-# The station columns that the join needs of its feed records.
-JOINED_COLUMNS = ("station_id", "bikes", "station_name", "capacity")
-
 # At one instant "information" sorts before "status", so a status sees information fetched with it.
 _ORDER = ("fetched_at", "kind", "response_id", "pos")
 
 
+def gbfs_streams(responses: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split arriving responses into a stream of status records and one of information records."""
+    routed = route_feeds(responses, registry)
+    status = gbfs_records(routed, ["station_id", "bikes"])
+    information = gbfs_records(routed, ["station_id", "station_name", "capacity"])
+    return records_of(status, "status"), records_of(information, "information")
+
+
 def _match_as_of(records: DataFrame, max_age_micros: int) -> DataFrame:
     """The status records that are fresh or have a fresh match, with the columns of that match."""
     described = F.struct(F.col("fetched_at").alias("information_at"), "station_name", "capacity", "fresh")
@@ -45,9 +50,9 @@ def start_gbfs_join(
 ) -> StreamingQuery:
     """Write each status record with its station's latest information, if that is recent enough.
 
-    Both streams hold feed records and advance together in ``fetched_at`` order. A stream-stream
-    join would emit every match in range and hold results until its watermark passes. Here the
-    streams are merged and information is carried forward, so a record is written in its own batch.
+    The streams come from :func:`gbfs_streams` and advance together in ``fetched_at`` order. A
+    stream-stream join would emit every match in range and hold results until its watermark passes.
+    Here the streams are merged and information is carried forward, so a record is written at once.
 
     The state is one recent information record per station, and the status records of the newest
     instant, which are corrected if a batch cut parted them from information of that same instant.

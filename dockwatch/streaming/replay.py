@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockwatch import files
 from dockwatch.functions.times import instant
-from dockwatch.sources import files
-from dockwatch.sources.scratch import scratch_folder
+from dockwatch.scratch import scratch_folder
 from dockwatch.streaming.control import catch_up, stopping
 
 DEFAULT_BATCHES = 3

@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dockwatch.scratch import scratch_scope
 from dockwatch.sources.logs import Log
-from dockwatch.sources.scratch import scratch_scope
 from dockwatch.sources.tables import Table
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch.functions.times import day_of
 from dockwatch.operators.forecasts import forecast_records, newest_forecasts, not_superseded
-from dockwatch.sources.scratch import staged
+from dockwatch.scratch import staged
 from dockwatch.sources.tables import Table
 from dockwatch.streaming.sinks import for_each_batch
 

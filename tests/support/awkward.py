@@ -106,6 +106,11 @@ def _messages(rng):
         document = {"stations": _records(rng, GBFS), "city": rng.choice([*CITIES * 5, None, 75, True])}
         body = _body(rng, document)
         yield message_id, published_at, rng.choice([None, b"other"]), body and body.encode()
+    # These stations end up as neighbours, and have hourly histories to compare.
+    for message_id, city in enumerate(CITIES, start=90):
+        stations = [{"station_id": name, "lat": lat, "lon": lon} for name, (lat, lon) in zip(IDS[:3], POSITIONS)]
+        yield message_id, published_at, None, json.dumps({"stations": stations, "city": city}).encode()
+    yield 99, published_at + timedelta(seconds=300.5), None, None
 
 
 def _readings(rng):

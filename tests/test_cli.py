@@ -1,5 +1,7 @@
 """The jobs chained through the command line, as a scheduler would run them."""
 
+import shutil
+
 import pytest
 
 from dockwatch import schemas
@@ -56,6 +58,47 @@ def test_the_upkeep_commands(run, stored, awkward):
     assert days == {"2024-03-01T23:00:00", "2024-03-02T23:00:00"}
 
 
+@pytest.fixture
+def watch(run, awkward, tmp_path):
+    """Run a stream command on an inbox that holds one exported table, until it has caught up."""
+
+    def catch_up(command, source):
+        (tmp_path / "inbox").mkdir()
+        shutil.copy(f"{awkward}/{source}.parquet", tmp_path / "inbox")
+        run(f"{command} +inbox --output +output --job-folder +job --catch-up")
+
+    return catch_up
+
+
+@pytest.mark.parametrize(
+    ("command", "source", "expected"),
+    [
+        ("watch-reports --topic", "snapshot_messages", "stream_distinct_reports"),
+        ("watch-state --source", "station_readings", "stream_latest_status"),
+        ("watch-occupancy --source", "station_readings", "stream_sliding_city_occupancy"),
+        ("watch-sessions --source", "station_readings", "stream_reporting_sessions"),
+        ("watch-alerts --source", "station_readings", "stream_empty_station_alerts"),
+        ("watch-predictions --predictions +predictions --source", "station_readings", "stream_prediction_error"),
+        ("watch-gbfs --registry @feed_registry --source", "feed_responses", "stream_gbfs_join"),
+        ("watch-forecasts --codes @city_codes --source", "forecast_responses", "newest_forecasts"),
+    ],
+)
+def test_a_stream_that_has_caught_up_leaves_plain_parquet(
+    spark, run, watch, awkward, tmp_path, command, source, expected
+):
+    if "+predictions" in command:
+        run("predict --hourly @station_hours --weather @weather --predictions +predictions --run-date 2024-01-17")
+    watch(command, source)
+    rows = run_sql(awkward, expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/output").select(rows.column_names), tuples(rows))
+
+
+def test_every_late_reading_is_in_the_side_log(spark, watch, stored, tmp_path):
+    watch("watch-final-hours --source", "station_readings")
+    counted = sum(late for (late,) in tuples(stored("output", schemas.CUTOFF_HOURS), "late"))
+    assert spark.read.parquet(f"{tmp_path}/job/late-readings").count() == counted > 0
+
+
 def test_any_query_can_be_listed_and_saved(spark, run, awkward, tmp_path, capsys):
     run("list")
     assert "stale_stations: List the stations" in capsys.readouterr().out

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from dockwatch import schemas
 from dockwatch.functions.times import as_utc
-from dockwatch.operators.feeds import feed_records, records_of
 from dockwatch.operators.snapshots import to_observations
 from dockwatch.queries import live
+from dockwatch.session import CLUSTER_SETTINGS
 from dockwatch.sources.dataset import Dataset
-from dockwatch.sources.replay import Replay
 from dockwatch.streaming import aggregates
 from dockwatch.streaming.alerts import start_empty_alerts
 from dockwatch.streaming.control import drain, supervise
-from dockwatch.streaming.gbfs import JOINED_COLUMNS, start_gbfs_join
+from dockwatch.streaming.gbfs import gbfs_streams, start_gbfs_join
 from dockwatch.streaming.handover import Handover
 from dockwatch.streaming.live import CATCHING_UP, LiveJob
+from dockwatch.streaming.replay import Replay
 from dockwatch.streaming.sinks import stream_append, stream_replace, stream_upsert
 from dockwatch.streaming.weather import merge_forecasts
 from tests.support.failures import crash_after
@@ -80,7 +80,9 @@ def test_alerts_are_logged_once_although_a_batch_is_retried(data, monkeypatch):
     assert_matches_sql(alerts.read(), data.folder, "stream_empty_station_alerts")
 
 
-def test_a_late_report_joins_two_sessions_into_one(spark, data):
+@pytest.mark.parametrize("state_store", [{}, CLUSTER_SETTINGS], ids=["heap", "rocksdb"])
+def test_a_late_report_joins_two_sessions_into_one(spark, data, settings, state_store):
+    settings(state_store)
     clocks = ["10:00:00", "11:00:00", "11:30:01", "10:30:00"]
     rows = [(seq, "a", "1", 1, 9, at(clock), at("12:00")) for seq, clock in enumerate(clocks)]
     replay, sessions = one_per_batch(spark, schemas.STATION_READINGS, rows), data.new_table(schemas.REPORTING_SESSIONS)
@@ -130,8 +132,7 @@ def test_status_finds_information_across_batch_cuts_and_a_restart(spark, data):
     enriched, checkpoint = data.new_table(schemas.ENRICHED_STATUS), data.new_checkpoint()
 
     def start():
-        records = feed_records(replay.stream(), data.read(schemas.FEED_REGISTRY), JOINED_COLUMNS)
-        return start_gbfs_join(records_of(records, "status"), records_of(records, "information"), enriched, checkpoint)
+        return start_gbfs_join(*gbfs_streams(replay.stream(), data.read(schemas.FEED_REGISTRY)), enriched, checkpoint)
 
     replay.release()
     drain([start()])

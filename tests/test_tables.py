@@ -2,12 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from dockwatch import scratch
 from dockwatch.schemas import STATION_HOURS, WEATHER, WEATHER_HISTORY
-from dockwatch.sources import scratch
 from dockwatch.sources.tables import ParquetTable
 from tests.support.rows import assert_rows, at, frame
 
@@ -92,6 +93,21 @@ def test_a_time_range_includes_its_start_and_excludes_its_end(table):
     assert_rows(stored.read(end=date(2024, 1, 15)), STORED[:1])
 
 
+def test_a_path_that_holds_other_data_is_never_written_to(spark, table, tmp_path):
+    hourly = table(STATION_HOURS, [("a", "1", at("10:00"), 1.0, 2.0)])
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (hourly.path, str(tmp_path)):
+        with pytest.raises(ValueError, match="something other"):
+            ParquetTable(spark, path, WEATHER_HISTORY).replace(frame(spark, WEATHER_HISTORY, STORED))
+    assert hourly.read().count() == 1 and (tmp_path / "notes.txt").exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_reading_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         ParquetTable(spark, f"{tmp_path}/typo", STATION_HOURS).read()
