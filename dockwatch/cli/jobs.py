@@ -17,8 +17,7 @@ from dockwatch.plans import daily, maintenance, weather
 from dockwatch.plans.ingest import ingest_feeds
 from dockwatch.plans.quarantine import Quarantine
 from dockwatch.sources.landing import read_landed
-from dockwatch.sources.tables import open_table
-from dockwatch.sources.topics import open_topic
+from dockwatch.sources.locations import open_table, open_topic
 
 
 def _responses(spark: SparkSession, args: Namespace, spec: schemas.TableSpec) -> DataFrame:

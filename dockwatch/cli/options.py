@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from dockwatch import schemas
 from dockwatch.functions.times import REPORT_END_HOUR
 from dockwatch.operators.prediction import RainRule
-from dockwatch.sources.tables import Table, open_table
+from dockwatch.sources.locations import open_table
+from dockwatch.sources.tables import Table
 
 # The options that name a table, and what each table holds.
 _TABLES = {

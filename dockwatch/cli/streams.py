@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch import schemas
 from dockwatch.cli.options import Commands, tables
+from dockwatch.sources.locations import open_table, open_topic
 from dockwatch.sources.logs import Log
-from dockwatch.sources.tables import Table, open_table
-from dockwatch.sources.topics import open_topic
+from dockwatch.sources.tables import Table
 from dockwatch.streaming import monitors
 from dockwatch.streaming.alerts import start_empty_alerts
 from dockwatch.streaming.control import drain, supervise

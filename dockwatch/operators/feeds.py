@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 from dockwatch.functions.documents import nested_struct, quoted, with_computed_once, with_document
 from dockwatch.functions.times import iso_to_epoch
 from dockwatch.operators.keyed import last_per_key
-from dockwatch.schemas import LONG, STATION_FIELDS, STATION_TYPES, TEXT, struct_of
+from dockwatch.schemas import LONG, STATION_COLUMNS, STATION_FIELDS, STATION_TYPES, TEXT, struct_of
 
 POLL = ("city", "poll_id")
 RECORD = ("response_id", "pos")
-RECORD_COLUMNS = (*RECORD, "poll_id", "city", *STATION_FIELDS)
+RECORD_COLUMNS = (*RECORD, "poll_id", "city", *STATION_COLUMNS)
 INFORMATION_COLUMNS = ("station_name", "lat", "lon", "capacity")
 
 # A record type for callers that only count records.
@@ -167,7 +167,10 @@ def _by_dialect(column: str, dialects: Mapping[str, Layout]) -> Column:
 
 
 def paged_records(
-    routed: DataFrame, columns: Sequence[str], dialects: Mapping[str, Layout] = DIALECTS, corrected: bool = False
+    routed: DataFrame,
+    columns: Sequence[str] = STATION_COLUMNS,
+    dialects: Mapping[str, Layout] = DIALECTS,
+    corrected: bool = False,
 ) -> DataFrame:
     """The :func:`feed_records` of the routed responses that are pages."""
     values = {column: _by_dialect(column, dialects) for column in [*columns, "bikes"]}
@@ -182,7 +185,7 @@ def paged_records(
     return _unnest(screened, {column: values[column] for column in columns})
 
 
-def gbfs_records(routed: DataFrame, columns: Sequence[str]) -> DataFrame:
+def gbfs_records(routed: DataFrame, columns: Sequence[str] = STATION_COLUMNS) -> DataFrame:
     """The :func:`feed_records` of the routed responses that aren't pages."""
     screened = _screen_others(routed, _record_type([GBFS], columns))
     return _unnest(screened, {column: F.col(f"record.{GBFS.fields[column]}") for column in columns})
@@ -191,7 +194,7 @@ def gbfs_records(routed: DataFrame, columns: Sequence[str]) -> DataFrame:
 def feed_records(
     responses: DataFrame,
     registry: DataFrame,
-    columns: Sequence[str] = tuple(STATION_FIELDS),
+    columns: Sequence[str] = STATION_COLUMNS,
     dialects: Mapping[str, Layout] = DIALECTS,
     corrected: bool = False,
 ) -> DataFrame:

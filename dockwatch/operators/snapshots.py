@@ -12,7 +12,7 @@ from dockwatch.functions.documents import with_computed_once, with_document
 from dockwatch.functions.times import epoch_to_timestamp
 from dockwatch.operators.feeds import POLL, RECORD, conformed_stations, publishable_polls
 from dockwatch.operators.skew import oversized_groups
-from dockwatch.schemas import SNAPSHOT_STATION, STATION_FIELDS, TEXT, struct_of
+from dockwatch.schemas import SNAPSHOT_STATION, STATION_COLUMNS, STATION_FIELDS, TEXT, struct_of
 
 OBSERVED_COLUMNS = ("station_id", "bikes", "capacity", "last_reported")
 
@@ -73,7 +73,7 @@ def replay_messages(readings: DataFrame, max_stations: int = MAX_STATIONS_PER_ME
     return encode_snapshots(packed)
 
 
-def decode_snapshots(messages: DataFrame, columns: Sequence[str] = tuple(STATION_FIELDS)) -> DataFrame:
+def decode_snapshots(messages: DataFrame, columns: Sequence[str] = STATION_COLUMNS) -> DataFrame:
     """Add the payload's ``city`` and ``stations`` list, keeping only the fields behind ``columns``.
 
     Both are null if the payload isn't one whole JSON object.
@@ -97,7 +97,7 @@ def explode_stations(snapshots: DataFrame, keep_empty: bool = False) -> DataFram
     )
 
 
-def station_elements(messages: DataFrame, columns: Sequence[str] = tuple(STATION_FIELDS)) -> DataFrame:
+def station_elements(messages: DataFrame, columns: Sequence[str] = STATION_COLUMNS) -> DataFrame:
     """Decode and explode messages: ``message_id``, ``pos``, ``published_at``, ``city`` and ``columns``."""
     elements = explode_stations(decode_snapshots(messages, columns))
     return elements.select(*ARRIVAL, "published_at", "city", *columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.operators.sensor_health import with_fault
 from dockwatch.schemas import REJECTED_READINGS, TableSpec
-from dockwatch.sources.tables import ParquetTable, Table
+from dockwatch.sources.parquet import ParquetTable, Table
 
 
 class RejectedInputError(ValueError):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,19 @@ from dockwatch.operators import feed_health, feeds, snapshots
 from dockwatch.operators.availability import hourly_means
 from dockwatch.plans.ingest import ingest_feeds
 from dockwatch.plans.quarantine import Quarantine
-from dockwatch.schemas import FEED_REGISTRY, FEED_RESPONSES, SNAPSHOT_MESSAGES, STATION_FIELDS, STATION_READINGS
+from dockwatch.schemas import FEED_REGISTRY, FEED_RESPONSES, SNAPSHOT_MESSAGES, STATION_COLUMNS, STATION_READINGS
 from dockwatch.sources.dataset import Dataset
 from dockwatch.sources.topics import FolderTopic
 
 
-def landed_records(data: Dataset, *columns: str, corrected: bool = False) -> DataFrame:
-    """The feed records of all the dataset's responses, with all station columns or the ones named."""
-    responses, registry = data.documents(FEED_RESPONSES), data.read(FEED_REGISTRY)
-    return feeds.feed_records(responses, registry, columns or tuple(STATION_FIELDS), corrected=corrected)
+def routed_responses(data: Dataset) -> DataFrame:
+    """All the dataset's responses, with their route and layout."""
+    return feeds.route_feeds(data.documents(FEED_RESPONSES), data.read(FEED_REGISTRY))
+
+
+def landed_records(data: Dataset, columns: Sequence[str] = STATION_COLUMNS) -> DataFrame:
+    """The feed records of all the dataset's responses."""
+    return feeds.feed_records(data.documents(FEED_RESPONSES), data.read(FEED_REGISTRY), columns)
 
 
 def ingest_into(data: Dataset, topic: FolderTopic, corrected: bool = False) -> None:
@@ -33,7 +39,7 @@ def ingest_station_feeds(spark: SparkSession, folder: str) -> DataFrame:
     ingest_into(data, topic)
     published = snapshots.decode_snapshots(topic.read()).withColumn("size", F.array_size("stations"))
     elements = snapshots.explode_stations(published, keep_empty=True)
-    return elements.select("poll_id", "city", F.col("size").alias("stations"), *STATION_FIELDS)
+    return elements.select("poll_id", "city", F.col("size").alias("stations"), *STATION_COLUMNS)
 
 
 def feed_response_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,17 +52,19 @@ def feed_response_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_paged_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Unpack the pages of all four open-data dialects into one table of stations."""
-    return feeds.records_of(landed_records(Dataset(spark, folder)), "page").select(*feeds.RECORD_COLUMNS)
+    records = feeds.paged_records(routed_responses(Dataset(spark, folder)))
+    return feeds.records_of(records, "page").select(*feeds.RECORD_COLUMNS)
 
 
 def conform_gbfs_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Give each GBFS status record the name, position and capacity from its poll's information."""
-    return feeds.enrich_status(landed_records(Dataset(spark, folder))).select(*feeds.RECORD_COLUMNS)
+    records = feeds.gbfs_records(routed_responses(Dataset(spark, folder)))
+    return feeds.enrich_status(records).select(*feeds.RECORD_COLUMNS)
 
 
 def corrected_paged_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
     """Compute hourly means from paged feeds with true instants and true capacities."""
-    records = landed_records(Dataset(spark, folder), *snapshots.OBSERVED_COLUMNS, corrected=True)
+    records = feeds.paged_records(routed_responses(Dataset(spark, folder)), snapshots.OBSERVED_COLUMNS, corrected=True)
     return hourly_means(snapshots.with_report_time(feeds.records_of(records, "page")))
 
 
@@ -77,12 +85,12 @@ def replay_city_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def gbfs_unmatched_stations(spark: SparkSession, folder: str) -> DataFrame:
     """List the stations on which a city's status and information documents disagree."""
-    return feed_health.gbfs_disagreements(landed_records(Dataset(spark, folder), "station_id"))
+    return feed_health.gbfs_disagreements(feeds.gbfs_records(routed_responses(Dataset(spark, folder)), ["station_id"]))
 
 
 def poll_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Find the paged polls that delivered fewer stations than they announced."""
-    return feed_health.poll_completeness(landed_records(Dataset(spark, folder), "station_id"))
+    return feed_health.poll_completeness(landed_records(Dataset(spark, folder), ["station_id"]))
 
 
 def feed_field_census(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +11,23 @@ from pyspark.sql import functions as F
 from dockwatch.functions.times import epoch_to_timestamp, iso_to_epoch
 from dockwatch.operators import feeds, snapshots
 from dockwatch.operators.feed_health import raw_records
-from dockwatch.queries.intake import ingest_into, landed_records
-from dockwatch.schemas import FEED_REGISTRY, FEED_RESPONSES, SNAPSHOT_MESSAGES
+from dockwatch.queries.intake import ingest_into, landed_records, routed_responses
+from dockwatch.schemas import FEED_REGISTRY, FEED_RESPONSES, SNAPSHOT_MESSAGES, STATION_COLUMNS
 from dockwatch.scratch import materialize
 from dockwatch.sources.dataset import Dataset
 from dockwatch.sources.topics import FolderTopic
 
 
-def _routed(data: Dataset) -> DataFrame:
-    return feeds.route_feeds(data.documents(FEED_RESPONSES), data.read(FEED_REGISTRY))
+def _pages(spark: SparkSession, folder: str, columns: Sequence[str] = STATION_COLUMNS) -> DataFrame:
+    return feeds.records_of(feeds.paged_records(routed_responses(Dataset(spark, folder)), columns), "page")
+
+
+def _gbfs(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.gbfs_records(routed_responses(Dataset(spark, folder)))
 
 
 def _dialect_stations(spark: SparkSession, folder: str, dialect: str) -> DataFrame:
-    records = feeds.records_of(landed_records(Dataset(spark, folder)), "page")
-    return records.where(F.col("layout") == dialect).select(*feeds.RECORD_COLUMNS)
+    return _pages(spark, folder).where(F.col("layout") == dialect).select(*feeds.RECORD_COLUMNS)
 
 
 def _messages(data: Dataset) -> DataFrame:
@@ -32,13 +36,13 @@ def _messages(data: Dataset) -> DataFrame:
 
 def response_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Show the feed family and record layout by which each response is read."""
-    return _routed(Dataset(spark, folder)).select("response_id", "city", "kind", "route", "layout")
+    return routed_responses(Dataset(spark, folder)).select("response_id", "city", "kind", "route", "layout")
 
 
 def response_tallies(spark: SparkSession, folder: str) -> DataFrame:
     """Count each city's accepted and rejected responses."""
     accepted = feeds.is_accepted()
-    by_city = feeds.screen_responses(_routed(Dataset(spark, folder))).groupBy("city", "kind")
+    by_city = feeds.screen_responses(routed_responses(Dataset(spark, folder))).groupBy("city", "kind")
     return by_city.agg(F.count_if(accepted).alias("accepted"), F.count_if(~accepted).alias("rejected"))
 
 
@@ -51,8 +55,7 @@ def raw_paged_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def gbfs_records(spark: SparkSession, folder: str) -> DataFrame:
     """Unwrap the GBFS information and status documents, before they are joined."""
-    records = feeds.of_kind(landed_records(Dataset(spark, folder)), "information", "status")
-    return records.where(F.col("pos").isNotNull()).select("kind", *feeds.RECORD_COLUMNS)
+    return _gbfs(spark, folder).where(F.col("pos").isNotNull()).select("kind", *feeds.RECORD_COLUMNS)
 
 
 def stationcode_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,9 +80,8 @@ def number_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def paged_report_times(spark: SparkSession, folder: str) -> DataFrame:
     """Set each ISO time of the paged feeds beside its published epoch and its true epoch."""
-    data = Dataset(spark, folder)
     as_sent = {name: replace(layout, iso_times=False) for name, layout in feeds.DIALECTS.items()}
-    records = feeds.feed_records(data.documents(FEED_RESPONSES), data.read(FEED_REGISTRY), ["last_reported"], as_sent)
+    records = feeds.paged_records(routed_responses(Dataset(spark, folder)), ["last_reported"], as_sent)
     text = F.col("last_reported")
     return feeds.records_of(records, "page").select(
         "response_id",
@@ -92,12 +94,12 @@ def paged_report_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_information(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the last GBFS information record of each station in each poll."""
-    return feeds.dedupe_information(landed_records(Dataset(spark, folder), "station_id", *feeds.INFORMATION_COLUMNS))
+    return feeds.dedupe_information(_gbfs(spark, folder))
 
 
 def status_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Show every GBFS status record, enriched if it was ``matched`` and bare if it was rejected."""
-    records = materialize(feeds.of_kind(landed_records(Dataset(spark, folder)), "information", "status"))
+    records = materialize(_gbfs(spark, folder))
     matched = feeds.enrich_status(records).withColumn("matched", F.lit(True))
     rejected = feeds.unmatched_status(records).drop(*feeds.INFORMATION_COLUMNS).withColumn("matched", F.lit(False))
     return feeds.union_feeds(matched, rejected).select(*feeds.RECORD_COLUMNS, "matched")
@@ -110,7 +112,7 @@ def all_feed_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Nest each paged poll's stations as a snapshot, and list its size and ids."""
-    stations = materialize(feeds.records_of(landed_records(Dataset(spark, folder), "station_id"), "page"))
+    stations = materialize(_pages(spark, folder, ["station_id"]))
     packed = snapshots.pack_snapshots(snapshots.assign_parts(stations, feeds.RECORD), feeds.RECORD)
     ids = F.array_join("stations.station_id", "|").alias("station_ids")
     return packed.select(*feeds.POLL, F.size("stations").alias("stations"), ids)

@@ -81,6 +81,7 @@ STATION_FIELDS = {
     "is_returning": "is_returning",
     "last_reported": "last_reported",
 }
+STATION_COLUMNS = tuple(STATION_FIELDS)
 STATION_TYPES = {column: SNAPSHOT_STATION[field].dataType for column, field in STATION_FIELDS.items()}
 
 # Configuration

@@ -10,7 +10,7 @@ from dockwatch.schemas import TableSpec
 from dockwatch.scratch import scratch_folder
 from dockwatch.session import configure
 from dockwatch.sources.logs import Log
-from dockwatch.sources.tables import ParquetTable
+from dockwatch.sources.parquet import ParquetTable
 
 
 class Dataset:

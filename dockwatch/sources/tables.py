@@ -1,27 +1,18 @@
-"""Keyed tables that jobs read, upsert and replace, in Parquet or Cassandra."""
+"""What jobs need of a stored table, wherever it is kept."""
 
 from __future__ import annotations
 
-import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
-from urllib.parse import urlsplit
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch import files
-from dockwatch.functions.times import as_utc, day_of, within
-from dockwatch.operators.keyed import last_per_key, overlay
-from dockwatch.schemas import INT, TableSpec
-from dockwatch.scratch import scratch_folder, scratch_root, scratch_scope, staged
+from dockwatch.functions.times import within
+from dockwatch.schemas import TableSpec
 
 Bound = date | datetime | None
 
-# A month of days hashed into fewer buckets than this loads the writing tasks unevenly.
-_MIN_DAY_BUCKETS = 64
-
 
 class Table(ABC):
     """A stored table with one row per key and one writer at a time.
@@ -59,190 +50,3 @@ class Table(ABC):
         if start is not None or end is not None:
             rows = rows.where(within(F.col(self.spec.time_column), start, end))
         return rows.select(*self.spec.columns)
-
-
-class ParquetTable(Table):
-    """A Parquet folder with one partition per day, or a single partition if it has no time column.
-
-    An upsert rewrites only the days it touches, with Spark's dynamic partition overwrite: new
-    files replace the old ones only after every task has succeeded. Plain Parquet files are
-    readable too, and take this layout at their first write.
-
-    A few frozen station clocks make a micro-batch touch weeks of history. Streams therefore
-    append their rows to ``_changes``, which :meth:`read` lays over the days, and the days are
-    rewritten once every ``compact_every`` batches.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, compact_every: int = 12) -> None:
-        super().__init__(spark, spec)
-        self.path = path.rstrip("/")
-        self.compact_every = compact_every
-        self._partition = "day" if spec.time_column else "part"
-        self._changes = f"{self.path}/_changes"
-        self._checked = False
-        self._rewrites = f"rewrites/{hashlib.sha256(self.path.encode()).hexdigest()[:32]}"
-
-    def read(self, start: Bound = None, end: Bound = None) -> DataFrame:
-        stored = self._scan()
-        if "day" in stored.columns:
-            if start is not None:
-                stored = stored.where(F.col("day") >= as_utc(start).date())
-            if end is not None:
-                stored = stored.where(F.col("day") <= (as_utc(end) - timedelta.resolution).date())
-        rows = stored.drop(self._partition)
-        if pending := self._pending_versions():
-            changes = self._read_changes(pending)
-            rows = overlay(rows, changes, self.spec.keys) if files.list_data(self.spark, self.path) else changes
-        return self._between(rows, start, end)
-
-    def upsert(self, rows: DataFrame) -> None:
-        self.prepare()
-        self.compact()
-        self._merge(self.spec.conform(rows))
-
-    def upsert_increment(self, rows: DataFrame) -> None:
-        if not self.spec.time_column:
-            self.upsert(rows)
-            return
-        self.prepare()
-        pending = self._pending_versions()
-        numbered = self.spec.conform(rows).withColumn("version", F.lit(pending.stop))
-        numbered.write.parquet(f"{self._changes}/version={pending.stop}")
-        if len(pending) + 1 >= self.compact_every:
-            self.compact()
-
-    def compact(self) -> None:
-        if pending := self._pending_versions():
-            self._merge(self._read_changes(pending))
-            files.make_marker(self.spark, f"{self._changes}/compacted={pending[-1]}")
-
-    def replace(self, rows: DataFrame) -> None:
-        self.prepare()
-        rows = self.spec.conform(rows)
-        entries = files.list_data(self.spark, self.path)
-        if not entries and not self._pending_versions():
-            self._write(rows, "dynamic")
-        elif entries == ["part=all"]:
-            self._swap_only_partition(rows)
-        else:
-            self._rewrite(rows)
-
-    def prepare(self) -> None:
-        """Create the folder, and complete a rewrite that was stopped halfway."""
-        if not self._checked:
-            self._refuse_foreign_content()
-            self._checked = True
-        files.make_folder(self.spark, self.path)
-        folder = f"{scratch_root(self.spark)}/{self._rewrites}"
-        for name in files.list_names(self.spark, folder):
-            markers = files.list_names(self.spark, f"{folder}/{name}")
-            if "_COMPLETE" in markers and "_RESTORED" not in markers:
-                self._overwrite_from(f"{folder}/{name}")
-                files.make_marker(self.spark, f"{folder}/{name}/_RESTORED")
-
-    def _refuse_foreign_content(self) -> None:
-        """Make sure that a mistyped path doesn't get some other data overwritten."""
-        entries = files.list_data(self.spark, self.path)
-        if not entries:
-            return
-        single_file = self.path.endswith(".parquet") and entries == [self.path.rpartition("/")[2]]
-        if single_file or all(name.startswith((f"{self._partition}=", "part-")) for name in entries):
-            columns = set(self.spark.read.parquet(self.path).columns) - {self._partition}
-            if set(self.spec.keys) <= columns <= set(self.spec.columns):
-                return
-        raise ValueError(f"{self.path} holds something other than a {self.spec.name} table")
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(self.path)
-
-    def _partition_value(self) -> Column:
-        return day_of(self.spec.time_column) if self.spec.time_column else F.lit("all")
-
-    def _pending_versions(self) -> range:
-        """The change sets that aren't in the days yet. The range's ``stop`` is the next free number."""
-        newest = {"version": 0, "compacted": 0}
-        for name in files.list_data(self.spark, self._changes):
-            kind, _, number = name.partition("=")
-            newest[kind] = max(newest[kind], int(number))
-        return range(newest["compacted"] + 1, max(newest.values()) + 1)
-
-    def _read_changes(self, versions: Sequence[int]) -> DataFrame:
-        folders = [f"{self._changes}/version={version}" for version in versions]
-        changes = self.spark.read.schema(self.spec.extended("changes", version=INT).schema).parquet(*folders)
-        newest = last_per_key(changes, self.spec.keys, ["version"]) if len(versions) > 1 else changes
-        return newest.drop("version")
-
-    def _merge(self, rows: DataFrame) -> None:
-        entries = files.list_data(self.spark, self.path)
-        if not entries:
-            self._write(rows, "dynamic")
-        elif not all(name.startswith(f"{self._partition}=") for name in entries):
-            self._rewrite(overlay(self._scan().select(*self.spec.columns), rows, self.spec.keys))
-        elif self.spec.time_column:
-            with staged(rows) as updates:
-                days = [day for (day,) in updates.select(self._partition_value()).distinct().collect()]
-                touched = self._scan().where(F.col("day").isin(days)).drop("day")
-                self._write(overlay(touched, updates, self.spec.keys), "dynamic")
-        else:
-            both = self._scan().drop("part").withColumn("new", F.lit(0)).unionByName(rows.withColumn("new", F.lit(1)))
-            self._write(last_per_key(both, self.spec.keys, ["new"]), "dynamic")
-
-    def _swap_only_partition(self, rows: DataFrame) -> None:
-        folder = f"{self.path}/part=all"
-        old_files = files.list_data(self.spark, folder)
-        self._write(rows, "dynamic")
-        # A dynamic overwrite without rows touches no partition.
-        if files.list_data(self.spark, folder) == old_files:
-            self._write(self.spark.createDataFrame([], self.spec.schema), "static")
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Overwrite the whole folder from a staged copy, which :meth:`prepare` finds after a stop."""
-        with scratch_scope(self.spark):
-            copy = scratch_folder(self.spark, f"{self._rewrites}/rows")
-            rows.write.parquet(copy)
-            files.make_marker(self.spark, f"{copy}/_COMPLETE")
-            self._overwrite_from(copy)
-
-    def _overwrite_from(self, copy: str) -> None:
-        self._write(self.spark.read.schema(self.spec.schema).parquet(copy), "static")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        rows = rows.select(*self.spec.columns, self._partition_value().alias(self._partition))
-        if self.spec.time_column:
-            # Unlike a repartition, this splits a large day over many tasks.
-            buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_DAY_BUCKETS)
-            rows = rows.hint("rebalance", buckets, self._partition)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self._partition).parquet(self.path)
-
-
-class CassandraTable(Table):
-    """A table behind the Spark Cassandra connector, where every insert is an upsert.
-
-    The connector's jar and ``spark.cassandra.connection.*`` settings come from the session.
-    """
-
-    FORMAT = "org.apache.spark.sql.cassandra"
-
-    def __init__(self, spark: SparkSession, keyspace: str, name: str, spec: TableSpec) -> None:
-        super().__init__(spark, spec)
-        self.options = {"keyspace": keyspace, "table": name}
-
-    def read(self, start: Bound = None, end: Bound = None) -> DataFrame:
-        return self._between(self.spark.read.load(format=self.FORMAT, **self.options), start, end)
-
-    def upsert(self, rows: DataFrame) -> None:
-        self.spec.conform(rows).write.save(format=self.FORMAT, mode="append", **self.options)
-
-    def replace(self, rows: DataFrame) -> None:
-        options = self.options | {"confirm.truncate": "true"}
-        with staged(self.spec.conform(rows)) as computed:
-            computed.write.save(format=self.FORMAT, mode="overwrite", **options)
-
-
-def open_table(spark: SparkSession, location: str, spec: TableSpec) -> Table:
-    """The table at ``cassandra://keyspace/table``, or at any other location as Parquet."""
-    address = urlsplit(location)
-    if address.scheme == "cassandra":
-        return CassandraTable(spark, address.netloc, address.path.strip("/"), spec)
-    return ParquetTable(spark, location, spec)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,11 +78,3 @@ class KafkaTopic(Topic):
             F.col("key").alias("message_key"),
             F.col("value").alias("payload"),
         )
-
-
-def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://host:port/name?option=value``, or at any other location as a folder."""
-    address = urlsplit(location)
-    if address.scheme == "kafka":
-        return KafkaTopic(spark, address.netloc, address.path.strip("/"), **dict(parse_qsl(address.query)))
-    return FolderTopic(spark, location)

@@ -30,14 +30,14 @@ def _follow_stations(readings: DataFrame, rule: AlertRule) -> DataFrame:
     """Fill in ``empty_since`` and ``alerting`` for the fresh readings, continuing from handed-over ones."""
     timeline = Timeline(readings, STATION, ["seq"])
     empty = F.col("bikes") == 0
-    rows = timeline.previous(timeline.cluster(readings).distinct(), was_empty=empty)
-    run_start = F.when(empty & ~F.col("was_empty").eqNullSafe(True), F.col("polled_at"))
+    rows = timeline.following(timeline.cluster(readings).distinct(), next_seq=F.col("seq"))
+    rows = timeline.previous(rows, bikes_before=F.col("bikes"))
+    run_start = F.when(empty & ~F.col("bikes_before").eqNullSafe(0), F.col("polled_at"))
     rows = timeline.carried(rows, empty_since=F.coalesce("empty_since", run_start))
     overdue = empty & (seconds_between("empty_since", "polled_at") >= rule.empty_seconds)
     signal = F.when(overdue, True).when(F.col("bikes") >= rule.restocked_bikes, False)
     rows = timeline.carried(rows, alerting=F.coalesce("alerting", signal))
-    rows = timeline.previous(rows, was_alerting=F.col("alerting"))
-    return timeline.following(rows, next_seq=F.col("seq"))
+    return timeline.previous(rows, was_alerting=F.col("alerting"))
 
 
 def start_empty_alerts(

@@ -7,13 +7,14 @@ import pytest
 
 from dockwatch.operators.skew import MAX_GROUP_ROWS_SETTING
 from dockwatch.session import build_session
-from dockwatch.sources.tables import ParquetTable
+from dockwatch.sources.parquet import ParquetTable
 from tests.support.awkward import write_awkward_tables
 from tests.support.rows import frame, write_tables
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder inside TEST_DATA_DIR to use as sample tables")
+    parser.addoption("--awkward-seed", type=int, default=0, help="draws other tables of edge cases")
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            # Thousands of tiny jobs end before the optimizing compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -80,9 +83,9 @@ def sample(pytestconfig):
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory):
+def awkward(tmp_path_factory, pytestconfig):
     """A folder of small tables that are dense with edge cases."""
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), pytestconfig.getoption("awkward_seed"))
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ import pytest
 
 from dockwatch import schemas
 from dockwatch.cli import main
-from dockwatch.sources.tables import ParquetTable
+from dockwatch.sources.parquet import ParquetTable
 from tests.support.rows import assert_matches_sql, assert_rows, run_sql, tuples
 
 

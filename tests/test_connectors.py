@@ -9,9 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from dockwatch import schemas
 from dockwatch.sources.landing import read_landed
+from dockwatch.sources.locations import open_table, open_topic
 from dockwatch.sources.logs import Log
-from dockwatch.sources.tables import open_table
-from dockwatch.sources.topics import open_topic
 from dockwatch.streaming.control import drain
 from dockwatch.streaming.sinks import stream_append
 from tests.support.rows import assert_rows, at, frame, tuples

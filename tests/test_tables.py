@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockwatch import scratch
 from dockwatch.schemas import STATION_HOURS, WEATHER, WEATHER_HISTORY
-from dockwatch.sources.tables import ParquetTable
+from dockwatch.sources.parquet import ParquetTable
 from tests.support.rows import assert_rows, at, frame
 
 STORED = [("a", at("10:00", 14), 1), ("a", at("10:00"), 2), ("A", at("10:00"), 3)]
@@ -52,10 +52,12 @@ def test_rows_that_fail_to_compute_leave_the_table_as_it_was(spark, table, spec,
 
 
 @both_layouts
-def test_plain_parquet_files_can_be_upserted(spark, tmp_path, spec):
-    frame(spark, spec, STORED).write.parquet(f"{tmp_path}/plain")
-    stored = ParquetTable(spark, f"{tmp_path}/plain", spec)
-    stored.upsert(frame(spark, spec, UPDATES))
+@pytest.mark.parametrize("single_file", [False, True])
+def test_plain_parquet_files_can_be_upserted(spark, tmp_path, spec, single_file):
+    frame(spark, spec, STORED).coalesce(1).write.parquet(f"{tmp_path}/plain")
+    path = next(tmp_path.glob("plain/*.parquet")) if single_file else tmp_path / "plain"
+    stored = ParquetTable(spark, str(path), spec)
+    stored.upsert_increment(frame(spark, spec, UPDATES))
     assert_rows(stored.read(), MERGED)
 
 
@@ -80,6 +82,15 @@ def test_increments_are_readable_at_once_and_reach_the_day_folders_on_compaction
     assert_rows(spark.read.parquet(stored.path).drop("day"), MERGED)
 
 
+def test_a_stop_between_clearing_a_day_and_moving_it_in_loses_nothing(spark, table):
+    stored = table(WEATHER_HISTORY, STORED[:1])
+    # What such a stop leaves behind: the merged 15th is complete in staging and missing from the table.
+    merged_day = frame(spark, WEATHER_HISTORY, [STORED[2], UPDATES[0]]).withColumn("day", F.lit("2024-01-15"))
+    merged_day.write.partitionBy("day").parquet(f"{stored.path}/.spark-staging-stopped")
+    stored.upsert(frame(spark, WEATHER_HISTORY, UPDATES))
+    assert_rows(stored.read(), MERGED)
+
+
 def test_an_upsert_beats_the_increments_before_it(spark, table):
     stored = table(WEATHER_HISTORY, STORED)
     stored.upsert_increment(frame(spark, WEATHER_HISTORY, [("a", at("10:00"), 9)]))
