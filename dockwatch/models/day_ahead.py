@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.times import instant
 from dockwatch.models.features import earlier_in_slot, station_series, wet_indicator
-from dockwatch.models.linear import condense, linear_score
+from dockwatch.models.linear import fit_and_save, linear_score
 from dockwatch.operators.prediction import with_rain
 from dockwatch.schemas import STATION
 from dockwatch.scratch import materialize
@@ -45,14 +44,12 @@ def _features() -> list[Column]:
 
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit the departure from the baseline, and save the model at a path that doesn't exist yet."""
-    cells = condense(examples, _features(), F.col("bikes") - F.col("baseline"), step=0.5)
-    # The slight penalty keeps the equations solvable when a feature never varies.
-    LinearRegression(weightCol="weight", solver="normal", regParam=1e-6).fit(cells).save(model_path)
+    fit_and_save(examples, _features(), F.col("bikes") - F.col("baseline"), "gaussian", model_path)
 
 
 def forecast(examples: DataFrame, model_path: str) -> DataFrame:
     """Apply a saved model. Predictions are never negative."""
-    bikes = F.col("baseline") + linear_score(LinearRegressionModel.load(model_path), _features())
+    bikes = F.col("baseline") + linear_score(model_path, _features())
     return examples.withColumn("prediction", F.greatest(bikes, F.lit(0.0))).select(*_RESULT)
 
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.measures import is_empty
 from dockwatch.functions.times import hour_at, instant
 from dockwatch.models.features import earlier_in_slot, station_series, wet_indicator
-from dockwatch.models.linear import condense, linear_score
+from dockwatch.models.linear import fit_and_save, linear_score
 from dockwatch.operators.prediction import with_rain
 from dockwatch.schemas import STATION
 from dockwatch.scratch import materialize
@@ -24,30 +23,26 @@ _RESULT = (*STATION, "updated_at", "empty_now", "empty_later", "risk")
 def build_examples(hours: DataFrame, weather_history: DataFrame) -> DataFrame:
     """Every hour that has an outcome at ``later_at``, with what was known when it ended.
 
-    The habits of the later hour come from earlier days, so they too are known in time.
+    What usually follows an hour comes from earlier days, whose outcomes are long known.
     """
-    past = earlier_in_slot()
-    habits = {
-        "usual": F.avg("bikes").over(past),
-        # A weak prior of one empty hour in ten keeps the share away from 0 and 1.
-        "empty_share": (F.count_if(is_empty()).over(past) + 0.2) / (F.count("*").over(past) + 2),
-    }
     at_horizon = Window.partitionBy(*STATION).orderBy("hour").rangeBetween(HORIZON_HOURS, HORIZON_HOURS)
+    past, later = earlier_in_slot(), F.col("bikes_later")
     examples = (
         station_series(hours)
-        .withColumns(habits)
+        .withColumn("bikes_later", F.max("bikes").over(at_horizon))
+        .where(later.isNotNull())
         .select(
             *STATION,
             "updated_at",
             "bikes",
-            "usual",
             is_empty().alias("empty_now"),
             hour_at(F.col("hour") + HORIZON_HOURS).alias("later_at"),
-            F.max(is_empty()).over(at_horizon).alias("empty_later"),
-            F.max("usual").over(at_horizon).alias("usual_later"),
-            F.max("empty_share").over(at_horizon).alias("empty_share_later"),
+            (later < 1).alias("empty_later"),
+            F.avg("bikes").over(past).alias("usual"),
+            F.avg(later).over(past).alias("usual_later"),
+            # A weak prior of one empty hour in ten keeps the share away from 0 and 1.
+            ((F.count_if(later < 1).over(past) + 0.2) / (F.count("*").over(past) + 2)).alias("empty_share_later"),
         )
-        .where(F.col("empty_later").isNotNull())
     )
     return with_rain(examples, weather_history, "left", at="later_at")
 
@@ -63,13 +58,12 @@ def _features() -> list[Column]:
 
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to the examples and save it at a path that doesn't exist yet."""
-    cells = condense(examples, _features(), F.col("empty_later").cast("double"), step=0.4, apart=["empty_later"])
-    LogisticRegression(weightCol="weight", family="binomial", regParam=1e-4, tol=1e-4).fit(cells).save(model_path)
+    fit_and_save(examples, _features(), F.col("empty_later").cast("double"), "binomial", model_path)
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:
     """Apply a saved model, giving each example's ``risk``."""
-    log_odds = linear_score(LogisticRegressionModel.load(model_path), _features())
+    log_odds = linear_score(model_path, _features())
     return examples.withColumn("risk", 1 / (1 + F.exp(-log_odds))).select(*_RESULT)
 
 

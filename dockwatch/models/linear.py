@@ -1,35 +1,39 @@
-"""Fitting and applying MLlib's linear models without building a vector for every row."""
+"""Fitting and applying generalized linear models without building a vector for every row."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.scratch import materialize
+from dockwatch.scratch import staged
 
+# Keeps the equations solvable when a feature never varies.
+_PENALTY = 1e-5
 
-def condense(
-    examples: DataFrame, features: Sequence[Column], label: Column, step: float, apart: Sequence[str] = ()
-) -> DataFrame:
-    """Merge examples whose features agree to within ``step`` into their mean, with a ``weight``.
 
-    Every example counts, but the optimizer's passes then cost the same for any size of network.
-    Examples that differ in an ``apart`` column are never merged.
+def fit_and_save(
+    examples: DataFrame, features: Sequence[Column], label: Column, family: str, model_path: str, step: float = 0.5
+) -> None:
+    """Fit a ``gaussian`` or ``binomial`` model, and save it at a path that doesn't exist yet.
+
+    Examples whose features agree to within ``step`` are first merged into their weighted mean.
+    Every example counts, but the optimizer's passes cost the same for any size of network.
     """
     cell = [F.floor(feature / step).alias(f"cell_{index}") for index, feature in enumerate(features)]
-    cells = examples.groupBy(*apart, *cell).agg(
+    means = examples.groupBy(cell).agg(
         F.array(*map(F.avg, features)).alias("features"), F.avg(label).alias("label"), F.count("*").alias("weight")
     )
-    stored = materialize(cells.select("features", "label", "weight"), "training-cells")
-    return stored.withColumn("features", array_to_vector("features"))
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_PENALTY, tol=1e-3)
+    with staged(means, "training-cells") as cells:
+        regression.fit(cells.withColumn("features", array_to_vector("features"))).save(model_path)
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
-    """A model's intercept plus its weighted features, as a plain column expression."""
+def linear_score(model_path: str, features: Sequence[Column]) -> Column:
+    """A saved model's intercept plus its weighted features, as a plain column expression."""
+    model = GeneralizedLinearRegressionModel.load(model_path)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray(), strict=True))
     return sum(terms, F.lit(model.intercept))

@@ -1,7 +1,7 @@
 """Filling, seeding and inspecting the hourly history.
 
-The hourly table's key allows one row per station and hour, so however large a city is, a
-window over one station holds under 9,000 rows for each year of history.
+The hourly table's key allows one row per station and instant, so a window over one station's
+full hours holds under 9,000 rows for each year of history, however skewed the table is.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from dockwatch.functions.times import (
     next_hour_number,
     on_full_hour,
 )
+from dockwatch.operators.keyed import last_per_key
 from dockwatch.operators.skew import join_totals
 from dockwatch.schemas import STATION
 from dockwatch.scratch import materialize
@@ -55,9 +56,14 @@ def fill_hour_grid(hours: DataFrame, start: datetime, end: datetime) -> DataFram
     Each source row is expanded over the hours until the next one, so no grid is built and joined.
     A row of nulls per station covers the hours before its first source.
     """
-    sources = hours.where(F.col("bikes").isNotNull() & F.col("updated_at").between(instant(start), instant(end)))
-    anchored = sources.withColumnRenamed("updated_at", "source_at").unionByName(
-        hours.select(*STATION).distinct(), allowMissingColumns=True
+    in_range = hours.where(F.col("bikes").isNotNull() & F.col("updated_at").between(instant(start), instant(end)))
+    sources = in_range.withColumnRenamed("updated_at", "source_at")
+    # Of a station's rows between two full hours only the last matters, however many there are.
+    off_hour = sources.where(~on_full_hour("source_at")).withColumn("slot", hour_number("source_at"))
+    anchored = (
+        sources.where(on_full_hour("source_at"))
+        .unionByName(last_per_key(off_hour, [*STATION, "slot"], ["source_at"]).drop("slot"))
+        .unionByName(hours.select(*STATION).distinct(), allowMissingColumns=True)
     )
     next_source = F.lead("first_hour").over(Window.partitionBy(*STATION).orderBy("source_at"))
     first, last = F.col("first_hour"), F.col("last_hour")

@@ -18,6 +18,7 @@ from dockwatch.functions.times import (
 from dockwatch.operators.availability import with_occupancy
 from dockwatch.operators.history import lag_exactly, observed_hours
 from dockwatch.operators.skew import join_totals
+from dockwatch.operators.timeline import Timeline
 from dockwatch.schemas import STATION
 
 HOURS_PER_WEEK = 168
@@ -141,17 +142,12 @@ def rolling_occupancy(hours: DataFrame) -> DataFrame:
     rate = F.col("occupancy_rate")
     parts = {"whole": rate - rate % 1, "fraction": rate % 1, "known": rate.isNotNull().cast("long")}
     rows = with_occupancy(hours).withColumn("micros", F.unix_micros("updated_at"))
-    in_time = Window.partitionBy(*STATION).orderBy("micros")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
-    spans = []
+    timeline = Timeline(rows, STATION, ["micros"])
+    rows, spans = timeline.running_total(rows, **parts), []
     for suffix, length in ROLLING_SPANS.items():
-        expired = in_time.rangeBetween(Window.unboundedPreceding, -length * HOUR * 1_000_000)
-        total = {
-            name: F.sum(part).over(so_far) - F.coalesce(F.sum(part).over(expired), F.lit(0))
-            for name, part in parts.items()
-        }
-        mean = F.try_divide(total["whole"] + total["fraction"], total["known"])
-        spans += [mean.alias(f"rate_{suffix}"), total["known"].alias(f"samples_{suffix}")]
+        rows = timeline.as_of(rows, length * HOUR * 1_000_000, **{f"{name}_{suffix}": F.col(name) for name in parts})
+        whole, fraction, known = (F.col(name) - F.coalesce(f"{name}_{suffix}", F.lit(0)) for name in parts)
+        spans += [F.try_divide(whole + fraction, known).alias(f"rate_{suffix}"), known.alias(f"samples_{suffix}")]
     return rows.select(*STATION, "updated_at", rate, *spans)
 
 

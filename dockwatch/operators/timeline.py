@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -64,17 +65,39 @@ class Timeline:
             combine=lambda inside, outside, _: F.coalesce(inside, outside),
         )
 
-    def running_count(self, rows: DataFrame, **conditions: Column) -> DataFrame:
-        """How many rows up to and including each row meet a condition."""
+    def running_total(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """The sum of the non-null values up to and including each row; null if there are none."""
         return self._scan(
             rows,
-            conditions,
-            inside=lambda condition, window: F.count_if(condition).over(_up_to(window, 0)),
-            summary=F.count_if,
+            values,
+            inside=lambda value, window: F.sum(value).over(_up_to(window, 0)),
+            summary=F.sum,
             outside=lambda summary, window: F.sum(summary).over(_up_to(window, -1)),
-            combine=lambda inside, outside, _: inside + F.coalesce(outside, F.lit(0)),
+            combine=lambda inside, outside, _: F.coalesce(inside + outside, inside, outside),
         )
 
+    def running_count(self, rows: DataFrame, **conditions: Column) -> DataFrame:
+        """How many rows up to and including each row meet a condition."""
+        return self.running_total(rows, **{name: F.when(met, 1).otherwise(0) for name, met in conditions.items()})
+
+    def as_of(self, rows: DataFrame, back: int, **values: Column) -> DataFrame:
+        """The latest non-null value at least ``back`` before each row, along one whole-number order column."""
+        (position,) = self.order
+        if self._slice_widths is None:
+            window = Window.partitionBy(*self.keys).orderBy(position).rangeBetween(Window.unboundedPreceding, -back)
+            return rows.withColumns({name: F.last(value, True).over(window) for name, value in values.items()})
+
+        # Each row places a question that far back, and the values are carried forward to the questions.
+        rows = materialize(rows.drop(_SLICE))
+        facts = rows.withColumns(values).select(*self.keys, position, *values, F.lit(False).alias("_asks"))
+        questions = rows.select(*self.keys, (F.col(position) - back).alias(position), F.lit(True).alias("_asks"))
+        merged = copy(self)
+        merged.order = [position, "_asks"]
+        both = facts.unionByName(questions, allowMissingColumns=True)
+        answered = merged.carried(both, **{name: F.col(name) for name in values}).where("_asks")
+        answers = answered.select(*self.keys, (F.col(position) + back).alias(position), *values)
+        return rows.join(answers, [*self.keys, position])
+
     def changes(self, rows: DataFrame, *state: str) -> DataFrame:
         """Add ``before``, a struct of the previous row's state, and whether the state ``changed``.
 

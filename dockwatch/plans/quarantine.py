@@ -31,7 +31,7 @@ class Quarantine:
     def add(self, spec: TableSpec, rows: DataFrame) -> None:
         """Set rows aside. Adding them again changes nothing."""
         table = self.table(spec)
-        table.upsert_increment(rows)
+        table.upsert(rows)
         if self.strict and not rows.isEmpty():
             raise RejectedInputError(f"Some input was rejected; see {table.path}")
 

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A payload can be a megabyte, and the usual 4,096 rows of them don't fit one column vector.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Spark judges a broadcast by file size, and these tables take about a byte per row on disk.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # One city can hold a third of all rows. Split its join partitions even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every partition of one side is seen to be this small.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch import files
-from dockwatch.functions.times import as_utc, day_of
+from dockwatch.functions.times import as_utc, day_number, day_of
 from dockwatch.operators.keyed import last_per_key, overlay
 from dockwatch.schemas import TableSpec
 from dockwatch.scratch import scratch_folder, scratch_root, scratch_scope, staged
@@ -116,8 +116,8 @@ class ParquetTable(Table):
             self._rewrite(overlay(self._scan(), rows, self.spec.keys))
         elif self.spec.time_column:
             with staged(rows) as updates:
-                days = [day for (day,) in updates.select(self._partition_value()).distinct().collect()]
-                touched = self._scan().where(F.col("day").isin(days)).drop("day")
+                days = [day for (day,) in updates.select(day_number(self.spec.time_column)).distinct().collect()]
+                touched = self._scan().where(F.unix_date("day").isin(days)).drop("day")
                 self._write(overlay(touched, updates, self.spec.keys), "dynamic")
         else:
             stored = self._scan().drop("part").withColumn("is_new", F.lit(False))

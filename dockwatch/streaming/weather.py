@@ -21,7 +21,8 @@ def merge_forecasts(responses: DataFrame, codes: DataFrame, history: Table) -> N
     Each stored row remembers where it came from, so responses can come in any order, or twice.
     """
     with staged(newest_forecasts(forecast_records(responses, codes))) as forecasts:
-        day = day_of("forecast_at")
+        # An offset can push a forecast just beyond the years that Python's dates cover.
+        day = F.greatest(F.least(day_of("forecast_at"), F.lit("9999-12-31").cast("date")), F.lit("0001").cast("date"))
         first_day, last_day = forecasts.agg(F.min(day), F.max(day)).first()
         if first_day is not None:
             stored = history.read(first_day, datetime.combine(last_day, time.max))

@@ -108,7 +108,10 @@ def _messages(rng):
         yield message_id, published_at, rng.choice([None, b"other"]), body and body.encode()
     # These stations end up as neighbours, and have hourly histories to compare.
     for message_id, city in enumerate(CITIES, start=90):
-        stations = [{"station_id": name, "lat": lat, "lon": lon} for name, (lat, lon) in zip(IDS[:3], POSITIONS)]
+        stations = [
+            {"station_id": name, "lat": lat, "lon": lon, "num_bikes_available": bikes}
+            for name, (lat, lon), bikes in zip(IDS, POSITIONS, [None, 1, 5])
+        ]
         yield message_id, published_at, None, json.dumps({"stations": stations, "city": city}).encode()
     yield 99, published_at + timedelta(seconds=300.5), None, None
 
@@ -146,6 +149,7 @@ def _hours(rng):
     yield "ville", "a1", datetime(1970, 1, 1), 2.0, 20.0
     yield "ville", "a1", datetime(1969, 12, 31, 22), 2.0, 20.0
     yield "ville", "unknown", at("10:00", 10), None, None
+    yield from (("ville", "seeded", at(clock, 10), float(clock[-2:]), 20.0) for clock in ("10:10", "10:20", "12:15"))
     yield from (("hamlet", "1", at("05:00", day), 0.0, 5.0) for day in range(1, 16))
 
 

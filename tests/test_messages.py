@@ -1,4 +1,4 @@
-"""Intake and messages: round trips, reruns, quarantines and oversized polls."""
+"""Intake and messages: encoding and decoding, reruns, quarantines and oversized polls."""
 
 import json
 
