@@ -23,7 +23,7 @@ from dockwatch.sources.locations import open_table, open_topic
 def _responses(spark: SparkSession, args: Namespace, spec: schemas.TableSpec) -> DataFrame:
     if args.raw_files:
         return read_landed(spark, args.responses, spec)
-    return spread(open_table(spark, args.responses, spec).read(), spec.keys)
+    return open_table(spark, args.responses, spec).read()
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -33,6 +33,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         responses = responses.where(F.col("poll_id") >= args.from_poll)
     (registry,) = tables(spark, args, "registry")
     topic, quarantine = open_topic(spark, args.topic), Quarantine(spark, args.quarantine, args.strict)
+    responses = spread(responses, ["response_id"])
     ingest_feeds(responses, registry.read(), topic, quarantine, args.corrected, args.max_stations)
 
 

@@ -27,10 +27,9 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """An append-only folder of messages, in which each poll of a city is published once."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.files_per_batch = files_per_batch
 
     def publish(self, messages: DataFrame) -> None:
         messages = PUBLISHED_MESSAGES.conform(messages)
@@ -49,10 +48,7 @@ class FolderTopic(Topic):
 
     def stream(self) -> DataFrame:
         files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(SNAPSHOT_MESSAGES.schema)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return self.spark.readStream.schema(SNAPSHOT_MESSAGES.schema).parquet(self.path)
 
 
 class KafkaTopic(Topic):

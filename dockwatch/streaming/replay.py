@@ -16,6 +16,8 @@ from dockwatch.streaming.control import catch_up, stopping
 
 DEFAULT_BATCHES = 3
 
+_MIN_ROWS_PER_FILE = 1000
+
 
 class Replay:
     """A log that reaches a file stream batch by batch.
@@ -24,22 +26,26 @@ class Replay:
     folder into the stream's view, so a batch can have any number of files and still arrives whole.
     """
 
-    def __init__(self, log: DataFrame, batch_number: Column, batches: int) -> None:
+    def __init__(self, log: DataFrame, batch_number: Column, batches: int, size: int | None = None) -> None:
         self._spark = log.sparkSession
         self._no_rows = log.limit(0)
         self._folder = scratch_folder(self._spark, "replay")
         self._unreleased = [f"batch={number}" for number in range(batches)]
-        log.withColumn("batch", batch_number).write.partitionBy("batch").parquet(f"{self._folder}/held")
+        # No file gets over twice a core's share of its batch, even if the log is stored in arrival order.
+        shares = batches * self._spark.sparkContext.defaultParallelism
+        rows_per_file = max(2 * (log.count() if size is None else size) // shares, _MIN_ROWS_PER_FILE)
+        writer = log.withColumn("batch", batch_number).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("batch").parquet(f"{self._folder}/held")
         files.make_folder(self._spark, f"{self._folder}/released")
 
     @classmethod
     def in_order(cls, log: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES, reverse: bool = False) -> Replay:
         """Cut a log into batches of about equal size along a whole-number or timestamp column."""
         position = F.col(arrival).cast("long")
-        shares = [number / batches for number in range(1, batches)]
-        cuts = log.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-        number = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-        return cls(log, batches - 1 - number if reverse else number, batches)
+        ends = F.percentile_approx(position, [(number + 1) / batches for number in range(batches)], 100)
+        size, last_positions = log.agg(F.count("*"), ends).first()
+        number = sum(((position > cut).cast("int") for cut in (last_positions or [])[:-1]), F.lit(0))
+        return cls(log, batches - 1 - number if reverse else number, batches, size)
 
     @classmethod
     def cut_at(cls, log: DataFrame, arrival: str, moments: Sequence[datetime]) -> Replay:
