@@ -13,7 +13,7 @@ from dockwatch.operators.feeds import (
     is_accepted,
     is_first_of_response,
     of_kind,
-    publishable_polls,
+    poll_delivered,
     route_feeds,
     screen_responses,
 )
@@ -43,12 +43,13 @@ def poll_completeness(records: DataFrame) -> DataFrame:
 def gbfs_disagreements(records: DataFrame) -> DataFrame:
     """The stations that only one of the two GBFS documents lists, in polls that delivered both."""
     accepted = of_kind(records, "information", "status").where(is_accepted())
-    ids = materialize(accepted.select(*POLL, "response_id", "fetched_at", "kind", "verdict", "pos", "station_id"))
+    ids = materialize(accepted.select(*POLL, "kind", "station_id"))
+    complete_polls = ids.groupBy(*POLL).agg(poll_delivered().alias("delivered")).where("delivered")
     in_status = F.col("kind") == "status"
     problem = F.when(F.bool_and(in_status), "no_information").when(F.bool_and(~in_status), "no_status")
     one_sided = ids.groupBy(*POLL, "station_id").agg(problem.alias("problem")).dropna()
     return (
-        join_totals(one_sided, publishable_polls(ids), POLL, "left_semi")
+        join_totals(one_sided, complete_polls, POLL, "left_semi")
         .groupBy(*STATION, "problem")
         .agg(F.count("*").alias("polls"), F.min("poll_id").alias("first_poll"), F.max("poll_id").alias("last_poll"))
     )

@@ -247,20 +247,15 @@ def conformed_stations(records: DataFrame) -> DataFrame:
     return union_feeds(records_of(records, "page"), enrich_status(records))
 
 
-def publishable_polls(records: DataFrame) -> DataFrame:
-    """The polls with an accepted page or both GBFS documents, and the id and time of their message."""
+def accepted_responses(records: DataFrame) -> DataFrame:
+    """One row for each accepted response among feed records."""
+    return records.where(is_accepted() & is_first_of_response())
+
+
+def poll_delivered() -> Column:
+    """Aggregates a poll's accepted responses to whether they hold a page or both GBFS documents."""
     kind = F.col("kind")
-    delivered = F.bool_or(kind == "page") | (F.bool_or(kind == "information") & F.bool_or(kind == "status"))
-    polls = (
-        records.where(is_accepted() & is_first_of_response())
-        .groupBy(*POLL)
-        .agg(
-            F.max("response_id").alias("message_id"),
-            F.max("fetched_at").alias("published_at"),
-            delivered.alias("delivered"),
-        )
-    )
-    return polls.where("delivered").drop("delivered")
+    return F.bool_or(kind == "page") | (F.bool_or(kind == "information") & F.bool_or(kind == "status"))
 
 
 def listed_stations(responses: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from dockwatch.functions.documents import with_computed_once, with_document
 from dockwatch.functions.times import epoch_to_timestamp
-from dockwatch.operators.feeds import POLL, RECORD, conformed_stations, publishable_polls
+from dockwatch.operators.feeds import POLL, RECORD, accepted_responses, conformed_stations, poll_delivered, union_feeds
 from dockwatch.operators.skew import oversized_groups
 from dockwatch.schemas import SNAPSHOT_STATION, STATION_COLUMNS, STATION_FIELDS, TEXT, struct_of
 
@@ -39,25 +39,37 @@ def assign_parts(
 def pack_snapshots(stations: DataFrame, identity: Sequence[str], *aggregates: Column) -> DataFrame:
     """Nest the rows of each city, poll and ``part`` as ``stations``, under the message's field names.
 
-    Copies of a row count once. Elements are in ``identity`` order, so a retry builds the same bytes.
+    Copies of a row count once, and a row whose last ``identity`` column is null only feeds the
+    ``aggregates``. Elements are in ``identity`` order, so a retry builds the same bytes.
     """
     fields = [f"{column} AS {field}" for column, field in STATION_FIELDS.items() if column in stations.columns]
     identified = F.struct(*identity, F.expr(f"struct({', '.join(fields)})").alias("element"))
-    elements = F.sort_array(F.collect_set(identified)).element.alias("stations")
-    return stations.groupBy(*POLL, "part").agg(elements, *aggregates)
+    elements = F.sort_array(F.collect_set(F.when(F.col(identity[-1]).isNotNull(), identified))).element
+    return stations.groupBy(*POLL, "part").agg(elements.alias("stations"), *aggregates)
 
 
 def encode_snapshots(snapshots: DataFrame) -> DataFrame:
     """Replace ``city`` and ``stations`` by the UTF-8 ``message_key`` and JSON ``payload``."""
-    document = F.struct(F.coalesce("stations", F.array()).alias("stations"), "city")
+    document = F.struct("stations", "city")
     encoded = {"message_key": F.col("city").cast("binary"), "payload": F.to_json(document).cast("binary")}
     return snapshots.withColumns(encoded).drop("city", "stations")
 
 
 def poll_messages(records: DataFrame, max_stations: int = MAX_STATIONS_PER_MESSAGE) -> DataFrame:
-    """The message of every publishable poll, from materialized feed records. It may have no stations."""
-    packed = pack_snapshots(conformed_stations(assign_parts(records, RECORD, max_stations)), RECORD)
-    return encode_snapshots(publishable_polls(records).join(packed, list(POLL), "left").fillna({"part": 0}))
+    """The message of every delivered poll, from materialized feed records. It may have no stations.
+
+    A message takes its id and time from the poll's last accepted response.
+    """
+    stations = conformed_stations(assign_parts(records, RECORD, max_stations))
+    responses = accepted_responses(records).select(*POLL, "response_id", "kind", "fetched_at", F.lit(0).alias("part"))
+    packed = pack_snapshots(
+        union_feeds(stations, responses),
+        RECORD,
+        F.max("response_id").alias("message_id"),
+        F.max("fetched_at").alias("published_at"),
+        (poll_delivered() | (F.count("pos") > 0)).alias("delivered"),
+    )
+    return encode_snapshots(packed.where("delivered").drop("delivered"))
 
 
 def replay_messages(readings: DataFrame, max_stations: int = MAX_STATIONS_PER_MESSAGE) -> DataFrame:

@@ -20,22 +20,23 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A payload can be a megabyte, and the usual 4,096 rows of them don't fit one column vector.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Spark judges a broadcast by file size, and these tables take about a byte per row on disk.
+    # Spark decides on a broadcast by file size, and these tables take about a byte per row on disk.
     "spark.sql.sources.fileCompressionFactor": "10",
     # One city can hold a third of all rows. Split its join partitions even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting once every partition of one side is seen to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Merge a station's sessions before the shuffle as well as after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Further defaults for a session on one machine.
 LOCAL_SETTINGS = {
     # Feed data compresses up to 70 times; a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     # Keep small shuffles spread over the cores, whether they write one day folder or dozens.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Join by hashing instead of sorting once every partition of one side is seen to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Listing local folders is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
     # On a local disk the default manager starts processes for each rename, and files have checksums anyway.
