@@ -14,6 +14,7 @@ from tests.support.rows import frame, write_tables
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder inside TEST_DATA_DIR to use as sample tables")
+    parser.addoption("--thorough", action="store_true", help="compare every query with its SQL on all three inputs")
     parser.addoption("--awkward-seed", type=int, default=0, help="draws other tables of edge cases")
 
 
