@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.workers import runs_on_workers
-from dockwatch.operators.skew import join_totals
+from dockwatch.operators.skew import join_totals, max_group_rows, oversized_groups
 from dockwatch.operators.spatial.links import (
     SPOT,
     TILE,
     TILE_RADII,
+    first_places,
     flag_large_cities,
     links_within,
     shorter_radii,
@@ -31,18 +32,26 @@ _MOVES = "city string, from_id string, to_id string, distance_m int, moved int"
 # A link can straddle a border on each of three axes, so one of four shifted grids holds it whole.
 _GRID_SHIFTS = (0, 0.5, 0.25, 0.75)
 
+# The stations of one spot that all give, or all take.
+_QUEUE = (*SPOT, "gives")
+
+# The longest ranking that Spark still cuts before its shuffle.
+_MAX_MARKS = 1000
+
 
 @runs_on_workers
 def _serve_tile(stations: pa.Table, links: pa.Table) -> pa.Table:
     """Serve one tile's links in order, as far as nothing outside the tile can change the outcome.
 
     The stations of a site queue up by id. A link that leaves the tile can't be decided here, so
-    both its sites wait for a later pass, and so does every later link of a waiting site.
+    both its sites wait for a later pass, and so does every later link of a waiting site. A site
+    whose queue was ``cut`` short counts as outside the tile once its front is used up.
     """
     left = dict(zip(stations["station_id"].to_pylist(), stations["amount"].to_pylist()))
     queues = defaultdict(list)
     for station_id, site in sorted(zip(left, stations["site"].to_pylist()), reverse=True):
         queues[site].append(station_id)
+    cut_short = set(stations.filter(stations["cut"])["site"].to_pylist())
     ends = zip(links["site"].to_pylist(), links["other_site"].to_pylist())
     pending = sorted((distance, sites, sites) for distance, sites in zip(links["distance_m"].to_pylist(), ends))
     waiting, moves = set(), []
@@ -61,6 +70,8 @@ def _serve_tile(stations: pa.Table, links: pa.Table) -> pa.Table:
                 left[head] -= moved
                 if not left[head]:
                     queues[site].pop()
+                if not queues[site] and site in cut_short:
+                    del queues[site]
         heapq.heappush(pending, (distance, heads, sites))
     text, number = pa.string(), pa.int32()
     move = pa.struct({"city": text, "from_id": text, "to_id": text, "distance_m": number, "moved": number})
@@ -72,10 +83,26 @@ def _open_links(stations: DataFrame, radius_m: int) -> DataFrame:
     return links_within(sites.where("gives"), sites.where(~F.col("gives")), radius_m)
 
 
+def _queue_fronts(stations: DataFrame) -> DataFrame:
+    """Cut each queue that is too long for one task down to its front. The rest waits for a later pass."""
+    limit = max_group_rows(stations.sparkSession)
+    if oversized_groups(stations, _QUEUE, limit) is None:
+        return stations.withColumn("cut", F.lit(False))
+    # Ranking every n-th station finds an id that has about ``limit`` stations before it.
+    marks = min(limit, _MAX_MARKS)
+    marked = stations.where(F.pmod(F.xxhash64("station_id"), F.lit(limit // marks)) == 0)
+    last_marks = first_places(marked, _QUEUE, ["station_id"], marks).where(F.col("place") == marks)
+    return (
+        join_totals(stations, last_marks.select(*_QUEUE, F.col("station_id").alias("last_id")), _QUEUE, "left")
+        .withColumn("cut", F.col("last_id").isNotNull())
+        .where(~F.col("cut") | (F.col("station_id") <= F.col("last_id")))
+    )
+
+
 def _serve(stations: DataFrame, links: DataFrame, side_m: float, shift_m: float) -> DataFrame:
     tile = tile_of(side_m, shift_m)
-    queued = join_totals(stations, sites_of(stations, "gives"), [*SPOT, "gives"]).select(
-        "city", tile.alias("tile"), "site", "station_id", "amount"
+    queued = join_totals(_queue_fronts(stations), sites_of(stations, "gives"), _QUEUE).select(
+        "city", tile.alias("tile"), "site", "station_id", "amount", "cut"
     )
     touched_tiles = F.array_distinct(F.array(tile, tile_of(side_m, shift_m, prefix="other_")))
     # Both sides stem from one table, and a cogroup needs each to have key columns of its own.

@@ -7,6 +7,7 @@ from itertools import permutations, product
 
 import pytest
 
+from dockwatch.operators.skew import MAX_GROUP_ROWS_SETTING
 from dockwatch.operators.spatial import neighbours
 from dockwatch.operators.spatial.rebalancing import rebalancing_moves
 from dockwatch.operators.spatial.service_areas import service_areas
@@ -110,6 +111,15 @@ def test_operators_on_hard_networks(spark, group_sizes, operator, solve):
     assert_rows(operator(frame(spark, LOCATED, stations)), by_city(solve, stations))
 
 
+def test_piles_too_large_for_one_task_are_rebalanced_front_first(spark, settings):
+    settings({MAX_GROUP_ROWS_SETTING: 16})
+    rng = random.Random(2)
+    # The two outer piles are equally far from the middle one, so their stations take turns by id.
+    piles = [(48.0, [5, 6, 9, 1])] * 60 + [(48.004, [0, 1, 3])] * 40 + [(47.996, [0, 2, 3])] * 40
+    stations = [("a", f"{rng.random():.9f}", lat, 2.0, 8, rng.choice(bikes)) for lat, bikes in piles]
+    assert_rows(rebalancing_moves(frame(spark, LOCATED, stations)), by_city(moves, stations))
+
+
 @pytest.mark.parametrize("tables", ["sample", "empty"])
 @pytest.mark.parametrize(
     ("query", "solve"),
