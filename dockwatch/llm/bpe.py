@@ -1,0 +1,202 @@
+"""Byte-pair encoding by forced-boundary splitting.
+
+Two bytes that are adjacent in no vocabulary token can never end up inside one token, so a word
+may be cut between them without changing its encoding. The fragments are encoded independently
+and their ids concatenated. Fragments are shorter than words and recur more often, so most come
+from a cache, and a huge unbroken string falls apart into small problems.
+
+A null text encodes as an empty one, and null ids decode to the empty text. Rows are handled one
+by one without a shuffle, so repeated rows and null ids get a row each. The added column replaces
+an input column of the same name.
+"""
+
+from __future__ import annotations
+
+import heapq
+import json
+import os
+import re
+from array import array
+from collections.abc import Callable, Iterable
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
+
+from dockwatch.llm.arrays import Ragged, offsets_of
+from dockwatch.llm.batches import derive, texts_of
+
+# The characters with Unicode's White_Space property. No word spans the start of a run of them.
+_WHITE_SPACE = "\t-\r \x85\xa0  -     　"
+_CHUNK = re.compile(f"[{_WHITE_SPACE}]*[^{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+")
+
+# Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+_CACHE_ENTRIES = 400_000
+_LONGEST_CACHED = 64
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """The path of a tokenizer's file in a folder, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
+class _Cache(dict):
+    """Remembers a function's results for short strings, and starts afresh when it is full."""
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self._compute(key)
+        if len(key) <= _LONGEST_CACHED:
+            if len(self) >= _CACHE_ENTRIES:
+                self.clear()
+            self[key] = value
+        return value
+
+
+class BytePairCodec:
+    """A byte-level BPE vocabulary from a file of the tokenizers library, giving the same ids and texts.
+
+    That library only normalizes text and finds the words; cutting, merging and decoding happen here.
+    Files with other features, such as dropout or a prefix space, are refused.
+    """
+
+    def __init__(self, path: str | Path) -> None:
+        description = Path(path).read_text(encoding="utf-8")
+        settings = json.loads(description)
+        _require_supported(settings)
+        model, pipeline = settings["model"], Tokenizer.from_str(description)
+        vocabulary, word_end = model["vocab"], model["end_of_word_suffix"] or ""
+        self._normalizer, self._word_finder = pipeline.normalizer, pipeline.pre_tokenizer
+
+        others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
+        byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(others)}
+        self._inner_ids = {letter: vocabulary[letter] for letter in byte_of}
+        self._final_ids = {letter: vocabulary[letter + word_end] for letter in byte_of}
+        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        self._merges = {
+            (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
+            for rank, (left, right) in enumerate(merges)
+        }
+        spellings = (token.removesuffix(word_end) for token in vocabulary)
+        self._joinable = frozenset(pair for token in spellings for pair in zip(token, token[1:]))
+
+        self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        longest_first = sorted(self.special_ids, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+        self.size = max([*vocabulary.values(), *self.special_ids.values()]) + 1
+        # Without a decoder, a file asks for its tokens as they are spelled, with spaces between them.
+        self._separator = b"" if settings["decoder"] else b" "
+        decoded = [b""] * self.size
+        for token, token_id in (vocabulary | self.special_ids).items():
+            is_bytes = settings["decoder"] and all(letter in byte_of for letter in token)
+            decoded[token_id] = bytes(map(byte_of.get, token)) if is_bytes else token.encode()
+        self._decoded = pa.array(decoded, pa.binary())
+
+    def fragments(self, word: str) -> list[str]:
+        """Cut a word, spelled with one letter per byte, at every forced boundary."""
+        cuts = [end for end, pair in enumerate(zip(word, word[1:]), 1) if pair not in self._joinable]
+        return [word[start:end] for start, end in zip([0, *cuts], [*cuts, len(word)])]
+
+    def encoder(self, allow_special: bool = True) -> Callable[[Iterable[str]], Ragged]:
+        """A function from texts to their ids, with caches of its own.
+
+        With ``allow_special`` the strings of special tokens become their ids; otherwise they are ordinary text.
+        """
+        inner = _Cache(lambda fragment: self._merge(fragment, self._inner_ids))
+        final = _Cache(lambda fragment: self._merge(fragment, self._final_ids))
+
+        def encode_chunk(chunk: str) -> bytes:
+            normalized = self._normalizer.normalize_str(chunk) if self._normalizer else chunk
+            packed = []
+            for word, _ in self._word_finder.pre_tokenize_str(normalized):
+                *leading, last = self.fragments(word)
+                packed += [*map(inner.__getitem__, leading), final[last]]
+            return b"".join(packed)
+
+        chunks = _Cache(encode_chunk)
+
+        def encode_text(text: str) -> bytes:
+            parts = self._special.split(text) if allow_special else [text]
+            parts[1::2] = [array("i", [self.special_ids[part]]).tobytes() for part in parts[1::2]]
+            parts[::2] = [b"".join(map(chunks.__getitem__, _CHUNK.findall(part))) for part in parts[::2]]
+            return b"".join(parts)
+
+        def encode_texts(texts: Iterable[str]) -> Ragged:
+            packed = [encode_text(text) for text in texts]
+            ids = np.frombuffer(b"".join(packed), np.int32)
+            return Ragged(ids, offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize)
+
+        return encode_texts
+
+    def decode(self, ids: Ragged) -> list[str]:
+        """The text of each sequence. Unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD."""
+        known = (ids.values >= 0) & (ids.values < self.size)
+        tokens = pa.LargeListArray.from_arrays(offsets_of(known)[ids.offsets], self._decoded.take(ids.values[known]))
+        return texts_of(pc.binary_join(tokens, self._separator))
+
+    def _merge(self, fragment: str, last_ids: dict[str, int]) -> bytes:
+        """Apply the merges to one fragment, lowest rank first and leftmost among equals, in O(n log n)."""
+        ids = [*map(self._inner_ids.__getitem__, fragment[:-1]), last_ids[fragment[-1]], None]
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
+        merge_of = self._merges.get
+        queue = [(merge, left) for left, pair in enumerate(zip(ids, ids[1:])) if (merge := merge_of(pair))]
+        heapq.heapify(queue)
+        while queue:
+            merge, left = heapq.heappop(queue)
+            right = after[left]
+            if merge_of((ids[left], ids[right])) is not merge:
+                continue
+            ids[left], ids[right] = merge[1], None
+            after[left] = after[right]
+            before[after[left]] = left
+            for first, second in ((before[left], left), (left, after[left])):
+                if merge := merge_of((ids[first], ids[second])):
+                    heapq.heappush(queue, (merge, first))
+        return array("i", [token for token in ids if token is not None]).tobytes()
+
+
+def _require_supported(settings: dict) -> None:
+    model, word_finder = settings["model"], settings["pre_tokenizer"] or {}
+    last_step = word_finder.get("pretokenizers", [word_finder])[-1]
+    flags = ("single_word", "lstrip", "rstrip")
+    unsupported = {
+        "a model other than BPE": model["type"] != "BPE",
+        "model options": any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
+        "words that aren't byte-level": last_step.get("type") != "ByteLevel",
+        "a prefix space": last_step.get("add_prefix_space"),
+        "a decoder that isn't byte-level": settings["decoder"] and settings["decoder"]["type"] != "ByteLevel",
+        "options on special tokens": any(token[flag] for token in settings["added_tokens"] for flag in flags),
+    }
+    if any(unsupported.values()):
+        raise ValueError(f"The tokenizer has {' and '.join(name for name, found in unsupported.items() if found)}")
+
+
+def ids_of(column: pa.Array) -> Ragged:
+    """An Arrow column of id lists. A null list is empty, and a null id is -1."""
+    lengths = pc.list_value_length(column).fill_null(0).to_numpy()
+    return Ragged(column.flatten().fill_null(-1).to_numpy(), offsets_of(lengths))
+
+
+def encode(rows: DataFrame, codec: BytePairCodec, text: str = "text", allow_special: bool = True) -> DataFrame:
+    """Replace the text column by ``token_ids``, the ids of the whole text. No special tokens are added."""
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        ids = encode_texts(texts_of(column))
+        return [pa.ListArray.from_arrays(ids.offsets, ids.values)]
+
+    encode_texts = codec.encoder(allow_special)
+    return derive(rows, text, "token_ids array<int>", compute, keep_source=False)
+
+
+def decode(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids") -> DataFrame:
+    """Add ``decoded``, the text of each row's ids, special tokens included."""
+    return derive(rows, ids, "decoded string", lambda column: [codec.decode(ids_of(column))])
