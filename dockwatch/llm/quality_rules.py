@@ -11,7 +11,7 @@ repeated rows and null ids get a row each. Added columns replace input columns o
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -83,7 +83,7 @@ STRICT = Policy("strict-1", STANDARD.mask | mask_of("under_fifty_words"))
 POLICIES = (BASE, STANDARD, STRICT)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``. Spark would evaluate it again inside each lambda call."""
     return F.transform(F.array(value), body)[0]
 
@@ -116,24 +116,29 @@ def _measure(text: Column) -> Column:
     """A struct of all :data:`MEASUREMENTS` of a text that isn't null."""
 
     def of_parts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
         word_chars = F.length(F.concat_ws("", words))
         values = {
             "n_words": F.size(words),
             "word_chars": word_chars,
-            "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(unusual, F.lit(r"[#*$%&|<>]")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _let(words, _words_in_repeated_windows),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_letters": word_chars - F.regexp_count(text, F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_letters": word_chars - F.regexp_count(unusual, F.lit(r"[^\p{L}\p{M}]")),
+            "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
         }
         return F.struct(*(values[name].cast("long").alias(name) for name in MEASUREMENTS))
 
-    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return _let(F.struct(words.alias("words"), lines.alias("lines")), of_parts)
+    # Splitting at one plain character avoids the regular expression engine.
+    spaced = reduce(lambda result, blank: F.replace(result, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", text)
+    parts = F.struct(
+        F.array_remove(F.split(spaced, " "), "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        F.regexp_replace(text, r"[a-z\x20\t\n\x0B\f\r]+", "").alias("unusual"),
+    )
+    return _let(parts, of_parts)
 
 
 def rule_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
