@@ -12,6 +12,9 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# A few arrays of this many values fit the processor's cache, where numpy is several times faster.
+CACHE_VALUES = 1 << 15
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into evenly spread 64-bit hashes, one to one."""
@@ -19,7 +22,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     for shift, multiplier in zip((30, 27), _MULTIPLIERS):
         mixed ^= mixed >> np.uint64(shift)
         mixed *= multiplier
-    return mixed ^ (mixed >> np.uint64(31))
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
+
+
+_PASS_MULTIPLIERS = mix(np.arange(32)) | np.uint64(1)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -69,17 +76,22 @@ def fold_windows(values: np.ndarray, width: int, combine: Callable[[np.ndarray,
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every window of ``width`` values. Its upper bits are the well mixed ones."""
+    multipliers = iter(_PASS_MULTIPLIERS)
 
     def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        hashed = left >> np.uint64(29)
-        hashed ^= left
-        hashed *= _MULTIPLIERS[0]
+        hashed = left * next(multipliers)
         hashed += right
         return hashed
 
     return fold_windows(values.astype(np.uint64) * GOLDEN, width, combine)
 
 
+def runs_of(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and end of each maximal run of true values."""
+    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open intervals cover, in order. Intervals that touch are joined."""
     starts, ends = np.sort(starts), np.sort(ends)
@@ -127,15 +139,22 @@ class Ragged:
 
     def cut(self, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
         """New sequences copied from ranges of the values."""
-        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
+        parts = (self.values[ranges(starts[part], lengths[part])] for part in slices_by_weight(lengths, CACHE_VALUES))
+        return Ragged(np.concatenate([self.values[:0], *parts]), offsets_of(lengths))
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The sequences with these numbers."""
         return self.cut(self.offsets[rows], self.offsets[rows + 1] - self.offsets[rows])
 
+    def keep(self, mask: np.ndarray) -> Ragged:
+        """The same sequences with only the values that the mask selects."""
+        filled = self.lengths > 0
+        lengths = np.zeros(len(self), np.int64)
+        lengths[filled] = np.add.reduceat(mask, self.offsets[:-1][filled], dtype=np.uint32)
+        return Ragged(self.values[mask], offsets_of(lengths))
+
     def to_binary(self) -> pa.Array:
         """Each sequence's raw bytes as one Arrow value."""
         values = np.ascontiguousarray(self.values)
-        width = values.itemsize * int(np.prod(values.shape[1:]))
-        buffers = [None, pa.py_buffer(self.offsets * width), pa.py_buffer(values.reshape(-1).view(np.uint8))]
+        buffers = [None, pa.py_buffer(self.offsets * values.itemsize), pa.py_buffer(values.view(np.uint8))]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())

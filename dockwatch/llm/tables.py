@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwatch.schemas import INT, LONG, TEXT, TableSpec, struct_of
+from dockwatch.session import configure
 from dockwatch.sources.dataset import Dataset
 
 DOCUMENTS = TableSpec("documents", struct_of(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG), ("doc_id",))
@@ -15,11 +16,16 @@ CONVERSATIONS = TableSpec("conversations", struct_of(conv_id=LONG, turn=LONG, ro
 
 # Spark's 64 MB batches are copied several times on their way to Python and back.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = "4m"
+_BATCH_BYTES = "6m"
 
 
-def open_corpus(spark: SparkSession, folder: str) -> Dataset:
-    """A folder holding ``<table name>.parquet`` for each table, with the session prepared for long texts."""
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """:func:`~dockwatch.session.configure`, with smaller Arrow batches unless the session's owner chose a size."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    return Dataset(spark, folder)
+    return configure(spark)
+
+
+def open_corpus(spark: SparkSession, folder: str) -> Dataset:
+    """A folder holding ``<table name>.parquet`` for each table."""
+    return Dataset(prepare_session(spark), folder)
