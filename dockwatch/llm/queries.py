@@ -5,23 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.llm import bpe, quality_rules
-from dockwatch.llm.tables import DOCUMENTS, open_corpus
-
-WORD_TOKENIZER = "word_bpe_49k.json"
+from dockwatch.llm import bpe, chat, decontamination, html, jaccard, pii, quality_rules, repeats
+from dockwatch.llm.quality_classifier import QualityClassifier, is_held_out
+from dockwatch.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, open_corpus
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return open_corpus(spark, folder).documents(DOCUMENTS).select("doc_id", "text")
 
 
+def _unspread_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """For operators that start with a shuffle of their own."""
+    return open_corpus(spark, folder).read(DOCUMENTS).select("doc_id", "text")
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    codec = bpe.BytePairCodec(bpe.tokenizer_file(WORD_TOKENIZER))
+    codec = bpe.BytePairCodec(bpe.tokenizer_file(bpe.WORD_TOKENIZER))
     return bpe.decode(bpe.encode(_texts(spark, folder), codec), codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -49,3 +53,78 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents and words each policy would keep with each rule taken out or put in."""
     return quality_rules.ablations(quality_rules.rule_ledger(_texts(spark, folder)))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to 50-byte strings of earlier documents, with a digest of the rest."""
+    return repeats.remove_repeated_bytes(_unspread_texts(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to 20-word sequences seen earlier, with a digest of the other words."""
+    single_spaced = F.trim(F.regexp_replace("kept", r"\s(?:\s+|(?<! ))", " "))
+    return repeats.remove_repeated_words(_unspread_texts(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256")
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's base spans counted by kind and as a digest, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    texts, base = _texts(spark, folder), F.filter("spans", lambda span: span.base)
+    return pii.find_spans(texts, pii.fit_span_model(texts)).select(
+        "doc_id",
+        *map(count, pii.BASE_KINDS),
+        _sha256(listed(base)).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def chat_digests_of(turns: DataFrame) -> DataFrame:
+    """Format conversations with the default template, and digest what can be read back from the ids and masks."""
+    chat_format = chat.ChatFormat(bpe.BytePairCodec(bpe.tokenizer_file(bpe.BYTE_TOKENIZER)))
+    return chat.conversation_digests(chat.read_back(chat.format_conversations(turns, chat_format), chat_format))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark passage, and its leaks as ``item_id:start:end:edits``."""
+    found = decontamination.find_leaks(_texts(spark, folder), open_corpus(spark, folder).read(BENCHMARK))
+    listed = F.transform("leaks", lambda leak: F.concat_ws(":", leak.item_id, leak.start, leak.end, leak.edits))
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items"),
+        F.array_join(listed, ",").alias("leaks"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = open_corpus(spark, folder).documents(PAGES)
+    extracted = html.extract_main_text(pages, html.fit_content_model(html.label_by_markup(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, from a classifier that never saw the labels of the held-out third."""
+    texts, labels = _texts(spark, folder), open_corpus(spark, folder).read(LABELS)
+    scored = QualityClassifier.fit(texts, labels.where(~is_held_out())).score(texts)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component under links of Jaccard index 0.9 between sets of three-word shingles."""
+    return jaccard.similarity_components(_unspread_texts(spark, folder), jaccard.Similarity(shingle_words=3, percent=90))
