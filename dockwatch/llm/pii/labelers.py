@@ -71,7 +71,7 @@ def gazetteer(text: str, span: Span) -> int:
         case "email":
             return int(words[-1] in gazetteers.TOP_LEVEL_DOMAINS)
         case "card":
-            return -(not value.startswith(gazetteers.CARD_PREFIXES) and not span.base)
+            return _vote(value.startswith(gazetteers.CARD_PREFIXES))
         case "phone":
             return -digits_of(value).startswith(gazetteers.TOLL_FREE_CODES)
         case "iban":
@@ -105,7 +105,7 @@ LABELERS = (usual_format, validity, gazetteer, cue_words, embedding)
 
 _LENGTH_CLASSES = 8
 _CHAR_CLASSES = ("\n", " \t", "\"'", ":=", ".,;!?")
-TRAIT_SIZES = (len(KINDS), len(KINDS) * _LENGTH_CLASSES, len(_CHAR_CLASSES) + 1, len(_CHAR_CLASSES) + 1)
+TRAIT_SIZES = (_LENGTH_CLASSES, len(_CHAR_CLASSES) + 1, len(_CHAR_CLASSES) + 1)
 
 
 def _char_class(char: str) -> int:
@@ -113,11 +113,11 @@ def _char_class(char: str) -> int:
 
 
 def describe(text: str, span: Span) -> tuple[int, ...]:
-    """Whether a span is a base one, each labeler's vote, then its traits: kind, length and both neighbours.
+    """A span's kind, whether it is a base one, each labeler's vote, and its traits: length and both neighbours.
 
     Each value has a small fixed range, so the number of distinct descriptions has a bound that no corpus changes.
     """
     kind, length = KINDS.index(span.kind), min((span.end - span.start) // 6, _LENGTH_CLASSES - 1)
     neighbours = text[max(span.start - 1, 0) : span.start], text[span.end : span.end + 1]
     votes = (labeler(text, span) for labeler in LABELERS)
-    return int(span.base), *votes, kind, kind * _LENGTH_CLASSES + length, *map(_char_class, neighbours)
+    return kind, int(span.base), *votes, length, *map(_char_class, neighbours)

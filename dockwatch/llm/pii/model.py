@@ -12,6 +12,7 @@ import numpy as np
 
 from dockwatch.llm.numerics import logit, sigmoid
 from dockwatch.llm.pii.labelers import LABELERS, TRAIT_SIZES
+from dockwatch.llm.pii.patterns import KINDS
 
 # A proposed span for which no labeler speaks is probably not personal.
 _PRIOR_SHARE = 0.25
@@ -23,54 +24,63 @@ _MAX_STEPS = 200
 
 def _columns(descriptions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Whether each span is a base one, its votes, and its features: a constant, the votes and one-hot traits."""
-    votes, traits = descriptions[:, 1 : 1 + len(LABELERS)], descriptions[:, 1 + len(LABELERS) :]
+    votes, traits = np.split(descriptions[:, 2:], [len(LABELERS)], axis=1)
     one_hot = [np.eye(size)[trait] for size, trait in zip(TRAIT_SIZES, traits.T)]
-    return descriptions[:, 0] == 1, votes, np.column_stack([np.ones(len(votes)), votes, *one_hot])
+    return descriptions[:, 1] == 1, votes, np.column_stack([np.ones(len(votes)), votes, *one_hot])
 
 
 def estimate_reliabilities(votes: np.ndarray, shares: np.ndarray, certain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each labeler is right when it votes, and the chance that each span is personal.
 
     Expectation-maximisation alternates between the two. ``certain`` spans are known to be personal.
+    A lone vote on any other span can't be held against anything, so it doesn't count towards a reliability.
     """
+    shares = shares * (certain | (np.count_nonzero(votes, axis=1) > 1))
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     for _ in range(_MAX_STEPS):
         chances = np.where(certain, 1.0, sigmoid(logit(_PRIOR_SHARE) + votes @ logit(reliabilities)))
         right = (shares * chances) @ (votes > 0) + (shares * (1 - chances)) @ (votes < 0)
         updated = (right + _PRIOR_WEIGHT * _PRIOR_RELIABILITY) / (shares @ (votes != 0) + _PRIOR_WEIGHT)
-        converged = np.abs(updated - reliabilities).max() < 1e-9
-        reliabilities = np.maximum(updated, 0.5)
-        if converged:
+        reliabilities, before = np.maximum(updated, 0.5), reliabilities
+        if np.allclose(reliabilities, before, rtol=0, atol=1e-9):
             break
     return reliabilities, chances
 
 
+def _fit_kind(descriptions: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The reliabilities for one kind of span, and a logistic regression on the labels that they imply."""
+    base, votes, features = _columns(descriptions)
+    reliabilities, chances = estimate_reliabilities(votes, counts / max(counts.sum(), 1), base)
+
+    # Base spans stay in any case, so the classifier learns from the others, each weighted by its label's confidence.
+    # A span without votes has no label, and keeps the prior chance as its target.
+    features, chances, targets = features[~base], chances[~base], np.where(votes.any(axis=1), chances >= 0.5, chances)[~base]
+    shares = np.abs(2 * chances - 1) * counts[~base] / max(counts[~base].sum(), 1)
+    prior = np.concatenate([[logit(_PRIOR_SHARE)], logit(reliabilities), np.zeros(sum(TRAIT_SIZES))])
+    # The loss never curves more than this, so every step improves it.
+    inverse_curvature = np.linalg.inv((features.T * shares) @ features / 4 + _RIDGE * np.eye(len(prior)))
+    weights = np.zeros(len(prior))
+    for _ in range(_MAX_STEPS):
+        errors = sigmoid(features @ weights) - targets
+        weights -= inverse_curvature @ ((shares * errors) @ features + _RIDGE * (weights - prior))
+    return reliabilities, weights
+
+
 @dataclass(frozen=True)
 class SpanModel:
-    """The labelers' reliabilities by name, and a logistic regression trained on the labels that they imply."""
+    """For each kind of span, a row of the labelers' reliabilities and a row of classifier weights."""
 
-    reliabilities: dict[str, float]
+    reliabilities: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def fit(cls, descriptions: np.ndarray, counts: np.ndarray) -> SpanModel:
-        """Fit to distinct descriptions and their counts. Without any, the priors are the model."""
-        base, votes, features = _columns(descriptions.reshape(-1, 1 + len(LABELERS) + len(TRAIT_SIZES)))
-        reliabilities, chances = estimate_reliabilities(votes, counts / max(counts.sum(), 1), base)
-
-        # Base spans stay in any case, so the classifier learns from the others. It is drawn towards the votes.
-        features, chances, shares = features[~base], chances[~base], counts[~base] / max(counts[~base].sum(), 1)
-        prior = np.concatenate([[logit(_PRIOR_SHARE)], logit(reliabilities), np.zeros(sum(TRAIT_SIZES))])
-        # The loss never curves more than this, so every step improves it.
-        inverse_curvature = np.linalg.inv((features.T * shares) @ features / 4 + _RIDGE * np.eye(len(prior)))
-        weights = np.zeros(len(prior))
-        for _ in range(_MAX_STEPS):
-            errors = sigmoid(features @ weights) - (chances >= 0.5)
-            confidence = np.abs(2 * chances - 1)
-            weights -= inverse_curvature @ ((shares * confidence * errors) @ features + _RIDGE * (weights - prior))
-        return cls({labeler.__name__: float(value) for labeler, value in zip(LABELERS, reliabilities)}, weights)
+        """Fit to distinct descriptions and their counts. For a kind without any, the priors are the model."""
+        descriptions = descriptions.reshape(-1, 2 + len(LABELERS) + len(TRAIT_SIZES))
+        of_kinds = (descriptions[:, 0] == kind for kind in range(len(KINDS)))
+        return cls(*map(np.array, zip(*(_fit_kind(descriptions[own], counts[own]) for own in of_kinds))))
 
     def scores(self, descriptions: np.ndarray) -> np.ndarray:
         """The chance that each described span is personal data; 1 for a base span."""
         base, _, features = _columns(descriptions)
-        return np.where(base, 1.0, sigmoid(features @ self.weights))
+        return np.where(base, 1.0, sigmoid((features * self.weights[descriptions[:, 0]]).sum(axis=1)))
