@@ -51,7 +51,7 @@ class _Composer:
         if self._style == "semantic" and tag != "div":
             return f"<{tag}>{inner}</{tag}>"
         if not always_marked and (self._style == "bare" or self._chance(0.2)):
-            return f"<div>{inner}</div>"
+            return f"<div>{inner}</div>" if self._chance(0.8) else f"<table><tr><td>{inner}</td></tr></table>"
         return f'<div class="{self._random.choice(sorted(FURNITURE_WORDS))}">{inner}</div>'
 
     def _links(self, most_words: int = 3) -> str:

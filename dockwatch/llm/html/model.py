@@ -99,6 +99,7 @@ class Forest:
             self._below(tagged_article & (free_share > 0.2)) & ~in_furniture,
             beside_article,
             in_core & ~in_furniture,
+            ~in_core & ~in_article & ~self._has_type("headline", "heading", "paragraph", "list")[self.parents],
         ]
         of_elements = [link_density, free_share, article, furniture & wrapper]
         return np.column_stack(

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # What each block element says about its contents. All other elements are inline, and make no node.
 _TAGS_BY_ROLE = {
@@ -78,13 +79,21 @@ class Page:
         return len(self.parents) - 1
 
 
+class _Element(NamedTuple):
+    """An open element, the block that it is or lies in, and whether its text is hidden from readers."""
+
+    tag: str
+    node: int
+    unread: bool
+
+
 class _TreeBuilder(HTMLParser):
     """Builds a :class:`Page`, closing unclosed elements much as a browser does."""
 
     def __init__(self) -> None:
         super().__init__()
         self.page = Page()
-        self._open, self._open_counts = [("", 0, False)], Counter()
+        self._open, self._open_counts = [_Element("", 0, False)], Counter()
         self._run, self._run_link_chars, self._in_link = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -95,28 +104,27 @@ class _TreeBuilder(HTMLParser):
                 self.end_run()
             return
         self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
-        if tag in _ROLES and not self._open[-1][2]:
-            self.end_run()
         if tag in _ROLES:
             self._close_implied(tag)
         _, node, unread = self._open[-1]
         unread = unread or tag in _UNREAD or tag not in ("html", "body") and _is_invisible(attrs)
         if tag in _ROLES and not unread:
+            self.end_run()
             words = _attribute_words(attrs)
             node_type = "furniture_word" if words & FURNITURE_WORDS else "header" if "header" in words else _ROLES[tag]
             node = self.page.add(node, node_type, bool(words & ARTICLE_WORDS))
-        self._open.append((tag, node, unread))
+        self._open.append(_Element(tag, node, unread))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _ROLES and not self._open[-1][2]:
+        if tag in _ROLES and not self._open[-1].unread:
             self.end_run()
         self._in_link &= tag != "a"
         if not self._open_counts[tag]:
             return
         # An inline end tag can't close a block that was opened inside it.
-        may_close_blocks = tag in _ROLES or self._open[-1][2]
-        while may_close_blocks or self._open[-1][0] not in _ROLES:
+        may_close_blocks = tag in _ROLES or self._open[-1].unread
+        while may_close_blocks or self._open[-1].tag not in _ROLES:
             closed, _, unread = self._open[-1]
             if closed in _ROLES and not unread:
                 self.end_run()
@@ -127,7 +135,7 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].unread:
             self._run.append(data)
             self._run_link_chars += len(data) * self._in_link
 
@@ -139,7 +147,7 @@ class _TreeBuilder(HTMLParser):
         """Make a leaf of the text since the last block boundary."""
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                self.page.add(self._open[-1][1], "text", text=text, link_chars=self._run_link_chars)
+                self.page.add(self._open[-1].node, "text", text=text, link_chars=self._run_link_chars)
             self._run, self._run_link_chars = [], 0
 
     def _close_implied(self, tag: str) -> None:
