@@ -16,14 +16,16 @@ GIVEN_NAMES = frozenset(
 HONORIFICS = ("Dr", "Frau", "Herr", "Miss", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
 
 # Words that make a run of capitalized words a place or an organization.
-PLACE_WORDS = frozenset("bank city company east inc lake ltd new north saint san south the united university west".split())
+PLACE_WORDS = frozenset(
+    "bank city company east inc lake ltd new north saint san south the united university west".split()
+)
 
 STREET_WORDS = ("avenue", "ave", "boulevard", "blvd", "court", "drive", "lane", "place", "road", "rd", "street", "st")
 
 TOP_LEVEL_DOMAINS = frozenset("at be ca ch co com de edu es eu fr gov info io it net nl org uk us".split())
 
 # The leading digits of the major card networks.
-CARD_PREFIXES = ("22", "23", "24", "25", "26", "27", "34", "35", "36", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
+CARD_PREFIXES = tuple("22 23 24 25 26 27 34 35 36 37 4 51 52 53 54 55 6011 62 65".split())
 
 # Countries whose bank accounts have an IBAN.
 IBAN_COUNTRIES = frozenset("AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT RO SE".split())
@@ -48,4 +50,6 @@ CUES = {
 }
 
 # Words that announce an identifier of a thing.
-COUNTER_CUES = frozenset("build checksum commit hash invoice isbn md5 order serial sha1 sha256 sku tracking version".split())
+COUNTER_CUES = frozenset(
+    "build checksum commit hash invoice isbn md5 order serial sha1 sha256 sku tracking version".split()
+)

@@ -83,7 +83,8 @@ def gazetteer(text: str, span: Span) -> int:
         case "name" if gazetteers.PLACE_WORDS.intersection(words):
             return -1
         case "name":
-            return int(any(word in gazetteers.GIVEN_NAMES or word.title() in gazetteers.HONORIFICS for word in words[:-1]))
+            titled = any(word.title() in gazetteers.HONORIFICS for word in words[:-1])
+            return int(titled or not gazetteers.GIVEN_NAMES.isdisjoint(words[:-1]))
     return 0
 
 

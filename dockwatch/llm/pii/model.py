@@ -54,7 +54,8 @@ def _fit_kind(descriptions: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
 
     # Base spans stay in any case, so the classifier learns from the others, each weighted by its label's confidence.
     # A span without votes has no label, and keeps the prior chance as its target.
-    features, chances, targets = features[~base], chances[~base], np.where(votes.any(axis=1), chances >= 0.5, chances)[~base]
+    targets = np.where(votes.any(axis=1), chances >= 0.5, chances)
+    features, chances, targets = features[~base], chances[~base], targets[~base]
     shares = np.abs(2 * chances - 1) * counts[~base] / max(counts[~base].sum(), 1)
     prior = np.concatenate([[logit(_PRIOR_SHARE)], logit(reliabilities), np.zeros(sum(TRAIT_SIZES))])
     # The loss never curves more than this, so every step improves it.

@@ -35,9 +35,11 @@ _NUMBER_ZONE = re.compile(r"[0-9+(][0-9+() .-]{5,}")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_AMERICAN_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}"
+_FRENCH_PHONE = r"0[1-9](?:[ .][0-9]{2}){4}"
 _LOOSE_NUMBERS = {
     "card": re.compile(r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"),
-    "phone": re.compile(r"(?<![0-9])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}|0[1-9](?:[ .][0-9]{2}){4})(?![0-9])"),
+    "phone": re.compile(rf"(?<![0-9])(?:{_AMERICAN_PHONE}|{_FRENCH_PHONE})(?![0-9])"),
     "national_id": re.compile(r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
 }
 
@@ -53,7 +55,8 @@ _REACH = 220
 
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
 _MASKED_EMAIL = re.compile(rf"\b[A-Za-z0-9._%+-]{{1,64}}{_AT}[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{1,5}}")
-_NAME = re.compile(rf"{_NAME_WORD}(?:(?: {_NAME_WORD}){{1,2}}|(?:{'|'.join(f'(?<={title})' for title in HONORIFICS)})\.(?: {_NAME_WORD}){{1,2}})\b")
+_AFTER_TITLE = "|".join(f"(?<={title})" for title in HONORIFICS)
+_NAME = re.compile(rf"{_NAME_WORD}(?:(?=\.)(?:{_AFTER_TITLE})\.)?(?: {_NAME_WORD}){{1,2}}\b")
 
 
 def digits_of(text: str) -> str:
@@ -104,14 +107,16 @@ def candidate_spans(text: str) -> list[Span]:
     spans = list(_emails(text)) if "@" in text else []
     if "at]" in text or "at)" in text:
         spans += (Span("email", *match.span(), False) for match in _MASKED_EMAIL.finditer(text))
-    for region in _around_digits(text):
+    regions = list(_around_digits(text))
+    for region in regions:
         for kind, pattern in _WITH_DIGITS.items():
             spans += (Span(kind, *match.span(), False) for match in pattern.finditer(text, *region))
-        for zone in _NUMBER_ZONE.finditer(text, *region):
-            for kind, pattern, passes in _BASE_NUMBERS:
-                spans += (Span(kind, *match.span(), True) for match in pattern.finditer(text, *zone.span()) if passes(match[0]))
-            for kind, pattern in _LOOSE_NUMBERS.items():
-                spans += (Span(kind, *match.span(), False) for match in pattern.finditer(text, *zone.span()))
+    for zone in _NUMBER_ZONE.finditer(text, regions[0][0] if regions else len(text)):
+        for kind, pattern, passes in _BASE_NUMBERS:
+            matches = pattern.finditer(text, *zone.span())
+            spans += (Span(kind, *match.span(), True) for match in matches if passes(match[0]))
+        for kind, pattern in _LOOSE_NUMBERS.items():
+            spans += (Span(kind, *match.span(), False) for match in pattern.finditer(text, *zone.span()))
     spans += (Span("name", *match.span(), False) for match in _NAME.finditer(text))
 
     kept, covered = [], 0

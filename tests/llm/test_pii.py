@@ -59,7 +59,8 @@ def base_spans(text):
 
 def test_base_spans_equal_the_plain_patterns_on_random_text():
     rng = random.Random(8)
-    parts = [*"@.-+() _aZé1079٣", "a@b.c", "1.2.", "255.0", "0256.", "4111111111111111", "+1 (", "555-0134", "x" * 215, "é" * 440]
+    parts = [*"@.-+() _aZé1079٣", "a@b.c", "1.2.", "255.0", "0256.", "4111111111111111", "+1 (", "555-0134"]
+    parts += ["x" * 215, "é" * 440, " " * 700]
     seen = set()
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randint(1, 25)))
@@ -91,7 +92,8 @@ def test_personal_data_is_redacted_and_lookalikes_stay(spark, sample, corpus):
     own = with_clashing_columns(documents(spark, rows))
     training = {"own": own, "sample": spark.read.parquet(f"{sample}/documents.parquet"), "empty": own.limit(0)}
     redacted = pii.redact(own, pii.fit_span_model(training[corpus]))
-    assert_rows(tuples(redacted, "doc_id", "text", "spans"), [(doc_id, PERSONAL.get(text, text), "mine") for doc_id, text in rows])
+    expected = [(doc_id, PERSONAL.get(text, text), "mine") for doc_id, text in rows]
+    assert_rows(tuples(redacted, "doc_id", "text", "spans"), expected)
 
 
 def test_the_spans_of_the_sample(spark, sample):
