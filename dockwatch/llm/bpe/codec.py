@@ -186,7 +186,8 @@ def _require_supported(settings: dict) -> None:
         return not (options or is_a_word or re.search(r"\s", special["content"]))
 
     unsupported = {
-        "model": model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
+        "model": model["type"] != "BPE",
+        "model options": any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
         "normalizer": any(step not in normalizers for step in _steps(settings["normalizer"])),
         "word pattern": splits != ([] if to_bytes.get("use_regex") else [_BARE_SPLIT]),
         "alphabet": to_bytes.get("type") != "ByteLevel" or to_bytes["add_prefix_space"],

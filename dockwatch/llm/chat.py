@@ -31,6 +31,8 @@ from dockwatch.llm.bpe.codec import BytePairCodec, ids_of
 
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
+_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -117,7 +119,8 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat, part_turns:
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     part = F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", role, text))).alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", role, text)))
+    parts = turns.groupBy("conv_id", part).agg(in_order.alias("turns"))
     fields = "token_ids array<int>, loss_mask array<boolean>"
     return derive(parts, "turns", fields, chat_format.assemble, keep_source=False, piece_bytes=4 << 20)
 
@@ -134,7 +137,6 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
 
     A digest can only be computed in order, so a conversation's parts are streamed through it one by one.
     """
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
     def digest(conv_id: int | None, own: Iterator[dict]) -> tuple:
         turns, learnt, sizes = hashlib.sha256(), hashlib.sha256(), np.zeros(3, np.int64)
@@ -150,7 +152,7 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         while some := list(islice(digests, 10_000)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    row_type = to_arrow_type(StructType.fromDDL(schema))
+    row_type = to_arrow_type(StructType.fromDDL(_DIGESTS))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     measured = parts.select(
         "conv_id",
@@ -160,4 +162,4 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         F.concat_ws("", lines).alias("transcript"),
         F.length("formatted").alias("formatted_chars"),
     )
-    return measured.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest_all, schema)
+    return measured.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest_all, _DIGESTS)

@@ -94,7 +94,8 @@ class BenchmarkIndex:
             first, end = letters[bounds[item]], letters[bounds[item + 1] - 1] + 1
             length = min(end - first, rule.passage_chars)
             if length >= rule.min_chars:
-                passages += [(item, start, length) for start in (*range(first, end - length, rule.stride), end - length)]
+                last = end - length
+                passages += [(item, start, length) for start in (*range(first, last, rule.stride), last)]
         self._items, self._starts, self._lengths = np.array(passages, np.int64).reshape(-1, 3).T
         self._needed = rule.shared_grams(self._lengths)
         self._item_needs = np.full(len(texts), rule.passage_chars)
@@ -124,7 +125,8 @@ class BenchmarkIndex:
             sources, lengths = np.flatnonzero(kept), self._lengths[passages]
             rows = np.searchsorted(text_starts, sources[ends - lengths // 2], "right") - 1
             firsts, lasts = sources.take([ends - lengths, ends - 1], mode="clip") - text_starts[rows]
-            for row, item, first, last, cost in np.column_stack([rows, self._items[passages], firsts, lasts, edits]).tolist():
+            matches = np.column_stack([rows, self._items[passages], firsts, lasts, edits])
+            for row, item, first, last, cost in matches.tolist():
                 item_id, start, end = self._item_ids[item], max(first, 0), min(last + 1, len(texts[row]))
                 leak = leaks[row].setdefault(item_id, {"item_id": item_id, "start": start, "end": end, "edits": cost})
                 leak.update(start=min(leak["start"], start), end=max(leak["end"], end), edits=min(leak["edits"], cost))

@@ -36,7 +36,8 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     """
     parts = F.split("html", "</?article>", 4)
     other_tag = r"<(?!/?(?:h[1-6]|p|b|i|em|strong|br)\s*/?>)"
-    return pages.where(F.size(parts) == 3).select("html", F.get(parts, 1).alias("main_html")).where(~F.col("main_html").rlike(other_tag))
+    articles = pages.where(F.size(parts) == 3).select("html", F.get(parts, 1).alias("main_html"))
+    return articles.where(~F.col("main_html").rlike(other_tag))
 
 
 def _fit(labelled: Iterable[tuple[str, Iterable[str]]]) -> ContentModel:
@@ -57,7 +58,8 @@ def fit_content_model(
     """
     examples = [(html, text.split(_BLOCK_SEPARATOR)) for html, text in map(composed_page, range(composed_pages))]
     if labelled is not None:
-        usable = labelled.select("html", "main_html").dropna().where(F.length(F.concat("html", "main_html")) <= 2 * max_page_chars)
+        small_enough = (F.length("html") <= max_page_chars) & (F.length("main_html") <= max_page_chars)
+        usable = labelled.select("html", "main_html").where(small_enough)
         sample = usable.orderBy(F.xxhash64("html")).limit(max_pages).collect()
         examples += [(html, parse_page(main_html).texts) for html, main_html in sample]
     if not examples:

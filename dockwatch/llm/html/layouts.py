@@ -78,14 +78,16 @@ class _Composer:
 
     def _comments(self) -> str:
         tag = self._random.choice(["div", "article", "li"])
-        entries = self._several(1, 4, lambda: f"<{tag}><b>{self._words(1, 3)}</b><p>{self._words(4, 120, 0.9)}</p></{tag}>")
+        entry = f"<{tag}><b>{{}}</b><p>{{}}</p></{tag}>"
+        entries = self._several(1, 4, lambda: entry.format(self._words(1, 3), self._words(4, 120, 0.9)))
         return self._box("div", f"<h3>{self._words(1, 2)}</h3>{entries}", always_marked=True)
 
     def _form(self) -> str:
         return f"<form><p>{self._words(3, 20, 0.6)}</p><label>{self._words(1, 3)}</label><input></form>"
 
     def _footer(self) -> str:
-        return self._box("footer", self._random.choice(["{}", "<p>{}</p>"]).format(self._words(3, 18, 0.7)) + self._some(0.5, self._links))
+        small_print = self._random.choice(["{}", "<p>{}</p>"]).format(self._words(3, 18, 0.7))
+        return self._box("footer", small_print + self._some(0.5, self._links))
 
     def _content(self, tag: str, fewest: int, most: int, full_stop: float = 0.85) -> str:
         text = self._words(fewest, most, full_stop)

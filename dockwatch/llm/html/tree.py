@@ -24,7 +24,9 @@ _TAGS_BY_ROLE = {
 _ROLES = {tag: role for role, tags in _TAGS_BY_ROLE.items() for tag in tags.split()}
 
 # Elements whose text a reader never sees as prose, and elements without an end tag.
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # A start tag ends an open element of the first kinds, unless one of the second was opened since.
@@ -43,7 +45,7 @@ ARTICLE_WORDS = frozenset("article body content entry main post prose story text
 FURNITURE_WORDS = frozenset(
     """
     ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment
-    comments complementary consent contentinfo cookie cookies copyright discussion disqus foot footer gdpr login masthead
+    comments complementary consent contentinfo cookie cookies copyright discussion disqus foot footer login masthead
     menu modal nav navbar navigation newsletter notice pager pagination popup promo rail recommended related replies
     reply respond search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget
     """.split()

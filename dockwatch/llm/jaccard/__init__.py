@@ -53,7 +53,8 @@ def _screen(documents: DataFrame, similarity: Similarity, block_bytes: int) -> D
         for part, sets in similarity.hashed_sets(rows["text"]):
             sizes[part] = sets.lengths
             suspect[part.start + Signatures(sets, similarity).may_link(occurrences)] = True
-        return pa.table({"doc_id": rows["doc_id"], "n_shingles": sizes, "text": pc.if_else(suspect, rows["text"], None)})
+        texts = pc.if_else(suspect, rows["text"], None)
+        return pa.table({"doc_id": rows["doc_id"], "n_shingles": sizes, "text": texts})
 
     screened = blocks.map_with(blocks.census(subsets), screen, "doc_id long, n_shingles long, text string")
     return settle(screened.withColumn("digest", _digest(F.col("text"))), "screened")
@@ -74,9 +75,10 @@ def _list_entries(blocks: Blocks, similarity: Similarity) -> DataFrame:
             signatures, nodes = Signatures(sets, similarity), rows["doc_id"][part].to_numpy()
             # A trace of the node's hash breaks ties, so that all lists of two equals choose the same pivot.
             centrality = signatures.centrality(list_sizes, len(nodes)) + mix(nodes) / 2.0**80
-            for probes, (owners, lists) in enumerate([signatures.listings(askers), signatures.cheapest_probes(list_sizes)]):
+            roles = {False: signatures.listings(askers), True: signatures.cheapest_probes(list_sizes)}
+            for probes, (owners, lists) in roles.items():
                 columns = {"list": lists.view(np.int64), "node": nodes[owners], "centrality": centrality[owners]}
-                entries.append(pa.table(columns | {"probes": np.full(len(owners), bool(probes))}))
+                entries.append(pa.table(columns | {"probes": np.full(len(owners), probes)}))
         return pa.concat_tables(entries)
 
     schema = "list long, node long, centrality double, probes boolean"
@@ -98,7 +100,8 @@ def _text_components(screened: DataFrame, similarity: Similarity, block_bytes: i
     labelled = texts.select("digest", "doc_id", F.col("node").alias("component"))
     labelled = relabel(relabel(labelled, "component", stars), "component", connected_components(bridges))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
-    return settle(join_totals(labelled, labelled.groupBy("component").agg(first), ["component"]).select("digest", "first"), "firsts")
+    with_firsts = join_totals(labelled, labelled.groupBy("component").agg(first), ["component"])
+    return settle(with_firsts.select("digest", "first"), "firsts")
 
 
 def similarity_components(
@@ -107,7 +110,7 @@ def similarity_components(
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to from it."""
     screened = _screen(documents, similarity, block_bytes)
     linked = screened.join(_text_components(screened, similarity, block_bytes), "digest")
-    alone = screened.where(F.col("digest").isNull()).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    alone = screened.where(F.col("digest").isNull()).selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
     return alone.union(linked.select("doc_id", "n_shingles", "first.doc_id"))
 
 
@@ -124,5 +127,6 @@ def drop_near_duplicates(
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
     verdicts = linked.groupBy(row_key(F.col("digest"))).agg(F.max(is_first).alias("is_first"))
     rows = documents.select(row_key(_digest(F.col("text"))), F.struct("*").alias("document"))
-    numbered = rows.join(verdicts, "row", "left").withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row")))
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    numbered = rows.join(verdicts, "row", "left").withColumn("copy", copy)
     return numbered.where(F.col("is_first").isNull() | F.col("is_first") & (F.col("copy") == 1)).select("document.*")

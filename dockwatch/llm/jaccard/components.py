@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         tie_break = F.pmod(F.xxhash64("other", F.lit(number)), F.lit(1 << 24))
         standings = ends.groupBy("other").agg((F.shiftleft(F.count("*"), 24) + tie_break).alias("standing"))
         offers = join_totals(ends, standings, ["other"]).withColumn("node", F.explode(F.array("node", "other")))
-        labels = settle(offers.groupBy("node").agg(F.max_by("other", F.struct("standing", "other")).alias("component")), "labels")
+        best = F.max_by("other", F.struct("standing", "other"))
+        labels = settle(offers.groupBy("node").agg(best.alias("component")), "labels")
         contracted = relabel(relabel(links, "node", labels), "other", labels).where(F.col("node") != F.col("other"))
         links = settle(contracted.distinct(), "links")
         passes.append(labels)

@@ -72,7 +72,8 @@ class Similarity:
         padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
         padded = np.insert(words.values, np.repeat(words.offsets[1:], padding), 0) if padding.any() else words.values
         counts = np.maximum(lengths + padding - width + 1, 0)
-        shingles = Ragged(name_windows(padded, width), offsets_of(counts)).cut(offsets_of(lengths + padding)[:-1], counts)
+        starts = ranges(offsets_of(lengths + padding)[:-1], counts)
+        shingles = Ragged(name_windows(padded, width)[starts], offsets_of(counts))
         for row in range(len(shingles)):
             shingles[row].sort()
         distinct = run_heads(shingles.values)
@@ -134,7 +135,7 @@ class Signatures:
         return rows[wanted], keys[wanted]
 
     def probe_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every list that a set could probe, as a *step* and a key. Step ``2 * segment + n`` needs ``n + 1`` credits."""
+        """Every list that a set could probe, as a step and a key. Step ``2 * segment + n`` needs ``n + 1`` credits."""
         firsts = 2 * np.arange(len(self.subsets))
         steps = np.concatenate([firsts, firsts + 1, 2 * self._segments + 1])
         return steps, np.concatenate([self.subsets, _as_deletion(self.subsets), self._deletions()])

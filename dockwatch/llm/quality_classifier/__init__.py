@@ -36,7 +36,7 @@ class QualityClassifier:
     def fit(
         cls, documents: DataFrame, labels: DataFrame, label: str = "quality", max_examples: int = 20_000, seed: int = 0
     ) -> QualityClassifier:
-        """Fit the vectors to all documents, and the network to at most ``max_examples`` labelled ones, chosen by hash."""
+        """Fit the vectors to all documents, and the network to at most ``max_examples`` labelled ones, by hash."""
         vectors = WordVectors.fit(documents, seed)
 
         def pool(column: pa.Array) -> list[list[bytes]]:
@@ -44,7 +44,8 @@ class QualityClassifier:
 
         draw = F.xxhash64("doc_id", F.lit(seed))
         targets = labels.dropna(subset=["doc_id", label]).groupBy("doc_id").agg(F.avg(label).alias("target"))
-        chosen = documents.select("doc_id", "text").join(F.broadcast(targets.orderBy(draw).limit(max_examples)), "doc_id")
+        drawn = F.broadcast(targets.orderBy(draw).limit(max_examples))
+        chosen = documents.select("doc_id", "text").join(drawn, "doc_id")
         pooled = derive(chosen, "text", "pooled binary", pool, keep_source=False)
         examples = pooled.orderBy(draw, "pooled").limit(max_examples).collect()
         features = np.frombuffer(b"".join(row.pooled for row in examples), np.float32).reshape(-1, POOLED_SIZE)

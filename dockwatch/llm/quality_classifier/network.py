@@ -33,7 +33,8 @@ class Network:
         random, width = np.random.default_rng(seed), features.shape[1]
         self._centre, self._scale = (features.mean(axis=0), features.std(axis=0) + 1e-4) if len(labels) else (0, 1)
         self._hidden = random.normal(0, width**-0.5, (width, _HIDDEN_UNITS))
-        self._hidden_bias, self._output, self._output_bias = np.zeros(_HIDDEN_UNITS), np.zeros(_HIDDEN_UNITS), np.zeros(1)
+        self._hidden_bias = np.zeros(_HIDDEN_UNITS)
+        self._output, self._output_bias = np.zeros(_HIDDEN_UNITS), np.zeros(1)
         kept_back = random.permutation(len(labels)) % _CALIBRATE_EVERY == _CALIBRATE_EVERY - 1
         training = np.flatnonzero(~kept_back)
 
@@ -42,7 +43,8 @@ class Network:
             inputs, activations, logits = self._forward(features[rows])
             errors = (sigmoid(logits) - labels[rows]) / len(rows)
             inner = np.outer(errors, self._output) * (activations > 0)
-            hidden, output = inputs.T @ inner + _WEIGHT_DECAY * self._hidden, errors @ activations + _WEIGHT_DECAY * self._output
+            hidden = inputs.T @ inner + _WEIGHT_DECAY * self._hidden
+            output = errors @ activations + _WEIGHT_DECAY * self._output
             return [hidden, inner.sum(axis=0), output, errors.sum(keepdims=True)]
 
         if len(training):

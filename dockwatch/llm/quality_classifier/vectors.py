@@ -80,7 +80,8 @@ class WordVectors:
                 yield pa.record_batch({"slab": [slab], "sums": [sums.tobytes()]})
 
         schema = "slab long, sums binary"
-        totals = documents.select("text").mapInArrow(sum_contexts, schema).repartition("slab").mapInArrow(add_slabs, schema)
+        partial_sums = documents.select("text").mapInArrow(sum_contexts, schema)
+        totals = partial_sums.repartition("slab").mapInArrow(add_slabs, schema)
         contexts, own = np.zeros((2, ROWS, DIMENSIONS), np.float32)
         for slab, sums in totals.collect():
             contexts.reshape(_SLABS, -1)[slab] = np.frombuffer(sums, np.int64)

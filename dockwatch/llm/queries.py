@@ -127,4 +127,5 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component under links of Jaccard index 0.9 between sets of three-word shingles."""
-    return jaccard.similarity_components(_unspread_texts(spark, folder), jaccard.Similarity(shingle_words=3, percent=90))
+    similarity = jaccard.Similarity(shingle_words=3, percent=90)
+    return jaccard.similarity_components(_unspread_texts(spark, folder), similarity)

@@ -58,7 +58,8 @@ class RunLengthIndex:
             symbols, runs = query.values[positions], self._run_heads.rank(rows + 1) - 1
             lost = np.flatnonzero(self._symbols[runs] != symbols)
             if len(lost):
-                runs[lost], rows[lost], matched[lost] = self._jump(symbols[lost], runs[lost], ahead, positions[lost] + 1)
+                jumped = self._jump(symbols[lost], runs[lost], ahead, positions[lost] + 1)
+                runs[lost], rows[lost], matched[lost] = jumped
             rows += self._shifts[runs]
             matched += 1
             statistics[positions] = matched

@@ -231,7 +231,8 @@ class RepeatSearch:
             return pa.concat_tables([self._search_shard(mail), forwarded])
 
         counts = blocks.census(lambda rows: [_Block(self, rows).fragments().key])
-        marks = blocks.map_with(counts, dispatch, mail_schema).groupBy("target").applyInArrow(search_shard, _MARKS.schema)
+        mail = blocks.map_with(counts, dispatch, mail_schema)
+        marks = mail.groupBy("target").applyInArrow(search_shard, _MARKS.schema)
         return blocks.map_with(marks, lambda _, rows, own: _Block(self, rows).without_repeats(own), _RESULT)
 
     def _search_shard(self, parcels: pa.Table) -> pa.Table:

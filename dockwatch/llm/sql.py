@@ -7,12 +7,18 @@ WITH texts AS (
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM (FROM documents ORDER BY doc_id, text)
 ),
+windows AS (
+    SELECT entry, start, string_agg(word, ' ') OVER ahead AS sequence
+    FROM (SELECT entry, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
+    WINDOW ahead AS (PARTITION BY entry ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 5
+),
 repeats AS (
     SELECT entry, count(DISTINCT place) AS covered
     FROM (
-        SELECT entry, start FROM texts, unnest(range(1, len(words) - 3)) AS starts(start)
-        QUALIFY count(*) OVER (PARTITION BY entry, words[start:start + 4]) > 1
-    ), unnest(range(start, start + 5)) AS places(place)
+        SELECT entry, unnest(range(start, start + 5)) AS place
+        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY entry, sequence) > 1)
+    )
     GROUP BY entry
 ),
 measured AS (

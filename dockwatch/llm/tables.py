@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from dockwatch.schemas import INT, LONG, TEXT, TableSpec, struct_of
 from dockwatch.session import configure
@@ -12,7 +12,9 @@ DOCUMENTS = TableSpec("documents", struct_of(doc_id=LONG, text=TEXT, lang=TEXT,
 LABELS = TableSpec("labels", struct_of(doc_id=LONG, quality=INT, toxic=INT), ("doc_id",))
 BENCHMARK = TableSpec("benchmark", struct_of(item_id=LONG, text=TEXT), ("item_id",))
 PAGES = TableSpec("pages", struct_of(page_id=LONG, url=TEXT, html=TEXT), ("page_id",))
-CONVERSATIONS = TableSpec("conversations", struct_of(conv_id=LONG, turn=LONG, role=TEXT, text=TEXT), ("conv_id", "turn"))
+CONVERSATIONS = TableSpec(
+    "conversations", struct_of(conv_id=LONG, turn=LONG, role=TEXT, text=TEXT), ("conv_id", "turn")
+)
 
 # Spark's 64 MB batches are copied several times on their way to Python and back.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -60,7 +60,8 @@ def write_corpus(folder, **rows):
     """Write all corpus tables from tuples. Missing trailing values are null, and tables that aren't named are empty."""
     for spec in SPECS:
         records = [dict(zip(spec.columns, row)) for row in rows.get(spec.name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(spec.schema)), Path(folder, f"{spec.name}.parquet"))
+        table = pa.Table.from_pylist(records, to_arrow_schema(spec.schema))
+        pq.write_table(table, Path(folder, f"{spec.name}.parquet"))
     return str(folder)
 
 

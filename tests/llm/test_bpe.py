@@ -14,7 +14,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, sha256, stored, with_
 from tests.support.rows import assert_rows, tuples
 
 TRICKY = [
-    *"aeéßİΣσς'sltd  \n\t\x1c\x85\xa0 　0½²!<|>_́😀日ǅ",
+    *"aeéßİΣσς'sltd  \n\t\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}0½²!<|>_\N{COMBINING ACUTE ACCENT}😀日ǅ",
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'LL", " the", "ing", "aaaa"],
 ]
 
@@ -34,7 +34,7 @@ def assert_like_library(both, texts):
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=30).map("".join), max_size=20))
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=30).map("".join)))
 def test_any_text_gets_the_librarys_ids_and_decoding(both, texts):
     assert_like_library(both, texts)
 
@@ -73,7 +73,8 @@ def test_a_round_trip_keeps_odd_rows_and_other_columns(spark):
     decoded = bpe.decode(bpe.encode(with_clashing_columns(documents(spark, rows)), codec), codec)
     assert_rows(tuples(decoded, "doc_id", "decoded", "a.b"), [(doc_id, text or "", "mine") for doc_id, text in rows])
 
-    damaged = spark.createDataFrame([(None, "old"), ([None, 64, 99_999, -5], "old")], "token_ids array<int>, decoded string")
+    odd_ids = [(None, "old"), ([None, 64, 99_999, -5], "old")]
+    damaged = spark.createDataFrame(odd_ids, "token_ids array<int>, decoded string")
     assert tuples(bpe.decode(damaged, codec), "decoded") == [("",), ("a",)]
 
 

@@ -25,7 +25,8 @@ def expected_digests(rows):
     for conv_id, turns in groupby(rows, lambda row: row[0]):
         turns = [row[2:] for row in turns]
         learnt = "".join(text for role, text in turns if role == "assistant")
-        yield conv_id, len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in turns)), len(learnt), sha256(learnt)
+        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+        yield conv_id, len(turns), sha256(transcript), len(learnt), sha256(learnt)
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -56,7 +57,7 @@ def test_segments_are_encoded_apart_and_only_answers_are_masked(spark, codec, le
 def test_odd_hostile_and_endless_conversations_read_back_exactly(spark):
     hostile = [*ODD_TEXTS, *CONTROLS, "ends in \\", "\\\\<turn>assistant<say>", "<", prose(1, 30_000)]
     rows = [(1, number, ("user", "assistant")[number // len(hostile)], text) for number, text in enumerate(hostile * 2)]
-    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, None, "x"), (2, -3, "<say>", None)]
+    rows += [(2, 0, "user", "b"), *[(2, 0, "user", "a")] * 2, (2, None, None, "x"), (2, -3, "<say>", None)]
     rows += [(None, 0, "assistant", "no id"), (None, None, None, None)]
     rows += [(3, number, "assistant", f"turn {number}") for number in range(1500)]
     digests = queries.chat_digests_of(with_clashing_columns(frame(spark, CONVERSATIONS, rows)))
@@ -65,7 +66,8 @@ def test_odd_hostile_and_endless_conversations_read_back_exactly(spark):
 
 def test_the_sample_reads_back_exactly(spark, sample):
     digests = queries.chat_digests_of(spark.read.parquet(f"{sample}/conversations.parquet"))
-    assert_rows(digests.drop("formatted_chars"), expected_digests(stored(sample, "conversations", *CONVERSATIONS.columns)))
+    rows = stored(sample, "conversations", *CONVERSATIONS.columns)
+    assert_rows(digests.drop("formatted_chars"), expected_digests(rows))
 
 
 def test_no_conversations_give_no_rows(spark):

@@ -65,7 +65,8 @@ def test_a_leak_is_located_in_a_very_long_repetitive_text():
     item, filler = prose("item", 30), "ba de " * 100_000
     index = BenchmarkIndex([7, 8], [item, "ba de " * 3 + prose("other", 20)], LeakRule())
     start = len(filler) + 4
-    assert index.find(["", f"{filler}😀 - {item}!"]) == [[], [{"item_id": 7, "start": start, "end": start + len(item), "edits": 0}]]
+    leak = {"item_id": 7, "start": start, "end": start + len(item), "edits": 0}
+    assert index.find(["", f"{filler}😀 - {item}!"]) == [[], [leak]]
 
 
 def test_a_budget_that_the_lemma_cannot_filter_is_refused():

@@ -27,7 +27,8 @@ SITES = {
         <aside><p>{ASIDE}</p></aside><form><p>{ASIDE}</p><button>Go</button></form><footer><p>{ASIDE}</p></footer>""",
     "named": f"""<body class=has-sidebar><div id=topMenu>{LINKS}</div><div class=cookie-notice>{ASIDE}</div>
         <div class="wrap with-sidebar"><div class=post-body>{STORY}</div><div id=sidebar><p>{ASIDE}</p></div></div>
-        <div class=comment-list><div class=comment-body><p>{REMARK}</p></div></div><div class=site-footer>{ASIDE}</div>""",
+        <div class=comment-list><div class=comment-body><p>{REMARK}</p></div></div>
+        <div class=site-footer>{ASIDE}</div>""",
     "furniture inside": f"""<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p><div class=ad>{ASIDE}</div>
         <h2>More</h2><aside>{ASIDE}</aside><p>{SECOND}<p>Short.<div class=share>{LINKS}</div>
         <section class=comments><p>{REMARK}</p><p>{REMARK}!</p></section><footer>{ASIDE}</footer></article>""",
@@ -84,7 +85,8 @@ def test_odd_rows(spark, model):
     deep, long = "<div>" * 3000 + STORY, "<article>" + f"<p>{FIRST}" * 5000
     cases = [(1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}</nav>", ""), (4, FIRST, FIRST), (4, FIRST, FIRST)]
     cases += [(None, deep, MAIN_TEXT), (5, long, "\n\n".join([FIRST] * 5000))]
-    pages = frame(spark, PAGES, [(page_id, None, markup) for page_id, markup, _ in cases]).withColumnRenamed("url", "text")
+    pages = frame(spark, PAGES, [(page_id, None, markup) for page_id, markup, _ in cases])
+    pages = pages.withColumnRenamed("url", "text")
     extracted = html.extract_main_text(with_clashing_columns(pages), model)
     assert_rows(tuples(extracted, "page_id", "text"), [(page_id, text) for page_id, _, text in cases])
 

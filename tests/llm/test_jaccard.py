@@ -24,7 +24,8 @@ def shingles(text, width):
 
 def all_links(sets, percent):
     for (first, a), (second, b) in combinations(enumerate(sets), 2):
-        if a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) and 100 * len(a & b) >= percent * len(a | b):
+        shared = len(a & b)
+        if a and 100 * shared >= percent * (len(a) + len(b) - shared):
             yield first, second
 
 
@@ -49,7 +50,8 @@ def hard_texts():
     texts += [" ".join(prose("prefix", 70).split()[:size]) for size in (*range(1, 30), 33, 36, 41, 50, 55, 70)]
     texts += [f"{boilerplate} {prose(seed, rng.randint(0, 30))}" for seed in range(60)] + [prose("copy", 40)] * 30
     texts += [edited(prose(seed // 2, 20 + seed // 2 * 7), seed, seed % 2 * (1 + seed // 16)) for seed in range(100)]
-    texts += [*ODD_TEXTS * 2, "ONE", "one two", "One\n two ", "é a b", "É a b", prose("long", 8000), prose("long", 7600)]
+    texts += [*ODD_TEXTS * 2, "ONE", "one two", "One\n two ", "é a b", "É a b"]
+    texts += [prose("long", 8000), prose("long", 7600)]
     rng.shuffle(texts)
     return texts
 
@@ -78,7 +80,8 @@ def test_the_signatures_miss_no_single_link(similarity):
 
 @pytest.mark.parametrize(("similarity", "block_bytes"), [(Similarity(3, 90), 150_000), (Similarity(5, 80), 1 << 22)])
 def test_components_of_a_hard_corpus(spark, similarity, block_bytes):
-    rows = [*enumerate(hard_texts()), (5, prose("same id", 30)), (None, prose("copy", 40)), *[(None, "only null ids")] * 2]
+    odd_ids = [(5, prose("same id", 30)), (None, prose("copy", 40)), *[(None, "only null ids")] * 2]
+    rows = [*enumerate(hard_texts()), *odd_ids]
     found = similarity_components(with_clashing_columns(documents(spark, rows)), similarity, block_bytes)
     assert_rows(found, brute_force(rows, similarity))
 

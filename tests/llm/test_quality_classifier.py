@@ -41,7 +41,8 @@ def test_the_network_learns_what_no_linear_model_can():
 def test_the_temperature_undoes_overconfidence():
     rng = np.random.default_rng(4)
     logits = rng.normal(0, 2, 20_000)
-    assert fit_temperature(3 * logits, (rng.random(20_000) < sigmoid(logits)).astype(float)) == pytest.approx(3, rel=0.06)
+    labels = (rng.random(20_000) < sigmoid(logits)).astype(float)
+    assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.06)
 
 
 def test_odd_rows_and_labels(spark):
@@ -68,7 +69,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
 def test_held_out_accuracy_on_the_sample(spark, sample):
     labels = {doc_id: label for doc_id, label in stored(sample, "labels", "doc_id", "quality") if label is not None}
     rows = tuples(queries.quality_scores(spark, sample))
-    assert all(held_out == is_held_out(doc_id) and predicted == (score >= 0.5) for doc_id, held_out, score, predicted in rows)
+    for doc_id, held_out, score, predicted in rows:
+        assert held_out == is_held_out(doc_id) and predicted == (score >= 0.5)
     truth, scores = np.array([(labels[row[0]], row[2]) for row in rows if row[1] and row[0] in labels]).T
     assert np.mean((scores >= 0.5) != truth) < 0.5 * np.mean(truth == 0)
     assert abs(scores.mean() - truth.mean()) < 0.05

@@ -18,7 +18,7 @@ FAILURES = {
     prose(1, 9): ("too_few_words",),
     None: ("too_few_words",),
     CLEAN.replace(" ", " | "): ("many_symbols",),
-    CLEAN.replace(" ", "\nnext page\nback\n"): ("repeated_lines",),
+    "\nnext\nback\n".join(prose(line, 6) for line in range(10)): ("repeated_lines",),
     CLEAN.replace(" ", "x" * 20 + " "): ("odd_word_length",),
     CLEAN.replace(" ", "1234567 "): ("few_letters",),
     CLEAN.upper(): ("mostly_capitals",),
@@ -46,7 +46,8 @@ def test_verdicts_match_their_sql(spark, sample, tmp_path):
 
 def test_filtering_keeps_columns_and_measures_once_without_python_or_a_shuffle(spark):
     long = prose(7, 200_000)
-    rows = with_clashing_columns(documents(spark, [(1, CLEAN), (1, CLEAN), (None, long), (2, None), (3, f"{long} {long}")]))
+    texts = [(1, CLEAN), (1, CLEAN), (None, long), (2, None), (3, f"{long} {long}")]
+    rows = with_clashing_columns(documents(spark, texts))
     kept = quality_rules.drop_rejected(rows)
     assert kept.columns == rows.columns
     assert_rows(tuples(kept, "doc_id", "n_words"), [(1, "mine"), (1, "mine"), (None, "mine")])
@@ -70,7 +71,8 @@ def test_ablations_equal_applying_each_changed_policy(spark):
 
 
 def test_the_standard_policy_agrees_with_the_labels_of_the_sample(spark, sample):
-    verdicts = {row[0]: row[1:] for row in tuples(queries.quality_verdicts(spark, sample), "doc_id", "base_failed", "kept")}
+    rows = tuples(queries.quality_verdicts(spark, sample), "doc_id", "base_failed", "kept")
+    verdicts = {row[0]: row[1:] for row in rows}
     labels = stored(sample, "labels", "doc_id", "quality")
     good = [verdicts[doc_id][1] for doc_id, quality in labels if quality == 1 and not verdicts[doc_id][0]]
     bad = [verdicts[doc_id][1] for doc_id, quality in labels if quality == 0]

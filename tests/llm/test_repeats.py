@@ -91,7 +91,7 @@ def hard_corpus():
     rng, passage, long = random.Random(3), prose("passage", 60), prose("long", 12_000)
     originals = [prose(number, rng.randint(5, 200)) for number in range(30)]
     texts = [*originals, *originals[:5] * 8, *(edited(rng.choice(originals[:8]), seed, 3) for seed in range(60))]
-    texts += [f"{prose(seed, seed % 9)} {passage[: rng.randint(30, 400)]} {prose(-seed, seed % 7)}" for seed in range(300)]
+    texts += [f"{prose(n, n % 9)} {passage[: rng.randint(30, 400)]} {prose(-n, n % 7)}" for n in range(300)]
     texts += ["ab " * size for size in (16, 17, 19, 20, 21, 22, 300, 40)] + [passage.replace(" ", " \n\t"), passage]
     texts += [long, edited(long, 1, 40), originals[0][:70], originals[0][70:], *ODD_TEXTS * 2]
     rng.shuffle(texts)
@@ -130,7 +130,8 @@ def test_all_passes_share_one_shuffle_of_the_texts(spark, tmp_path):
 
 def test_the_repeated_bytes_of_the_sample(spark, sample):
     found = brute_force(stored(sample, "documents", "doc_id", "text"), bytes_of, 50, within_documents=False)
-    assert_rows(queries.repeated_bytes(spark, sample), [(*row, len(spans), sha256(kept)) for *row, spans, kept in found])
+    expected = [(*row, len(spans), sha256(kept)) for *row, spans, kept in found]
+    assert_rows(queries.repeated_bytes(spark, sample), expected)
 
 
 def test_the_repeated_words_match_their_sql(spark, sample, tmp_path):
