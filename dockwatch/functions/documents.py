@@ -8,6 +8,7 @@ every value's JSON type but take more than twice as long.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,12 @@ from pyspark.sql import types as T
 RAW = T.VariantType()
 
 # Text fields that also take a number with a fraction: providers quote epochs or not, as they like.
+# An unquoted number keeps its value, not its spelling, so 1705437000.0 reads as 1705437000.
 _EPOCH_FIELDS = {"last_reported"}
 
+# The keys that wrap a text and mark its end. They are drawn for each process, so no text can forge them.
+_WRAPPER, _END_MARK = (f"_{secrets.token_hex(8)}" for _ in range(2))
+
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -64,20 +69,20 @@ def with_document(rows: DataFrame, text: Column, schema: T.StructType) -> DataFr
     digits. A list element that isn't an object is null, and keeps its place.
     """
     # Both parsers ignore what follows the first value. So the text goes into a list, and is whole
-    # only if the next element is our own end mark.
-    values = T.ArrayType(T.StructType([*schema, T.StructField("_end", T.IntegerType())]))
-    listed = """concat('[', _text, ',{"_end":1}]')"""
-    outcome = T.StructType().add("values", values).add("_failed", T.StringType())
-    quick = F.from_json(F.expr(f"""concat('{{"values":', {listed}, '}}')"""), outcome, _PARSER_OPTIONS)
-    malformed = f"_quick._failed IS NOT NULL AND (_quick.values IS NULL OR _text NOT RLIKE r'{_WELL_ESCAPED}')"
-    doubtful = f"({malformed}) OR {_in_doubt('get(_quick.values, 0)', schema)}"
+    # only if the one other element is our own end mark.
+    values = T.ArrayType(T.StructType([*schema, T.StructField(_END_MARK, T.IntegerType())]))
+    listed, read = f"""concat('[', _text, ',{{"{_END_MARK}":1}}]')""", f"_quick.{_WRAPPER}"
+    outcome = T.StructType().add(_WRAPPER, values).add("_failed", T.StringType())
+    quick = F.from_json(F.expr(f"""concat('{{"{_WRAPPER}":', {listed}, '}}')"""), outcome, _PARSER_OPTIONS)
+    malformed = f"_quick._failed IS NOT NULL AND ({read} IS NULL OR _text NOT RLIKE r'{_WELL_ESCAPED}')"
+    doubtful = f"({malformed}) OR {_in_doubt(f'get({read}, 0)', schema)}"
     exact = _read_exactly(f"try_parse_json({listed})", values)
     parsed = (
         rows.withColumn("_text", text)
         .withColumn("_quick", quick)
-        .withColumn("_values", F.expr(f"if({doubtful}, {exact}, _quick.values)"))
+        .withColumn("_values", F.expr(f"if({doubtful}, {exact}, {read})"))
     )
-    whole = F.expr("if(get(_values, 1)._end = 1, _values[0], NULL)").dropFields("_end")
+    whole = F.expr(f"if(size(_values) = 2 AND get(_values, 1).{_END_MARK} = 1, _values[0], NULL)").dropFields(_END_MARK)
     return with_computed_once(parsed, {"document": whole}).drop("_text", "_quick", "_values")
 
 

@@ -64,6 +64,12 @@ def test_only_one_whole_object_is_a_document(spark):
     assert_read_like_python(spark, [None, "", "]", *wrapped, *altered])
 
 
+def test_an_unquoted_epoch_keeps_its_value_and_a_quoted_one_its_spelling(spark):
+    text = '{"items": [{"last_reported": 1705437000.0}, {"last_reported": "1705437000.0"}]}'
+    parsed = with_document(spark.range(1), F.lit(text), SCHEMA)
+    assert tuples(parsed.select("document.items.last_reported")) == [(["1705437000", "1705437000.0"],)]
+
+
 def test_a_document_cut_or_damaged_anywhere_is_never_half_read(spark):
     record = {"id": "a", "geo": {"lat": 1.25, "lon": 2}, "other": [{"x": None}], "bikes": "n/a", "last_reported": 17}
     text = json.dumps({"city": "a", "items": [record, {"bikes": 3, "geo": {"lat": 5}}], "end": True})
