@@ -1,4 +1,4 @@
-"""Fitting and applying generalized linear models without building a vector for every row."""
+"""Fitting generalized linear models, and applying them as plain column expressions."""
 
 from __future__ import annotations
 
@@ -9,27 +9,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.scratch import staged
-
 # Keeps the equations solvable when a feature never varies.
 _PENALTY = 1e-5
 
 
-def fit_and_save(
-    examples: DataFrame, features: Sequence[Column], label: Column, family: str, model_path: str, step: float = 0.5
-) -> None:
-    """Fit a ``gaussian`` or ``binomial`` model, and save it at a path that doesn't exist yet.
-
-    Examples whose features agree to within ``step`` are first merged into their weighted mean.
-    Every example counts, but the optimizer's passes cost the same for any size of network.
-    """
-    cell = [F.floor(feature / step).alias(f"cell_{index}") for index, feature in enumerate(features)]
-    means = examples.groupBy(cell).agg(
-        F.array(*map(F.avg, features)).alias("features"), F.avg(label).alias("label"), F.count("*").alias("weight")
-    )
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_PENALTY, tol=1e-3)
-    with staged(means, "training-cells") as cells:
-        regression.fit(cells.withColumn("features", array_to_vector("features"))).save(model_path)
+def fit_and_save(examples: DataFrame, features: Sequence[Column], label: Column, family: str, model_path: str) -> None:
+    """Fit a ``gaussian`` or ``binomial`` model to every example, and save it at a path that doesn't exist yet."""
+    rows = examples.select(array_to_vector(F.array(*features).cast("array<double>")), label).toDF("features", "label")
+    GeneralizedLinearRegression(family=family, regParam=_PENALTY, tol=1e-3).fit(rows).save(model_path)
 
 
 def linear_score(model_path: str, features: Sequence[Column]) -> Column:
