@@ -21,6 +21,7 @@ from dockwatch.scratch import materialize
 
 SPOT = ("city", "lat", "lon")
 TILE = ("city", "tile")
+CELL = ("city", "cell")
 CLOSEST_FIRST = ("distance_m", "other_station_id")
 
 # A tile is this many link radii wide, so most links lie inside one.
@@ -37,11 +38,23 @@ def sites_of(stations: DataFrame, *alike: str) -> DataFrame:
     return stations.groupBy(*SPOT, *alike).agg(F.min("station_id").alias("site"))
 
 
-def links_within(left: DataFrame, right: DataFrame, radius_m: int) -> DataFrame:
+def with_cell(rows: DataFrame, radius_m: int) -> DataFrame:
+    """Add the ``cell`` in which :func:`links_within` finds each row."""
+    return rows.withColumn("cell", grid_cell(F.col("lat"), F.col("lon"), 2 * (radius_m + 1)))
+
+
+def crowded_cells(rows: DataFrame, radius_m: int, limit: int | None = None) -> DataFrame | None:
+    """The cells with over ``limit`` rows, by default too many to pair in one task, and the ``parts`` of each."""
+    limit = limit or isqrt(max_group_rows(rows.sparkSession))
+    return oversized_groups(with_cell(rows, radius_m), CELL, limit)
+
+
+def links_within(left: DataFrame, right: DataFrame, radius_m: int, crowds: DataFrame | None = None) -> DataFrame:
     """Pair rows of one city whose ``distance_m`` is at most the radius.
 
     The columns of ``right`` get the prefix ``other_``. Space is divided into cubes two radii
     wide, so everything in reach of a position lies in eight of them, and the cube is a join key.
+    The :func:`crowded_cells` of ``right``, if given as ``crowds``, are salted over many tasks.
     """
     reach = radius_m + 1
     others = right.withColumnsRenamed({name: f"other_{name}" for name in right.columns if name != "city"})
@@ -50,20 +63,24 @@ def links_within(left: DataFrame, right: DataFrame, radius_m: int) -> DataFrame:
     cells = [F.array(*(corner[axis] + step[axis] for axis in range(3))) for step in product((0, 1), repeat=3)]
     probes = left.withColumn("cell", grid_cell(F.col("lat"), F.col("lon"), 2 * reach, shift_m=-reach))
     distance = distance_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
-    return (
-        probes.withColumn("cell", F.explode(F.array(*cells)))
-        .join(homes, ["city", "cell"])
-        .drop("cell")
-        .withColumn("distance_m", distance)
-        .where(F.col("distance_m") <= radius_m)
-    )
+    probes, keys = probes.withColumn("cell", F.explode(F.array(*cells))), list(CELL)
+    if crowds is not None:
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = F.least(F.coalesce("parts", F.lit(1)), F.lit(4 * tasks))
+        salts = F.explode(F.sequence(F.lit(0), parts - 1)), F.pmod(F.xxhash64(*others.columns), parts)
+        # A fixed number of tasks, since Spark would merge partitions that are small before they multiply.
+        probes, homes = (
+            side.join(crowds, keys, "left").withColumn("salt", salt).drop("parts").repartition(tasks, *keys, "salt")
+            for side, salt in zip((probes, homes), salts)
+        )
+        keys.append("salt")
+    pairs = probes.join(homes, keys).drop("cell", "salt")
+    return pairs.withColumn("distance_m", distance).where(F.col("distance_m") <= radius_m)
 
 
 def shorter_radii(stations: DataFrame, radius_m: int) -> list[int]:
     """The radii to work through before the full one: none, unless some grid cube would overload a task."""
-    spots = stations.select(*SPOT).distinct()
-    cells = spots.withColumn("cell", grid_cell(F.col("lat"), F.col("lon"), 2 * (radius_m + 1)))
-    if oversized_groups(cells, ["city", "cell"], isqrt(max_group_rows(cells.sparkSession))) is None:
+    if crowded_cells(stations.select(*SPOT).distinct(), radius_m) is None:
         return []
     return [radius for radius in _SHORT_RADII_M if radius < radius_m]
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from dockwatch.functions.times import day_number, hour_of_day
 from dockwatch.operators.history import observed_hours
 from dockwatch.operators.skew import join_totals
-from dockwatch.operators.spatial.links import CLOSEST_FIRST, SPOT, first_places, links_within, nearest_links
+from dockwatch.operators.spatial.links import (
+    CLOSEST_FIRST,
+    SPOT,
+    crowded_cells,
+    first_places,
+    links_within,
+    nearest_links,
+)
 from dockwatch.schemas import STATION
 from dockwatch.scratch import materialize
 
@@ -32,13 +39,14 @@ def neighbour_correlation(
 ) -> DataFrame:
     """The Pearson correlation of hourly bikes for each pair of nearby stations.
 
-    Histories are packed to one array per day before they are joined to the pairs, which moves
-    24 times fewer rows.
+    Only stations with enough hours of their own are paired. Histories are packed to one array per
+    day before they are joined to the pairs, which moves 24 times fewer rows.
     """
-    places = materialize(stations.select(*SPOT, "station_id"))
+    eligible = observed_hours(hours).groupBy(*STATION).count().where(F.col("count") >= min_shared_hours)
+    places = materialize(stations.join(eligible, list(STATION), "left_semi").select(*SPOT, "station_id"))
     pair = ["city", "station_a", "station_b", "distance_m"]
     pairs = (
-        links_within(places, places, radius_m)
+        links_within(places, places, radius_m, crowded_cells(places, radius_m))
         .withColumnsRenamed({"station_id": "station_a", "other_station_id": "station_b"})
         .where(F.col("station_a") < F.col("station_b"))
         .select(pair)

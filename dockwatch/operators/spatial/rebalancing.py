@@ -8,7 +8,7 @@ from functools import reduce
 from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.workers import runs_on_workers
@@ -38,6 +38,9 @@ _QUEUE = (*SPOT, "gives")
 # The longest ranking that Spark still cuts before its shuffle.
 _MAX_MARKS = 1000
 
+# A pass over fewer links of a tile than this isn't worth its jobs.
+_MIN_LINKS_PER_PASS = 200
+
 
 @runs_on_workers
 def _serve_tile(stations: pa.Table, links: pa.Table) -> pa.Table:
@@ -45,7 +48,8 @@ def _serve_tile(stations: pa.Table, links: pa.Table) -> pa.Table:
 
     The stations of a site queue up by id. A link that leaves the tile can't be decided here, so
     both its sites wait for a later pass, and so does every later link of a waiting site. A site
-    whose queue was ``cut`` short counts as outside the tile once its front is used up.
+    whose queue was ``cut`` short counts as outside the tile once its front is used up. If the
+    links were cut short too, serving ends at the one marked ``last``.
     """
     left = dict(zip(stations["station_id"].to_pylist(), stations["amount"].to_pylist()))
     queues = defaultdict(list)
@@ -54,8 +58,9 @@ def _serve_tile(stations: pa.Table, links: pa.Table) -> pa.Table:
     cut_short = set(stations.filter(stations["cut"])["site"].to_pylist())
     ends = zip(links["site"].to_pylist(), links["other_site"].to_pylist())
     pending = sorted((distance, sites, sites) for distance, sites in zip(links["distance_m"].to_pylist(), ends))
+    horizon = pending[-1] if any(links["last"].to_pylist()) else None
     waiting, moves = set(), []
-    while pending:
+    while pending and (horizon is None or pending[0] <= horizon):
         distance, expected, sites = heapq.heappop(pending)
         if any(queues.get(site) == [] for site in sites):
             continue
@@ -99,7 +104,18 @@ def _queue_fronts(stations: DataFrame) -> DataFrame:
     )
 
 
-def _serve(stations: DataFrame, links: DataFrame, side_m: float, shift_m: float) -> DataFrame:
+def _shortest_links(links: DataFrame, limit: int) -> DataFrame:
+    """Each tile's first ``limit`` links. A count by distance rules out most others before they are shuffled."""
+    counts = links.groupBy(*TILE, "distance_m").count()
+    shorter = F.sum("count").over(Window.partitionBy(*TILE).orderBy("distance_m")) - F.col("count")
+    needed = counts.withColumn("shorter", shorter).where(F.col("shorter") < limit)
+    reach = needed.groupBy(*TILE).agg(F.max("distance_m").alias("reach"))
+    near = links.join(materialize(reach), list(TILE)).where(F.col("distance_m") <= F.col("reach"))
+    first = first_places(near, TILE, ["distance_m", "site", "other_site"], limit)
+    return first.withColumn("last", F.col("place") == limit).drop("reach", "place")
+
+
+def _serve(stations: DataFrame, links: DataFrame, side_m: float, shift_m: float, limit: int | None) -> DataFrame:
     tile = tile_of(side_m, shift_m)
     queued = join_totals(_queue_fronts(stations), sites_of(stations, "gives"), _QUEUE).select(
         "city", tile.alias("tile"), "site", "station_id", "amount", "cut"
@@ -109,6 +125,7 @@ def _serve(stations: DataFrame, links: DataFrame, side_m: float, shift_m: float)
     offered = links.select(
         F.col("city").alias("city"), F.explode(touched_tiles).alias("tile"), "site", "other_site", "distance_m"
     )
+    offered = _shortest_links(offered, limit) if limit else offered.withColumn("last", F.lit(False))
     return queued.groupBy(*TILE).cogroup(offered.groupBy(*TILE)).applyInArrow(_serve_tile, _MOVES)
 
 
@@ -120,16 +137,24 @@ def _after(stations: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _moves_within(uneven: DataFrame, radius_m: int, side_m: float) -> DataFrame:
-    """Serve every link up to a radius. Tiled cities take further passes over what their borders held up."""
-    links, passes = _open_links(uneven, radius_m), []
+    """Serve every link up to a radius.
+
+    Tiled cities take further passes over what their borders held up. So does a city with more
+    links than one task may hold, whose tiles are given only their shortest links in each pass.
+    """
+    limit = max(max_group_rows(uneven.sparkSession), _MIN_LINKS_PER_PASS)
+    dense, passes = oversized_groups(_open_links(uneven, radius_m), ["city"], limit), []
+    if dense is not None:
+        tiled = F.col("tiled") | F.col("parts").isNotNull()
+        uneven = materialize(uneven.join(dense, "city", "left").withColumn("tiled", tiled).drop("parts"))
     for shift in cycle(_GRID_SHIFTS):
-        passes.append(materialize(_serve(uneven, links, side_m, shift * side_m)))
+        links = _open_links(uneven, radius_m)
+        passes.append(materialize(_serve(uneven, links, side_m, shift * side_m, None if dense is None else limit)))
         uneven = uneven.where("tiled")
         if uneven.isEmpty():
             break
         uneven = materialize(_after(uneven, passes[-1]))
-        links = materialize(_open_links(uneven, radius_m))
-        if links.isEmpty():
+        if _open_links(uneven, radius_m).isEmpty():
             break
     return reduce(DataFrame.unionByName, passes)
 

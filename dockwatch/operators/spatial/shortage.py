@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.workers import runs_on_workers
-from dockwatch.operators.skew import join_totals
+from dockwatch.operators.skew import join_totals, max_group_rows
 from dockwatch.operators.spatial.links import (
+    CELL,
     SPOT,
     TILE,
     TILE_RADII,
     crosses_tiles,
+    crowded_cells,
     flag_large_cities,
     links_within,
     nearest_links,
     sites_of,
     tile_of,
+    with_cell,
 )
 from dockwatch.schemas import STATION
 from dockwatch.scratch import materialize
@@ -28,6 +31,11 @@ from dockwatch.scratch import materialize
 # A route is better than another if it comes first in this order.
 ROUTE = ("hops", "walk_m", "stocked_id")
 
+# A tile spans a bounded number of cells, so this bounds the links that one Python call receives.
+_SITES_PER_SPARSE_CELL = 50
+
+_OWN_TILE = "site "
+
 
 @runs_on_workers
 def _spread_in_tile(offers: pa.Table, links: pa.Table) -> pa.Table:
@@ -52,57 +60,70 @@ def _best(routes: DataFrame) -> DataFrame:
     return routes.groupBy(*TILE, "site").agg(F.min(F.struct(*ROUTE)).alias("route")).select(*TILE, "site", "route.*")
 
 
-def _better_offers(reached: DataFrame, crossing: DataFrame, known: DataFrame) -> DataFrame:
-    """The routes that lead over a tile's border and beat what the site beyond already has."""
-    extended = reached.join(crossing, [*TILE, "site"]).select(
+def _better_offers(
+    reached: DataFrame, known: DataFrame, deeper: DataFrame, radius_m: int, crowds: DataFrame | None
+) -> DataFrame:
+    """The routes that lead one hop over a tile's border and beat what the site beyond already has.
+
+    Links are reduced to each site's best as they are found. Sites of equal depth aren't paired at all.
+    """
+    held = known.select(*TILE, "site", F.struct(*ROUTE).alias("held"))
+    fronts = reached.groupBy("city").agg(F.min("hops").alias("front"))
+    targets = join_totals(deeper.join(held, [*TILE, "site"], "left"), fronts, ["city"])
+    targets = targets.where(F.col("held").isNull() | (F.col("held.hops") > F.col("front")))
+    extended = links_within(reached, targets, radius_m, crowds).where(crosses_tiles()).select(
         "city",
         F.col("other_tile").alias("tile"),
         F.col("other_site").alias("site"),
         (F.col("hops") + 1).alias("hops"),
         (F.col("walk_m") + F.col("distance_m")).alias("walk_m"),
         "stocked_id",
+        "other_held",
     )
-    held = known.select(*TILE, "site", F.struct(*ROUTE).alias("held"))
-    compared = _best(extended).join(held, [*TILE, "site"], "left")
-    return compared.where(F.col("held").isNull() | (F.struct(*ROUTE) < F.col("held"))).drop("held")
+    return _best(extended.where(F.col("other_held").isNull() | (F.struct(*ROUTE) < F.col("other_held"))))
 
 
-def _best_routes(offers: DataFrame, links: DataFrame) -> DataFrame:
+def _best_routes(first_hops: DataFrame, sites: DataFrame, radius_m: int, crowds: DataFrame | None) -> DataFrame:
     """Spread routes inside tiles, hand them across the borders, and repeat until none improves."""
-    inner = links.where(~crosses_tiles()).select(*TILE, "site", "other_site", "distance_m")
-    crossing = links.where(crosses_tiles())
+    deeper, sparse = sites.join(first_hops, ["city", "site"], "left_anti"), ~F.col("tile").startswith(_OWN_TILE)
+    links = links_within(sites.where(sparse), deeper.where(sparse), radius_m)
+    inner = materialize(links.where(~crosses_tiles()).select(*TILE, "site", "other_site", "distance_m"))
 
-    def spread(routes: DataFrame, within: DataFrame) -> DataFrame:
-        tiles = routes.groupBy(*TILE).cogroup(within.groupBy(*TILE))
-        return materialize(tiles.applyInArrow(_spread_in_tile, routes.schema))
+    def spread(routes: DataFrame) -> DataFrame:
+        tiles = routes.where(sparse).groupBy(*TILE).cogroup(inner.join(routes, list(TILE), "left_semi").groupBy(*TILE))
+        return materialize(tiles.applyInArrow(_spread_in_tile, routes.schema).unionByName(routes.where(~sparse)))
 
-    known = reached = spread(offers, inner)
-    if crossing.isEmpty():
+    known = reached = spread(first_hops)
+    if crowds is None and sites.where("tiled").isEmpty():
         return known
-    while not (offers := materialize(_better_offers(reached, crossing, known))).isEmpty():
-        reached = spread(offers, inner.join(offers, list(TILE), "left_semi"))
+    while True:
+        offers = materialize(_better_offers(reached.join(sites, [*TILE, "site"]), known, deeper, radius_m, crowds))
+        if offers.isEmpty():
+            return known
+        reached = spread(offers)
         known = materialize(_best(known.unionByName(reached)))
-    return known
 
 
 def shortage_depth(stations: DataFrame, radius_m: int = 500, min_bikes: int = 5) -> DataFrame:
     """Each station's best route to one with ``min_bikes``: fewest links, then shortest, then first id.
 
     A site beside a stocked station is settled by a nearest search, so only links into the sites
-    deeper in are needed. The number of passes over those depends on how many tiles a route
-    crosses, not on how many links it has.
+    deeper in are needed. Sparse tiles are crossed in one pass, however many links that takes. In
+    a crowd each site is a tile of its own, so routes advance hop by hop and no link is stored.
     """
     stations = materialize(stations)
     stocked = F.coalesce(F.col("bikes") >= min_bikes, F.lit(False))
     sites = flag_large_cities(sites_of(stations.where(~stocked)))
     sites = materialize(sites.withColumn("tile", tile_of(TILE_RADII * (radius_m + 1))))
+    crowds = crowded_cells(sites, radius_m, min(max_group_rows(sites.sparkSession), _SITES_PER_SPARSE_CELL))
+    if crowds is not None:
+        tile = F.when(F.col("parts").isNull(), F.col("tile")).otherwise(F.concat(F.lit(_OWN_TILE), "site"))
+        placed = with_cell(sites, radius_m).join(crowds, list(CELL), "left").withColumn("tile", tile)
+        sites = materialize(placed.select(sites.columns))
     one_hop = {"hops": F.lit(1), "walk_m": F.col("distance_m").cast("long"), "stocked_id": F.col("other_station_id")}
     nearest = nearest_links(sites, stations.where(stocked), 1, radius_m)
     first_hops = materialize(nearest.withColumns(one_hop).select(*TILE, "site", *ROUTE))
-    deeper = sites.join(first_hops, ["city", "site"], "left_anti")
-    links = links_within(sites, deeper, radius_m).where(F.col("site") != F.col("other_site"))
-    links = materialize(links.select(*TILE, "site", "other_tile", "other_site", "distance_m"))
-    routes = _best_routes(first_hops, links)
+    routes = _best_routes(first_hops, sites, radius_m, crowds)
     at_home = {"hops": F.lit(0), "walk_m": F.lit(0), "stocked_id": F.col("station_id")}
     return join_totals(stations, sites.join(routes, [*TILE, "site"]), SPOT, "left").select(
         *STATION, *(F.when(stocked, value).otherwise(F.col(name)).alias(name) for name, value in at_home.items())

@@ -120,6 +120,27 @@ def test_piles_too_large_for_one_task_are_rebalanced_front_first(spark, settings
     assert_rows(rebalancing_moves(frame(spark, LOCATED, stations)), by_city(moves, stations))
 
 
+def test_two_crowds_with_more_links_than_a_task_may_hold_are_rebalanced_shortest_first(spark, settings):
+    settings({MAX_GROUP_ROWS_SETTING: 1000})
+    rng = random.Random(3)
+    crowds = [(48.0, 7)] * 30 + [(48.004, 1)] * 30 + [(47.996, 3)] * 30
+    stations = [
+        ("a", f"{rng.random():.9f}", lat + rng.randrange(9) * METRE, 2 + rng.randrange(9) * METRE, 8, bikes)
+        for lat, bikes in crowds
+    ]
+    assert_rows(rebalancing_moves(frame(spark, LOCATED, stations)), by_city(moves, stations))
+
+
+def test_a_crowd_of_20000_two_hops_from_stock_is_never_paired_with_itself(spark):
+    rng, stock, bridge = random.Random(4), (0.0, 9.0), (490 * METRE, 9.0)
+    crowd = [(rng.uniform(600, 800) * METRE, 9 + rng.uniform(0, 200) * METRE) for _ in range(20_000)]
+    stations = [("a", "stock", *stock, 9, 9), ("a", "bridge", *bridge, 9, 0)]
+    stations += [("a", str(number), *spot, 9, 0) for number, spot in enumerate(crowd)]
+    expected = [("a", str(number), 2, 490 + distance(bridge, spot), "stock") for number, spot in enumerate(crowd)]
+    expected += [("a", "stock", 0, 0, "stock"), ("a", "bridge", 1, 490, "stock")]
+    assert_rows(shortage_depth(frame(spark, LOCATED, stations)), expected)
+
+
 @pytest.mark.parametrize("tables", ["sample", "empty"])
 @pytest.mark.parametrize(
     ("query", "solve"),
