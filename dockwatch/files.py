@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object behind a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,6 +25,12 @@ def list_data(spark: SparkSession, path: str) -> list[str]:
     return [name for name in list_names(spark, path) if not name.startswith(("_", "."))]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless the path exists."""
     system, location = resolve(spark, path)

@@ -18,6 +18,7 @@ from dockwatch.functions.documents import nested_struct, quoted, with_computed_o
 from dockwatch.functions.times import iso_to_epoch
 from dockwatch.operators.keyed import last_per_key
 from dockwatch.schemas import LONG, STATION_COLUMNS, STATION_FIELDS, STATION_TYPES, TEXT, struct_of
+from dockwatch.scratch import materialize
 
 POLL = ("city", "poll_id")
 RECORD = ("response_id", "pos")
@@ -258,10 +259,19 @@ def poll_delivered() -> Column:
     return F.bool_or(kind == "page") | (F.bool_or(kind == "information") & F.bool_or(kind == "status"))
 
 
+def _station_lists(information: DataFrame) -> DataFrame:
+    documents = with_document(information, F.col("body"), _gbfs_document(struct_of(station_id=TEXT)))
+    return documents.select("city", "response_id", F.col("document.data.stations.station_id").alias("ids"))
+
+
 def listed_stations(responses: DataFrame) -> DataFrame:
-    """The distinct stations in each city's newest readable information document."""
-    schema = _gbfs_document(struct_of(station_id=TEXT))
-    documents = with_document(of_kind(responses, "information"), F.col("body"), schema)
-    lists = documents.select("city", "response_id", F.col("document.data.stations.station_id").alias("ids"))
-    newest = last_per_key(lists.where(F.col("ids").isNotNull()), ["city"], ["response_id"])
-    return newest.select("city", F.explode(F.array_distinct("ids")).alias("station_id")).dropna()
+    """The distinct stations in each city's newest readable information document.
+
+    Only the newest document of each city is parsed, unless it turns out to be unreadable.
+    """
+    information = of_kind(responses, "information")
+    newest_ids = materialize(information.groupBy("city").agg(F.max("response_id").alias("response_id")), "newest")
+    newest = materialize(_station_lists(information.join(newest_ids, newest_ids.columns, "left_semi")), "lists")
+    older = _station_lists(information.join(newest.where(F.col("ids").isNull()), "city", "left_semi"))
+    lists = last_per_key(newest.unionByName(older).where(F.col("ids").isNotNull()), ["city"], ["response_id"])
+    return lists.select("city", F.explode(F.array_distinct("ids")).alias("station_id")).dropna()

@@ -43,9 +43,9 @@ def archive_history(live: Table, archive: Table, run_date: date, keep_days: int
     """Move the days that predictions no longer need from the live hourly table to the archive.
 
     The archive is written first and by key, so a stop at any point leaves every row in at least
-    one table, and a rerun leaves it in exactly one.
+    one table, and a rerun leaves it in exactly one. The days that stay aren't rewritten.
     """
     cutoff = run_date - timedelta(days=keep_days)
     live.prepare()
     archive.upsert(live.read(end=cutoff))
-    live.replace(live.read(start=cutoff))
+    live.expire(cutoff)

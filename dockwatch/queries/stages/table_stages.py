@@ -101,5 +101,5 @@ def seeded_week(spark: SparkSession, folder: str, now: datetime = defaults.SEEDE
     """Seed an empty hourly table far enough back for the prediction job to find a baseline."""
     data = Dataset(spark, folder)
     hourly = data.new_table(STATION_HOURS)
-    seed_history(data.documents(FEED_RESPONSES), hourly, now - timedelta(days=BASELINE_DAYS_BACK), now, seed)
+    seed_history(data.read(FEED_RESPONSES), hourly, now - timedelta(days=BASELINE_DAYS_BACK), now, seed)
     return hourly.read()

@@ -46,7 +46,7 @@ def seed_station_history(
     data = Dataset(spark, folder)
     hourly = data.working_copy(STATION_HOURS)
     start, end = maintenance.seeding_range(now)
-    seeded = maintenance.seed_history(data.documents(schemas.FEED_RESPONSES), hourly, start, end, seed)
+    seeded = maintenance.seed_history(data.read(schemas.FEED_RESPONSES), hourly, start, end, seed)
     return hourly.read(start, end + timedelta.resolution).join(seeded, list(STATION_HOURS.keys), "left_semi")
 
 

@@ -12,7 +12,8 @@ from dockwatch.sources.tables import Bound, Table
 class CassandraTable(Table):
     """A table behind the Spark Cassandra connector, where every insert is an upsert.
 
-    The connector's jar and ``spark.cassandra.connection.*`` settings come from the session.
+    The connector's jar and ``spark.cassandra.connection.*`` settings come from the session. Its
+    DataFrame writer can't delete single rows, so let Cassandra expire old ones by their time to live.
     """
 
     FORMAT = "org.apache.spark.sql.cassandra"

@@ -11,34 +11,39 @@ from dockwatch.schemas import INT, TableSpec
 
 
 class ChangeSets:
-    """Folders ``version=N``, one per micro-batch. A marker ``compacted=N`` retires those up to N."""
+    """Folders ``version=N``, one per micro-batch since the last compaction.
+
+    A marker says that a folder still counts. After a compaction the numbers start again and the
+    folders are written over, so their number never grows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
         self._spark = spark
         self._folder = folder
         self._spec = spec.extended(f"{spec.name}_changes", version=INT)
 
-    def pending(self) -> range:
-        """The versions that still count. The range's ``stop`` is the next free number."""
-        newest = {"version": 0, "compacted": 0}
-        for name in files.list_data(self._spark, self._folder):
-            kind, _, number = name.partition("=")
-            newest[kind] = max(newest[kind], int(number))
-        return range(newest["compacted"] + 1, max(newest.values()) + 1)
+    def pending(self) -> list[int]:
+        """The versions that still count, oldest first."""
+        versions = sorted(int(name.partition("=")[2]) for name in files.list_data(self._spark, self._folder))
+        return [version for version in versions if files.exists(self._spark, f"{self._path(version)}/_PENDING")]
 
     def add(self, rows: DataFrame) -> int:
-        """Store rows as the newest version, and return how many versions are now pending."""
-        earlier = self.pending()
-        numbered = self._spec.conform(rows.withColumn("version", F.lit(earlier.stop)))
-        numbered.write.parquet(f"{self._folder}/version={earlier.stop}")
-        return len(earlier) + 1
-
-    def read(self, versions: range) -> DataFrame:
+        """Store rows as the newest version, and return its number."""
+        version = max(self.pending(), default=0) + 1
+        numbered = self._spec.conform(rows.withColumn("version", F.lit(version)))
+        numbered.write.mode("overwrite").parquet(self._path(version))
+        files.make_marker(self._spark, f"{self._path(version)}/_PENDING")
+        return version
+
+    def read(self, versions: list[int]) -> DataFrame:
         """The newest row of each key in the given versions."""
-        folders = [f"{self._folder}/version={version}" for version in versions]
-        rows = self._spark.read.schema(self._spec.schema).parquet(*folders)
+        rows = self._spark.read.schema(self._spec.schema).parquet(*map(self._path, versions))
         return (last_per_key(rows, self._spec.keys, ["version"]) if len(versions) > 1 else rows).drop("version")
 
-    def retire(self, versions: range) -> None:
-        """Record that the table's day folders now hold the given versions."""
-        files.make_marker(self._spark, f"{self._folder}/compacted={versions[-1]}")
+    def retire(self, versions: list[int]) -> None:
+        """Record that the day folders now hold the versions. Oldest first, so a stop never revives an old row."""
+        for path in map(self._path, versions):
+            files.move(self._spark, f"{path}/_PENDING", f"{path}/_MERGED")
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/version={version}"

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch import files
-from dockwatch.functions.times import as_utc, day_number, day_of
-from dockwatch.operators.keyed import last_per_key, overlay
+from dockwatch.functions.times import as_utc, day_of
+from dockwatch.operators.keyed import overlay
 from dockwatch.schemas import TableSpec
-from dockwatch.scratch import scratch_folder, scratch_root, scratch_scope, staged
+from dockwatch.scratch import staged
 from dockwatch.sources.changes import ChangeSets
 from dockwatch.sources.tables import Bound, Table
 
@@ -26,9 +26,9 @@ _MIN_DAY_BUCKETS = 64
 class ParquetTable(Table):
     """A Parquet folder with one partition per day, or a single partition if it has no time column.
 
-    An upsert rewrites only the days it touches, with Spark's dynamic partition overwrite: new
-    files replace the old ones only after every task has succeeded. Plain Parquet files are
-    readable too, and take this layout at their first write.
+    A write changes only the partitions that it touches. Their new content is first saved beside the
+    table, in ``<path>.staged``, so the next job can finish a write that was stopped. Plain Parquet
+    files are readable too, and take this layout at their first write.
 
     A few frozen station clocks make a micro-batch touch weeks of history. Streams therefore
     append their rows to ``_changes``, which :meth:`read` lays over the days, and the days are
@@ -41,30 +41,31 @@ class ParquetTable(Table):
         self.compact_every = compact_every
         self._partition = "day" if spec.time_column else "part"
         self._changes = ChangeSets(spark, f"{self.path}/_changes", spec)
-        self._rewrites = f"rewrites/{hashlib.sha256(self.path.encode()).hexdigest()[:32]}"
+        self._staged = f"{self.path}.staged"
         self._content_checked = False
 
     def read(self, start: Bound = None, end: Bound = None) -> DataFrame:
-        stored = self._scan()
+        stored = self._files(self.path)
         if "day" in stored.columns:
             if start is not None:
                 stored = stored.where(F.col("day") >= as_utc(start).date())
             if end is not None:
                 stored = stored.where(F.col("day") <= (as_utc(end) - timedelta.resolution).date())
-        rows = stored.drop(self._partition)
-        if pending := self._changes.pending():
-            changes = self._changes.read(pending)
-            rows = overlay(rows, changes, self.spec.keys) if self._entries() else changes
-        return self._between(rows, start, end)
+        return self._between(self._with_changes(stored), start, end)
+
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with these, read without opening other days."""
+        return self._with_changes(self._scan(self._partitions_of(rows)) if self._entries() else self._scan())
 
     def upsert(self, rows: DataFrame) -> None:
         self.compact()
-        self._merge(self.spec.conform(rows))
+        if self._entries():
+            with staged(self.spec.conform(rows)) as updates:
+                self._merge(updates)
+        else:
+            self._merge(self.spec.conform(rows))
 
     def upsert_increment(self, rows: DataFrame) -> None:
-        if not self.spec.time_column or not self._is_partitioned(self._entries()):
-            self.upsert(rows)
-            return
         self.prepare()
         if self._changes.add(rows) >= self.compact_every:
             self.compact()
@@ -76,110 +77,110 @@ class ParquetTable(Table):
             self._changes.retire(pending)
 
     def replace(self, rows: DataFrame) -> None:
-        self.prepare()
-        rows, entries = self.spec.conform(rows), self._entries()
-        if not entries and not self._changes.pending():
-            self._write(rows, "dynamic")
-        elif entries == ["part=all"]:
-            self._swap_only_partition(rows)
-        else:
-            self._rewrite(rows)
+        self.compact()
+        self._overwrite(self.spec.conform(rows), emptying={name.partition("=")[2] for name in self._entries()})
+
+    def supersede(self, old: DataFrame, new: DataFrame) -> None:
+        self.compact()
+        new, keys = self.spec.conform(new), list(self.spec.keys)
+        touched = self._partitions_of(new.unionByName(self.spec.conform(old))) if self._entries() else None
+        self._overwrite(overlay(self._scan(touched).join(old, keys, "left_anti"), new, keys), emptying=touched)
+
+    def expire(self, first_kept_day: date) -> None:
+        self.compact()
+        self._empty(self._partitions_of(self.read(end=first_kept_day)))
 
     def prepare(self) -> None:
-        """Create the folder, and complete any write that was stopped at a bad moment."""
+        """Create the folder, finish a write that was stopped, and partition plain files."""
+        if files.exists(self.spark, f"{self._staged}/_PENDING"):
+            logger.warning("Completing a stopped write of %s", self.path)
+            self._apply_staged()
         if not self._content_checked:
             self._refuse_foreign_content()
+            files.make_folder(self.spark, self.path)
+            if not self._is_partitioned():
+                self._overwrite(self._scan())
             self._content_checked = True
-        files.make_folder(self.spark, self.path)
-        self._finish_partition_swaps()
-        self._finish_rewrites()
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(self.path)
+    # Reading
+
+    def _scan(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        rows = self._files(self.path)
+        if partitions is not None:
+            rows = rows.where(F.col(self._partition).cast("string").isin(list(partitions)))
+        return rows.drop(self._partition)
+
+    def _files(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(path)
+
+    def _with_changes(self, stored: DataFrame) -> DataFrame:
+        rows = stored.drop(self._partition)
+        if pending := self._changes.pending():
+            changes = self._changes.read(pending)
+            return overlay(rows, changes, self.spec.keys) if self._entries() else changes
+        return rows
 
     def _entries(self) -> list[str]:
         return files.list_data(self.spark, self.path)
 
-    def _is_partitioned(self, entries: list[str]) -> bool:
-        return all(name.startswith(f"{self._partition}=") for name in entries)
+    def _is_partitioned(self) -> bool:
+        return all(name.startswith(f"{self._partition}=") for name in self._entries())
 
     def _partition_value(self) -> Column:
         return day_of(self.spec.time_column) if self.spec.time_column else F.lit("all")
 
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that rows belong in. There is at most one for each day of the calendar."""
+        if not self.spec.time_column:
+            return set() if rows.isEmpty() else {"all"}
+        days = rows.select(self._partition_value().alias("day")).distinct()
+        return {name for (name,) in days.select(F.col("day").cast("string")).collect()}
+
     # Writing
 
     def _merge(self, rows: DataFrame) -> None:
-        entries = self._entries()
-        if not entries:
-            self._write(rows, "dynamic")
-        elif not self._is_partitioned(entries):
-            self._rewrite(overlay(self._scan(), rows, self.spec.keys))
-        elif self.spec.time_column:
-            with staged(rows) as updates:
-                days = [day for (day,) in updates.select(day_number(self.spec.time_column)).distinct().collect()]
-                touched = self._scan().where(F.unix_date("day").isin(days)).drop("day")
-                self._write(overlay(touched, updates, self.spec.keys), "dynamic")
-        else:
-            stored = self._scan().drop("part").withColumn("is_new", F.lit(False))
-            both = stored.unionByName(rows.withColumn("is_new", F.lit(True)))
-            self._write(last_per_key(both, self.spec.keys, ["is_new"]), "dynamic")
-
-    def _swap_only_partition(self, rows: DataFrame) -> None:
-        folder = f"{self.path}/part=all"
-        old_files = files.list_data(self.spark, folder)
-        self._write(rows, "dynamic")
-        # A dynamic overwrite without rows touches no partition.
-        if files.list_data(self.spark, folder) == old_files:
-            self._write(self.spark.createDataFrame([], self.spec.schema), "static")
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Overwrite the whole folder from a staged copy, which :meth:`prepare` finds after a stop."""
-        with scratch_scope(self.spark):
-            copy = scratch_folder(self.spark, f"{self._rewrites}/rows")
-            rows.write.parquet(copy)
-            files.make_marker(self.spark, f"{copy}/_COMPLETE")
-            self._overwrite_from(copy)
-
-    def _overwrite_from(self, copy: str) -> None:
-        self._write(self.spark.read.schema(self.spec.schema).parquet(copy), "static")
-        files.make_marker(self.spark, f"{copy}/_APPLIED")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        if self._entries():
+            stored = self._scan(self._partitions_of(rows) if self.spec.time_column else None)
+            rows = overlay(stored, rows, self.spec.keys)
+        self._overwrite(rows)
+
+    def _overwrite(self, rows: DataFrame, emptying: set[str] | None = None) -> None:
+        """Make the rows the whole content of their partitions, and empty those in ``emptying`` that get none."""
+        if not self._entries():
+            self._write(rows)
+            return
+        rows.write.mode("overwrite").parquet(self._staged)
+        files.make_marker(self.spark, f"{self._staged}/_PENDING")
+        self._apply_staged()
+        if emptying:
+            self._empty(emptying - self._partitions_of(self._files(self._staged)))
+
+    def _apply_staged(self) -> None:
+        self._write(self._files(self._staged))
+        files.move(self.spark, f"{self._staged}/_PENDING", f"{self._staged}/_APPLIED")
+
+    def _write(self, rows: DataFrame) -> None:
         rows = rows.select(*self.spec.columns, self._partition_value().alias(self._partition))
         if self.spec.time_column:
             buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_DAY_BUCKETS)
             # Unlike a repartition, this splits a large day over many tasks.
             rows = rows.hint("rebalance", buckets, self._partition)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self._partition).parquet(self.path)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if self._is_partitioned() else "static")
+        writer.mode("overwrite").partitionBy(self._partition).parquet(self.path)
 
-    # Safeguards
+    def _empty(self, partitions: Iterable[str]) -> None:
+        nothing = self._scan().limit(0)
+        for name in sorted(partitions):
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self._partition}={name}")
 
     def _refuse_foreign_content(self) -> None:
         """Make sure that a mistyped path doesn't get some other data overwritten."""
         entries = self._entries()
-        if not entries:
+        if self._is_partitioned() and not (entries and self._scan().inputFiles()):
             return
         single_file = self.path.endswith(".parquet") and entries == [self.path.rpartition("/")[2]]
-        if single_file or self._is_partitioned(entries) or all(name.startswith("part-") for name in entries):
+        if single_file or self._is_partitioned() or all(name.startswith("part-") for name in entries):
             columns = set(self.spark.read.parquet(self.path).columns) - {self._partition}
             if set(self.spec.keys) <= columns <= set(self.spec.columns):
                 return
         raise ValueError(f"{self.path} holds something other than a {self.spec.name} table")
-
-    def _finish_partition_swaps(self) -> None:
-        """A dynamic overwrite clears a partition just before moving the new one in. Fill any left empty."""
-        for name in files.list_names(self.spark, self.path):
-            staging = f"{self.path}/{name}"
-            if name.startswith(".spark-staging-") and "_SUCCESS" in files.list_names(self.spark, staging):
-                for partition in set(files.list_data(self.spark, staging)) - set(self._entries()):
-                    logger.warning("Completing a stopped write of %s/%s", self.path, partition)
-                    files.move(self.spark, f"{staging}/{partition}", f"{self.path}/{partition}")
-
-    def _finish_rewrites(self) -> None:
-        folder = f"{scratch_root(self.spark)}/{self._rewrites}"
-        for name in files.list_names(self.spark, folder):
-            markers = files.list_names(self.spark, f"{folder}/{name}")
-            if "_COMPLETE" in markers and "_APPLIED" not in markers:
-                logger.warning("Completing a stopped rewrite of %s", self.path)
-                self._overwrite_from(f"{folder}/{name}")

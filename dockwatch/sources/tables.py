@@ -40,6 +40,14 @@ class Table(ABC):
         """:meth:`upsert` for the small, frequent writes of a stream."""
         self.upsert(rows)
 
+    def supersede(self, old: DataFrame, new: DataFrame) -> None:
+        """Take out the rows with the keys of ``old``, and upsert ``new``."""
+        raise NotImplementedError(f"{type(self).__name__} can't take out rows")
+
+    def expire(self, first_kept_day: date) -> None:
+        """Take out the rows of all earlier days."""
+        raise NotImplementedError(f"{type(self).__name__} can't take out rows")
+
     def prepare(self) -> None:
         """Get the table ready for a job that will both read and write it."""
 

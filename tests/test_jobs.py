@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from dockwatch import schemas
+from dockwatch import schemas, scratch
+from dockwatch.operators import feeds
 from dockwatch.plans import maintenance
 from dockwatch.plans.daily import backfill_days, report_previous_day
 from dockwatch.plans.quarantine import Quarantine, RejectedInputError
@@ -14,8 +15,9 @@ from dockwatch.plans.weather import reload_and_predict
 from dockwatch.queries import upkeep
 from dockwatch.queries.stages import table_stages
 from dockwatch.sources.dataset import Dataset
+from dockwatch.sources.parquet import ParquetTable
 from tests.support.failures import Crash, crash_after
-from tests.support.rows import assert_matches_sql, assert_rows, at, run_sql, tuples
+from tests.support.rows import assert_matches_sql, assert_rows, at, frame, run_sql, tuples
 
 HOURS = [("a", "1", at(clock, day), float(day), 20.0) for day in (8, 9, 10, 11) for clock in ("00:00", "23:00")]
 
@@ -51,29 +53,31 @@ def test_a_backfill_completes_a_partial_one(table):
     assert tuples(daily.read(), "avg_bikes") == [(8.0,), (9.0,), (10.0,), (11.0,)]
 
 
-@pytest.mark.parametrize("stop", ["never", "after archiving", "with the live table emptied"])
-def test_archiving_neither_loses_nor_doubles_rows(table, monkeypatch, stop):
+@pytest.mark.parametrize("stop", ["never", "after archiving", "with one of two days taken out"])
+def test_archiving_neither_loses_nor_doubles_rows(spark, table, monkeypatch, tmp_path, stop):
     live, archive = table(schemas.STATION_HOURS, HOURS), table(schemas.STATION_HOURS)
-    write = live._write
+    kept_files, empty = set(Path(live.path).glob("day=2024-01-1?/*.parquet")), live._empty
 
-    def clear_and_crash(rows, mode):
-        write(rows.limit(0), mode)
+    def empty_one_and_crash(days):
+        empty([min(days)])
         raise Crash(stop)
 
-    with monkeypatch.context() as patch:
-        if stop == "never":
-            maintenance.archive_history(live, archive, date(2024, 1, 17))
+    if stop == "never":
+        maintenance.archive_history(live, archive, date(2024, 1, 17))
+    else:
+        if stop == "after archiving":
+            crash_after(monkeypatch, archive, "upsert")
         else:
-            if stop == "after archiving":
-                crash_after(patch, archive, "upsert")
-            else:
-                patch.setattr(live, "_write", clear_and_crash)
-            with pytest.raises(Crash):
-                maintenance.archive_history(live, archive, date(2024, 1, 17))
+            monkeypatch.setattr(live, "_empty", empty_one_and_crash)
+        with pytest.raises(Crash):
+            maintenance.archive_history(live, archive, date(2024, 1, 17))
 
+    monkeypatch.setattr(scratch, "scratch_root", lambda _: f"{tmp_path}/next-process")
+    live, archive = (ParquetTable(spark, stopped.path, stopped.spec) for stopped in (live, archive))
     maintenance.archive_history(live, archive, date(2024, 1, 17))
     assert_rows(archive.read(), HOURS[:4])
     assert_rows(live.read(), HOURS[4:])
+    assert kept_files and all(path.exists() for path in kept_files)
     assert sorted(folder.name for folder in Path(archive.path).glob("day=*")) == ["day=2024-01-08", "day=2024-01-09"]
 
 
@@ -116,6 +120,23 @@ def test_seeding_covers_every_listed_station_and_hour(spark, request, query, tab
     assert {row[4] for row in rows} == {20.0}
 
 
+def test_seeding_parses_older_documents_only_where_the_newest_is_unreadable(spark, monkeypatch):
+    listed = [("a", 0, "1"), ("a", 1, "2"), ("a", 2, "3"), ("b", 0, "4"), ("b", 1, "5"), ("b", 2, "not JSON")]
+    rows = [
+        (number, poll, city, "information", None, at("10:00"), '{"data": {"stations": [{"station_id": %s}]}}' % name)
+        for number, (city, poll, name) in enumerate(listed)
+    ]
+    parsed, parse = [], feeds._station_lists
+
+    def note_and_parse(information):
+        parsed.extend(tuples(information, "city", "poll_id"))
+        return parse(information)
+
+    monkeypatch.setattr(feeds, "_station_lists", note_and_parse)
+    assert tuples(feeds.listed_stations(frame(spark, schemas.FEED_RESPONSES, rows))) == [("a", "3"), ("b", "5")]
+    assert set(parsed) == {("a", 2), ("b", 0), ("b", 1), ("b", 2)}
+
+
 def test_placeholder_counts_cover_the_hourly_table_evenly(spark, awkward):
     rows = tuples(table_stages.placeholder_counts(spark, awkward))
     assert [row[:3] for row in rows] == tuples(run_sql(awkward, "stored_hours"), *schemas.STATION_HOURS.keys)

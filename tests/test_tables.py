@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockwatch import scratch
 from dockwatch.schemas import STATION_HOURS, WEATHER, WEATHER_HISTORY
 from dockwatch.sources.parquet import ParquetTable
+from tests.support.failures import Crash
 from tests.support.rows import assert_rows, at, frame
 
 STORED = [("a", at("10:00", 14), 1), ("a", at("10:00"), 2), ("A", at("10:00"), 3)]
@@ -82,13 +83,39 @@ def test_increments_are_readable_at_once_and_reach_the_day_folders_on_compaction
     assert_rows(spark.read.parquet(stored.path).drop("day"), MERGED)
 
 
-def test_a_stop_between_clearing_a_day_and_moving_it_in_loses_nothing(spark, table):
-    stored = table(WEATHER_HISTORY, STORED[:1])
-    # What such a stop leaves behind: the merged 15th is complete in staging and missing from the table.
-    merged_day = frame(spark, WEATHER_HISTORY, [STORED[2], UPDATES[0]]).withColumn("day", F.lit("2024-01-15"))
-    merged_day.write.partitionBy("day").parquet(f"{stored.path}/.spark-staging-stopped")
-    stored.upsert(frame(spark, WEATHER_HISTORY, UPDATES))
-    assert_rows(stored.read(), MERGED)
+def test_change_folders_stay_bounded_over_many_compactions(spark, table):
+    stored = table(WEATHER_HISTORY, STORED)
+    stored.compact_every = 2
+    for number in range(7):
+        stored.upsert_increment(frame(spark, WEATHER_HISTORY, [("a", at("10:00"), number)]))
+    assert sorted(folder.name for folder in Path(stored.path, "_changes").iterdir()) == ["version=1", "version=2"]
+    assert_rows(stored.read(), [STORED[0], STORED[2], ("a", at("10:00"), 6)])
+
+
+@pytest.mark.parametrize("write", ["upsert", "replace"])
+def test_a_stop_between_clearing_a_day_and_moving_it_in_loses_nothing(spark, table, monkeypatch, tmp_path, write):
+    stopped = table(WEATHER_HISTORY, STORED)
+
+    def clear_and_crash(_):
+        stopped._empty(["2024-01-15"])
+        raise Crash(write)
+
+    monkeypatch.setattr(stopped, "_write", clear_and_crash)
+    with pytest.raises(Crash):
+        getattr(stopped, write)(frame(spark, WEATHER_HISTORY, UPDATES if write == "upsert" else MERGED))
+
+    monkeypatch.setattr(scratch, "scratch_root", lambda _: f"{tmp_path}/next-process")
+    reopened = ParquetTable(spark, stopped.path, WEATHER_HISTORY)
+    reopened.prepare()
+    assert_rows(reopened.read(), MERGED)
+
+
+def test_superseding_rows_can_empty_a_day_and_leaves_other_days_alone(spark, table):
+    stored = table(WEATHER_HISTORY, STORED)
+    untouched = data_files(stored, "day=2024-01-15")
+    stored.supersede(frame(spark, WEATHER_HISTORY, STORED[:1]), frame(spark, WEATHER_HISTORY, UPDATES[1:]))
+    assert_rows(stored.read(), STORED[1:] + UPDATES[1:])
+    assert untouched <= data_files(stored)
 
 
 def test_an_upsert_beats_the_increments_before_it(spark, table):
