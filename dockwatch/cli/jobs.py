@@ -10,31 +10,36 @@ from pyspark.sql import functions as F
 
 from dockwatch import schemas
 from dockwatch.cli.options import Commands, tables
+from dockwatch.functions.times import within
 from dockwatch.operators.prediction import BASELINE_DAYS_BACK, RainRule
 from dockwatch.operators.skew import spread
-from dockwatch.operators.snapshots import MAX_STATIONS_PER_MESSAGE
+from dockwatch.operators.snapshots import require_arrival_order
 from dockwatch.plans import daily, maintenance, weather
-from dockwatch.plans.ingest import ingest_feeds
+from dockwatch.plans.ingest import LONGEST_POLL, ingest_feeds, polls_since
 from dockwatch.plans.quarantine import Quarantine
 from dockwatch.sources.landing import read_landed
 from dockwatch.sources.locations import open_table, open_topic
 
 
-def _responses(spark: SparkSession, args: Namespace, spec: schemas.TableSpec) -> DataFrame:
+def _responses(
+    spark: SparkSession, args: Namespace, spec: schemas.TableSpec, start: datetime | None = None
+) -> DataFrame:
     if args.raw_files:
-        return read_landed(spark, args.responses, spec)
-    return open_table(spark, args.responses, spec).read()
+        return read_landed(spark, args.responses, spec).where(within(F.col(spec.time_column), start, None))
+    return open_table(spark, args.responses, spec).read(start)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Conform landed feed responses and publish one message per city and poll."""
-    responses = _responses(spark, args, schemas.FEED_RESPONSES)
+    responses = _responses(spark, args, schemas.FEED_RESPONSES, args.since and args.since - LONGEST_POLL)
+    if args.since is not None:
+        responses = polls_since(responses, args.since)
     if args.from_poll is not None:
         responses = responses.where(F.col("poll_id") >= args.from_poll)
     (registry,) = tables(spark, args, "registry")
     topic, quarantine = open_topic(spark, args.topic), Quarantine(spark, args.quarantine, args.strict)
     responses = spread(responses, ["response_id"])
-    ingest_feeds(responses, registry.read(), topic, quarantine, args.corrected, args.max_stations)
+    ingest_feeds(responses, registry.read(), topic, quarantine, args.corrected)
 
 
 def _daily_report(spark: SparkSession, args: Namespace) -> None:
@@ -77,13 +82,13 @@ def _seed(spark: SparkSession, args: Namespace) -> None:
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Recompute hours of the hourly table from a reading log."""
     readings, hourly = tables(spark, args, "readings", "hourly")
-    maintenance.repair_history(readings.read(), hourly)
+    maintenance.repair_history(require_arrival_order(readings.read()), hourly)
 
 
 def _merge_state(spark: SparkSession, args: Namespace) -> None:
     """Merge a reading log into the current state table."""
     readings, state = tables(spark, args, "readings", "state")
-    maintenance.merge_readings_into_state(readings.read(), state)
+    maintenance.merge_readings_into_state(require_arrival_order(readings.read()), state)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +109,7 @@ def register(commands: Commands) -> None:
     ingest = commands.add("ingest", _ingest, *intake, "registry", "topic")
     ingest.add_argument("--from-poll", type=int, help="skip earlier polls")
     ingest.add_argument("--corrected", action="store_true", help="honour time offsets and publish true capacities")
-    ingest.add_argument("--max-stations", type=int, default=MAX_STATIONS_PER_MESSAGE, help="split larger polls")
+    ingest.add_argument("--since", type=datetime.fromisoformat, help="don't read the polls that ended earlier")
 
     commands.add("daily-report", _daily_report, "hourly", "daily", "run-date", "end-hour")
     backfill = commands.add("backfill", _backfill, "hourly", "daily", "end-hour")

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from dockwatch.functions.documents import with_computed_once, with_document
 from dockwatch.functions.times import epoch_to_timestamp
 from dockwatch.operators.feeds import POLL, RECORD, accepted_responses, conformed_stations, poll_delivered, union_feeds
-from dockwatch.operators.skew import oversized_groups
 from dockwatch.schemas import SNAPSHOT_STATION, STATION_COLUMNS, STATION_FIELDS, TEXT, struct_of
 
 OBSERVED_COLUMNS = ("station_id", "bikes", "capacity", "last_reported")
@@ -19,33 +18,22 @@ OBSERVED_COLUMNS = ("station_id", "bikes", "capacity", "last_reported")
 # The order in which decoded elements arrived.
 ARRIVAL = ("message_id", "pos")
 
-# About 50 MB of JSON. A larger poll couldn't be built in one task or parsed again.
-MAX_STATIONS_PER_MESSAGE = 200_000
+# More elements than fit in the largest value that Spark can hold, at the size of real ones.
+_POSITIONS_PER_MESSAGE = 1 << 24
 
 _COLUMNS = {field: column for column, field in STATION_FIELDS.items() if field != column}
 
 
-def assign_parts(
-    stations: DataFrame, identity: Sequence[str], max_stations: int = MAX_STATIONS_PER_MESSAGE
-) -> DataFrame:
-    """Add ``part``: 0, except that an oversized poll is dealt into parts of about ``max_stations``."""
-    oversized = oversized_groups(stations, POLL, max_stations)
-    if oversized is None:
-        return stations.withColumn("part", F.lit(0))
-    part = F.coalesce(F.pmod(F.xxhash64(*identity), F.col("parts")), F.lit(0)).cast("int")
-    return stations.join(oversized, list(POLL), "left").withColumn("part", part).drop("parts")
-
-
 def pack_snapshots(stations: DataFrame, identity: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Nest the rows of each city, poll and ``part`` as ``stations``, under the message's field names.
+    """Nest the rows of each city and poll as ``stations``, under the message's field names.
 
-    Copies of a row count once, and a row whose last ``identity`` column is null only feeds the
-    ``aggregates``. Elements are in ``identity`` order, so a retry builds the same bytes.
+    A row whose last ``identity`` column is null only feeds the ``aggregates``. Elements are in
+    ``identity`` order, so a retry builds the same bytes. A poll is one message, so it must fit one task.
     """
     fields = [f"{column} AS {field}" for column, field in STATION_FIELDS.items() if column in stations.columns]
     identified = F.struct(*identity, F.expr(f"struct({', '.join(fields)})").alias("element"))
-    elements = F.sort_array(F.collect_set(F.when(F.col(identity[-1]).isNotNull(), identified))).element
-    return stations.groupBy(*POLL, "part").agg(elements.alias("stations"), *aggregates)
+    elements = F.sort_array(F.collect_list(F.when(F.col(identity[-1]).isNotNull(), identified))).element
+    return stations.groupBy(*POLL).agg(elements.alias("stations"), *aggregates)
 
 
 def encode_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -55,13 +43,13 @@ def encode_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumns(encoded).drop("city", "stations")
 
 
-def poll_messages(records: DataFrame, max_stations: int = MAX_STATIONS_PER_MESSAGE) -> DataFrame:
+def poll_messages(records: DataFrame) -> DataFrame:
     """The message of every delivered poll, from materialized feed records. It may have no stations.
 
     A message takes its id and time from the poll's last accepted response.
     """
-    stations = conformed_stations(assign_parts(records, RECORD, max_stations))
-    responses = accepted_responses(records).select(*POLL, "response_id", "kind", "fetched_at", F.lit(0).alias("part"))
+    stations = conformed_stations(records)
+    responses = accepted_responses(records).select(*POLL, "response_id", "kind", "fetched_at")
     packed = pack_snapshots(
         union_feeds(stations, responses),
         RECORD,
@@ -72,12 +60,12 @@ def poll_messages(records: DataFrame, max_stations: int = MAX_STATIONS_PER_MESSA
     return encode_snapshots(packed.where("delivered").drop("delivered"))
 
 
-def replay_messages(readings: DataFrame, max_stations: int = MAX_STATIONS_PER_MESSAGE) -> DataFrame:
+def replay_messages(readings: DataFrame) -> DataFrame:
     """Rebuild the messages of a reading log: one per city and poll time, with each reading once."""
     columns = {"poll_id": F.unix_micros("polled_at"), "last_reported": F.unix_seconds("last_reported").cast("string")}
     stations = readings.where(F.col("city").isNotNull()).withColumns(columns)
     packed = pack_snapshots(
-        assign_parts(stations, ["seq"], max_stations),
+        stations.repartition(*POLL).distinct(),
         ["seq"],
         F.min("seq").alias("message_id"),
         F.min("polled_at").alias("published_at"),
@@ -118,9 +106,14 @@ def station_elements(messages: DataFrame, columns: Sequence[str] = STATION_COLUM
 def station_listings(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per message and identified station: its last element there. This needs no shuffle."""
     snapshots = decode_snapshots(messages, ["station_id", *columns]).where(F.col("city").isNotNull())
-    identified = snapshots.withColumn("stations", F.filter("stations", lambda element: element.station_id.isNotNull()))
-    last_by_id = F.map_values(F.map_from_arrays("stations.station_id", "stations"))
-    return identified.select("message_id", "published_at", "city", F.inline(last_by_id)).withColumnsRenamed(_COLUMNS)
+    entries = F.expr("transform(stations, (element, pos) -> struct(element.station_id AS id, pos, element AS element))")
+    ordered = with_computed_once(snapshots, {"entries": F.sort_array(entries)})
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return entry.id.isNotNull() & ~entry.id.eqNullSafe(F.get("entries", index + 1).id)
+
+    last_by_id = F.inline(F.filter("entries", is_last).element)
+    return ordered.select("message_id", "published_at", "city", last_by_id).withColumnsRenamed(_COLUMNS)
 
 
 def with_report_time(stations: DataFrame) -> DataFrame:
@@ -134,6 +127,18 @@ def to_observations(messages: DataFrame) -> DataFrame:
     return with_report_time(station_elements(messages, OBSERVED_COLUMNS))
 
 
+def with_arrival_order(observations: DataFrame) -> DataFrame:
+    """Add ``seq`` and ``polled_at``, so that decoded readings can be used wherever a reading log is expected."""
+    seq = F.try_add(F.try_multiply("message_id", F.lit(_POSITIONS_PER_MESSAGE)), "pos")
+    return observations.withColumns({"seq": seq, "polled_at": F.col("published_at")})
+
+
+def require_arrival_order(readings: DataFrame) -> DataFrame:
+    """Fail on a reading without ``seq`` or ``polled_at``. Files that lack a column would otherwise read as null."""
+    complete = F.col("seq").isNotNull() & F.col("polled_at").isNotNull()
+    return readings.where(F.assert_true(complete, "The source isn't a reading log: it lacks seq or polled_at").isNull())
+
+
 def summarise_replayed(messages: DataFrame) -> DataFrame:
     """Add the ``city``, ``stations``, ``total_bikes`` and ``newest_report`` of :func:`replay_messages`."""
     bikes, epochs = (F.col(f"stations.{name}").cast("array<long>") for name in ("num_bikes_available", "last_reported"))

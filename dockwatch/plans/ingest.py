@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dockwatch.functions.times import instant
 from dockwatch.operators import feeds
-from dockwatch.operators.snapshots import MAX_STATIONS_PER_MESSAGE, poll_messages
+from dockwatch.operators.snapshots import poll_messages
 from dockwatch.plans.quarantine import Quarantine
 from dockwatch.schemas import REJECTED_RESPONSES, UNMATCHED_STATUS
 from dockwatch.scratch import staged
 from dockwatch.sources.topics import Topic
 
+# No poll takes longer than this from its first response to its last.
+LONGEST_POLL = timedelta(hours=1)
+
+
+def polls_since(responses: DataFrame, since: datetime) -> DataFrame:
+    """The whole polls that have a response from ``since`` on. Responses are needed from ``LONGEST_POLL`` earlier."""
+    recent = responses.where(F.col("fetched_at") >= instant(since)).select(*feeds.POLL)
+    return responses.join(recent, list(feeds.POLL), "left_semi")
+
 
 def ingest_feeds(
     responses: DataFrame,
@@ -18,7 +31,6 @@ def ingest_feeds(
     topic: Topic,
     quarantine: Quarantine,
     corrected: bool = False,
-    max_stations: int = MAX_STATIONS_PER_MESSAGE,
 ) -> None:
     """Publish one message per city and poll, and set aside what can't be used.
 
@@ -27,4 +39,4 @@ def ingest_feeds(
     with staged(feeds.feed_records(responses, registry, corrected=corrected), "feed-records") as records:
         quarantine.add(REJECTED_RESPONSES, records.where(~feeds.is_accepted()))
         quarantine.add(UNMATCHED_STATUS, feeds.unmatched_status(records))
-        topic.publish(poll_messages(records, max_stations))
+        topic.publish(poll_messages(records))

@@ -111,11 +111,10 @@ def all_feed_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_polls(spark: SparkSession, folder: str) -> DataFrame:
-    """Nest each paged poll's stations as a snapshot, and list its size and ids."""
-    stations = materialize(_pages(spark, folder, ["station_id"]))
-    packed = snapshots.pack_snapshots(snapshots.assign_parts(stations, feeds.RECORD), feeds.RECORD)
-    ids = F.array_join("stations.station_id", "|").alias("station_ids")
-    return packed.select(*feeds.POLL, F.size("stations").alias("stations"), ids)
+    """Nest each poll's whole stations, paged and GBFS alike, as a snapshot, and show it as JSON with its size."""
+    stations = feeds.conformed_stations(materialize(landed_records(Dataset(spark, folder))))
+    packed = snapshots.pack_snapshots(stations, feeds.RECORD)
+    return packed.select(*feeds.POLL, F.size("stations").alias("stations"), F.to_json("stations").alias("snapshot"))
 
 
 def encoded_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,7 +111,7 @@ SNAPSHOT_MESSAGES = TableSpec(
     keys=("message_id",),
     time_column="published_at",
 )
-PUBLISHED_MESSAGES = SNAPSHOT_MESSAGES.extended("published_messages", poll_id=LONG, part=INT)
+PUBLISHED_MESSAGES = SNAPSHOT_MESSAGES.extended("published_messages", poll_id=LONG)
 
 # Stations
 
@@ -242,6 +242,8 @@ OBSERVATION = struct_of(
     capacity=INT,
     last_reported=TIME,
 )
+ORDERED_OBSERVATION = T.StructType([*OBSERVATION, *struct_of(seq=LONG, polled_at=TIME)])
+DIVERTED_OBSERVATION = T.StructType([*OBSERVATION, *struct_of(reason=TEXT)])
 REPORT = struct_of(city=TEXT, station_id=TEXT, last_reported=TIME, bikes=INT, capacity=INT)
 ALERT = struct_of(seq=LONG, city=TEXT, station_id=TEXT, alert=TEXT, polled_at=TIME, bikes=INT)
 
@@ -252,6 +254,7 @@ REPORTING_SESSIONS = TableSpec(
     "reporting_sessions",
     struct_of(city=TEXT, station_id=TEXT, started_at=TIME, ended_at=TIME, readings=LONG),
     keys=(*STATION, "started_at"),
+    time_column="started_at",
 )
 CITY_WINDOWS = TableSpec(
     "city_windows",

@@ -9,9 +9,8 @@ from pyspark.sql import SparkSession
 # Results depend on these, so they are always set.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Where a JSON object repeats a key, or a message repeats a station, the last one wins.
+    # Where a JSON object repeats a key, the last one wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 # These only affect speed, so a value chosen by the session's owner is left alone.

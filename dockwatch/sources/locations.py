@@ -21,9 +21,12 @@ def open_table(spark: SparkSession, location: str, spec: TableSpec) -> Table:
     return ParquetTable(spark, location, spec)
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://host:port/name?option=value``, or at any other location as a folder."""
+def open_topic(spark: SparkSession, location: str, max_files: int | None = None) -> Topic:
+    """The topic at ``kafka://host:port/name?option=value``, or at any other location as a folder.
+
+    ``max_files`` paces a folder's backlog over several batches. For Kafka, give the option ``maxOffsetsPerTrigger``.
+    """
     address = urlsplit(location)
     if address.scheme == "kafka":
         return KafkaTopic(spark, address.netloc, address.path.strip("/"), **dict(parse_qsl(address.query)))
-    return FolderTopic(spark, location)
+    return FolderTopic(spark, location, max_files)

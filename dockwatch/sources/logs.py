@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from dockwatch import files
 
 
+def file_stream(spark: SparkSession, schema: T.StructType, max_files: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. With ``max_files``, a backlog is spread over batches of that many."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 class Log:
     """A folder of rows that are only ever added. It is created if it doesn't exist."""
 
@@ -21,9 +28,9 @@ class Log:
         """All rows so far."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as a stream that follows the files added to the folder."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        return file_stream(self.spark, self.schema, max_files).parquet(self.path)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows. Each batch has its own folder, so a retry doesn't repeat them."""

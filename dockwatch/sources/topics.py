@@ -8,53 +8,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch import files
+from dockwatch.functions.times import DAY, day_number, day_of
 from dockwatch.schemas import PUBLISHED_MESSAGES, SNAPSHOT_MESSAGES
 from dockwatch.scratch import staged
+from dockwatch.sources.logs import file_stream
+
+_POLL_KEY = ["poll_id", "message_key"]
 
 
 class Topic(ABC):
-    """Messages keyed by city."""
+    """Messages keyed by city, in which each poll of a city is published once."""
 
-    @abstractmethod
     def publish(self, messages: DataFrame) -> None:
-        """Send rows with the columns of ``PUBLISHED_MESSAGES``."""
+        """Send the rows of ``PUBLISHED_MESSAGES`` whose poll the topic doesn't hold yet."""
+        with staged(PUBLISHED_MESSAGES.conform(messages)) as offered:
+            first_day = offered.agg(F.min(day_number("published_at"))).first()[0]
+            if first_day is not None:
+                # A response that landed late can move a poll's time past midnight.
+                sent = self.sent_polls(first_day - 1)
+                self._send(PUBLISHED_MESSAGES.conform(offered.join(sent, _POLL_KEY, "left_anti")))
+
+    @abstractmethod
+    def sent_polls(self, first_day: int) -> DataFrame:
+        """``poll_id`` and ``message_key`` of the messages from a day number on, without reading earlier ones."""
 
     @abstractmethod
     def stream(self) -> DataFrame:
         """Subscribe. The stream has the columns of ``SNAPSHOT_MESSAGES``."""
 
+    @abstractmethod
+    def _send(self, messages: DataFrame) -> None:
+        """Append messages to the topic."""
+
 
 class FolderTopic(Topic):
-    """An append-only folder of messages, in which each poll of a city is published once."""
+    """An append-only folder of messages, with a subfolder per day. A batch reads at most ``max_files`` files."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_files: int | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.max_files = max_files
 
     def publish(self, messages: DataFrame) -> None:
-        messages = PUBLISHED_MESSAGES.conform(messages)
-        if not files.list_data(self.spark, self.path):
-            messages.write.mode("append").parquet(self.path)
-            return
-        with staged(messages) as offered:
-            first_poll = offered.agg(F.min("poll_id")).first()[0]
-            recent = self.read().where(F.col("poll_id") >= F.lit(first_poll))
-            unsent = offered.join(recent, ["poll_id", "message_key", "part"], "left_anti")
-            PUBLISHED_MESSAGES.conform(unsent).write.mode("append").parquet(self.path)
+        if files.list_data(self.spark, self.path):
+            super().publish(messages)
+        else:
+            self._send(PUBLISHED_MESSAGES.conform(messages))
 
     def read(self) -> DataFrame:
         """Everything published so far."""
-        return self.spark.read.schema(PUBLISHED_MESSAGES.schema).parquet(self.path)
+        return self._scan().drop("day")
+
+    def sent_polls(self, first_day: int) -> DataFrame:
+        return self._scan().where(F.unix_date("day") >= first_day).select(_POLL_KEY)
 
     def stream(self) -> DataFrame:
         files.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(SNAPSHOT_MESSAGES.schema).parquet(self.path)
+        reader = file_stream(self.spark, SNAPSHOT_MESSAGES.schema, self.max_files)
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(PUBLISHED_MESSAGES.schema).parquet(self.path)
+
+    def _send(self, messages: DataFrame) -> None:
+        messages.withColumn("day", day_of("published_at")).write.mode("append").partitionBy("day").parquet(self.path)
 
 
 class KafkaTopic(Topic):
-    """A topic behind Spark's Kafka connector, which delivers at least once.
+    """A topic behind Spark's Kafka connector. A task that is retried can still deliver a message twice.
 
-    A city's messages share a partition, so their offsets serve as the arrival order.
+    A city's messages share a partition, so their offsets serve as the arrival order. A header names the poll.
     """
 
     def __init__(self, spark: SparkSession, servers: str, name: str, **options: str) -> None:
@@ -62,9 +85,13 @@ class KafkaTopic(Topic):
         self.name = name
         self.options = {"kafka.bootstrap.servers": servers, **options}
 
-    def publish(self, messages: DataFrame) -> None:
-        records = messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
-        records.write.save(format="kafka", mode="append", topic=self.name, **self.options)
+    def sent_polls(self, first_day: int) -> DataFrame:
+        start_millis = max(first_day, 0) * DAY * 1000
+        since = {"startingTimestamp": str(start_millis), "startingOffsetsByTimestampStrategy": "latest"}
+        options = {**self.options, "subscribe": self.name, "includeHeaders": "true", **since}
+        polls = F.filter("headers", lambda header: header["key"] == "poll_id")["value"]
+        poll_id = F.get(polls, 0).cast("string").try_cast("long")
+        return self.spark.read.load(format="kafka", **options).select(poll_id, "key").toDF(*_POLL_KEY)
 
     def stream(self) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "latest", **self.options}
@@ -74,3 +101,8 @@ class KafkaTopic(Topic):
             F.col("key").alias("message_key"),
             F.col("value").alias("payload"),
         )
+
+    def _send(self, messages: DataFrame) -> None:
+        header = F.struct(F.lit("poll_id").alias("key"), F.col("poll_id").cast("string").cast("binary").alias("value"))
+        records = messages.select("message_key", "payload", F.array(header)).toDF("key", "value", "headers")
+        records.write.save(format="kafka", mode="append", topic=self.name, **self.options)

@@ -49,10 +49,25 @@ def test_cassandra_reads_a_time_range(spark, monkeypatch):
     assert calls == [CASSANDRA]
 
 
-def test_kafka_gets_the_city_as_key_and_the_payload_as_value(spark, saved):
+def test_kafka_gets_each_poll_once_with_the_city_as_key(spark, monkeypatch, saved):
+    held = [(b"a", [("other", b"7"), ("poll_id", b"6")]), (b"b", [("poll_id", b"7")]), (b"a", None)]
+    record = "key binary, headers array<struct<key: string, value: binary>>"
+    calls = serve(monkeypatch, DataFrameReader, spark.createDataFrame(held, record))
     topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/stations")
-    topic.publish(frame(spark, schemas.PUBLISHED_MESSAGES, [(1, at("10:00"), b"a", b"{}", 7, 0)]))
-    assert saved == [([(b"a", b"{}")], KAFKA | {"mode": "append", "topic": "stations"})]
+    topic.publish(frame(spark, schemas.PUBLISHED_MESSAGES, [(poll, at("10:00"), b"a", b"{}", poll) for poll in (6, 7)]))
+    sent = [(b"a", b"{}", [{"key": "poll_id", "value": b"7"}])]
+    assert saved == [(sent, KAFKA | {"mode": "append", "topic": "stations"})]
+    assert [call["startingTimestamp"] for call in calls] == ["1705190400000"]
+
+
+def test_a_backlog_in_a_folder_can_be_paced(spark, tmp_path):
+    topic = open_topic(spark, f"{tmp_path}/topic", max_files=1)
+    messages = [(day, at("10:00", day), b"a", b"{}", day) for day in (1, 2, 3)]
+    topic.publish(frame(spark, schemas.PUBLISHED_MESSAGES, messages))
+    log = Log(spark, f"{tmp_path}/log", schemas.SNAPSHOT_MESSAGES.schema)
+    query = stream_append(topic.stream(), log, f"{tmp_path}/job")
+    drain([query])
+    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [1, 1, 1]
 
 
 @pytest.mark.parametrize(("query", "offsets"), [("", "latest"), ("?startingOffsets=earliest", "earliest")])

@@ -1,11 +1,12 @@
-"""Intake and messages: encoding and decoding, reruns, quarantines and oversized polls."""
+"""Intake and messages: encoding and decoding, reruns, quarantines and very large polls."""
 
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockwatch import schemas
-from dockwatch.operators import feeds, snapshots
+from dockwatch.operators import feeds, forecasts, snapshots
 from dockwatch.plans.ingest import ingest_feeds
 from dockwatch.plans.quarantine import Quarantine, RejectedInputError
 from dockwatch.queries import intake
@@ -41,10 +42,10 @@ def assert_carry_all_stations(messages, folder):
 def run_intake(spark, awkward, tmp_path):
     data = Dataset(spark, awkward)
 
-    def run(polls="true", strict=False, **options):
+    def run(polls="true", strict=False):
         topic, quarantine = FolderTopic(spark, f"{tmp_path}/topic"), Quarantine(spark, f"{tmp_path}/rejects", strict)
         responses = data.read(schemas.FEED_RESPONSES).where(polls)
-        ingest_feeds(responses, data.read(schemas.FEED_REGISTRY), topic, quarantine, **options)
+        ingest_feeds(responses, data.read(schemas.FEED_REGISTRY), topic, quarantine)
         messages = tuples(topic.read(), "poll_id", "message_key", "payload")
         return [(poll, key.decode(), payload.decode()) for poll, key, payload in messages], quarantine
 
@@ -84,10 +85,46 @@ def test_a_rerun_of_intake_publishes_and_quarantines_nothing_twice(run_intake, a
     assert tuples(held, "response_id", "pos") == tuples(unmatched, "response_id", "pos")
 
 
-def test_an_oversized_poll_is_split_without_losing_a_station(run_intake, awkward):
-    messages, _ = run_intake(max_stations=3)
+def test_packed_polls_hold_the_whole_stations_of_both_families(spark, awkward):
+    packed = tuples(feed_stages.packed_polls(spark, awkward), "poll_id", "city", "stations", "snapshot")
+    assert all(size == len(json.loads(text)) for *_, size, text in packed)
+    messages = [(*row[:2], json.dumps({"city": row[1], "stations": json.loads(row[3])})) for row in packed]
     assert_carry_all_stations(messages, awkward)
-    assert max(len(json.loads(payload)["stations"]) for *_, payload in messages) <= 9
+
+
+def test_a_very_large_poll_of_readings_is_replayed_as_one_message(spark):
+    log = spark.range(200_001).toDF("seq").withColumns({"city": F.lit("a"), "polled_at": F.lit(at("10:00"))})
+    messages = snapshots.replay_messages(log.withColumns({"bikes": F.lit(1), "last_reported": F.col("polled_at")}))
+    ((payload,),) = tuples(messages, "payload")
+    assert len(json.loads(payload)["stations"]) == 200_001
+
+
+def test_a_very_large_gbfs_poll_is_one_message_and_a_rerun_adds_none(spark, tmp_path):
+    body = json.dumps({"data": {"stations": [{"station_id": str(number)} for number in range(100_001)]}})
+    rows = [(number, 1, "a", kind, None, at("10:00"), body) for number, kind in enumerate(["information", "status"])]
+    registry = frame(spark, schemas.FEED_REGISTRY, [("a", "https://a.example/gbfs.json", None)])
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    for _ in range(2):
+        responses = frame(spark, schemas.FEED_RESPONSES, rows)
+        ingest_feeds(responses, registry, topic, Quarantine(spark, f"{tmp_path}/rejects"))
+    ((payload,),) = tuples(topic.read(), "payload")
+    assert len(json.loads(payload)["stations"]) == 100_001
+
+
+@pytest.mark.parametrize("tail", [',{"_end":1}]} <html>', '],"values":[{}'])
+def test_a_body_that_forges_the_end_of_a_document_is_unreadable(spark, tail):
+    # The bodies are corrupted on purpose.
+    page = [(1, 1, "a", "page", 0, at("10:00"), '{"total_count": 0, "results": []}' + tail)]
+    registry = frame(spark, schemas.FEED_REGISTRY, [("a", "https://a.example/records", None)])
+    routed = feeds.route_feeds(frame(spark, schemas.FEED_RESPONSES, page), registry)
+    assert tuples(feeds.screen_responses(routed), "verdict") == [("unreadable",)]
+
+    message = [(1, at("10:00"), b"a", ('{"city": "a", "stations": [{"station_id": "1"}]}' + tail).encode())]
+    assert tuples(snapshots.decode_snapshots(frame(spark, schemas.SNAPSHOT_MESSAGES, message)), "city") == [(None,)]
+
+    body = '{"forecast": [{"insee": "1"}]}' + tail
+    forecast = frame(spark, schemas.FORECAST_RESPONSES, [(1, at("10:00"), "a", body)])
+    assert tuples(forecasts.forecast_elements(forecast)) == []
 
 
 def test_strict_intake_publishes_nothing_if_anything_is_rejected(run_intake, tmp_path):

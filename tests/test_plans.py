@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 
+from dockwatch.cli import jobs, main
 from dockwatch.functions.times import day_bounds
 from dockwatch.queries.index import all_queries
-from dockwatch.schemas import STATION_HOURS
-from tests.support.rows import at
+from dockwatch.schemas import FEED_REGISTRY, FEED_RESPONSES, PUBLISHED_MESSAGES, STATION_HOURS
+from dockwatch.sources.topics import FolderTopic
+from tests.support.rows import at, frame, tuples
 
 
 def plan_of(rows):
@@ -31,6 +33,30 @@ def test_a_time_range_prunes_days_and_reaches_the_scan(table, settings):
     assert "ReadSchema: struct<updated_at:timestamp,bikes:double>" in scan
 
 
+def test_a_publish_looks_only_at_recent_days_of_the_topic_and_at_no_payload(spark, settings, tmp_path):
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    topic.publish(frame(spark, PUBLISHED_MESSAGES, [(1, at("23:59", 14), b"a", b"{}", 1)]))
+    topic.publish(frame(spark, PUBLISHED_MESSAGES, [(2, at("00:01"), b"a", b"{}", 1)]))
+    assert tuples(topic.read(), "message_id") == [(1,)]
+    scan = plan_of(topic.sent_polls(19_736))
+    assert re.search(r"PartitionFilters: \[.*day#\d+\) >= 19736", scan)
+    assert "payload" not in scan.partition("ReadSchema")[2]
+
+
+def test_intake_since_a_time_prunes_days_and_keeps_polls_whole(table, settings, monkeypatch, tmp_path):
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    fetched = [(1, at("10:00", 14)), (2, at("09:30")), (3, at("09:59")), (3, at("10:01"))]
+    rows = [(number, poll, "a", "page", 0, time, "{}") for number, (poll, time) in enumerate(fetched)]
+    inputs = f"--responses {table(FEED_RESPONSES, rows).path} --registry {table(FEED_REGISTRY, []).path}"
+    given = []
+    monkeypatch.setattr(jobs, "ingest_feeds", lambda responses, *_: given.append(responses))
+    outputs = f"--topic {tmp_path}/topic --quarantine {tmp_path}/rejects"
+    main(f"ingest {inputs} {outputs} --since 2024-01-15T10:00".split())
+    assert tuples(given[0], "response_id") == [(2,), (3,)]
+    assert re.search(r"PartitionFilters: \[.*day#\d+ >= 2024-01-15", plan_of(given[0]))
+
+
 @pytest.mark.parametrize(
     "name",
     [
