@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -26,6 +27,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not args.needs_spark:
         args.run()
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("dockwatch").setLevel(logging.INFO)
     spark = build_session(f"dockwatch-{args.command}")
     with scratch_scope(spark):
         args.run(spark, args)

@@ -38,10 +38,11 @@ _OPTIONS = {
     "end-hour": {"type": int, "default": REPORT_END_HOUR, "help": "when a day ends; 24 counts all of it"},
     "threshold": {"type": int, "default": RainRule.threshold, "help": "the chance of rain from which an hour is wet"},
     "dry-factor": {"type": float, "default": RainRule.dry_factor, "help": "the share of bikes left when it is dry"},
-    "source": {"required": True, "help": "a folder into which Parquet files arrive"},
+    "source": {"required": True, "help": "a folder into which Parquet files arrive, such as a live job's readings"},
     "output": {"required": True, "help": "where the result is kept"},
     "job-folder": {"required": True, "help": "for checkpoints and logs; give the same one to resume"},
     "every": {"help": "the time between batches, such as '5 minutes'; default: none"},
+    "max-files": {"type": int, "help": "the most files in one batch, to pace a backlog"},
     "catch-up": {"action": "store_true", "help": "process what has arrived, then stop"},
 }
 

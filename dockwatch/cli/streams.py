@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch import schemas
 from dockwatch.cli.options import Commands, tables
+from dockwatch.operators.snapshots import require_arrival_order
 from dockwatch.sources.locations import open_table, open_topic
 from dockwatch.sources.logs import Log
 from dockwatch.sources.tables import Table
@@ -18,6 +19,7 @@ from dockwatch.streaming.alerts import start_empty_alerts
 from dockwatch.streaming.control import drain, supervise
 from dockwatch.streaming.gbfs import gbfs_streams, start_gbfs_join
 from dockwatch.streaming.live import CATCHING_UP, LiveJob, Triggers
+from dockwatch.streaming.sessions import start_reporting_sessions
 from dockwatch.streaming.weather import start_weather_history
 
 
@@ -30,32 +32,42 @@ def _follow(args: Namespace, queries: list[StreamingQuery], output: Table | Log)
         output.compact()
 
 
-def _run(args: Namespace, start: Callable[..., StreamingQuery], *inputs: DataFrame, output: Table | Log) -> None:
+def _run(
+    args: Namespace, start: Callable[..., StreamingQuery], *inputs: DataFrame | Table, output: Table | Log
+) -> None:
     trigger = None if args.catch_up else args.every
     _follow(args, [start(*inputs, output, args.job_folder, trigger=trigger)], output)
 
 
-def _source(spark: SparkSession, args: Namespace, spec: schemas.TableSpec = schemas.STATION_READINGS) -> DataFrame:
-    return Log(spark, args.source, spec.schema).stream()
+def _source(spark: SparkSession, args: Namespace, spec: schemas.TableSpec) -> DataFrame:
+    return Log(spark, args.source, spec.schema).stream(args.max_files)
+
+
+def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
+    return require_arrival_order(_source(spark, args, schemas.STATION_READINGS))
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_topic(spark, args.topic, args.max_files).stream()
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly and current state tables up to date from the topic."""
     job = LiveJob(*tables(spark, args, "hourly", "state"), args.job_folder, args.watermark, args.console)
     triggers = CATCHING_UP if args.catch_up else Triggers(args.hourly_every, args.state_every)
-    _follow(args, job.start(open_topic(spark, args.topic).stream(), triggers), job.hourly)
+    _follow(args, job.start(_messages(spark, args), triggers), job.hourly)
 
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Log each distinct station report of the topic once."""
     log = Log(spark, args.output, schemas.REPORT)
-    _run(args, monitors.start_distinct_reports, open_topic(spark, args.topic).stream(), output=log)
+    _run(args, monitors.start_distinct_reports, _messages(spark, args), output=log)
 
 
 def _state(spark: SparkSession, args: Namespace) -> None:
     """Keep each station's newest report from arriving readings."""
     state = open_table(spark, args.output, schemas.STATION_STATE)
-    _run(args, monitors.start_latest_status, _source(spark, args), output=state)
+    _run(args, monitors.start_latest_status, _readings(spark, args), output=state)
 
 
 def _final_hours(spark: SparkSession, args: Namespace) -> None:
@@ -63,31 +75,31 @@ def _final_hours(spark: SparkSession, args: Namespace) -> None:
     hourly = open_table(spark, args.output, schemas.CUTOFF_HOURS)
     late = Log(spark, f"{args.job_folder}/late-readings", schemas.STATION_READINGS.schema)
     trigger = None if args.catch_up else args.every
-    _follow(args, monitors.start_final_hours(_source(spark, args), hourly, late, args.job_folder, trigger), hourly)
+    _follow(args, monitors.start_final_hours(_readings(spark, args), hourly, late, args.job_folder, trigger), hourly)
 
 
 def _occupancy(spark: SparkSession, args: Namespace) -> None:
     """Keep each city's sliding one-hour occupancy from arriving readings."""
     windows = open_table(spark, args.output, schemas.CITY_WINDOWS)
-    _run(args, monitors.start_city_occupancy, _source(spark, args), output=windows)
+    _run(args, monitors.start_city_occupancy, _readings(spark, args), output=windows)
 
 
 def _sessions(spark: SparkSession, args: Namespace) -> None:
     """Keep each station's periods online from arriving readings."""
     sessions = open_table(spark, args.output, schemas.REPORTING_SESSIONS)
-    _run(args, monitors.start_reporting_sessions, _source(spark, args), output=sessions)
+    _run(args, start_reporting_sessions, _readings(spark, args), output=sessions)
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
     """Log alerts for stations that stay empty, from arriving readings."""
-    _run(args, start_empty_alerts, _source(spark, args), output=Log(spark, args.output, schemas.ALERT))
+    _run(args, start_empty_alerts, _readings(spark, args), output=Log(spark, args.output, schemas.ALERT))
 
 
 def _predictions(spark: SparkSession, args: Namespace) -> None:
     """Keep the error of the current predictions against arriving readings."""
     (predictions,) = tables(spark, args, "predictions")
     errors = open_table(spark, args.output, schemas.PREDICTION_ERRORS)
-    _run(args, monitors.start_prediction_errors, _source(spark, args), predictions.read(), output=errors)
+    _run(args, monitors.start_prediction_errors, _readings(spark, args), predictions, output=errors)
 
 
 def _gbfs(spark: SparkSession, args: Namespace) -> None:
@@ -106,13 +118,13 @@ def _forecasts(spark: SparkSession, args: Namespace) -> None:
 
 def register(commands: Commands) -> None:
     """Add this module's subcommands."""
-    live = commands.add("live", _live, "topic", "hourly", "state", "job-folder", "catch-up")
+    live = commands.add("live", _live, "topic", "hourly", "state", "job-folder", "max-files", "catch-up")
     live.add_argument("--hourly-every", default=Triggers.hourly, help="default: %(default)s")
     live.add_argument("--state-every", default=Triggers.state, help="default: %(default)s")
     live.add_argument("--watermark", help="close hours this long after their end, such as '2 hours'")
     live.add_argument("--console", action="store_true", help="also print the readings")
 
-    shared = ("output", "job-folder", "every", "catch-up")
+    shared = ("output", "job-folder", "every", "max-files", "catch-up")
     commands.add("watch-reports", _reports, "topic", *shared)
     commands.add("watch-state", _state, "source", *shared)
     commands.add("watch-final-hours", _final_hours, "source", *shared)

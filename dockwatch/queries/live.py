@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch import schemas
-from dockwatch.functions.times import day_bounds, hour_at, hour_number
-from dockwatch.operators.availability import hourly_means
+from dockwatch.functions.times import day_bounds, hour_at, hour_number, hour_start
 from dockwatch.operators.feeds import of_kind
 from dockwatch.operators.prediction import BASELINE_DAYS_BACK, predict
 from dockwatch.operators.snapshots import to_observations
@@ -19,13 +18,14 @@ from dockwatch.queries.intake import ingest_into
 from dockwatch.schemas import STATION
 from dockwatch.sources.dataset import Dataset
 from dockwatch.sources.topics import FolderTopic
-from dockwatch.streaming import aggregates, monitors
+from dockwatch.streaming import monitors
 from dockwatch.streaming.alerts import start_empty_alerts
 from dockwatch.streaming.control import drain
 from dockwatch.streaming.gbfs import gbfs_streams, start_gbfs_join
 from dockwatch.streaming.live import CATCHING_UP, LiveJob
 from dockwatch.streaming.replay import Replay
-from dockwatch.streaming.sinks import stream_append, stream_upsert
+from dockwatch.streaming.sessions import start_reporting_sessions
+from dockwatch.streaming.sinks import stream_append
 from dockwatch.streaming.weather import start_weather_history
 
 
@@ -70,7 +70,7 @@ def feeds_to_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
     topic = FolderTopic(spark, data.new_folder("topic"))
     ingest_into(data, topic)
     hourly = data.new_table(schemas.COUNTED_HOURS)
-    drain([stream_upsert(hourly_means(to_observations(topic.stream())), hourly, data.new_checkpoint())])
+    drain([monitors.start_hourly_means(to_observations(topic.stream()), hourly, data.new_checkpoint())])
     return hourly.read()
 
 
@@ -79,7 +79,7 @@ def messages_to_daily_report(spark: SparkSession, folder: str, run_date: date =
     data = Dataset(spark, folder)
     hourly, daily = data.working_copy(schemas.STATION_HOURS), data.new_table(schemas.COUNTED_DAYS)
     replay = message_replay(data)
-    replay.feed(stream_upsert(hourly_means(to_observations(replay.stream())), hourly, data.new_checkpoint()))
+    replay.feed(monitors.start_hourly_means(to_observations(replay.stream()), hourly, data.new_checkpoint()))
     report_previous_day(hourly, daily, run_date, preview_rows=0)
     return daily.read()
 
@@ -101,15 +101,21 @@ def stream_distinct_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_watermarked(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep hourly means with bounded state. ``closed`` marks the hours that can no longer change."""
+    """Keep hourly means with bounded state, and count each hour's readings that were diverted instead.
+
+    ``closed`` marks the hours that can no longer change.
+    """
     data = Dataset(spark, folder)
-    replay, hourly = message_replay(data), data.new_table(schemas.COUNTED_HOURS)
-    means = aggregates.watermarked_hourly_means(to_observations(replay.stream()))
-    query = stream_upsert(means, hourly, data.new_checkpoint())
+    hourly, diverted = data.new_table(schemas.COUNTED_HOURS), data.new_log(schemas.DIVERTED_OBSERVATION)
+    replay, keys, reasons = message_replay(data), list(hourly.spec.keys), ["too_early", "too_late"]
+    query = monitors.start_watermarked_hours(to_observations(replay.stream()), hourly, diverted, data.new_checkpoint())
     replay.feed(query)
+    uncounted = diverted.read().where(F.col("reason").isin(reasons))
+    uncounted = uncounted.withColumn("updated_at", hour_start("last_reported"))
+    hours = hourly.read().join(uncounted.groupBy(keys).pivot("reason", reasons).count(), keys, "full")
     watermark = query.lastProgress.eventTime.get("watermark") if query.lastProgress else None
     closed = hour_at(hour_number("updated_at") + 1) <= F.lit(watermark).cast("timestamp")
-    return hourly.read().withColumn("closed", closed)
+    return hours.fillna(0, ["readings", *reasons]).withColumn("closed", closed)
 
 
 def stream_latest_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +147,7 @@ def stream_reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Track each station's periods online, separated by silences of more than half an hour."""
     data = Dataset(spark, folder)
     replay, sessions = reading_replay(data), data.new_table(schemas.REPORTING_SESSIONS)
-    replay.feed(monitors.start_reporting_sessions(replay.stream(), sessions, data.new_checkpoint()))
+    replay.feed(start_reporting_sessions(replay.stream(), sessions, data.new_checkpoint()))
     return sessions.read()
 
 
@@ -167,7 +173,7 @@ def stream_prediction_error(spark: SparkSession, folder: str, run_date: date = d
     """Monitor how far incoming readings are from the published predictions."""
     data = Dataset(spark, folder)
     last_week = data.table(schemas.STATION_HOURS).read(*day_bounds(run_date, BASELINE_DAYS_BACK))
-    predictions = predict(last_week, data.read(schemas.WEATHER))
+    predictions = data.new_table(schemas.PREDICTIONS, predict(last_week, data.read(schemas.WEATHER)))
     replay, errors = reading_replay(data), data.new_table(schemas.PREDICTION_ERRORS)
     replay.feed(monitors.start_prediction_errors(replay.stream(), predictions, errors, data.new_checkpoint()))
     return errors.read()

@@ -14,6 +14,7 @@ from dockwatch.queries.live import message_replay, reading_replay
 from dockwatch.sources.dataset import Dataset
 from dockwatch.streaming.control import drain
 from dockwatch.streaming.live import CATCHING_UP, LiveJob
+from dockwatch.streaming.monitors import start_hourly_means
 from dockwatch.streaming.replay import Replay
 from dockwatch.streaming.sinks import stream_append, stream_replace, stream_upsert
 
@@ -31,7 +32,7 @@ def streamed_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the hourly means of the message stream in an empty hourly table."""
     data = Dataset(spark, folder)
     replay, hourly = message_replay(data), data.new_table(schemas.COUNTED_HOURS)
-    replay.feed(stream_upsert(hourly_means(to_observations(replay.stream())), hourly, data.new_checkpoint()))
+    replay.feed(start_hourly_means(to_observations(replay.stream()), hourly, data.new_checkpoint()))
     return hourly.read()
 
 
@@ -65,7 +66,7 @@ def hours_from_reversed_log(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     replay = Replay.in_order(data.read(schemas.STATION_READINGS), "seq", reverse=True)
     hourly = data.new_table(schemas.COUNTED_HOURS)
-    replay.feed(stream_upsert(hourly_means(replay.stream()), hourly, data.new_checkpoint()))
+    replay.feed(start_hourly_means(replay.stream(), hourly, data.new_checkpoint()))
     return hourly.read()
 
 

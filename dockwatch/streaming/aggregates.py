@@ -1,29 +1,47 @@
-"""Aggregates for live monitoring. Each gives the same result on a batch as on a stream.
+"""Aggregates for live monitoring.
 
-Unless it says otherwise, an aggregate keeps its state for good, so that a reading of any age
-still counts. A watermark bounds the state but drops the readings that arrive behind it.
+Those given as :class:`~dockwatch.streaming.totals.Totals` count a reading of any age. A watermark
+keeps the state in Spark instead, and bounds it by leaving out the readings that arrive behind it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.times import HOUR, hour_start, seconds_between
 from dockwatch.operators.availability import hourly_means, per_station_window, timed_readings
 from dockwatch.schemas import STATION
+from dockwatch.streaming.totals import Totals
+
+_MEANS = {name: (f"{name}_sum", f"{name}_count") for name in ("bikes", "capacity")}
+
+
+def _sums_for_means(counted: Column) -> list[Column]:
+    values = {name: F.when(counted, F.col(name)) for name in _MEANS}
+    return [total(values[name]).alias(part) for name in _MEANS for total, part in zip((F.sum, F.count), _MEANS[name])]
+
+
+def hourly_totals() -> Totals:
+    """:func:`~dockwatch.operators.availability.hourly_means`, for a stream."""
+    sums = [F.count("*").alias("readings"), *_sums_for_means(F.lit(True))]
+    return Totals(lambda readings: per_station_window(readings, *sums), _MEANS)
+
+
+def is_too_early(max_lead_seconds: int = 2 * HOUR) -> Column:
+    """Whether a report is dated over ``max_lead_seconds`` after the message that carried it."""
+    return (seconds_between("published_at", "last_reported") > max_lead_seconds).eqNullSafe(True)
 
 
-def watermarked_hourly_means(
-    observations: DataFrame, delay: str = "2 hours", max_lead_seconds: int = 2 * HOUR
-) -> DataFrame:
+def watermarked_hourly_means(observations: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Hourly means whose state is dropped once event time is ``delay`` past the hour's end.
 
     Event time is the newest report of any station, so one clock set to next year would close
-    every open hour. Reports dated over ``max_lead_seconds`` after their message are left out.
+    every open hour. A report that :func:`is_too_early` is therefore left out, like a late one.
     """
-    plausible = observations.where(seconds_between("published_at", "last_reported") <= max_lead_seconds)
-    return hourly_means(timed_readings(plausible).withWatermark("last_reported", delay))
+    return hourly_means(timed_readings(observations.where(~is_too_early())).withWatermark("last_reported", delay))
 
 
 def is_late(grace_seconds: int = HOUR) -> Column:
@@ -31,18 +49,14 @@ def is_late(grace_seconds: int = HOUR) -> Column:
     return seconds_between(hour_start("last_reported"), "polled_at") >= HOUR + grace_seconds
 
 
-def on_time_hourly_means(readings: DataFrame, grace_seconds: int = HOUR) -> DataFrame:
+def on_time_hourly_means(grace_seconds: int = HOUR) -> Totals:
     """Hourly means that are final ``grace_seconds`` after their hour, with the late readings counted.
 
     Unlike a watermark's, this cutoff is a fact of each reading, so a replay gives the same table.
     """
     late = is_late(grace_seconds)
-    return per_station_window(
-        readings,
-        F.count_if(~late).alias("on_time"),
-        F.count_if(late).alias("late"),
-        *(F.avg(F.when(~late, F.col(name))).alias(name) for name in ("bikes", "capacity")),
-    )
+    sums = [F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"), *_sums_for_means(~late)]
+    return Totals(lambda readings: per_station_window(readings, *sums), _MEANS)
 
 
 def first_sightings(observations: DataFrame, remember: str | None = None) -> DataFrame:
@@ -54,37 +68,32 @@ def first_sightings(observations: DataFrame, remember: str | None = None) -> Dat
     return readings.withWatermark("published_at", remember).dropDuplicatesWithinWatermark(report).select(report)
 
 
-def sliding_city_occupancy(readings: DataFrame, width: str = "1 hour", step: str = "10 minutes") -> DataFrame:
+def sliding_city_occupancy(width: str = "1 hour", step: str = "10 minutes") -> Totals:
     """Each city's summed bikes over summed capacity, in overlapping windows of report time."""
-    usable = readings.where(F.col("city").isNotNull() & (F.col("bikes") >= 0) & (F.col("capacity") > 0))
-    windows = usable.groupBy("city", F.window("last_reported", width, step)).agg(
-        F.count("*").alias("readings"),
-        F.count_if(F.col("bikes") == 0).alias("empty_readings"),
-        (F.sum("bikes") / F.sum("capacity")).alias("occupancy_rate"),
-    )
-    return windows.withColumn("window_start", F.col("window.start")).drop("window")
-
-
-def reporting_sessions(readings: DataFrame, max_silence: str = "30 minutes") -> DataFrame:
-    """Each station's periods without a longer silence. A late report can join two of them into one."""
-    sessions = timed_readings(readings).groupBy(*STATION, F.session_window("last_reported", max_silence))
-    return sessions.agg(
-        F.min("last_reported").alias("started_at"),
-        F.max("last_reported").alias("ended_at"),
-        F.count("*").alias("readings"),
-    ).drop("session_window")
-
-
-def prediction_errors(readings: DataFrame, predictions: DataFrame) -> DataFrame:
-    """How far readings are from the prediction for their station and hour, per city and hour."""
-    counted = readings.where(F.col("bikes").isNotNull()).withColumn("forecast_at", hour_start("last_reported"))
-    return (
-        counted.join(predictions.where(F.col("prediction").isNotNull()), [*STATION, "forecast_at"])
-        .groupBy("city", "forecast_at")
-        .agg(
+
+    def sums(readings: DataFrame) -> DataFrame:
+        usable = readings.where(F.col("city").isNotNull() & (F.col("bikes") >= 0) & (F.col("capacity") > 0))
+        windows = usable.groupBy("city", F.window("last_reported", width, step)).agg(
             F.count("*").alias("readings"),
-            F.avg("bikes").alias("avg_bikes"),
-            F.avg("prediction").alias("avg_prediction"),
-            F.avg(F.abs(F.col("bikes") - F.col("prediction"))).alias("mae"),
+            F.count_if(F.col("bikes") == 0).alias("empty_readings"),
+            *(F.sum(name).alias(name) for name in ("bikes", "capacity")),
         )
-    )
+        return windows.withColumn("window_start", F.col("window.start")).drop("window")
+
+    return Totals(sums, {"occupancy_rate": ("bikes", "capacity")})
+
+
+def prediction_errors(current_predictions: Callable[[], DataFrame]) -> Totals:
+    """How far readings are from the prediction that stood when they arrived, per city and hour."""
+
+    def sums(readings: DataFrame) -> DataFrame:
+        counted = readings.where(F.col("bikes").isNotNull()).withColumn("forecast_at", hour_start("last_reported"))
+        return (
+            counted.join(current_predictions().where(F.col("prediction").isNotNull()), [*STATION, "forecast_at"])
+            .withColumn("error", F.abs(F.col("bikes") - F.col("prediction")))
+            .groupBy("city", "forecast_at")
+            .agg(F.count("*").alias("readings"), *(F.sum(name).alias(name) for name in summed.values()))
+        )
+
+    summed = {"avg_bikes": "bikes", "avg_prediction": "prediction", "mae": "error"}
+    return Totals(sums, {mean: (name, "readings") for mean, name in summed.items()})

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql.streaming import StreamingQuery
 
+logger = logging.getLogger(__name__)
+
 
 @contextmanager
 def stopping(queries: Sequence[StreamingQuery]) -> Iterator[None]:
@@ -29,8 +32,21 @@ def drain(queries: Sequence[StreamingQuery]) -> None:
         catch_up(queries)
 
 
+def position_of(query: StreamingQuery) -> str | None:
+    """A query's last batch: when it began, its rows, and each source's consumed and newest position."""
+    progress = query.lastProgress
+    if progress is None:
+        return None
+    sources = "; ".join(f"consumed {source.endOffset} of {source.latestOffset}" for source in progress.sources)
+    return f"batch {progress.batchId} at {progress.timestamp} read {progress.numInputRows} rows: {sources}"
+
+
 def supervise(queries: Sequence[StreamingQuery], poll_seconds: int = 1) -> None:
-    """Run until any query ends, then stop the others. A failure is raised, never left unnoticed."""
+    """Log each query's progress until any query ends, then stop the others. A failure is raised."""
+    logged = {}
     with stopping(queries):
         while not any(query.awaitTermination(poll_seconds) for query in queries):
-            continue
+            for query in queries:
+                if (position := position_of(query)) != logged.get(query.id):
+                    logged[query.id] = position
+                    logger.info("Query %s: %s", query.id, position)

@@ -6,9 +6,13 @@ rows lets a batch be processed with ordinary windows in the JVM, where a hot key
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwatch import files
+
 
 class Handover:
     """Two alternating folders beside a query's checkpoint.
@@ -34,3 +38,19 @@ class Handover:
 
     def _slot(self, batch_id: int) -> str:
         return f"{self._folder}/{batch_id % 2}"
+
+
+def decided_once(
+    batch: DataFrame, batch_id: int, checkpoint: str, decide: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``decide`` made of a batch at its first attempt.
+
+    A change that was computed from a table can then be applied to that table again after a failure.
+    """
+    spark, folder = batch.sparkSession, f"{checkpoint.rstrip('/')}/decided"
+    if not files.exists(spark, f"{folder}/_BATCH_{batch_id}"):
+        decided = decide(batch)
+        decided.write.mode("overwrite").parquet(folder)
+        files.make_marker(spark, f"{folder}/_BATCH_{batch_id}")
+        return spark.read.schema(decided.schema).parquet(folder)
+    return spark.read.parquet(folder)

@@ -8,15 +8,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from dockwatch.functions.measures import has_station
-from dockwatch.operators.availability import hourly_means, latest_status
-from dockwatch.operators.snapshots import ARRIVAL, to_observations
-from dockwatch.schemas import OBSERVATION
+from dockwatch.operators.availability import latest_status
+from dockwatch.operators.snapshots import ARRIVAL, to_observations, with_arrival_order
+from dockwatch.schemas import DIVERTED_OBSERVATION, OBSERVATION, ORDERED_OBSERVATION
 from dockwatch.sources.logs import Log
 from dockwatch.sources.tables import Table
-from dockwatch.streaming.aggregates import watermarked_hourly_means
-from dockwatch.streaming.sinks import stream_append, stream_preview, stream_replace, stream_upsert
+from dockwatch.streaming.monitors import start_hourly_means, start_watermarked_hours
+from dockwatch.streaming.sinks import stream_append, stream_preview, stream_replace
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,11 @@ class LiveJob:
     JSON is the costly part, so one query decodes the messages into a log of readings, and the
     other queries follow that log. ``folder`` holds the log (``readings``), the readings that name
     no station (``quarantine``) and the checkpoints. Starting again on the same folder resumes
-    without losing or recounting a reading.
+    without losing or recounting a reading. The log also has the columns of ``STATION_READINGS``,
+    so the monitors and the repair jobs can read it.
 
-    Without a ``watermark``, a reading of any age revises its hour, and state grows with history.
+    Without a ``watermark``, a reading of any age revises its hour. With one, the readings that no
+    hour counts go to the log ``diverted``.
     """
 
     hourly: Table
@@ -48,9 +51,9 @@ class LiveJob:
     watermark: str | None = None
     console: bool = False
 
-    def log(self, name: str) -> Log:
-        """The job's ``readings`` or ``quarantine`` log."""
-        return Log(self.hourly.spark, f"{self.folder}/{name}", OBSERVATION)
+    def log(self, name: str, schema: StructType = OBSERVATION) -> Log:
+        """The job's ``readings``, ``quarantine`` or ``diverted`` log."""
+        return Log(self.hourly.spark, f"{self.folder}/{name}", schema)
 
     def start(self, messages: DataFrame, triggers: Triggers = Triggers()) -> list[StreamingQuery]:
         """Start all queries, or none. The decoding query comes first in the result."""
@@ -64,10 +67,14 @@ class LiveJob:
 
     def _start_each(self, messages: DataFrame, triggers: Triggers) -> Iterator[StreamingQuery]:
         checkpoints = f"{self.folder}/checkpoints"
-        yield stream_append(to_observations(messages), self.log("readings"), f"{checkpoints}/readings")
+        decoded = with_arrival_order(to_observations(messages))
+        yield stream_append(decoded, self.log("readings", ORDERED_OBSERVATION), f"{checkpoints}/readings")
         readings = self.log("readings").stream()
-        means = watermarked_hourly_means(readings, self.watermark) if self.watermark else hourly_means(readings)
-        yield stream_upsert(means, self.hourly, f"{checkpoints}/hourly", triggers.hourly)
+        if self.watermark:
+            outputs = self.hourly, self.log("diverted", DIVERTED_OBSERVATION)
+            yield start_watermarked_hours(readings, *outputs, f"{checkpoints}/hourly", triggers.hourly, self.watermark)
+        else:
+            yield start_hourly_means(readings, self.hourly, f"{checkpoints}/totals", triggers.hourly)
         yield stream_replace(latest_status(readings, ARRIVAL), self.state, f"{checkpoints}/state", triggers.state)
         yield stream_append(readings.where(~has_station()), self.log("quarantine"), f"{checkpoints}/quarantine")
         if self.console:

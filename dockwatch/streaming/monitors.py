@@ -3,15 +3,61 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockwatch.functions.measures import has_station
+from dockwatch.functions.times import hour_start
 from dockwatch.operators.availability import latest_status, timed_readings
 from dockwatch.operators.snapshots import to_observations
+from dockwatch.schemas import STATION
 from dockwatch.scratch import materialize
 from dockwatch.sources.logs import Log
 from dockwatch.sources.tables import Table
 from dockwatch.streaming import aggregates
-from dockwatch.streaming.sinks import stream_append, stream_replace, stream_upsert
+from dockwatch.streaming.sinks import for_each_batch, stream_append, stream_upsert
+from dockwatch.streaming.totals import stream_totals
+
+
+def start_hourly_means(
+    readings: DataFrame, hourly: Table, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Keep the hourly means. A reading of any age revises its hour."""
+    return stream_totals(readings, aggregates.hourly_totals(), hourly, checkpoint, trigger)
+
+
+def start_watermarked_hours(
+    observations: DataFrame,
+    hourly: Table,
+    diverted: Log,
+    checkpoint: str,
+    trigger: str | None = None,
+    delay: str = "2 hours",
+) -> StreamingQuery:
+    """Keep hourly means that close ``delay`` after their end, and log every uncounted reading with its ``reason``.
+
+    The readings travel beside the aggregate. Spark emits every hour that a batch changed, so a reading
+    whose hour isn't among them was behind the watermark.
+    """
+    means = aggregates.watermarked_hourly_means(observations, delay).select(F.struct("*").alias("mean"))
+    both = means.unionByName(observations.select(F.struct("*").alias("reading")), allowMissingColumns=True)
+    reason = (
+        F.when(~has_station(), "no_station")
+        .when(F.col("last_reported").isNull(), "no_time")
+        .when(aggregates.is_too_early(), "too_early")
+        .when(F.col("readings").isNull(), "too_late")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch, hour = materialize(batch), [*STATION, "updated_at"]
+        changed, arrived = (batch.dropna(subset=side).select(f"{side}.*") for side in ("mean", "reading"))
+        hourly.upsert_increment(changed)
+        arrived = arrived.withColumn("updated_at", hour_start("last_reported"))
+        judged = arrived.join(changed.select(*hour, "readings"), hour, "left")
+        diverted.write_batch(judged.withColumn("reason", reason).dropna(subset="reason"), batch_id)
+
+    hourly.prepare()
+    return for_each_batch(both, handle, checkpoint, trigger, "update")
 
 
 def start_distinct_reports(
@@ -33,7 +79,7 @@ def start_final_hours(
 ) -> list[StreamingQuery]:
     """Keep the hourly means of the readings that came on time, and log the others whole."""
     return [
-        stream_upsert(aggregates.on_time_hourly_means(readings), hourly, f"{checkpoint}/hourly", trigger),
+        stream_totals(readings, aggregates.on_time_hourly_means(), hourly, f"{checkpoint}/hourly", trigger),
         stream_append(timed_readings(readings).where(aggregates.is_late()), late, f"{checkpoint}/late", trigger),
     ]
 
@@ -42,19 +88,11 @@ def start_city_occupancy(
     readings: DataFrame, windows: Table, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Keep each city's sliding occupancy windows."""
-    return stream_upsert(aggregates.sliding_city_occupancy(readings), windows, checkpoint, trigger)
-
-
-def start_reporting_sessions(
-    readings: DataFrame, sessions: Table, checkpoint: str, trigger: str | None = None
-) -> StreamingQuery:
-    """Keep the session table. It is replaced rather than upserted, since a late report can absorb a session."""
-    return stream_replace(aggregates.reporting_sessions(readings), sessions, checkpoint, trigger)
+    return stream_totals(readings, aggregates.sliding_city_occupancy(), windows, checkpoint, trigger)
 
 
 def start_prediction_errors(
-    readings: DataFrame, predictions: DataFrame, errors: Table, checkpoint: str, trigger: str | None = None
+    readings: DataFrame, predictions: Table, errors: Table, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
-    """Keep the errors of the predictions as they are now. A copy is used, since their table gets replaced."""
-    monitor = aggregates.prediction_errors(readings, materialize(predictions, "predictions"))
-    return stream_upsert(monitor, errors, checkpoint, trigger)
+    """Keep the errors of the predictions. Their table is read anew for each batch, since it gets replaced."""
+    return stream_totals(readings, aggregates.prediction_errors(predictions.read), errors, checkpoint, trigger)

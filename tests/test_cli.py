@@ -1,13 +1,15 @@
 """The jobs chained through the command line, as a scheduler would run them."""
 
+import json
 import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from dockwatch import schemas
 from dockwatch.cli import main
 from dockwatch.sources.parquet import ParquetTable
-from tests.support.rows import assert_matches_sql, assert_rows, run_sql, tuples
+from tests.support.rows import assert_matches_sql, assert_rows, at, frame, run_sql, tuples
 
 
 @pytest.fixture
@@ -36,6 +38,23 @@ def test_from_feed_responses_to_the_daily_table_and_the_archive(run, stored, awk
     assert_rows(stored("archive", schemas.STATION_HOURS), [row for row in hours if row[2].year < 2024])
 
 
+def test_from_feed_responses_through_the_live_log_to_an_alert(spark, run, stored, tmp_path):
+    polls = [("10:00", 0), ("10:29", 0), ("10:30", 0), ("10:40", 2), ("10:50", 3)]
+    pages = [json.dumps({"total_count": 1, "results": [{"id": "7", "av": bikes}]}) for _, bikes in polls]
+    responses = [(poll, poll, "a", "page", 0, at(polls[poll][0]), page) for poll, page in enumerate(pages)]
+    frame(spark, schemas.FEED_RESPONSES, responses).write.parquet(f"{tmp_path}/responses")
+    registry = [("a", "https://a.example/records", "id")]
+    frame(spark, schemas.FEED_REGISTRY, registry).write.parquet(f"{tmp_path}/registry")
+    run("ingest --responses +responses --registry +registry --topic +topic --quarantine +rejects")
+    run("live --topic +topic --hourly +hourly --state +state --job-folder +live --catch-up")
+    run("watch-alerts --source +live/readings --output +alerts --job-folder +alerting --catch-up")
+    alerts = tuples(spark.read.parquet(f"{tmp_path}/alerts"), "station_id", "polled_at", "alert")
+    assert alerts == [("7", at("10:30"), "raised"), ("7", at("10:50"), "cleared")]
+
+    run("merge-state --readings +live/readings --state +merged")
+    assert_rows(stored("merged", schemas.STATION_STATE), [("a", "7", None, 3, None)])
+
+
 def test_the_weather_commands(run, stored, awkward):
     refresh = "--responses @forecast_responses --codes @city_codes --weather +weather --quarantine +rejects"
     run(f"refresh-weather {refresh}")
@@ -93,6 +112,11 @@ def test_a_stream_that_has_caught_up_leaves_plain_parquet(
     assert_rows(spark.read.parquet(f"{tmp_path}/output").select(rows.column_names), tuples(rows))
 
 
+def test_a_source_without_arrival_order_is_refused(watch):
+    with pytest.raises(StreamingQueryException, match="lacks seq"):
+        watch("watch-alerts --source", "station_state")
+
+
 def test_every_late_reading_is_in_the_side_log(spark, watch, stored, tmp_path):
     watch("watch-final-hours --source", "station_readings")
     counted = sum(late for (late,) in tuples(stored("output", schemas.CUTOFF_HOURS), "late"))

@@ -1,6 +1,7 @@
 """Streams across batch cuts, late rows, crashes and restarts."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,14 +13,15 @@ from dockwatch.operators.snapshots import to_observations
 from dockwatch.queries import live
 from dockwatch.session import CLUSTER_SETTINGS
 from dockwatch.sources.dataset import Dataset
-from dockwatch.streaming import aggregates
+from dockwatch.streaming import aggregates, monitors
 from dockwatch.streaming.alerts import start_empty_alerts
-from dockwatch.streaming.control import drain, supervise
+from dockwatch.streaming.control import catch_up, drain, position_of, supervise
 from dockwatch.streaming.gbfs import gbfs_streams, start_gbfs_join
 from dockwatch.streaming.handover import Handover
 from dockwatch.streaming.live import CATCHING_UP, LiveJob
 from dockwatch.streaming.replay import Replay
-from dockwatch.streaming.sinks import stream_append, stream_replace, stream_upsert
+from dockwatch.streaming.sessions import start_reporting_sessions
+from dockwatch.streaming.sinks import stream_append
 from dockwatch.streaming.weather import merge_forecasts
 from tests.support.failures import crash_after
 from tests.support.rows import assert_matches_sql, assert_rows, at, frame, run_sql, tuples
@@ -80,38 +82,84 @@ def test_alerts_are_logged_once_although_a_batch_is_retried(data, monkeypatch):
     assert_matches_sql(alerts.read(), data.folder, "stream_empty_station_alerts")
 
 
-@pytest.mark.parametrize("state_store", [{}, CLUSTER_SETTINGS], ids=["heap", "rocksdb"])
-def test_a_late_report_joins_two_sessions_into_one(spark, data, settings, state_store):
-    settings(state_store)
-    clocks = ["10:00:00", "11:00:00", "11:30:01", "10:30:00"]
-    rows = [(seq, "a", "1", 1, 9, at(clock), at("12:00")) for seq, clock in enumerate(clocks)]
-    replay, sessions = one_per_batch(spark, schemas.STATION_READINGS, rows), data.new_table(schemas.REPORTING_SESSIONS)
-    replay.feed(stream_replace(aggregates.reporting_sessions(replay.stream()), sessions, data.new_checkpoint()))
-    assert_rows(sessions.read(), [("a", "1", at("10:00"), at("11:00"), 3), ("a", "1", at(clocks[2]), at(clocks[2]), 1)])
+def test_a_late_report_joins_two_sessions_into_one_although_its_batch_is_retried(spark, data, monkeypatch):
+    times = [at("10:00", 3), at("23:40", 14), at("00:40"), at("01:10:01"), at("00:10")]
+    rows = [(seq, "a", "1", 1, 9, time, at("12:00")) for seq, time in enumerate(times)]
+    log = frame(spark, schemas.STATION_READINGS, rows)
+    replay = Replay(log, F.greatest(F.col("seq") - 2, F.lit(0)), 3)
+    sessions, checkpoint = data.new_table(schemas.REPORTING_SESSIONS), data.new_checkpoint()
+    replay.release()
+    drain([start_reporting_sessions(replay.stream(), sessions, checkpoint)])
+    (untouched,) = Path(sessions.path).glob("day=2024-01-03/*.parquet")
+
+    crash_after(monkeypatch, sessions, "supersede", call=2)
+    with pytest.raises(StreamingQueryException):
+        replay.feed(start_reporting_sessions(replay.stream(), sessions, checkpoint))
+    drain([start_reporting_sessions(replay.stream(), sessions, checkpoint)])
+    periods = [(times[0], times[0], 1), (times[1], times[2], 3), (times[3], times[3], 1)]
+    assert tuples(sessions.read(), "started_at", "ended_at", "readings") == periods
+    assert untouched.exists()
+
+
+def test_hourly_means_keep_no_state_in_spark_and_write_only_the_touched_hours(spark, data):
+    reports = [("10:05", 2), ("11:05", 9), ("10:55", 5)]
+    rows = [(seq, "a", "1", bikes, None, at(clock), at("12:00")) for seq, (clock, bikes) in enumerate(reports)]
+    replay, hourly = one_per_batch(spark, schemas.STATION_READINGS, rows), data.new_table(schemas.COUNTED_HOURS)
+    query = monitors.start_hourly_means(replay.stream(), hourly, data.new_checkpoint())
+    replay.feed(query)
+    assert_rows(hourly.read(), [("a", "1", at("10:00"), 2, 3.5, None), ("a", "1", at("11:00"), 1, 9.0, None)])
+    assert tuples(spark.read.parquet(f"{hourly.path}/_changes/version=3"), "updated_at") == [(at("10:00"),)]
+    assert not query.lastProgress.stateOperators and "consumed" in position_of(query)
 
 
-def test_a_watermark_closes_old_hours_and_is_not_fooled_by_a_fast_clock(spark, data):
+def test_the_prediction_monitor_picks_up_a_replaced_table(spark, data, table):
+    predictions = table(schemas.PREDICTIONS, [("a", "1", at("10:00"), 5, 4.0)])
+    rows = [(seq, "a", "1", 3, 9, at(clock), at(clock)) for seq, clock in enumerate(["10:30", "22:30"])]
+    replay, errors = one_per_batch(spark, schemas.STATION_READINGS, rows), data.new_table(schemas.PREDICTION_ERRORS)
+    query = monitors.start_prediction_errors(replay.stream(), predictions, errors, data.new_checkpoint())
+    replay.release()
+    catch_up([query])
+    predictions.replace(frame(spark, schemas.PREDICTIONS, [("a", "1", at("22:00"), 5, 8.0)]))
+    replay.feed(query)
+    assert tuples(errors.read(), "forecast_at", "mae") == [(at("10:00"), 1.0), (at("22:00"), 5.0)]
+
+
+@pytest.mark.parametrize("state_store", [{}, CLUSTER_SETTINGS], ids=["heap", "rocksdb"])
+def test_a_watermark_closes_old_hours_and_is_not_fooled_by_a_fast_clock(spark, data, settings, state_store):
+    settings(state_store)
     messages = [
         message(0, at("10:10"), (at("10:05"), 2), (at("10:05", 30), 99)),
         message(1, at("13:10"), (at("10:50"), 4), (at("13:05"), 1)),
         message(2, at("13:20"), (at("10:55"), 99), (at("11:55"), 7)),
     ]
     replay, hourly = one_per_batch(spark, schemas.SNAPSHOT_MESSAGES, messages), data.new_table(schemas.STATION_HOURS)
-    means = aggregates.watermarked_hourly_means(to_observations(replay.stream()))
-    query = stream_upsert(means, hourly, data.new_checkpoint())
+    diverted = data.new_log(schemas.DIVERTED_OBSERVATION)
+    query = monitors.start_watermarked_hours(to_observations(replay.stream()), hourly, diverted, data.new_checkpoint())
     replay.feed(query)
     assert tuples(hourly.read(), "updated_at", "bikes") == [(at("10:00"), 3.0), (at("11:00"), 7.0), (at("13:00"), 1.0)]
+    assert tuples(diverted.read(), "message_id", "pos", "reason") == [(0, 1, "too_early"), (2, 0, "too_late")]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_watermarked_hours_are_exact_while_open_and_never_overcounted(spark, sample):
-    exact = {row[:3]: row for row in tuples(run_sql(sample, "streamed_hours"))}
-    rows = tuples(live.stream_hourly_watermarked(spark, sample))
-    still_open = [row[:-1] for row in rows if not row[-1]]
-    assert 0 < len(still_open) < len(rows)
-    assert_rows(still_open, [exact[row[:3]] for row in still_open])
-    assert all(row[3] <= exact[row[:3]][3] for row in rows)
-    assert sum(row[3] for row in rows) > 0.85 * sum(row[3] for row in exact.values())
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_watermarked_hours_account_for_every_reading(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    exact = {row[:3]: row for row in tuples(run_sql(folder, "streamed_hours"))}
+    rows = tuples(live.stream_hourly_watermarked(spark, folder))
+    assert {row[:3]: row[3] + row[6] + row[7] for row in rows} == {key: row[3] for key, row in exact.items()}
+    complete = [row[:6] for row in rows if row[6:8] == (0, 0)]
+    assert_rows(complete, [exact[row[:3]] for row in complete])
+    assert {closed for *_, closed in rows} == {True, False} and all(closed for *_, late, closed in rows if late)
+
+
+def test_counted_and_diverted_readings_add_up_to_the_input_of_the_live_job(data, tmp_path):
+    tables = data.new_table(schemas.COUNTED_HOURS), data.new_table(schemas.STATION_STATE)
+    job, replay = LiveJob(*tables, str(tmp_path), watermark="10 minutes"), live.message_replay(data)
+    replay.feed(*job.start(replay.stream(), CATCHING_UP))
+    counted = sum(readings for (readings,) in tuples(job.hourly.read(), "readings"))
+    reasons = [reason for (reason,) in tuples(job.log("diverted", schemas.DIVERTED_OBSERVATION).read(), "reason")]
+    assert counted + len(reasons) == run_sql(data.folder, "message_readings").num_rows
+    assert counted and {"no_station", "no_time", "too_late"} <= set(reasons)
 
 
 def test_repeats_are_also_dropped_with_bounded_memory(spark, data):
