@@ -20,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -114,13 +114,20 @@ class ChatFormat:
 def format_conversations(turns: DataFrame, chat_format: ChatFormat, part_turns: int = 128) -> DataFrame:
     """One row of ``token_ids`` and ``loss_mask`` per ``conv_id`` and ``part``, from rows of turn, role and text.
 
-    A part holds the turns numbered from ``part * part_turns`` on, so that no task has to hold an
-    endless conversation. Its parts in order are the whole sequence; most conversations have one.
+    A part has at most ``part_turns`` turns, so an endless conversation is spread over many tasks and
+    rows. Its parts, in the order of that column, are the whole sequence; most conversations have one.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", role, text)))
-    parts = turns.groupBy("conv_id", part).agg(in_order.alias("turns"))
+    section = F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("section")
+    entries = turns.select("conv_id", section, F.struct("turn", role, text).alias("entry"))
+    # A section needs more than one piece only where turn numbers repeat.
+    place = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy("entry"))
+    parts = (
+        entries.withColumn("piece", F.floor((place - 1) / part_turns))
+        .groupBy("conv_id", "section", "piece")
+        .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+        .select("conv_id", F.struct("section", "piece").alias("part"), "turns")
+    )
     fields = "token_ids array<int>, loss_mask array<boolean>"
     return derive(parts, "turns", fields, chat_format.assemble, keep_source=False, piece_bytes=4 << 20)
 

@@ -49,7 +49,7 @@ def test_segments_are_encoded_apart_and_only_answers_are_masked(spark, codec, le
     rows = frame(spark, CONVERSATIONS, [(1, number, *turn) for number, turn in enumerate(turns)][::-1])
     chat_format = chat.ChatFormat(codec, chat.ChatTemplate(learn_to_stop=learn_to_stop))
     formatted = chat.format_conversations(rows, chat_format)
-    assert tuples(formatted) == [(1, 0, ids, mask)]
+    assert tuples(formatted.drop("part")) == [(1, ids, mask)]
     spelled = "<turn>user<say>Say <\\/turn></turn><turn>assistant<say> No.\n</turn><turn>assistant<say></turn>"
     assert tuples(chat.read_back(formatted, chat_format), "formatted", "learnt_text") == [(spelled, " No.\n")]
 
@@ -64,6 +64,14 @@ def test_odd_hostile_and_endless_conversations_read_back_exactly(spark):
     assert_rows(digests.drop("formatted_chars"), expected_digests(rows))
 
 
+def test_no_part_is_unbounded_even_if_all_turns_tie(spark, codec):
+    chat_format, texts = chat.ChatFormat(codec), [f"{number:02}" for number in range(25)]
+    rows = frame(spark, CONVERSATIONS, [(None, 0, "assistant", text) for text in reversed(texts)])
+    parts = chat.read_back(chat.format_conversations(rows, chat_format, part_turns=10), chat_format)
+    expected = ["".join(texts[first : first + 10]) for first in (0, 10, 20)]
+    assert [row.learnt_text for row in parts.orderBy("part").collect()] == expected
+
+
 def test_the_sample_reads_back_exactly(spark, sample):
     digests = queries.chat_digests_of(spark.read.parquet(f"{sample}/conversations.parquet"))
     rows = stored(sample, "conversations", *CONVERSATIONS.columns)
