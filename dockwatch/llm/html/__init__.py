@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.llm.batches import derive, texts_of
+from dockwatch.llm.html.features import Forest
 from dockwatch.llm.html.layouts import composed_page
-from dockwatch.llm.html.model import ContentModel, Forest
+from dockwatch.llm.html.model import ContentModel
 from dockwatch.llm.html.tree import parse_page
 
 __all__ = ["ContentModel", "extract_main_text", "fit_content_model", "label_by_markup"]

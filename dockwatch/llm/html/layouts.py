@@ -17,9 +17,12 @@ class _Composer:
     def __init__(self, seed: int) -> None:
         self._random, self._count = random.Random(seed), 0
         self._style = self._random.choice(["semantic", "semantic", "named", "named", "bare"])
+        self._has_headline, self._paragraph = self._chance(0.85), "p" if self._chance(0.8) else "div"
         self.blocks = []
 
     def page(self) -> str:
+        if self._chance(0.1):
+            return self._random.choice([self._article, self._plain_text, self._paragraphs, self._paragraphs])()
         above = self._some(0.7, self._masthead, self._menu) + self._some(0.4, self._notice, self._advert)
         columns = [self._article() + self._some(0.4, self._comments, self._form), self._some(0.6, self._sidebar)]
         self._random.shuffle(columns)
@@ -76,11 +79,11 @@ class _Composer:
         teasers = self._several(0, 2, lambda: f"<p>{self._words(6, 25, 0.8)}</p>")
         return self._box("aside", f"<h3>{self._words(1, 3)}</h3>{self._links(8)}{teasers}")
 
-    def _comments(self) -> str:
+    def _comments(self, always_marked: bool = False) -> str:
         tag = self._random.choice(["div", "article", "li"])
         entry = f"<{tag}><b>{{}}</b><p>{{}}</p></{tag}>"
         entries = self._several(1, 4, lambda: entry.format(self._words(1, 3), self._words(4, 120, 0.9)))
-        return self._box("div", f"<h3>{self._words(1, 2)}</h3>{entries}", always_marked=True)
+        return self._box("div", f"<h3>{self._words(1, 2)}</h3>{entries}", always_marked or not self._has_headline)
 
     def _form(self) -> str:
         return f"<form><p>{self._words(3, 20, 0.6)}</p><label>{self._words(1, 3)}</label><input></form>"
@@ -92,6 +95,8 @@ class _Composer:
     def _content(self, tag: str, fewest: int, most: int, full_stop: float = 0.85) -> str:
         text = self._words(fewest, most, full_stop)
         self.blocks.append(text)
+        if tag == "p" and self._chance(0.06):
+            return f"<p><a href=/>{text}</a></p>"
         return f"<{tag}>{text.replace('word', '<a href=/>word</a>', self._chance(0.2))}</{tag}>"
 
     def _passage(self) -> str:
@@ -108,16 +113,24 @@ class _Composer:
             return self._advert(always_marked=True)
         if draw < 0.26:
             return self._box("aside", self._links(8))
-        return self._content("div" if self._chance(0.1) else "p", 1, self._random.choice([4, 30, 80, 150]))
+        return self._content(self._paragraph, 1, self._random.choice([4, 30, 80, 150]))
+
+    def _plain_text(self) -> str:
+        return self._content("span", 1, self._random.choice([5, 150]))
+
+    def _paragraphs(self) -> str:
+        return self._several(1, 3, lambda: self._content(self._paragraph, 1, self._random.choice([3, 40]), 0.5))
 
     def _article(self) -> str:
-        headline = self._content("h1", 1, 12, 0.4) if self._chance(0.9) else ""
+        headline = self._content("h1", 1, 12, 0.4) if self._has_headline else ""
         if self._style == "semantic" and self._chance(0.25):
             headline = f"<header>{headline}<p>{self._words(2, 6)}</p></header>"
         section = self._random.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
-        lead = self._content("p", *((40, 120) if self._style == "bare" else (1, self._random.choice([8, 100]))))
-        inner = headline + lead + self._several(0, 3, lambda: section.format(self._several(1, 4, self._passage)))
-        inner += self._some(0.2, self._comments, self._form)
+        lead_words = (40, 120) if self._style == "bare" else (1, self._random.choice([8, 100]))
+        opening = headline + self._content(self._paragraph, *lead_words)
+        inner = section.format(opening) if self._style == "semantic" else opening
+        inner += self._several(0, 3, lambda: section.format(self._several(1, 4, self._passage)))
+        inner += self._some(0.2, lambda: self._comments(always_marked=True), self._form)
         if self._style == "named":
             return f'<div class="{self._random.choice(sorted(ARTICLE_WORDS))}">{inner}</div>'
         return f"<article>{inner}</article>" if self._style == "semantic" else f"<div>{inner}</div>"

@@ -7,110 +7,19 @@ gives exact marginals. Since labels are binary, each message is a single log-odd
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 
-from dockwatch.llm.arrays import offsets_of
+from dockwatch.llm.html.features import Forest
 from dockwatch.llm.html.tree import NODE_TYPES, Page
 from dockwatch.llm.numerics import descend, sigmoid
 
-_TYPE_NUMBERS = {name: number for number, name in enumerate(NODE_TYPES)}
-_SENTENCE_ENDS = tuple('.!?…"”»。')
-_OBSERVED = 30.0
-_STEPS = 150
+_STEPS = 300
 _RATE = 0.3
 _RIDGE = 0.1
 
 
-class Forest:
-    """The nodes of many pages in flat arrays, so that messages pass in all trees at once, level by level."""
-
-    def __init__(self, pages: Sequence[Page]) -> None:
-        def joined(name: str) -> list:
-            return list(chain.from_iterable(getattr(page, name) for page in pages))
-
-        sizes = [len(page.parents) for page in pages]
-        self.offsets, self.texts = offsets_of(sizes), joined("texts")
-        self.roots = np.repeat(self.offsets[:-1], sizes)
-        self.parents = np.array(joined("parents")) + self.roots
-        self.types = np.array([_TYPE_NUMBERS[name] for name in joined("types")])
-        self.is_text = self._has_type("text")
-        depths = np.array(joined("depths"))
-        self.levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])[1:]
-        self.features = self._features(np.array(joined("link_chars")), np.array(joined("named_article")))
-
-    def _has_type(self, *names: str) -> np.ndarray:
-        return np.isin(self.types, [_TYPE_NUMBERS[name] for name in names])
-
-    def _subtree_sums(self, values: np.ndarray) -> np.ndarray:
-        sums = values.astype(np.float64)
-        for nodes in reversed(self.levels):
-            np.add.at(sums, self.parents[nodes], sums[nodes])
-        return sums
-
-    def _below(self, marked: np.ndarray) -> np.ndarray:
-        """Which nodes are marked or have a marked ancestor."""
-        below = marked.copy()
-        for nodes in self.levels:
-            below[nodes] |= below[self.parents[nodes]]
-        return below
-
-    def _features(self, link_chars: np.ndarray, named_article: np.ndarray) -> np.ndarray:
-        chars = np.fromiter(map(len, self.texts), np.int64)
-        prose = chars - link_chars
-        furniture = self._has_type("furniture", "furniture_word", "form")
-        tagged_article, headline = self._has_type("article"), self._has_type("headline")
-
-        def share_of_page(values: np.ndarray) -> np.ndarray:
-            sums = self._subtree_sums(values)
-            return sums / np.maximum(sums[self.roots], 1)
-
-        # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
-        wrapper = (share_of_page(prose) > 0.5) & (share_of_page(headline) > 0.5) | (share_of_page(prose) > 0.97) & (
-            self._subtree_sums(tagged_article | named_article & ~furniture) > 0
-        )
-        in_furniture = self._below(furniture & ~wrapper)
-        in_header, in_headline = self._below(self._has_type("header")), self._below(headline)
-        free_prose = prose * ~(in_furniture | in_header)
-        free_share = share_of_page(free_prose)
-        article = (tagged_article | named_article) & ~in_furniture
-        in_article = self._below(article & (free_share > 0.2))
-        beside_article = (self._subtree_sums(article & (free_share > 0.4))[self.roots] > 0) & ~in_article
-        # The core is the deepest element with several texts that holds most of the page's prose.
-        dominant = (free_share > 0.6) & (self._subtree_sums(free_prose > 0) > 1)
-        dominant[self.offsets[:-1]] = True
-        in_core = self._below(dominant & (self._subtree_sums(dominant) == 1))
-        link_density = self._subtree_sums(link_chars) / np.maximum(self._subtree_sums(chars), 1)
-
-        of_texts = [
-            np.log1p(chars) / 5,
-            chars < 25,
-            np.fromiter((text.endswith(_SENTENCE_ENDS) for text in self.texts), bool),
-            link_density,
-            link_density > 0.9,
-            in_furniture,
-            in_header & ~in_headline,
-            in_header & ~in_article,
-            in_headline,
-            in_article & ~in_furniture,
-            self._below(tagged_article & (free_share > 0.2)) & ~in_furniture,
-            beside_article,
-            in_core & ~in_furniture,
-            ~in_core & ~in_article & ~self._has_type("headline", "heading", "paragraph", "list")[self.parents],
-        ]
-        of_elements = [link_density, free_share, article, furniture & wrapper]
-        return np.column_stack(
-            [
-                np.eye(len(NODE_TYPES))[self.types],
-                np.column_stack(of_texts) * self.is_text[:, None],
-                np.column_stack(of_elements) * ~self.is_text[:, None],
-            ]
-        )
-
-
 def sum_product(forest: Forest, own: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node's chance of being content, and that chance given each label of its parent.
 
@@ -137,24 +46,22 @@ class ContentModel:
 
     @classmethod
     def fit(cls, forest: Forest, is_content: np.ndarray) -> ContentModel:
-        """Maximize the likelihood of the text nodes' labels. The labels of elements are summed out."""
-        tables = np.tile(np.eye(2), (len(NODE_TYPES), 1, 1))
-        model = cls(np.zeros(forest.features.shape[1]), tables)
-        observed = forest.is_text * np.where(is_content, _OBSERVED, -_OBSERVED)
-        edge_types = np.eye(len(NODE_TYPES))[forest.types].T * (forest.parents != np.arange(len(observed)))
-
-        def expectations(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            marginals, given_parent = sum_product(forest, own, tables)
+        """Maximize the likelihood of the text nodes' labels, where an element is content if it holds any."""
+        labels = (forest.sums(is_content & forest.is_text) > 0).astype(np.float64)
+        model = cls(np.zeros(forest.features.shape[1]), np.zeros((len(NODE_TYPES), 2, 2)))
+        edge_types = np.eye(len(NODE_TYPES))[forest.types].T * (forest.parents != np.arange(len(labels)))
+
+        def statistics(marginals: np.ndarray, given_parent: np.ndarray) -> list[np.ndarray]:
             parent = np.column_stack([1 - marginals, marginals])[forest.parents]
             joint = np.stack([parent * (1 - given_parent), parent * given_parent], axis=2)
-            return marginals @ forest.features, (edge_types @ joint.reshape(-1, 4)).reshape(tables.shape)
+            return [marginals @ forest.features, (edge_types @ joint.reshape(-1, 4)).reshape(model.tables.shape)]
 
         def gradients() -> list[np.ndarray]:
-            own = forest.features @ model.weights
-            free, clamped = expectations(own), expectations(own + observed)
-            return [free[0] - clamped[0] + _RIDGE * model.weights, free[1] - clamped[1] + _RIDGE * (tables - np.eye(2))]
+            expected = statistics(*sum_product(forest, forest.features @ model.weights, model.tables))
+            return [free - seen + _RIDGE * values for free, seen, values in zip(expected, observed, parameters)]
 
-        descend([model.weights, tables], gradients, _STEPS, _RATE)
+        observed, parameters = statistics(labels, labels[:, None]), [model.weights, model.tables]
+        descend(parameters, gradients, _STEPS, _RATE)
         return model
 
     def marginals(self, forest: Forest) -> np.ndarray:

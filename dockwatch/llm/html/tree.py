@@ -1,4 +1,4 @@
-"""A page as a tree of block elements whose leaves are runs of text, with the features of each node."""
+"""A page as a tree of block elements whose leaves are runs of text."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from typing import NamedTuple
 
 # What each block element says about its contents. All other elements are inline, and make no node.
 _TAGS_BY_ROLE = {
-    "article": "article main",
+    "article": "article",
+    "main": "main",
     "furniture": "aside dialog footer menu nav",
     "header": "header",
     "form": "fieldset form legend",

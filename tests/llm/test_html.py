@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from dockwatch.llm import html, queries
+from dockwatch.llm.html.features import Forest
 from dockwatch.llm.html.layouts import composed_page
-from dockwatch.llm.html.model import Forest, sum_product
+from dockwatch.llm.html.model import sum_product
 from dockwatch.llm.html.tree import NODE_TYPES, parse_page
 from dockwatch.llm.tables import PAGES
 from tests.llm.support import prose, stored, with_clashing_columns
@@ -33,6 +34,10 @@ SITES = {
         <h2>More</h2><aside>{ASIDE}</aside><p>{SECOND}<p>Short.<div class=share>{LINKS}</div>
         <section class=comments><p>{REMARK}</p><p>{REMARK}!</p></section><footer>{ASIDE}</footer></article>""",
     "bare": f"<div>{LINKS}</div><div><div>{STORY}</div><div><h3>See also</h3>{LINKS}</div></div><div>(c) Site</div>",
+    "unmarked comments": f"""<div class=a1>{LINKS}</div><div class=a2><p>{ASIDE}</p></div><div class=a3>{STORY}</div>
+        <div class=a4><h3>3 replies</h3>{f"<div><b>kim</b><p>{REMARK}</p></div>" * 3}</div><div>{ASIDE}</div>""",
+    "sections": f"""<nav>{LINKS}</nav><article><section><h1>{TITLE}</h1><p>{FIRST}</p></section>
+        <section><h2>More</h2><p>{SECOND}</p></section><section><p><a href=/x>Short.</a></p></section></article>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>(c) Site <a href=/>Terms</a></table>",
     "flat": f"<nav>{LINKS}</nav>{STORY}<footer>{ASIDE}</footer>",
     "in a form": f"<form><div class=menu>{LINKS}</div><div id=content>{STORY}</div><div id=footer>{ASIDE}</div></form>",
@@ -84,6 +89,7 @@ def test_held_out_layouts(model):
 def test_odd_rows(spark, model):
     deep, long = "<div>" * 3000 + STORY, "<article>" + f"<p>{FIRST}" * 5000
     cases = [(1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}</nav>", ""), (4, FIRST, FIRST), (4, FIRST, FIRST)]
+    cases += [(6, "<p>Hi there</p>", "Hi there"), (7, "<body><p>a &amp; b<p>c", "a & b\n\nc")]
     cases += [(None, deep, MAIN_TEXT), (5, long, "\n\n".join([FIRST] * 5000))]
     pages = frame(spark, PAGES, [(page_id, None, markup) for page_id, markup, _ in cases])
     pages = pages.withColumnRenamed("url", "text")
