@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from dockwatch.llm.html.features import Forest
-from dockwatch.llm.html.tree import NODE_TYPES, Page
+from dockwatch.llm.html.tree import NODE_TYPES
 from dockwatch.llm.numerics import descend, sigmoid
 
 _STEPS = 300
