@@ -56,6 +56,7 @@ class Network:
         return sigmoid(self._forward(features)[2] / self.temperature)
 
     def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs = ((features - self._centre) / self._scale).astype(np.float64)
+        # A text of one repeated word lies dozens of deviations out, which would swamp every other input.
+        inputs = np.tanh((features - self._centre) / (3 * self._scale), dtype=np.float64) * 3
         activations = np.maximum(inputs @ self._hidden + self._hidden_bias, 0)
         return inputs, activations, activations @ self._output + self._output_bias

@@ -20,7 +20,7 @@ from dockwatch.llm.words import Words, is_white_space
 
 ROWS = 1 << 15
 DIMENSIONS = 64
-POOLED_SIZE = 2 * DIMENSIONS + 2
+POOLED_SIZE = 2 * DIMENSIONS + 3
 
 _NONZEROS = 4
 _SLABS = 256
@@ -90,16 +90,22 @@ class WordVectors:
         return cls(_unit(contexts) + _unit(own))
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """For each text: the mean and deviation of its word vectors, and how many and how many distinct it pooled."""
+        """For each text: the mean and deviation of its word vectors, and three counts that those hide.
+
+        They are the share of vectors that repeat the last but one, the number of vectors, and that of distinct ones.
+        """
         words, pooled = _word_rows(texts), np.zeros((len(texts), POOLED_SIZE), np.float32)
-        cells, counts = np.unique(words.owners() * ROWS + words.values, return_counts=True)
+        placed = words.owners() * ROWS + words.values
+        cells, counts = np.unique(placed, return_counts=True)
         rows = Ragged(cells % ROWS, np.searchsorted(cells, np.arange(len(texts) + 1) * ROWS))
         shares = Ragged((counts / words.lengths[cells // ROWS]).astype(np.float32), rows.offsets)
-        means, spreads = pooled[:, :DIMENSIONS], pooled[:, DIMENSIONS:-2]
+        means, spreads = pooled[:, :DIMENSIONS], pooled[:, DIMENSIONS:-3]
         for text in range(len(texts)):
             vectors = self.table.take(rows[text], axis=0)
             means[text] = shares[text] @ vectors
             spreads[text] = shares[text] @ np.square(vectors, out=vectors)
         spreads[:] = np.sqrt(np.maximum(spreads - means**2, 0))
+        echoes = np.bincount(placed[2:][placed[2:] == placed[:-2]] // ROWS, minlength=len(texts))
+        pooled[:, -3] = echoes / np.maximum(words.lengths, 1)
         pooled[:, -2], pooled[:, -1] = np.log1p(words.lengths), np.log1p(rows.lengths)
         return pooled
