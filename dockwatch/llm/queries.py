@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.llm import bpe, chat, decontamination, html, jaccard, pii, quality_rules, repeats
 from dockwatch.llm.quality_classifier import QualityClassifier, is_held_out
-from dockwatch.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, open_corpus
+from dockwatch.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES, open_corpus
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +98,11 @@ def chat_digests_of(turns: DataFrame) -> DataFrame:
     return chat.conversation_digests(chat.read_back(chat.format_conversations(turns, chat_format), chat_format))
 
 
+def chat_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation's turns and masked text as digests, read back from its formatted tokens."""
+    return chat_digests_of(open_corpus(spark, folder).read(CONVERSATIONS))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark passage, and its leaks as ``item_id:start:end:edits``."""
     found = decontamination.find_leaks(_texts(spark, folder), open_corpus(spark, folder).read(BENCHMARK))
@@ -129,3 +134,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component under links of Jaccard index 0.9 between sets of three-word shingles."""
     similarity = jaccard.Similarity(shingle_words=3, percent=90)
     return jaccard.similarity_components(_unspread_texts(spark, folder), similarity)
+
+
+QUERIES = (
+    token_digests,
+    personal_data,
+    repeated_bytes,
+    chat_digests,
+    benchmark_leaks,
+    page_texts,
+    repeated_words,
+    quality_scores,
+    quality_verdicts,
+    quality_rule_ablations,
+    near_duplicate_groups,
+)

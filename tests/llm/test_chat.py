@@ -73,7 +73,7 @@ def test_no_part_is_unbounded_even_if_all_turns_tie(spark, codec):
 
 
 def test_the_sample_reads_back_exactly(spark, sample):
-    digests = queries.chat_digests_of(spark.read.parquet(f"{sample}/conversations.parquet"))
+    digests = queries.chat_digests(spark, sample)
     rows = stored(sample, "conversations", *CONVERSATIONS.columns)
     assert_rows(digests.drop("formatted_chars"), expected_digests(rows))
 

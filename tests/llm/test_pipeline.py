@@ -1,12 +1,11 @@
 """The pipeline, stage by stage, on a made-up corpus with planted cases; and every query on empty tables."""
 
-import inspect
-
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from dockwatch.llm import bpe, queries
+from dockwatch.llm.__main__ import main
 from dockwatch.llm.tables import DOCUMENTS
 from tests.llm.support import edited, prose, with_clashing_columns, write_corpus
 from tests.support.rows import assert_rows, frame, tuples
@@ -67,13 +66,11 @@ def test_a_stage_given_only_nulls_and_clashing_columns(spark, corpus, name, stag
         assert_rows(result, [] if name == "quality_rules" else nulls)
 
 
-FOLDER_QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and name[0] != "_" and "folder" in inspect.signature(function).parameters
-]
-
-
-@pytest.mark.parametrize("query", [*FOLDER_QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, no_corpus, query):
     assert query(spark, no_corpus).collect() == []
+
+
+def test_a_query_can_be_saved_from_the_command_line(spark, corpus, tmp_path):
+    main(["benchmark_leaks", "--folder", corpus, "--output", f"{tmp_path}/leaks"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/leaks").where("contaminated"), "doc_id") == [(30,), (31,)]
