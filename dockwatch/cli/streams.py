@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -61,7 +62,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Log each distinct station report of the topic once."""
     log = Log(spark, args.output, schemas.REPORT)
-    _run(args, monitors.start_distinct_reports, _messages(spark, args), output=log)
+    _run(args, partial(monitors.start_distinct_reports, remember=args.remember), _messages(spark, args), output=log)
 
 
 def _state(spark: SparkSession, args: Namespace) -> None:
@@ -125,7 +126,8 @@ def register(commands: Commands) -> None:
     live.add_argument("--console", action="store_true", help="also print the readings")
 
     shared = ("output", "job-folder", "every", "max-files", "catch-up")
-    commands.add("watch-reports", _reports, "topic", *shared)
+    reports = commands.add("watch-reports", _reports, "topic", *shared)
+    reports.add_argument("--remember", help="catch repeats only this long after a report arrived, such as '1 day'")
     commands.add("watch-state", _state, "source", *shared)
     commands.add("watch-final-hours", _final_hours, "source", *shared)
     commands.add("watch-occupancy", _occupancy, "source", *shared)
