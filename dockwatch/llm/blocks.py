@@ -1,23 +1,22 @@
-"""A corpus dealt into blocks of bounded size, and counting keys across all of them.
-
-Deduplication makes about one key for every word. As rows of their own, those keys would shuffle
-several times the size of the corpus. So a block packs all it has for one target into one row.
-"""
+"""A corpus dealt into blocks of bounded size, and counting keys across all of them."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.llm.arrays import Ragged, run_heads
+from dockwatch.llm.arrays import run_heads
+from dockwatch.llm.parcels import SCHEMA, Parcels, Routes
+
+# With blocks of 6 MB, the default reaches 25 GB of text in one hop and 100 TB in two.
+MAX_FAN_OUT_SETTING = "spark.dockwatch.llm.maxFanOut"
+DEFAULT_MAX_FAN_OUT = 4096
 
 _SMALLEST_BLOCK_BYTES = 1 << 16
 
@@ -25,75 +24,63 @@ _SMALLEST_BLOCK_BYTES = 1 << 16
 _ROW_BYTES = 32
 
 
-class Parcels:
-    """A format for rows that each carry many records to one ``target``, as a binary value per field.
-
-    A field has a numpy type, or ``bytes`` for texts, which are compressed.
-    """
-
-    def __init__(self, **fields: type) -> None:
-        self._fields = fields
-        sizes = [f"{name}_sizes" for name, kind in fields.items() if kind is bytes]
-        self._names = [*fields, *sizes]
-        self.schema = ", ".join(["target int", *(f"`{name}` binary" for name in self._names)])
-
-    def pack(self, targets: np.ndarray, **fields: np.ndarray | Ragged | int) -> pa.Table:
-        """One row for each distinct target. A scalar field is the same in all records."""
-        order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-        bounds = np.append(np.flatnonzero(run_heads(targets[order])), len(order))
-        columns = {"target": pa.array(targets[order[bounds[:-1]]].astype(np.int32))}
-        for name, kind in self._fields.items():
-            if kind is bytes:
-                texts, compress = fields[name].to_binary().take(order), zstandard.ZstdCompressor(level=1).compress
-                texts = Ragged.of_bytes(texts)
-                grouped = Ragged(texts.values, texts.offsets[bounds])
-                columns[name] = pa.array([compress(grouped[row]) for row in range(len(grouped))], pa.binary())
-                columns[f"{name}_sizes"] = Ragged(texts.lengths.astype(np.uint32), bounds).to_binary()
-            else:
-                values = np.broadcast_to(np.asarray(fields[name]).astype(kind), len(order))
-                columns[name] = Ragged(values[order], bounds).to_binary()
-        return pa.table({name: columns[name] for name in ["target", *self._names]})
-
-    def unpack(self, parcels: pa.Table) -> SimpleNamespace:
-        """The records of all these rows, with an attribute for each field."""
-
-        def field(name: str, kind: type) -> np.ndarray | Ragged:
-            if kind is not bytes:
-                return Ragged.of_bytes(parcels[name]).values.view(kind)
-            data = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels[name].drop_null().to_pylist()))
-            ends = np.cumsum(field(f"{name}_sizes", np.uint32), dtype=np.int64)
-            return Ragged(np.frombuffer(data, np.uint8), np.append(0, ends))
-
-        return SimpleNamespace(**{name: field(name, kind) for name, kind in self._fields.items()})
-
-
 def target_of(keys: np.ndarray, count: int) -> np.ndarray:
     """Which of ``count`` targets is in charge of each 64-bit hash, judged by its upper half."""
     return ((keys >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).view(np.int64)
 
 
-def _shortened(keys: np.ndarray, count: int) -> np.ndarray:
-    return target_of(keys, count) << 32 | keys.astype(np.uint32)
-
+class Census:
+    """Counts 64-bit keys, which may appear in several roles. A key matters if it reaches each role's least count.
 
-_COUNTS = Parcels(source=np.int32, key=np.uint32, role=np.uint8, count=np.uint32)
-
-
-class Tally:
-    """What a census found for one block's keys. Keys are told apart by their target and lower 32 bits.
-
-    So a count is sometimes too high, but never too low. A key that didn't matter counts as 0.
+    Keys are told apart by their target and lower 32 bits, so a count is sometimes too high but never too
+    low. A block submits each key once with its count, so even a key of every document stays light.
     """
 
-    def __init__(self, parcels: pa.Table, block_count: int) -> None:
-        self._found, self._block_count = _COUNTS.unpack(parcels), block_count
-
-    def counter(self, role: int = 0) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from keys to how often the whole corpus holds each in this role."""
-        found, chosen = self._found, self._found.role == role
-        known = pd.Index(found.source[chosen].astype(np.int64) << 32 | found.key[chosen])
-        counts = np.append(found.count[chosen], 0).astype(np.int64)
-        return lambda keys: counts[known.get_indexer(_shortened(keys, self._block_count))]
+    def __init__(self, blocks: Blocks, least_counts: Sequence[int] = (2,)) -> None:
+        self._block_count, self._least_counts = blocks.count, least_counts
+        self._parcels = Parcels(blocks.routes, source=np.int32, key=np.uint32, role=np.uint8, count=np.uint32)
+
+    def take(self, blocks: Blocks, keys_of: Callable[[pa.Table], Sequence[np.ndarray]]) -> DataFrame:
+        """Count the keys that ``keys_of`` gives for each block and role, and return the answers to the blocks."""
+        submitted = self._parcels.deliver(blocks.map(lambda block, rows: self._submit(block, keys_of(rows)), SCHEMA))
+        answers = submitted.groupBy("target").applyInArrow(lambda key, got: self._add_up(key[0].as_py(), got), SCHEMA)
+        return self._parcels.deliver(answers)
+
+    def counters(self, answers: pa.Table) -> list[Callable[[np.ndarray], np.ndarray]]:
+        """For each role, a function from one block's keys to their counts. A key that didn't matter counts as 0."""
+        sources, keys, roles, counts = self._parcels.unpack(answers, "source", "key", "role", "count")
+
+        def counter(chosen: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+            known = pd.Index(sources[chosen].astype(np.int64) << 32 | keys[chosen])
+            found = np.append(counts[chosen], 0).astype(np.int64)
+            return lambda asked: found[known.get_indexer(self._shortened(asked))]
+
+        return [counter(roles == role) for role in range(len(self._least_counts))]
+
+    def _shortened(self, keys: np.ndarray) -> np.ndarray:
+        return target_of(keys, self._block_count) << 32 | keys.astype(np.uint32)
+
+    def _submit(self, block: int, keys_by_role: Sequence[np.ndarray]) -> pa.Table:
+        counted = [np.unique(self._shortened(keys), return_counts=True) for keys in keys_by_role]
+        keys, counts = map(np.concatenate, zip(*counted))
+        roles = np.repeat(np.arange(len(counted), dtype=np.uint8), [len(distinct) for distinct, _ in counted])
+        return self._parcels.pack(block, keys >> 32, source=block, key=keys, role=roles, count=counts)
+
+    def _add_up(self, target: int, submitted: pa.Table) -> pa.Table:
+        sources, keys, roles, counts = self._parcels.unpack(submitted, "source", "key", "role", "count")
+        width = len(self._least_counts)
+        # Sorting each key with its place is several times faster than an indirect sort.
+        tagged = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
+        order, heads = tagged.astype(np.uint32), run_heads(tagged >> np.uint64(32))
+        slots = np.cumsum(heads) - 1
+        totals = np.bincount(slots * width + roles[order], counts[order], heads.sum() * width)
+        totals = np.minimum(totals, np.iinfo(np.uint32).max).reshape(-1, width)
+        matters = (totals >= self._least_counts).all(axis=1)[slots]
+        answers = np.sort(sources[order[matters]].astype(np.int64) << 32 | slots[matters])
+        answers = np.repeat(answers[run_heads(answers)], width)
+        slot, role = answers.astype(np.uint32), np.arange(len(answers)) % width
+        key = keys[order[heads]][slot]
+        return self._parcels.pack(target, answers >> 32, source=target, key=key, role=role, count=totals[slot, role])
 
 
 class Blocks:
@@ -110,48 +97,21 @@ class Blocks:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         to_fill_cluster = min(partitions, math.ceil(self.total_bytes / _SMALLEST_BLOCK_BYTES))
         self.count = max(math.ceil(self.total_bytes / block_bytes), to_fill_cluster)
+        max_fan_out = int(rows.sparkSession.conf.get(MAX_FAN_OUT_SETTING, str(DEFAULT_MAX_FAN_OUT)))
+        self.routes = Routes.between(self.count, max_fan_out)
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int"))
 
+    def map(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``function`` with each block's number and its rows."""
+        return self._rows.groupBy("block").applyInArrow(lambda key, rows: function(*_in_order(key, rows)), schema)
+
     def map_with(
         self, parcels: DataFrame, function: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Call ``function`` with each block's number, its rows and the parcels that target it."""
+        both = self._rows.groupBy("block").cogroup(parcels.groupBy("target"))
+        return both.applyInArrow(lambda key, rows, received: function(*_in_order(key, rows), received), schema)
 
-        def in_order(key: tuple, rows: pa.Table, received: pa.Table) -> pa.Table:
-            return function(key[0].as_py(), rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), received)
-
-        return self._rows.groupBy("block").cogroup(parcels.groupBy("target")).applyInArrow(in_order, schema)
 
-    def census(
-        self, keys_of: Callable[[pa.Table], Sequence[np.ndarray]], least_counts: Sequence[int] = (2,)
-    ) -> DataFrame:
-        """Count 64-bit keys over the whole corpus, and return parcels from which each block makes a :class:`Tally`.
-
-        ``keys_of`` gives a block's keys in each role. A key matters if it reaches the least count of every
-        role. Blocks send each key once with its count, so even a key of every document stays light.
-        """
-        block_count, roles = self.count, len(least_counts)
-
-        def submit(block: tuple, rows: pa.Table) -> pa.Table:
-            counted = [np.unique(_shortened(keys, block_count), return_counts=True) for keys in keys_of(rows)]
-            keys, counts = map(np.concatenate, zip(*counted))
-            role = np.repeat(np.arange(roles, dtype=np.uint8), [len(distinct) for distinct, _ in counted])
-            return _COUNTS.pack(keys >> 32, source=block[0].as_py(), key=keys, role=role, count=counts)
-
-        def add_up(target: tuple, parcels: pa.Table) -> pa.Table:
-            sent = _COUNTS.unpack(parcels)
-            # Sorting each key with its place is several times faster than an indirect sort.
-            tagged = np.sort(sent.key.astype(np.uint64) << np.uint64(32) | np.arange(len(sent.key), dtype=np.uint64))
-            order, heads = tagged.astype(np.uint32), run_heads(tagged >> np.uint64(32))
-            slots = np.cumsum(heads) - 1
-            totals = np.bincount(slots * roles + sent.role[order], sent.count[order], heads.sum() * roles)
-            totals = np.minimum(totals, np.iinfo(np.uint32).max).reshape(-1, roles)
-            matters = (totals >= least_counts).all(axis=1)[slots]
-            answers = np.sort(sent.source[order[matters]].astype(np.int64) << 32 | slots[matters])
-            answers = np.repeat(answers[run_heads(answers)], roles)
-            slot, role = answers.astype(np.uint32), np.arange(len(answers)) % roles
-            key = sent.key[order[heads]][slot]
-            return _COUNTS.pack(answers >> 32, source=target[0].as_py(), key=key, role=role, count=totals[slot, role])
-
-        submitted = self._rows.groupBy("block").applyInArrow(submit, _COUNTS.schema)
-        return submitted.groupBy("target").applyInArrow(add_up, _COUNTS.schema)
+def _in_order(key: tuple, rows: pa.Table) -> tuple[int, pa.Table]:
+    return key[0].as_py(), rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.llm.arrays import mix
-from dockwatch.llm.blocks import Blocks, Tally
+from dockwatch.llm.blocks import Blocks, Census
 from dockwatch.llm.jaccard.components import connected_components, relabel
 from dockwatch.llm.jaccard.signatures import Signatures, Similarity
 from dockwatch.llm.jaccard.verification import Verifier
@@ -41,14 +41,14 @@ def _digest(text: Column) -> Column:
 def _screen(documents: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Each row's ``doc_id`` and ``n_shingles``, with its ``text`` and that text's ``digest`` only if it may link."""
     blocks = Blocks(documents, block_bytes)
-    block_count = blocks.count
+    census = Census(blocks)
 
     def subsets(rows: pa.Table) -> list[np.ndarray]:
         pieces = similarity.hashed_sets(rows["text"])
         return [np.concatenate([Signatures(sets, similarity).subsets for _, sets in pieces])]
 
     def screen(_: int, rows: pa.Table, counts: pa.Table) -> pa.Table:
-        occurrences = Tally(counts, block_count).counter()
+        (occurrences,) = census.counters(counts)
         sizes, suspect = np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
         for part, sets in similarity.hashed_sets(rows["text"]):
             sizes[part] = sets.lengths
@@ -56,21 +56,20 @@ def _screen(documents: DataFrame, similarity: Similarity, block_bytes: int) -> D
         texts = pc.if_else(suspect, rows["text"], None)
         return pa.table({"doc_id": rows["doc_id"], "n_shingles": sizes, "text": texts})
 
-    screened = blocks.map_with(blocks.census(subsets), screen, "doc_id long, n_shingles long, text string")
+    screened = blocks.map_with(census.take(blocks, subsets), screen, "doc_id long, n_shingles long, text string")
     return settle(screened.withColumn("digest", _digest(F.col("text"))), "screened")
 
 
 def _list_entries(blocks: Blocks, similarity: Similarity) -> DataFrame:
     """The lists that each text probes, and the lists that it is on and that another text might probe."""
-    block_count = blocks.count
+    census = Census(blocks, least_counts=(1, 1))
 
     def keys(rows: pa.Table) -> list[np.ndarray]:
         pieces = (Signatures(sets, similarity) for _, sets in similarity.hashed_sets(rows["text"]))
         return list(map(np.concatenate, zip(*((piece.index_keys()[1], piece.probe_keys()[1]) for piece in pieces))))
 
     def allocate(_: int, rows: pa.Table, counts: pa.Table) -> pa.Table:
-        tally, entries = Tally(counts, block_count), []
-        list_sizes, askers = tally.counter(0), tally.counter(1)
+        (list_sizes, askers), entries = census.counters(counts), []
         for part, sets in similarity.hashed_sets(rows["text"]):
             signatures, nodes = Signatures(sets, similarity), rows["doc_id"][part].to_numpy()
             # A trace of the node's hash breaks ties, so that all lists of two equals choose the same pivot.
@@ -82,7 +81,7 @@ def _list_entries(blocks: Blocks, similarity: Similarity) -> DataFrame:
         return pa.concat_tables(entries)
 
     schema = "list long, node long, centrality double, probes boolean"
-    return settle(blocks.map_with(blocks.census(keys, least_counts=(1, 1)), allocate, schema), "entries")
+    return settle(blocks.map_with(census.take(blocks, keys), allocate, schema), "entries")
 
 
 def _text_components(screened: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:

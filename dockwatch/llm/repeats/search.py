@@ -11,15 +11,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from dockwatch.llm.arrays import (
     CACHE_VALUES,
@@ -36,17 +34,19 @@ from dockwatch.llm.arrays import (
     slices_by_weight,
     window_hashes,
 )
-from dockwatch.llm.blocks import Blocks, Parcels, Tally, target_of
+from dockwatch.llm.blocks import Blocks, Census, target_of
+from dockwatch.llm.parcels import SCHEMA, Parcels
 from dockwatch.llm.repeats.fm_index import FMIndex
 from dockwatch.llm.repeats.run_length_index import RunLengthIndex
 from dockwatch.llm.words import Words
 
-_FRAGMENTS = Parcels(key=np.uint32, doc_id=np.int64, place=np.uint32, block=np.int32, first=np.uint32, text=bytes)
-
-# ``count`` windows from ``first`` on are repeats, or with a ``twin``, are repeats where the windows from there on are.
-_MARKS = Parcels(first=np.uint32, count=np.uint32, twin=np.uint32)
+# A mark says that ``count`` windows from ``first`` on are repeats, or are so where those from ``twin`` on are.
+_MARK = {"first": np.uint32, "count": np.uint32, "twin": np.uint32}
 _NO_TWIN = np.iinfo(np.uint32).max
 
+# The marks that a block sets by itself travel among its fragments, which have no ``count``.
+_FRAGMENT = {"key": np.uint32, "doc_id": np.int64, "place": np.uint32, "block": np.int32, **_MARK}
+
 _RESULT = "doc_id long, n_units long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 _UPPER_HALF = np.uint64(0xFFFFFFFF00000000)
@@ -107,10 +107,10 @@ class _Block:
             found.append(runs.take(runs.first + window <= offsets[self._document_of(runs.first) + 1]))
         return _Fragments(*map(np.concatenate, zip(*found)))
 
-    def dispatch(self, number: int, tally: Tally, shards: int, crowd: int) -> Iterator[pa.Table]:
-        """Parcels of the fragments that may repeat, and of the marks that the block can set by itself."""
+    def dispatch(self, count: Callable[[np.ndarray], np.ndarray], shards: int, crowd: int) -> Iterator[dict]:
+        """Records of the fragments that may repeat, and of the marks that the block can set by itself."""
         fragments = self.fragments()
-        occurrences = tally.counter()(fragments.key)
+        occurrences = count(fragments.key)
         marks = []
         batches = list(self._distinct(fragments.take((occurrences > 1) & (occurrences <= crowd)), marks))
         for crowded, _ in self._distinct(fragments.take(occurrences > crowd), marks):
@@ -118,17 +118,17 @@ class _Block:
         for sent, texts in batches:
             doc_id, place = self._precedence(sent)
             fields = {"key": sent.key, "doc_id": doc_id, "place": place, "first": sent.first, "text": texts}
-            yield _FRAGMENTS.pack(target_of(sent.key, shards), block=number, **fields)
+            yield fields | {"destination": target_of(sent.key, shards)}
         for copies, twins in marks:
-            own = _MARKS.pack(np.full(len(twins), number), first=copies.first, count=copies.count, twin=twins)
-            yield pa.table({"target": own["target"], "marks": own.to_struct_array()})
+            any_shard = np.repeat(target_of(copies.key.sum(keepdims=True), shards), len(twins))
+            yield {"destination": any_shard, "first": copies.first, "count": copies.count, "twin": twins}
 
-    def without_repeats(self, parcels: pa.Table) -> pa.Table:
+    def without_repeats(self, firsts: np.ndarray, counts: np.ndarray, twins: np.ndarray) -> pa.Table:
         """The result rows of the block, given all its marks."""
-        marks, offsets = _MARKS.unpack(parcels), self._units.offsets
-        firsts, counts, sure = marks.first.astype(np.int64), marks.count.astype(np.int64), marks.twin == _NO_TWIN
+        offsets = self._units.offsets
+        firsts, counts, sure = firsts.astype(np.int64), counts.astype(np.int64), twins == _NO_TWIN
         repeats = _mask(*merge_intervals(firsts[sure], (firsts + counts)[sure]), offsets[-1])
-        copies, twins = ranges(firsts[~sure], counts[~sure]), ranges(marks.twin[~sure], counts[~sure])
+        copies, twins = ranges(firsts[~sure], counts[~sure]), ranges(twins[~sure], counts[~sure])
         # A crowded fragment's twin was split into windows, which may have twins in turn.
         for _ in range(2):
             repeats[copies] = repeats[twins]
@@ -219,34 +219,41 @@ class RepeatSearch:
         shards = blocks.count
         # A fragment has about 100 bytes, so one anchor can at most double its shard.
         crowd = max(blocks.total_bytes // shards // 100, 2)
-        mail_schema = f"{_FRAGMENTS.schema}, marks struct<{_MARKS.schema}>"
-        no_mail = to_arrow_schema(StructType.fromDDL(mail_schema)).empty_table()
-
-        def dispatch(number: int, rows: pa.Table, counts: pa.Table) -> pa.Table:
-            parcels = _Block(self, rows).dispatch(number, Tally(counts, shards), shards, crowd)
-            return pa.concat_tables([no_mail, *parcels], promote_options="default")
-
-        def search_shard(mail: pa.Table) -> pa.Table:
-            forwarded = pa.Table.from_struct_array(mail["marks"].drop_null().combine_chunks())
-            return pa.concat_tables([self._search_shard(mail), forwarded])
-
-        counts = blocks.census(lambda rows: [_Block(self, rows).fragments().key])
-        mail = blocks.map_with(counts, dispatch, mail_schema)
-        marks = mail.groupBy("target").applyInArrow(search_shard, _MARKS.schema)
-        return blocks.map_with(marks, lambda _, rows, own: _Block(self, rows).without_repeats(own), _RESULT)
-
-    def _search_shard(self, parcels: pa.Table) -> pa.Table:
-        """Marks for the windows of a shard that an earlier fragment holds too."""
-        sent = _FRAGMENTS.unpack(parcels)
-        order = np.lexsort([sent.place, sent.doc_id, sent.key])
-        ranks, highest = _rank_in_group(sent.key[order], sent.doc_id[order], sent.place[order])
-        order, ranks = order[highest > 0], ranks[highest > 0]
-        units = self.units(Ragged.of_bytes(sent.text.to_binary().take(order)))
+        census, sent, marks = Census(blocks), Parcels(blocks.routes, **_FRAGMENT), Parcels(blocks.routes, **_MARK)
+
+        def dispatch(block: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+            batches = [*_Block(self, rows).dispatch(*census.counters(answers), shards, crowd)]
+            batches = batches or [{"destination": np.empty(0, np.int64)}]
+            return pa.concat_tables(sent.pack(block, block=block, **records) for records in batches)
+
+        def search(shard: tuple, arrived: pa.Table) -> pa.Table:
+            names = ("block", *_MARK, "key", "doc_id", "place", "text")
+            homes, firsts, counts, twins, *fragments = sent.unpack(arrived, *names)
+            rows, shifts, lengths = self._search_shard(np.flatnonzero(counts == 0), *fragments)
+            here, ready = shard[0].as_py(), counts > 0
+            found = marks.pack(here, homes[rows], first=firsts[rows] + shifts, count=lengths, twin=_NO_TWIN)
+            forwarded = marks.pack(here, homes[ready], first=firsts[ready], count=counts[ready], twin=twins[ready])
+            return pa.concat_tables([found, forwarded])
+
+        def cut(_: int, rows: pa.Table, arrived: pa.Table) -> pa.Table:
+            return _Block(self, rows).without_repeats(*marks.unpack(arrived, *_MARK))
+
+        answers = census.take(blocks, lambda rows: [_Block(self, rows).fragments().key])
+        in_shards = sent.deliver(blocks.map_with(answers, dispatch, SCHEMA)).groupBy("target")
+        return blocks.map_with(marks.deliver(in_shards.applyInArrow(search, SCHEMA)), cut, _RESULT)
+
+    def _search_shard(
+        self, rows: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, texts: Ragged
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs of windows in these rows that an earlier row holds too: each run's row, start and length."""
+        rows = rows[np.lexsort([places[rows], doc_ids[rows], keys[rows]])]
+        ranks, highest = _rank_in_group(keys[rows], doc_ids[rows], places[rows])
+        rows, ranks = rows[highest > 0], ranks[highest > 0]
+        units = self.units(Ragged.of_bytes(texts.to_binary().take(rows)))
         fragments = Ragged(units.symbols(), units.offsets)
-        starts, ends = runs_of(self._repeated_windows(fragments, sent.key[order], ranks))
+        starts, ends = runs_of(self._repeated_windows(fragments, keys[rows], ranks))
         owners = fragments.owner_of(starts)
-        firsts = sent.first[order[owners]] + starts - fragments.offsets[owners]
-        return _MARKS.pack(sent.block[order[owners]], first=firsts, count=ends - starts, twin=_NO_TWIN)
+        return rows[owners], starts - fragments.offsets[owners], ends - starts
 
     def _repeated_windows(self, fragments: Ragged, keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         """At which positions a window starts that a fragment with the same key and a lower rank holds.

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from dockwatch.llm import queries
+from dockwatch.llm.blocks import MAX_FAN_OUT_SETTING
 from dockwatch.llm.jaccard import Similarity, drop_near_duplicates, similarity_components
 from dockwatch.llm.jaccard.components import connected_components
 from dockwatch.llm.jaccard.signatures import Signatures
@@ -79,7 +80,8 @@ def test_the_signatures_miss_no_single_link(similarity):
 
 
 @pytest.mark.parametrize(("similarity", "block_bytes"), [(Similarity(3, 90), 150_000), (Similarity(5, 80), 1 << 22)])
-def test_components_of_a_hard_corpus(spark, similarity, block_bytes):
+def test_components_of_a_hard_corpus(spark, settings, similarity, block_bytes):
+    settings({MAX_FAN_OUT_SETTING: 8})
     odd_ids = [(5, prose("same id", 30)), (None, prose("copy", 40)), *[(None, "only null ids")] * 2]
     rows = [*enumerate(hard_texts()), *odd_ids]
     found = similarity_components(with_clashing_columns(documents(spark, rows)), similarity, block_bytes)

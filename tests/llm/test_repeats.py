@@ -5,11 +5,13 @@ from itertools import groupby
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from dockwatch.llm import queries, repeats, sql
 from dockwatch.llm.arrays import Ragged, offsets_of
+from dockwatch.llm.blocks import MAX_FAN_OUT_SETTING
 from dockwatch.llm.repeats.fm_index import FMIndex
 from dockwatch.llm.repeats.run_length_index import RunLengthIndex
 from dockwatch.llm.repeats.succinct import suffix_array
@@ -27,7 +29,7 @@ from tests.llm.support import (
 )
 from tests.support.rows import assert_rows
 
-examples = settings(max_examples=100, deadline=None, derandomize=True, database=None)
+examples = hypothesis_settings(max_examples=100, deadline=None, derandomize=True, database=None)
 
 
 def sequences(symbols):
@@ -100,8 +102,9 @@ def hard_corpus():
     return [*enumerate(texts), *odd_ids, *[(None, prose("no id", 40))] * 2]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 12_000], ids=["few shards", "crowded anchors"])
-def test_repeated_bytes_are_removed_exactly(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "fan_out"), [(1 << 20, 64), (12_000, 4)], ids=["direct", "relayed twice"])
+def test_repeated_bytes_are_removed_exactly(spark, settings, block_bytes, fan_out):
+    settings({MAX_FAN_OUT_SETTING: fan_out})
     rows = hard_corpus()
     found = repeats.remove_repeated_bytes(with_clashing_columns(documents(spark, rows)), block_bytes=block_bytes)
     actual = [(*row[:3], list(map(tuple, row.spans)), bytes(row.kept)) for row in found.collect()]
