@@ -6,7 +6,7 @@ can produce a mark. Marks that occur in a text are also escaped, so the decoded
 
 Turns are ordered by ``turn`` with null first, then by role and text, and a repeated row is a
 further turn. A null role or text is empty, and all rows with a null ``conv_id`` form one
-conversation. Other columns are ignored, and an empty table gives an empty result.
+conversation. No text is cut short, other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations

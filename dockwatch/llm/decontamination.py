@@ -6,9 +6,10 @@ If a passage of ``m`` characters aligns to a text with at most ``k`` edits, the
 overlapping bands of diagonals, and only bands that reach this bound are aligned. Nothing is missed.
 
 Texts are compared in lower case, with each run of characters other than letters and digits as one
-space. A null text is empty and clean, and against an empty benchmark every text is. Documents are
-handled one by one without a shuffle, so repeated rows and null ids get a row each. Rows of the
-benchmark that share an ``item_id``, or have none, count as one item.
+space. A text of any length is searched whole. A null text is empty and clean, and against an empty
+benchmark every text is. Documents are handled one by one without a shuffle, so repeated rows and
+null ids get a row each, an empty table gives none, and other columns pass through. Each row of the
+benchmark is searched on its own, and reported under its ``item_id`` even if that repeats or is null.
 """
 
 from __future__ import annotations

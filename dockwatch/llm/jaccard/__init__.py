@@ -6,9 +6,10 @@
 3. Candidates are verified on the shingles themselves: first against each list's pivot, which joins
    most near copies, then wherever two candidates are still in different components.
 
-A null text has no words, so it links with nothing. Rows are told apart by id and text: repeated
-rows link with each other, and rows that only share an id don't. A null ``doc_id`` never names a
-component that has another id. Other columns play no part, and an empty table gives an empty result.
+A null or blank text has no words, so it links with nothing; a text of any length is compared whole.
+Repeated rows link with each other, and rows that only share an id don't. If the smallest id of a
+component has several texts, their digests break the tie. A null ``doc_id`` never names a component
+that has another id. Other columns play no part, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ numbers and international phone numbers are *base* spans, which are always repor
 
 A null text has no spans and stays null when redacted. Texts of any length are scanned whole. Rows
 are handled one by one, so repeated rows and null ids get a row each, and an empty table gives none.
+All columns but the ones that a function replaces pass through.
 """
 
 from __future__ import annotations

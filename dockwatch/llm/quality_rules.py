@@ -4,8 +4,9 @@ Reading the texts is the expensive part, so :func:`rule_ledger` does it once and
 measurement and one bit per failed rule. Policies and ablations are then bitwise operations on the
 ledger and never see a text. Everything here is a Spark expression, and only ablations shuffle.
 
-A null or blank text has no words and fails only ``too_few_words``. Rows are judged one by one, so
-repeated rows and null ids get a row each. Added columns replace input columns of the same name.
+A null or blank text has no words and fails only ``too_few_words``; a text of any length is measured
+whole. Rows are handled one by one, so repeated rows and null ids get a row each and an empty table
+gives none. Added columns replace input columns of the same name, and all others pass through.
 """
 
 from __future__ import annotations

@@ -4,8 +4,9 @@ Both operators are exact: hashes only decide which shard a passage goes to, and
 compares the passages themselves. Repeats are judged on the input, not on what is left of it.
 
 They read ``doc_id`` and ``text``, ignore all other columns, and return one row per input row. A
-null text is empty. A null ``doc_id`` comes after all others. Rows that share a ``doc_id`` are each
-judged by that id, so repeated rows get equal results. An empty table gives an empty result.
+null text is empty, and a text of any length is searched whole. A null ``doc_id`` comes after all
+others. Of two rows with one ``doc_id`` neither is earlier, so repeated rows get equal results. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
