@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of the documents table and drop any others. The first stage
 rejects null and blank texts; given one anyway, the others pass it on, and the last encodes it as
-empty. Nulls in other columns pass through, and an empty table stays empty.
+empty. Nulls in other columns pass through, no text is cut short, and an empty table stays empty.
+Repeated rows are treated alike, except that the second stage keeps just one of them.
 """
 
 from __future__ import annotations
