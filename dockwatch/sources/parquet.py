@@ -27,8 +27,8 @@ class ParquetTable(Table):
     """A Parquet folder with one partition per day, or a single partition if it has no time column.
 
     A write changes only the partitions that it touches. Their new content is first saved beside the
-    table, in ``<path>.staged``, so the next job can finish a write that was stopped. Plain Parquet
-    files are readable too, and take this layout at their first write.
+    table, in ``<path>.dockwatch-staged``, so the next job can finish a write that was stopped. Plain
+    Parquet files are readable too, and take this layout at their first write.
 
     A few frozen station clocks make a micro-batch touch weeks of history. Streams therefore
     append their rows to ``_changes``, which :meth:`read` lays over the days, and the days are
@@ -41,7 +41,7 @@ class ParquetTable(Table):
         self.compact_every = compact_every
         self._partition = "day" if spec.time_column else "part"
         self._changes = ChangeSets(spark, f"{self.path}/_changes", spec)
-        self._staged = f"{self.path}.staged"
+        self._staged = f"{self.path}.dockwatch-staged"
         self._content_checked = False
 
     def read(self, start: Bound = None, end: Bound = None) -> DataFrame:
