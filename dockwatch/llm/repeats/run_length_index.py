@@ -34,28 +34,30 @@ class RunLengthIndex:
         lengths = np.diff(firsts, append=len(text))
         self._text = _lookahead(text, END_OF_TEXT)
         self._run_heads = BitVector(heads)
-        self._symbols = transform[firsts]
+        self._symbols = transform[firsts].astype(self._text.dtype)
         self._end_rows = np.stack([firsts + lengths - 1, firsts])
         self._end_samples = suffixes[self._end_rows]
         # The runs in the order in which the first column holds their symbols.
-        self._by_symbol = np.sort(self._symbols * len(firsts) + np.arange(len(firsts)))
+        self._by_symbol = np.sort(transform[firsts] * len(firsts) + np.arange(len(firsts)))
         runs = self._by_symbol % len(firsts)
-        self._shifts = np.empty(len(firsts), np.int64)
+        self._shifts = np.empty(len(firsts), np.int32)
         self._shifts[runs] = offsets_of(lengths[runs])[:-1] - firsts[runs]
 
-    def matching_statistics(self, patterns: Ragged) -> np.ndarray:
+    def matching_statistics(self, patterns: Ragged, least: int = 1) -> np.ndarray:
         """For each position of the patterns, the length of the longest indexed string that starts there.
 
-        All patterns are streamed backwards side by side. Each keeps a row whose suffix is its best match.
+        All patterns are streamed backwards side by side. Each keeps a row whose suffix is its best match,
+        and stops once no match of ``least`` symbols is within its reach; its other positions stay 0.
         """
         query = terminated(patterns, END_OF_PATTERN)
-        ahead, statistics = _lookahead(query.values, END_OF_PATTERN), np.zeros(len(query.values), np.int64)
-        by_length = np.argsort(patterns.lengths)
-        positions, lengths = query.offsets[1:][by_length] - 1, patterns.lengths[by_length]
+        ahead, statistics = _lookahead(query.values, END_OF_PATTERN), np.zeros(len(query.values), np.int32)
+        firsts, positions = query.offsets[:-1], query.offsets[1:] - 1
         rows, matched = np.zeros((2, len(patterns)), np.int64)
-        for finished in np.bincount(lengths)[:-1]:
-            positions, rows, matched = positions[finished:] - 1, rows[finished:], matched[finished:]
-            symbols, runs = query.values[positions], self._run_heads.rank(rows + 1) - 1
+        while (going := positions - firsts >= np.maximum(least - matched, 1)).any():
+            if not going.all():
+                firsts, positions, rows, matched = firsts[going], positions[going], rows[going], matched[going]
+            positions -= 1
+            symbols, runs = ahead[:, 0].take(positions), self._run_heads.rank(rows + 1) - 1
             lost = np.flatnonzero(self._symbols[runs] != symbols)
             if len(lost):
                 jumped = self._jump(symbols[lost], runs[lost], ahead, positions[lost] + 1)
@@ -67,7 +69,7 @@ class RunLengthIndex:
 
     def match_starts(self, patterns: Ragged, length: int) -> np.ndarray:
         """The positions of the patterns where an indexed string of ``length`` symbols starts."""
-        return np.flatnonzero(self.matching_statistics(patterns) >= length)
+        return np.flatnonzero(self.matching_statistics(patterns, length) >= length)
 
     def _jump(
         self, symbols: np.ndarray, runs: np.ndarray, ahead: np.ndarray, positions: np.ndarray
@@ -77,7 +79,7 @@ class RunLengthIndex:
         The best such row is the last of the symbol's nearest run above, or the first of the nearest below.
         """
         count = len(self._symbols)
-        below = np.searchsorted(self._by_symbol, symbols * count + runs)
+        below = np.searchsorted(self._by_symbol, symbols.astype(np.int64) * count + runs)
         found, nearest = np.divmod(self._by_symbol.take([below - 1, below], mode="clip"), count)
         side, search = np.nonzero(found == symbols)
         common = np.full(nearest.shape, -1)

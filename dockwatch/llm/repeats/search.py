@@ -50,7 +50,7 @@ _FRAGMENT = {"key": np.uint32, "doc_id": np.int64, "place": np.uint32, "block":
 _RESULT = "doc_id long, n_units long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 _UPPER_HALF = np.uint64(0xFFFFFFFF00000000)
-_INDEX_SYMBOLS = 1 << 19
+_INDEX_SYMBOLS = 1 << 18
 _SLICE_BYTES = 1 << 24
 
 
@@ -201,6 +201,17 @@ def _rank_in_group(groups: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray
     return ranks, ranks[np.roll(heads, -1)][np.cumsum(heads) - 1]
 
 
+def _stand_ins(contents: pa.Array, keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The row to search in place of each sorted row. All later copies of a fragment get the same answer."""
+    kinds = contents.dictionary_encode().indices.to_numpy()
+    order = np.argsort(kinds, kind="stable")
+    originals = head_of_run(run_heads(kinds[order], keys[order]))
+    later = ranks[order] > ranks[order[originals]]
+    stand_ins = np.empty_like(order)
+    stand_ins[order] = order[head_of_run(run_heads(later) | ~later)]
+    return stand_ins
+
+
 @dataclass(frozen=True)
 class RepeatSearch:
     """Finds windows of ``window`` units that occur earlier, by anchors of ``anchor`` units."""
@@ -249,11 +260,14 @@ class RepeatSearch:
         rows = rows[np.lexsort([places[rows], doc_ids[rows], keys[rows]])]
         ranks, highest = _rank_in_group(keys[rows], doc_ids[rows], places[rows])
         rows, ranks = rows[highest > 0], ranks[highest > 0]
-        units = self.units(Ragged.of_bytes(texts.to_binary().take(rows)))
+        contents = texts.to_binary().take(rows)
+        searched, stand_ins = np.unique(_stand_ins(contents, keys[rows], ranks), return_inverse=True)
+        units = self.units(Ragged.of_bytes(contents.take(searched)))
         fragments = Ragged(units.symbols(), units.offsets)
-        starts, ends = runs_of(self._repeated_windows(fragments, keys[rows], ranks))
-        owners = fragments.owner_of(starts)
-        return rows[owners], starts - fragments.offsets[owners], ends - starts
+        starts, ends = runs_of(self._repeated_windows(fragments, keys[rows[searched]], ranks[searched]))
+        runs = Ragged(np.arange(len(starts)), np.searchsorted(starts, fragments.offsets)).take(stand_ins)
+        shifts = starts - fragments.offsets[fragments.owner_of(starts)]
+        return rows[runs.owners()], shifts[runs.values], (ends - starts)[runs.values]
 
     def _repeated_windows(self, fragments: Ragged, keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         """At which positions a window starts that a fragment with the same key and a lower rank holds.
@@ -286,6 +300,8 @@ class RepeatSearch:
 
         def in_own_alphabet(side: np.ndarray) -> Ragged:
             taken = fragments.take(rows[side])
+            if not pairs.any():
+                return taken
             return Ragged(taken.values * (pairs.max() + 1) + np.repeat(pairs[side], taken.lengths), taken.offsets)
 
         later = in_own_alphabet(odd)

@@ -20,25 +20,36 @@ def terminated(sequences: Ragged, mark: int) -> Ragged:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The start of each suffix in sorted order, by prefix doubling. Each pass sorts only what is still tied."""
     size, bits = len(text), int(text.max(initial=0) + 1).bit_length()
-    depth = 63 // bits
+    place_bits = size.bit_length()
+    depth = max((63 - place_bits) // bits, 1)
     padded, keys = np.append(text + 1, np.zeros(depth, np.int64)), np.zeros(size, np.int64)
     for step in range(depth):
         keys <<= bits
         keys |= padded[step : step + size]
-    order, ranks = np.empty(size, np.int64), np.zeros(size + 1, np.int64)
+    order, ranks = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
     rows = suffixes = np.arange(size)
     while len(rows):
-        by_key = np.argsort(keys)
+        keys, by_key = _sorted_with_order(keys, place_bits)
         order[rows] = suffixes = suffixes[by_key]
-        heads = run_heads(keys[by_key])
-        ranks[suffixes] = rows[head_of_run(heads)] + 1
+        heads = run_heads(keys)
+        ranks[suffixes] = own_ranks = np.maximum.accumulate(rows * heads) + 1
         tied = np.flatnonzero(~(heads & np.roll(heads, -1)))
         rows, suffixes = rows[tied], suffixes[tied]
-        keys = ranks[suffixes] << 32 | ranks[np.minimum(suffixes + depth, size)]
+        keys = own_ranks[tied] << place_bits | ranks.take(suffixes + depth, mode="clip")
         depth *= 2
     return order
 
 
+def _sorted_with_order(keys: np.ndarray, place_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and where each came from. Where a key has room for its place, that saves an indirect sort."""
+    if keys.max() >> (63 - place_bits):
+        order = np.argsort(keys)
+        return keys[order], order
+    tagged = keys << place_bits | np.arange(len(keys))
+    tagged.sort()
+    return tagged >> place_bits, tagged & ((1 << place_bits) - 1)
+
+
 class BitVector:
     """Bits that count the ones before any position in constant time. Each 32 are stored beside their count."""
 

@@ -45,7 +45,7 @@ def longest_prefix_in(texts, pattern):
 
 
 @examples
-@given(st.lists(st.sampled_from([0, 0, 0, 1, 2**20]), max_size=200))
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 2**20, 2**60]), max_size=200))
 def test_suffixes_are_sorted(text):
     assert suffix_array(np.array(text, np.int64)).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
 
