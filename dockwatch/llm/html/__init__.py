@@ -24,20 +24,22 @@ from dockwatch.llm.html.features import Forest
 from dockwatch.llm.html.layouts import composed_page
 from dockwatch.llm.html.model import ContentModel
 from dockwatch.llm.html.tree import parse_page
+from dockwatch.llm.sampling import hashed_sample
 
 __all__ = ["ContentModel", "extract_main_text", "fit_content_model", "label_by_markup"]
 
 _BLOCK_SEPARATOR = "\n\n"
 
 
-def label_by_markup(pages: DataFrame) -> DataFrame:
-    """The pages that label themselves, as ``html`` and ``main_html``.
+def label_by_markup(pages: DataFrame, max_pages: int = 1000) -> DataFrame:
+    """Among a sample of ``max_pages``, the pages that label themselves, as ``html`` and ``main_html``.
 
     Those have exactly one ``article`` element, which holds nothing but headings, paragraphs and emphasis.
     """
     parts = F.split("html", "</?article>", 4)
     other_tag = r"<(?!/?(?:h[1-6]|p|b|i|em|strong|br)\s*/?>)"
-    articles = pages.where(F.size(parts) == 3).select("html", F.get(parts, 1).alias("main_html"))
+    sample = hashed_sample(pages.select("html"), max_pages, "html")
+    articles = sample.where(F.size(parts) == 3).select("html", F.get(parts, 1).alias("main_html"))
     return articles.where(~F.col("main_html").rlike(other_tag))
 
 
@@ -61,7 +63,7 @@ def fit_content_model(
     if labelled is not None:
         small_enough = (F.length("html") <= max_page_chars) & (F.length("main_html") <= max_page_chars)
         usable = labelled.select("html", "main_html").where(small_enough)
-        sample = usable.orderBy(F.xxhash64("html")).limit(max_pages).collect()
+        sample = hashed_sample(usable, max_pages, "html").collect()
         examples += [(html, parse_page(main_html).texts) for html, main_html in sample]
     if not examples:
         raise ValueError("There is no labelled page to train on")

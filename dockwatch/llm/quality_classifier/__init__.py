@@ -3,7 +3,7 @@
 A score depends on the whole text and on nothing else. A null text is scored as an empty one. Rows
 are scored one by one without a shuffle, so repeated rows and null ids get a row each, and ``score``
 replaces an input column of that name. Null labels are ignored and several labels of one document
-are averaged. Without any label, every score is 0.5.
+are averaged. Without any label, every score is 0.5, and without any document there are no rows.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dockwatch.llm.batches import derive
 from dockwatch.llm.quality_classifier.network import Network
 from dockwatch.llm.quality_classifier.vectors import POOLED_SIZE, WordVectors
+from dockwatch.llm.sampling import hashed_sample
 
 
 def is_held_out() -> Column:
@@ -42,12 +43,11 @@ class QualityClassifier:
         def pool(column: pa.Array) -> list[list[bytes]]:
             return [[row.tobytes() for row in vectors.pool(column)]]
 
-        draw = F.xxhash64("doc_id", F.lit(seed))
         targets = labels.dropna(subset=["doc_id", label]).groupBy("doc_id").agg(F.avg(label).alias("target"))
-        drawn = F.broadcast(targets.orderBy(draw).limit(max_examples))
+        drawn = F.broadcast(hashed_sample(targets, max_examples, "doc_id", F.lit(seed)))
         chosen = documents.select("doc_id", "text").join(drawn, "doc_id")
         pooled = derive(chosen, "text", "pooled binary", pool, keep_source=False)
-        examples = pooled.orderBy(draw, "pooled").limit(max_examples).collect()
+        examples = pooled.distinct().orderBy(F.xxhash64("doc_id", "pooled")).limit(max_examples).collect()
         features = np.frombuffer(b"".join(row.pooled for row in examples), np.float32).reshape(-1, POOLED_SIZE)
         return cls(vectors, Network(features, np.array([row.target for row in examples]), seed))
 
