@@ -12,13 +12,17 @@ from dockwatch import schemas
 from dockwatch.cli.options import Commands, tables
 from dockwatch.functions.times import within
 from dockwatch.operators.prediction import BASELINE_DAYS_BACK, RainRule
+from dockwatch.operators.receipts import consumer_lag
 from dockwatch.operators.skew import spread
 from dockwatch.operators.snapshots import require_arrival_order
 from dockwatch.plans import daily, maintenance, weather
+from dockwatch.plans.backlog import work_off_backlog
 from dockwatch.plans.ingest import LONGEST_POLL, ingest_feeds, polls_since
 from dockwatch.plans.quarantine import Quarantine
 from dockwatch.sources.landing import read_landed
 from dockwatch.sources.locations import open_table, open_topic
+from dockwatch.sources.logs import Log
+from dockwatch.sources.topics import FolderTopic
 
 
 def _responses(
@@ -42,6 +46,27 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_feeds(responses, registry.read(), topic, quarantine, args.corrected)
 
 
+def _backlog(spark: SparkSession, args: Namespace) -> None:
+    """After an outage, publish the polls that a folder topic lacks and consume its backlog at a set pace."""
+    (registry,) = tables(spark, args, "registry")
+    inputs = _responses(spark, args, schemas.FEED_RESPONSES), registry.read()
+    outputs = FolderTopic(spark, args.topic), Quarantine(spark, args.quarantine, args.strict)
+    work_off_backlog(*inputs, *outputs, Log(spark, args.output, schemas.CONSUMED_POLL), args.max_messages)
+
+
+def _lag(spark: SparkSession, args: Namespace) -> None:
+    """Save how far a consumer is behind a folder topic, per city, at a path that doesn't exist yet."""
+    receipts = Log(spark, args.receipts, schemas.RECEIPT).read()
+    consumer_lag(FolderTopic(spark, args.topic).read(), receipts).write.parquet(args.output)
+
+
+def _to_utc(spark: SparkSession, args: Namespace) -> None:
+    """Move the hourly table from each city's clock to UTC. It gains the column offset_minutes."""
+    (registry,) = tables(spark, args, "registry")
+    hourly = open_table(spark, args.hourly, schemas.UTC_HOURS)
+    maintenance.move_history_to_utc(_responses(spark, args, schemas.FEED_RESPONSES), registry.read(), hourly)
+
+
 def _daily_report(spark: SparkSession, args: Namespace) -> None:
     """Upsert the previous day's means into the daily table."""
     daily.report_previous_day(*tables(spark, args, "hourly", "daily"), args.run_date, args.end_hour)
@@ -111,6 +136,11 @@ def register(commands: Commands) -> None:
     ingest.add_argument("--corrected", action="store_true", help="honour time offsets and publish true capacities")
     ingest.add_argument("--since", type=datetime.fromisoformat, help="don't read the polls that ended earlier")
 
+    backlog = commands.add("backlog", _backlog, *intake, "registry", "topic", "output")
+    backlog.add_argument("--max-messages", type=int, help="the most in one batch; default: a quarter of the backlog")
+    lag = commands.add("lag", _lag, "topic", "output")
+    lag.add_argument("--receipts", required=True, help="the output of watch-receipts")
+
     commands.add("daily-report", _daily_report, "hourly", "daily", "run-date", "end-hour")
     backfill = commands.add("backfill", _backfill, "hourly", "daily", "end-hour")
     backfill.add_argument("--start", type=date.fromisoformat, help="the first day")
@@ -133,3 +163,4 @@ def register(commands: Commands) -> None:
     archive = commands.add("archive", _archive, "hourly", "archive", "run-date")
     archive.add_argument("--keep-days", type=int, default=BASELINE_DAYS_BACK, help="default: %(default)s")
     commands.add("compact", _compact, "hourly")
+    commands.add("to-utc", _to_utc, "responses", "raw-files", "registry", "hourly")

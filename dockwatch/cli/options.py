@@ -23,6 +23,7 @@ _TABLES = {
     "archive": schemas.STATION_HOURS,
     "daily": schemas.STATION_DAYS,
     "state": schemas.STATION_STATE,
+    "sessions": schemas.REPORTING_SESSIONS,
     "weather": schemas.WEATHER,
     "predictions": schemas.PREDICTIONS,
 }

@@ -17,6 +17,7 @@ from dockwatch.sources.logs import Log
 from dockwatch.sources.tables import Table
 from dockwatch.streaming import monitors
 from dockwatch.streaming.alerts import start_empty_alerts
+from dockwatch.streaming.chain import MonitorChain
 from dockwatch.streaming.control import drain, supervise
 from dockwatch.streaming.gbfs import gbfs_streams, start_gbfs_join
 from dockwatch.streaming.live import CATCHING_UP, LiveJob, Triggers
@@ -59,6 +60,18 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     _follow(args, job.start(_messages(spark, args), triggers), job.hourly)
 
 
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Decode the topic once, and from that log keep the alerts (the output), the sessions and the state."""
+    alerts = Log(spark, args.output, schemas.ALERT)
+    chain = MonitorChain(alerts, *tables(spark, args, "sessions", "state"), args.job_folder)
+    _follow(args, chain.start(_messages(spark, args), None if args.catch_up else args.every), chain.state)
+
+
+def _receipts(spark: SparkSession, args: Namespace) -> None:
+    """Log a receipt for each message of the topic, from which the lag command reports."""
+    _run(args, monitors.start_receipts, _messages(spark, args), output=Log(spark, args.output, schemas.RECEIPT))
+
+
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Log each distinct station report of the topic once."""
     log = Log(spark, args.output, schemas.REPORT)
@@ -128,6 +141,8 @@ def register(commands: Commands) -> None:
     shared = ("output", "job-folder", "every", "max-files", "catch-up")
     reports = commands.add("watch-reports", _reports, "topic", *shared)
     reports.add_argument("--remember", help="catch repeats only this long after a report arrived, such as '1 day'")
+    commands.add("monitor", _monitor, "topic", "sessions", "state", *shared)
+    commands.add("watch-receipts", _receipts, "topic", *shared)
     commands.add("watch-state", _state, "source", *shared)
     commands.add("watch-final-hours", _final_hours, "source", *shared)
     commands.add("watch-occupancy", _occupancy, "source", *shared)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwatch.functions.documents import with_computed_once, with_document
+from dockwatch.functions.documents import RAW, with_computed_once, with_document
 from dockwatch.functions.times import epoch_to_timestamp
 from dockwatch.operators.feeds import POLL, RECORD, accepted_responses, conformed_stations, poll_delivered, union_feeds
 from dockwatch.schemas import SNAPSHOT_STATION, STATION_COLUMNS, STATION_FIELDS, TEXT, struct_of
@@ -18,8 +18,9 @@ OBSERVED_COLUMNS = ("station_id", "bikes", "capacity", "last_reported")
 # The order in which decoded elements arrived.
 ARRIVAL = ("message_id", "pos")
 
-# More elements than fit in the largest value that Spark can hold, at the size of real ones.
-_POSITIONS_PER_MESSAGE = 1 << 24
+# A reading's seq is its batch, task and row side by side. That leaves room for 32 years of two-minute batches.
+_TASKS_PER_BATCH = 1 << 10
+_ROWS_PER_TASK = 1 << 30
 
 _COLUMNS = {field: column for column, field in STATION_FIELDS.items() if field != column}
 
@@ -73,12 +74,16 @@ def replay_messages(readings: DataFrame) -> DataFrame:
     return encode_snapshots(packed)
 
 
-def decode_snapshots(messages: DataFrame, columns: Sequence[str] = STATION_COLUMNS) -> DataFrame:
+def decode_snapshots(
+    messages: DataFrame, columns: Sequence[str] = STATION_COLUMNS, raw_fields: Sequence[str] = ()
+) -> DataFrame:
     """Add the payload's ``city`` and ``stations`` list, keeping only the fields behind ``columns``.
 
-    Both are null if the payload isn't one whole JSON object.
+    Both are null if the payload isn't one whole JSON object. ``raw_fields`` are kept too, as variants.
     """
     element = T.StructType([SNAPSHOT_STATION[STATION_FIELDS[column]] for column in columns])
+    for name in raw_fields:
+        element.add(name, RAW)
     schema = struct_of(stations=T.ArrayType(element), city=TEXT)
     return with_document(messages, F.col("payload").cast("string"), schema).select("*", "document.*").drop("document")
 
@@ -127,10 +132,16 @@ def to_observations(messages: DataFrame) -> DataFrame:
     return with_report_time(station_elements(messages, OBSERVED_COLUMNS))
 
 
-def with_arrival_order(observations: DataFrame) -> DataFrame:
-    """Add ``seq`` and ``polled_at``, so that decoded readings can be used wherever a reading log is expected."""
-    seq = F.try_add(F.try_multiply("message_id", F.lit(_POSITIONS_PER_MESSAGE)), "pos")
-    return observations.withColumns({"seq": seq, "polled_at": F.col("published_at")})
+def with_arrival_order(observations: DataFrame, batch_id: int) -> DataFrame:
+    """Add ``seq`` and ``polled_at``, so that a batch of decoded readings can join a reading log.
+
+    ``seq`` rises with the batch, then ``message_id``, then ``pos``, however large the ids are.
+    """
+    tasks = min(int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions")), _TASKS_PER_BATCH)
+    ordered = observations.repartitionByRange(tasks, *ARRIVAL).sortWithinPartitions(*ARRIVAL)
+    task = F.spark_partition_id().cast("long") + batch_id * _TASKS_PER_BATCH
+    seq = task * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK
+    return ordered.withColumns({"seq": seq, "polled_at": F.date_trunc("second", "published_at")})
 
 
 def require_arrival_order(readings: DataFrame) -> DataFrame:
@@ -139,13 +150,18 @@ def require_arrival_order(readings: DataFrame) -> DataFrame:
     return readings.where(F.assert_true(complete, "The source isn't a reading log: it lacks seq or polled_at").isNull())
 
 
+def total_bikes() -> Column:
+    """The sum of the non-null bikes in a decoded ``stations`` list; null if there are none."""
+    bikes = F.col("stations.num_bikes_available").cast("array<long>")
+    return F.aggregate(bikes, F.lit(None).cast("long"), lambda sofar, more: F.coalesce(sofar + more, sofar, more))
+
+
 def summarise_replayed(messages: DataFrame) -> DataFrame:
     """Add the ``city``, ``stations``, ``total_bikes`` and ``newest_report`` of :func:`replay_messages`."""
-    bikes, epochs = (F.col(f"stations.{name}").cast("array<long>") for name in ("num_bikes_available", "last_reported"))
-    total = F.aggregate(bikes, F.lit(None).cast("long"), lambda sofar, more: F.coalesce(sofar + more, sofar, more))
+    epochs = F.col("stations.last_reported").cast("array<long>")
     summary = {
         "stations": F.array_size("stations"),
-        "total_bikes": total,
+        "total_bikes": total_bikes(),
         "newest_report": F.timestamp_seconds(F.array_max(epochs)),
     }
     return decode_snapshots(messages, ["bikes", "last_reported"]).withColumns(summary)

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from dockwatch.operators.availability import hourly_means, latest_status, merge_state
+from dockwatch.operators.clocks import in_utc, stated_offsets
 from dockwatch.operators.feeds import listed_stations
 from dockwatch.operators.history import placeholder_hours
 from dockwatch.operators.prediction import BASELINE_DAYS_BACK
@@ -35,7 +36,7 @@ def repair_history(readings: DataFrame, hourly: Table) -> DataFrame:
 
 def merge_readings_into_state(readings: DataFrame, state: Table) -> None:
     """Advance the current state by a reading log. Silent stations stay; older reports are ignored."""
-    state.prepare()
+    state.compact()
     state.replace(merge_state(state.read(), latest_status(readings)))
 
 
@@ -49,3 +50,9 @@ def archive_history(live: Table, archive: Table, run_date: date, keep_days: int
     live.prepare()
     archive.upsert(live.read(end=cutoff))
     live.expire(cutoff)
+
+
+def move_history_to_utc(responses: DataFrame, registry: DataFrame, hourly: Table) -> None:
+    """Move a ``UTC_HOURS`` table from each city's clock to UTC. Rows record their offset, so none moves twice."""
+    hourly.compact()
+    hourly.replace(in_utc(hourly.read(), stated_offsets(responses, registry)))

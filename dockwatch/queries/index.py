@@ -7,12 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwatch.queries import intake, live, network, occupancy, readings, upkeep, weather
+from dockwatch.queries import intake, live, network, occupancy, operations, readings, upkeep, weather
 from dockwatch.queries.stages import feed_stages, stream_stages, table_stages, weather_stages
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_JOBS_AND_REPORTS = (intake, live, upkeep, weather, occupancy, readings, network)
+_JOBS_AND_REPORTS = (intake, live, upkeep, operations, weather, occupancy, readings, network)
 _STAGES = (feed_stages, stream_stages, table_stages, weather_stages)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwatch.operators import catalog
+from dockwatch.operators import catalog, service
 from dockwatch.operators.spatial import neighbours, rebalancing, service_areas, shortage
 from dockwatch.schemas import SNAPSHOT_MESSAGES, STATION_HOURS, STATION_VERSIONS
 from dockwatch.sources.dataset import Dataset
@@ -25,6 +25,11 @@ def station_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     return data.new_table(STATION_VERSIONS, catalog.attribute_history(data.documents(SNAPSHOT_MESSAGES))).read()
 
 
+def station_service_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure per station and day how often riders could really rent a bike, and return one."""
+    return service.service_levels(Dataset(spark, folder).documents(SNAPSHOT_MESSAGES))
+
+
 def availability_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Aggregate current bikes and capacity into web map tiles at three zoom levels."""
     return catalog.map_tiles(_located(spark, folder))

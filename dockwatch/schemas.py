@@ -156,6 +156,7 @@ STATION_VERSIONS = TableSpec(
     keys=(*STATION, "version_no"),
 )
 COUNTED_HOURS = STATION_HOURS.counted("counted_hours", "readings")
+UTC_HOURS = STATION_HOURS.extended("utc_hours", offset_minutes=INT)
 COUNTED_DAYS = STATION_DAYS.counted("counted_days", "hourly_rows")
 MERGED_STATE = STATION_STATE.extended("merged_state", outcome=TEXT)
 READING_CHANGES = TableSpec(
@@ -245,6 +246,8 @@ OBSERVATION = struct_of(
 ORDERED_OBSERVATION = T.StructType([*OBSERVATION, *struct_of(seq=LONG, polled_at=TIME)])
 DIVERTED_OBSERVATION = T.StructType([*OBSERVATION, *struct_of(reason=TEXT)])
 REPORT = struct_of(city=TEXT, station_id=TEXT, last_reported=TIME, bikes=INT, capacity=INT)
+RECEIPT = struct_of(message_id=LONG, message_key=BYTES, readings=LONG)
+CONSUMED_POLL = struct_of(city=TEXT, poll_id=LONG, publish_run=INT, readings=LONG, total_bikes=LONG, batch_no=INT)
 ALERT = struct_of(seq=LONG, city=TEXT, station_id=TEXT, alert=TEXT, polled_at=TIME, bikes=INT)
 
 # Live monitors

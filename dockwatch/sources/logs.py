@@ -30,8 +30,11 @@ class Log:
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as a stream that follows the files added to the folder."""
-        return file_stream(self.spark, self.schema, max_files).parquet(self.path)
+        return file_stream(self.spark, self.schema, max_files).parquet(self.path, recursiveFileLookup=True)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's rows. Each batch has its own folder, so a retry doesn't repeat them."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        """Add a micro-batch's rows as a folder that appears whole, and only once however often it is retried."""
+        incoming, folder = f"{self.path}/_incoming", f"{self.path}/batch={batch_id}"
+        if not files.exists(self.spark, folder):
+            rows.select(*self.schema.names).write.mode("overwrite").parquet(incoming)
+            files.move(self.spark, incoming, folder)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +20,17 @@ def stopping(queries: Sequence[StreamingQuery]) -> Iterator[None]:
         yield
 
 
+def start_all(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
+    """Collect queries as they are started. If one fails to start, the earlier ones are stopped."""
+    started = []
+    with ExitStack() as on_failure:
+        for query in starting:
+            on_failure.callback(query.stop)
+            started.append(query)
+        on_failure.pop_all()
+    return started
+
+
 def catch_up(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all available input is processed. List a query after the ones that feed it."""
     for query in queries:

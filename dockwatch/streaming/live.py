@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from dockwatch.functions.measures import has_station
 from dockwatch.operators.availability import latest_status
-from dockwatch.operators.snapshots import ARRIVAL, to_observations, with_arrival_order
+from dockwatch.operators.snapshots import ARRIVAL
 from dockwatch.schemas import DIVERTED_OBSERVATION, OBSERVATION, ORDERED_OBSERVATION
 from dockwatch.sources.logs import Log
 from dockwatch.sources.tables import Table
-from dockwatch.streaming.monitors import start_hourly_means, start_watermarked_hours
+from dockwatch.streaming.control import start_all
+from dockwatch.streaming.monitors import start_hourly_means, start_reading_log, start_watermarked_hours
 from dockwatch.streaming.sinks import stream_append, stream_preview, stream_replace
 
 
@@ -57,18 +57,11 @@ class LiveJob:
 
     def start(self, messages: DataFrame, triggers: Triggers = Triggers()) -> list[StreamingQuery]:
         """Start all queries, or none. The decoding query comes first in the result."""
-        started = []
-        with ExitStack() as on_failure:
-            for query in self._start_each(messages, triggers):
-                on_failure.callback(query.stop)
-                started.append(query)
-            on_failure.pop_all()
-        return started
+        return start_all(self._start_each(messages, triggers))
 
     def _start_each(self, messages: DataFrame, triggers: Triggers) -> Iterator[StreamingQuery]:
         checkpoints = f"{self.folder}/checkpoints"
-        decoded = with_arrival_order(to_observations(messages))
-        yield stream_append(decoded, self.log("readings", ORDERED_OBSERVATION), f"{checkpoints}/readings")
+        yield start_reading_log(messages, self.log("readings", ORDERED_OBSERVATION), f"{checkpoints}/readings")
         readings = self.log("readings").stream()
         if self.watermark:
             outputs = self.hourly, self.log("diverted", DIVERTED_OBSERVATION)

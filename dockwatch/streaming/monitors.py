@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dockwatch.functions.measures import has_station
 from dockwatch.functions.times import hour_start
 from dockwatch.operators.availability import latest_status, timed_readings
-from dockwatch.operators.snapshots import to_observations
+from dockwatch.operators.receipts import message_receipts
+from dockwatch.operators.snapshots import to_observations, with_arrival_order
 from dockwatch.schemas import STATION
 from dockwatch.scratch import materialize
 from dockwatch.sources.logs import Log
@@ -19,6 +20,15 @@ from dockwatch.streaming.sinks import for_each_batch, stream_append, stream_upse
 from dockwatch.streaming.totals import stream_totals
 
 
+def start_reading_log(messages: DataFrame, readings: Log, checkpoint: str) -> StreamingQuery:
+    """Decode messages into a log that holds each reading once, with ``seq`` and ``polled_at``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        readings.write_batch(with_arrival_order(materialize(batch, "decoded"), batch_id), batch_id)
+
+    return for_each_batch(to_observations(messages), handle, checkpoint)
+
+
 def start_hourly_means(
     readings: DataFrame, hourly: Table, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
@@ -67,6 +77,11 @@ def start_distinct_reports(
     return stream_append(aggregates.first_sightings(to_observations(messages), remember), reports, checkpoint, trigger)
 
 
+def start_receipts(messages: DataFrame, receipts: Log, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Record each message as consumed once it is decoded, so that the consumer's lag can be reported."""
+    return stream_append(message_receipts(messages), receipts, checkpoint, trigger)
+
+
 def start_latest_status(
     readings: DataFrame, state: Table, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:

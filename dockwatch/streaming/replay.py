@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch import files
 from dockwatch.functions.times import instant
-from dockwatch.scratch import scratch_folder
+from dockwatch.scratch import materialize, scratch_folder
 from dockwatch.streaming.control import catch_up, stopping
 
 DEFAULT_BATCHES = 3
@@ -53,6 +55,18 @@ class Replay:
         number = sum(((F.col(arrival) >= instant(moment)).cast("int") for moment in moments), F.lit(0))
         return cls(log, number, len(moments) + 1)
 
+    @classmethod
+    def paced(cls, log: DataFrame, order: Sequence[str], max_rows: int) -> Replay:
+        """Cut a log, in the given order, into batches of exactly ``max_rows`` and a last one of the rest."""
+        numbered = {"shard": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+        ordered = materialize(log.orderBy(*order).withColumns(numbered), "ordered")
+        shards = sorted(ordered.groupBy("shard").agg(F.min("row"), F.count("*")).collect())
+        starts = list(accumulate((size for _, _, size in shards), initial=0))
+        shifts = {shard: start - first for (shard, first, _), start in zip(shards, starts)}
+        by_shard = F.lit([shifts.get(shard, 0) for shard in range(max(shifts, default=0) + 1)])
+        number = F.floor((F.col("row") + by_shard[F.col("shard")]) / max_rows)
+        return cls(ordered, number, ceil(starts[-1] / max_rows), starts[-1])
+
     def stream(self) -> DataFrame:
         """The stream of the released batches."""
         reader = self._spark.readStream.schema(self._no_rows.schema).option("recursiveFileLookup", "true")
