@@ -14,8 +14,6 @@ that has another id. Other columns play no part, and an empty table gives an emp
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -92,7 +90,7 @@ def _text_components(screened: DataFrame, similarity: Similarity, block_bytes: i
     texts = settle(distinct.withColumn("node", F.monotonically_increasing_id()), "texts")
     # These blocks make several keys for every shingle, and a tile holds two chunks.
     blocks = Blocks(texts.select(F.col("node").alias("doc_id"), "text"), block_bytes // 4)
-    verifier = Verifier(texts, similarity, math.ceil(2 * blocks.total_bytes / block_bytes))
+    verifier = Verifier(texts, similarity, blocks.total_bytes, block_bytes // 2)
 
     entries = _list_entries(blocks, similarity)
     stars = connected_components(verifier.pivot_links(entries))

@@ -7,6 +7,8 @@ of its components. So a group of near copies is spread over many tasks, and yiel
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -55,8 +57,9 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
 class Verifier:
     """Verifies ``entries``, each saying that a ``node`` either ``probes`` a ``list`` or is on it."""
 
-    def __init__(self, texts: DataFrame, similarity: Similarity, chunk_count: int) -> None:
-        self._texts, self._similarity, self._chunk_count = texts.select("node", "text"), similarity, chunk_count
+    def __init__(self, texts: DataFrame, similarity: Similarity, total_bytes: int, chunk_bytes: int) -> None:
+        self._texts, self._similarity = texts.select("node", "text"), similarity
+        self._chunk_bytes, self._chunk_count = chunk_bytes, math.ceil(total_bytes / chunk_bytes)
 
     def pivot_links(self, entries: DataFrame) -> DataFrame:
         """The links between each probing text and the most central text of each of its lists."""
@@ -76,12 +79,14 @@ class Verifier:
 
         Most of a list is *settled* in its pivot's component, and only has to meet the chunks with unsettled texts.
         """
-        probes, chunk = F.col("probes"), self._chunk("node")
+        probes, chunk = F.col("probes"), F.col("chunk")
         lists = entries.groupBy("list").agg(
             F.max_by("component", F.when(~probes, F.col("centrality"))).alias("main"),
             ((F.min("component") < F.max("component")) & F.max(probes) & ~F.min(probes)).alias("mixed"),
+            F.count("*").alias("length"),
         )
         entries = settle(join_totals(entries, lists.where("mixed"), ["list"]), "mixed-lists")
+        entries = entries.join(self._chunks_by_family(entries), "node")
         unsettled = F.col("component") != F.col("main")
         cases = [probes & unsettled, probes & ~unsettled, ~probes & unsettled, ~probes & ~unsettled]
         must_meet = [~probes, ~probes & unsettled, probes, probes & unsettled]
@@ -92,7 +97,7 @@ class Verifier:
         nodes = (
             join_totals(entries, chunks, ["list"])
             .where(F.size(partners) > 0)
-            .groupBy("node", "component")
+            .groupBy("node", "component", "chunk")
             .agg(
                 *self._lists_by_role("list"),
                 F.flatten(F.collect_set(F.when(probes, partners))).alias("to_probe"),
@@ -105,13 +110,29 @@ class Verifier:
         )
         return self._verify(nodes.select(F.explode(tiles).alias("tile"), "node", "component", "probed", "listed"))
 
+    def _chunks_by_family(self, entries: DataFrame) -> DataFrame:
+        """Each node's ``chunk``, chosen so that the outliers around one component fill few chunks.
+
+        Hashed one by one, they would each make the whole component travel to a further tile.
+        """
+        family = ["family", "belongs"]
+        nodes = (
+            entries.groupBy("node", "component")
+            .agg(F.max_by("main", F.struct("length", "main")).alias("family"))
+            .withColumn("belongs", F.col("component") == F.col("family"))
+            .join(self._texts.select("node", F.octet_length("text").alias("bytes")), "node")
+        )
+        sizes = nodes.groupBy(family).agg(F.ceil(2 * F.sum("bytes") / self._chunk_bytes).alias("parts"))
+        chunk = self._chunk(*family, F.pmod(F.xxhash64("node"), F.col("parts")))
+        return settle(join_totals(nodes, sizes, family).select("node", chunk.alias("chunk")), "chunks")
+
     def _verify(self, members: DataFrame) -> DataFrame:
         similarity = self._similarity
         tiles = members.join(self._texts, "node").groupBy("tile")
         return tiles.applyInArrow(lambda tile: _spanning_links(tile, similarity), "node long, other long")
 
-    def _chunk(self, node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(self._chunk_count))
+    def _chunk(self, *keys: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self._chunk_count))
 
     def _tile(self, probing_chunk: Column, listed_chunk: Column) -> Column:
         return (probing_chunk * self._chunk_count + listed_chunk).alias("tile")

@@ -14,6 +14,7 @@ from dockwatch.llm.blocks import MAX_FAN_OUT_SETTING
 from dockwatch.llm.jaccard import Similarity, drop_near_duplicates, similarity_components
 from dockwatch.llm.jaccard.components import connected_components
 from dockwatch.llm.jaccard.signatures import Signatures
+from dockwatch.llm.jaccard.verification import Verifier
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored, with_clashing_columns, words_of
 from tests.support.rows import assert_rows, tuples
 
@@ -88,6 +89,13 @@ def test_components_of_a_hard_corpus(spark, settings, similarity, block_bytes):
     assert_rows(found, brute_force(rows, similarity))
 
 
+def test_links_that_no_pivot_finds_are_still_found(spark, monkeypatch):
+    pivot_links = Verifier.pivot_links
+    monkeypatch.setattr(Verifier, "pivot_links", lambda *args: pivot_links(*args).where("node % 3 = 0"))
+    rows = list(enumerate(hard_texts()))
+    assert_rows(similarity_components(documents(spark, rows), block_bytes=60_000), brute_force(rows, Similarity()))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 100), prose(2, 100)
     at_threshold, below = (" ".join(prose(3, 14).split()[:size]) for size in (12, 10))
