@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.llm.arrays import run_heads
 from dockwatch.llm.parcels import SCHEMA, Parcels, Routes
+from dockwatch.llm.stages import shuffle_partitions
 
 # With blocks of 6 MB, the default reaches 25 GB of text in one hop and 100 TB in two.
 MAX_FAN_OUT_SETTING = "spark.dockwatch.llm.maxFanOut"
@@ -23,6 +24,9 @@ _SMALLEST_BLOCK_BYTES = 1 << 16
 # What a row weighs besides its text, so that a block can't hold countless empty rows.
 _ROW_BYTES = 32
 
+# The copies of a merged row are made again in lots of this many, which go to different tasks.
+_LOT_ROWS = 4096
+
 
 def target_of(keys: np.ndarray, count: int) -> np.ndarray:
     """Which of ``count`` targets is in charge of each 64-bit hash, judged by its upper half."""
@@ -88,14 +92,22 @@ class Blocks:
 
     A block's rows always reach a function in the same order, so a position in a block means the same
     in every pass and after every retry. The passes of one query share a single shuffle of the texts.
+
+    No hash can part equal rows. So if the rows of one id would overfill a block, equal rows are merged
+    before they are dealt. ``copies`` says how many rows each row of a block stands for.
     """
 
     def __init__(self, documents: DataFrame, block_bytes: int) -> None:
         rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         sizes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-        self.total_bytes = rows.agg(F.sum(sizes)).first()[0] or 1
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        to_fill_cluster = min(partitions, math.ceil(self.total_bytes / _SMALLEST_BLOCK_BYTES))
+        ids = rows.groupBy("doc_id").agg(F.sum(sizes).alias("bytes"), (F.sum(sizes) - F.max(sizes)).alias("surplus"))
+        total, surplus = ids.agg(F.sum("bytes"), F.max("surplus")).first()
+        self.total_bytes, self._merged = total or 1, (surplus or 0) > block_bytes
+        if self._merged:
+            rows = rows.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+        else:
+            rows = rows.withColumn("copies", F.lit(1))
+        to_fill_cluster = min(shuffle_partitions(rows), math.ceil(self.total_bytes / _SMALLEST_BLOCK_BYTES))
         self.count = max(math.ceil(self.total_bytes / block_bytes), to_fill_cluster)
         max_fan_out = int(rows.sparkSession.conf.get(MAX_FAN_OUT_SETTING, str(DEFAULT_MAX_FAN_OUT)))
         self.routes = Routes.between(self.count, max_fan_out)
@@ -112,6 +124,22 @@ class Blocks:
         both = self._rows.groupBy("block").cogroup(parcels.groupBy("target"))
         return both.applyInArrow(lambda key, rows, received: function(*_in_order(key, rows), received), schema)
 
+    def map_rows(
+        self, parcels: DataFrame, function: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """:meth:`map_with` for a function that answers row for row. Each copy of a merged row gets the answer."""
+        if not self._merged:
+            return self.map_with(parcels, function, schema)
+
+        def counted(block: int, rows: pa.Table, received: pa.Table) -> pa.Table:
+            return function(block, rows, received).append_column("copies", rows["copies"])
+
+        answers = self.map_with(parcels, counted, f"{schema}, copies long")
+        lots = answers.withColumn("copies", F.explode(F.sequence("copies", F.lit(1), F.lit(-_LOT_ROWS))))
+        lots = lots.repartition(shuffle_partitions(lots), "doc_id", "copies")
+        each = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(_LOT_ROWS))))
+        return lots.withColumn("copies", each).drop("copies")
+
 
 def _in_order(key: tuple, rows: pa.Table) -> tuple[int, pa.Table]:
     return key[0].as_py(), rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])

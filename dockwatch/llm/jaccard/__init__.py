@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.llm.arrays import mix
@@ -52,10 +52,11 @@ def _screen(documents: DataFrame, similarity: Similarity, block_bytes: int) -> D
         for part, sets in similarity.hashed_sets(rows["text"]):
             sizes[part] = sets.lengths
             suspect[part.start + Signatures(sets, similarity).may_link(occurrences)] = True
+        suspect |= (rows["copies"].to_numpy() > 1) & (sizes > 0)
         texts = pc.if_else(suspect, rows["text"], None)
         return pa.table({"doc_id": rows["doc_id"], "n_shingles": sizes, "text": texts})
 
-    screened = blocks.map_with(census.take(blocks, subsets), screen, "doc_id long, n_shingles long, text string")
+    screened = blocks.map_rows(census.take(blocks, subsets), screen, "doc_id long, n_shingles long, text string")
     return settle(screened.withColumn("digest", _digest(F.col("text"))), "screened")
 
 
@@ -123,8 +124,9 @@ def drop_near_duplicates(
     screened = _screen(documents, similarity, block_bytes)
     linked = screened.join(_text_components(screened, similarity, block_bytes), "digest")
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
-    verdicts = linked.groupBy(row_key(F.col("digest"))).agg(F.max(is_first).alias("is_first"))
+    verdicts = linked.groupBy(row_key(F.col("digest"))).agg(F.max(is_first).alias("stays"), F.count("*").alias("times"))
+    surplus = settle(verdicts.where("NOT stays OR times > 1").select("row", "stays"), "surplus")
     rows = documents.select(row_key(_digest(F.col("text"))), F.struct("*").alias("document"))
-    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
-    numbered = rows.join(verdicts, "row", "left").withColumn("copy", copy)
-    return numbered.where(F.col("is_first").isNull() | F.col("is_first") & (F.col("copy") == 1)).select("document.*")
+    # Where the row that stays is itself repeated, every task reduces its own copies to one before they meet.
+    once = rows.join(surplus.where("stays"), "row", "left_semi").dropDuplicates(["row"])
+    return rows.join(surplus, "row", "left_anti").union(once).select("document.*")

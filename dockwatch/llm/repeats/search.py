@@ -251,7 +251,7 @@ class RepeatSearch:
 
         answers = census.take(blocks, lambda rows: [_Block(self, rows).fragments().key])
         in_shards = sent.deliver(blocks.map_with(answers, dispatch, SCHEMA)).groupBy("target")
-        return blocks.map_with(marks.deliver(in_shards.applyInArrow(search, SCHEMA)), cut, _RESULT)
+        return blocks.map_rows(marks.deliver(in_shards.applyInArrow(search, SCHEMA)), cut, _RESULT)
 
     def _search_shard(
         self, rows: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, texts: Ragged

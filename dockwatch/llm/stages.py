@@ -1,4 +1,4 @@
-"""Ending one stage of a long job."""
+"""Dealing out and ending the stages of a long job."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from dockwatch.scratch import materialize
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """:func:`~dockwatch.scratch.materialize`, after which Spark releases the shuffles that led to the rows.
 
