@@ -8,12 +8,12 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dockwatch.llm.arrays import run_heads
 from dockwatch.llm.parcels import SCHEMA, Parcels, Routes
-from dockwatch.llm.stages import shuffle_partitions
+from dockwatch.llm.stages import grouped_in_turn, shuffle_partitions
 
 # With blocks of 6 MB, the default reaches 25 GB of text in one hop and 100 TB in two.
 MAX_FAN_OUT_SETTING = "spark.dockwatch.llm.maxFanOut"
@@ -44,11 +44,10 @@ class Census:
         self._block_count, self._least_counts = blocks.count, least_counts
         self._parcels = Parcels(blocks.routes, source=np.int32, key=np.uint32, role=np.uint8, count=np.uint32)
 
-    def take(self, blocks: Blocks, keys_of: Callable[[pa.Table], Sequence[np.ndarray]]) -> DataFrame:
+    def take(self, blocks: Blocks, keys_of: Callable[[pa.Table], Sequence[np.ndarray]]) -> GroupedData:
         """Count the keys that ``keys_of`` gives for each block and role, and return the answers to the blocks."""
         submitted = self._parcels.deliver(blocks.map(lambda block, rows: self._submit(block, keys_of(rows)), SCHEMA))
-        answers = submitted.groupBy("target").applyInArrow(lambda key, got: self._add_up(key[0].as_py(), got), SCHEMA)
-        return self._parcels.deliver(answers)
+        return self._parcels.deliver(submitted.applyInArrow(lambda key, got: self._add_up(key[0].as_py(), got), SCHEMA))
 
     def counters(self, answers: pa.Table) -> list[Callable[[np.ndarray], np.ndarray]]:
         """For each role, a function from one block's keys to their counts. A key that didn't matter counts as 0."""
@@ -111,21 +110,22 @@ class Blocks:
         self.count = max(math.ceil(self.total_bytes / block_bytes), to_fill_cluster)
         max_fan_out = int(rows.sparkSession.conf.get(MAX_FAN_OUT_SETTING, str(DEFAULT_MAX_FAN_OUT)))
         self.routes = Routes.between(self.count, max_fan_out)
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int"))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
+        self._blocks = grouped_in_turn(rows.withColumn("block", block), "block")
 
     def map(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``function`` with each block's number and its rows."""
-        return self._rows.groupBy("block").applyInArrow(lambda key, rows: function(*_in_order(key, rows)), schema)
+        return self._blocks.applyInArrow(lambda key, rows: function(*_in_order(key, rows)), schema)
 
     def map_with(
-        self, parcels: DataFrame, function: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
+        self, parcels: GroupedData, function: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Call ``function`` with each block's number, its rows and the parcels that target it."""
-        both = self._rows.groupBy("block").cogroup(parcels.groupBy("target"))
+        both = self._blocks.cogroup(parcels)
         return both.applyInArrow(lambda key, rows, received: function(*_in_order(key, rows), received), schema)
 
     def map_rows(
-        self, parcels: DataFrame, function: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
+        self, parcels: GroupedData, function: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """:meth:`map_with` for a function that answers row for row. Each copy of a merged row gets the answer."""
         if not self._merged:

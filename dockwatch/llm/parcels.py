@@ -12,9 +12,10 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from dockwatch.llm.arrays import Ragged, offsets_of, run_heads
+from dockwatch.llm.stages import grouped_in_turn
 
 SCHEMA = "target int, records binary, texts binary"
 
@@ -86,18 +87,18 @@ class Parcels:
 
         return list(map(field, names))
 
-    def deliver(self, parcels: DataFrame) -> DataFrame:
-        """Pass freshly packed rows on until each one's ``target`` is the destination of its records."""
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Pass freshly packed rows on until they are grouped by the destination of their records."""
         for hop in range(2, self._routes.hops + 1):
             parcels = self._relay(parcels, hop)
-        return parcels
+        return grouped_in_turn(parcels, "target")
 
     def _relay(self, parcels: DataFrame, hop: int) -> DataFrame:
         def repack(stop: tuple, arrived: pa.Table) -> pa.Table:
             names = [*self._fields, "text"]
             return self.pack(stop[0].as_py(), hop=hop, **dict(zip(names, self.unpack(arrived, *names))))
 
-        return parcels.groupBy("target").applyInArrow(repack, SCHEMA)
+        return grouped_in_turn(parcels, "target").applyInArrow(repack, SCHEMA)
 
 
 def _planes(values: np.ndarray | int, kind: np.dtype, order: np.ndarray) -> np.ndarray:

@@ -250,7 +250,7 @@ class RepeatSearch:
             return _Block(self, rows).without_repeats(*marks.unpack(arrived, *_MARK))
 
         answers = census.take(blocks, lambda rows: [_Block(self, rows).fragments().key])
-        in_shards = sent.deliver(blocks.map_with(answers, dispatch, SCHEMA)).groupBy("target")
+        in_shards = sent.deliver(blocks.map_with(answers, dispatch, SCHEMA))
         return blocks.map_rows(marks.deliver(in_shards.applyInArrow(search, SCHEMA)), cut, _RESULT)
 
     def _search_shard(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from dockwatch.scratch import materialize
 
@@ -14,6 +14,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def grouped_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column of consecutive numbers, and deal the groups to tasks in turn.
+
+    There are only a few equal groups for each task, so hashing would give some tasks several times their share.
+    """
+    return rows.repartitionById(shuffle_partitions(rows), number).groupBy(number)
+
+
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """:func:`~dockwatch.scratch.materialize`, after which Spark releases the shuffles that led to the rows.
 

@@ -1,9 +1,10 @@
-"""Blocks stay bounded, and results whole, when one row fills much of a corpus."""
+"""Blocks are dealt evenly, and stay bounded when one row fills much of a corpus."""
 
 from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from dockwatch.llm import jaccard, repeats
 from dockwatch.llm.blocks import Blocks
@@ -17,6 +18,13 @@ BLANKS = [(None, None)] * 4096
 ROWS = [(1, edited(HOT, 1, 1)), *[(2, HOT)] * 4100, *[(3, LONELY)] * 2, *BLANKS, *OTHERS]
 
 
+def test_every_task_gets_an_equal_share_of_the_blocks(spark):
+    blocks = Blocks(documents(spark, OTHERS), block_bytes=4000)
+    visited = blocks.map(lambda block, _: pa.table({"block": [block]}), "block long")
+    shares = Counter(visited.select(F.spark_partition_id()).collect())
+    assert len(shares) == 8 and max(shares.values()) - min(shares.values()) <= 1
+
+
 def test_a_row_repeated_thousands_of_times_fills_no_block(spark):
     def measure(_, rows):
         return pa.table({"bytes": [rows["text"].nbytes], "copies": [sum(rows["copies"].to_pylist())]})
