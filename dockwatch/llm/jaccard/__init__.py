@@ -74,13 +74,14 @@ def _list_entries(blocks: Blocks, similarity: Similarity) -> DataFrame:
             signatures, nodes = Signatures(sets, similarity), rows["doc_id"][part].to_numpy()
             # A trace of the node's hash breaks ties, so that all lists of two equals choose the same pivot.
             centrality = signatures.centrality(list_sizes, len(nodes)) + mix(nodes) / 2.0**80
+            sizes = pc.binary_length(rows["text"][part]).to_numpy().astype(np.int64)
             roles = {False: signatures.listings(askers), True: signatures.cheapest_probes(list_sizes)}
             for probes, (owners, lists) in roles.items():
                 columns = {"list": lists.view(np.int64), "node": nodes[owners], "centrality": centrality[owners]}
-                entries.append(pa.table(columns | {"probes": np.full(len(owners), probes)}))
+                entries.append(pa.table(columns | {"bytes": sizes[owners], "probes": np.full(len(owners), probes)}))
         return pa.concat_tables(entries)
 
-    schema = "list long, node long, centrality double, probes boolean"
+    schema = "list long, node long, centrality double, bytes long, probes boolean"
     return settle(blocks.map_with(census.take(blocks, keys), allocate, schema), "entries")
 
 

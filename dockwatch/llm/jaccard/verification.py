@@ -1,8 +1,11 @@
 """Verifying the candidates of inverted lists exactly, without listing their pairs.
 
-Texts are hashed into *chunks* of bounded size. The *tile* of two chunks receives the probing texts
-of the first and the listed texts of the second, each once, and returns only links that join two
-of its components. So a group of near copies is spread over many tasks, and yields a forest.
+A *tile* receives a bounded amount of text, each text once, and returns only links that join two of
+its components. So a group of near copies is spread over many tasks, and yields a forest.
+
+In the first pass, a pivot and the texts that probe it form a *star*. Large stars are cut into parts,
+and the parts are packed into tiles. In the second, texts are hashed into *chunks*, and the tile of
+two chunks holds the probing texts of the first and the listed texts of the second.
 """
 
 from __future__ import annotations
@@ -17,9 +20,14 @@ from pyspark.sql import functions as F
 
 from dockwatch.llm.arrays import Ragged, offsets_of, ranges
 from dockwatch.llm.jaccard.signatures import Similarity
-from dockwatch.llm.stages import settle
+from dockwatch.llm.stages import settle, shuffle_partitions
 from dockwatch.operators.skew import join_totals
 
+_SMALLEST_CHUNK_BYTES = 1 << 16
+
+# Parts well below a tile's size spread evenly when they are hashed to tiles.
+_PARTS_PER_TILE = 8
+
 
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare each probing text with the texts of other components on its lists, and link the components."""
@@ -55,22 +63,27 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 class Verifier:
-    """Verifies ``entries``, each saying that a ``node`` either ``probes`` a ``list`` or is on it."""
+    """Verifies ``entries``, each saying that a ``node`` of some ``bytes`` either ``probes`` a ``list`` or is on it."""
 
     def __init__(self, texts: DataFrame, similarity: Similarity, total_bytes: int, chunk_bytes: int) -> None:
         self._texts, self._similarity = texts.select("node", "text"), similarity
-        self._chunk_bytes, self._chunk_count = chunk_bytes, math.ceil(total_bytes / chunk_bytes)
+        to_fill_cluster = max(total_bytes // shuffle_partitions(texts), _SMALLEST_CHUNK_BYTES)
+        self._chunk_bytes = min(chunk_bytes, to_fill_cluster)
+        self._chunk_count = math.ceil(total_bytes / self._chunk_bytes)
 
     def pivot_links(self, entries: DataFrame) -> DataFrame:
         """The links between each probing text and the most central text of each of its lists."""
-        pivots = entries.where(~F.col("probes")).groupBy("list").agg(F.max_by("node", "centrality").alias("pivot"))
-        pairs = join_totals(entries.where("probes"), pivots, ["list"]).where(F.col("node") != F.col("pivot"))
+        central = F.max_by(F.struct("node", "bytes"), "centrality").alias("central")
+        pairs = (
+            join_totals(entries.where("probes"), entries.where("NOT probes").groupBy("list").agg(central), ["list"])
+            .selectExpr("node", "central.node AS pivot", "bytes + central.bytes AS bytes")
+            .where(F.col("node") != F.col("pivot"))
+        )
         both_ends = F.array(
             F.struct("node", F.lit(True).alias("probes")),
             F.struct(F.col("pivot").alias("node"), F.lit(False).alias("probes")),
         )
-        placed = pairs.select("node", "pivot").distinct()
-        placed = placed.select(self._tile(self._chunk("node"), self._chunk("pivot")), "pivot", F.inline(both_ends))
+        placed = self._tiles_by_star(settle(pairs.distinct(), "stars")).select("tile", "pivot", F.inline(both_ends))
         members = placed.groupBy("tile", "node").agg(*self._lists_by_role("pivot"))
         return self._verify(members.withColumn("component", F.col("node")))
 
@@ -110,6 +123,14 @@ class Verifier:
         )
         return self._verify(nodes.select(F.explode(tiles).alias("tile"), "node", "component", "probed", "listed"))
 
+    def _tiles_by_star(self, pairs: DataFrame) -> DataFrame:
+        """Add each pair's ``tile``. A pivot travels once for each part of its star, not once for each pair."""
+        tile_bytes = 2 * self._chunk_bytes
+        tile_count = math.ceil((pairs.agg(F.sum("bytes")).first()[0] or 1) / tile_bytes)
+        stars = pairs.groupBy("pivot").agg(F.ceil(_PARTS_PER_TILE * F.sum("bytes") / tile_bytes).alias("parts"))
+        tile = F.pmod(F.xxhash64("pivot", F.pmod(F.xxhash64("node"), F.col("parts"))), F.lit(tile_count))
+        return join_totals(pairs, stars, ["pivot"]).withColumn("tile", tile)
+
     def _chunks_by_family(self, entries: DataFrame) -> DataFrame:
         """Each node's ``chunk``, chosen so that the outliers around one component fill few chunks.
 
@@ -117,13 +138,12 @@ class Verifier:
         """
         family = ["family", "belongs"]
         nodes = (
-            entries.groupBy("node", "component")
+            entries.groupBy("node", "component", "bytes")
             .agg(F.max_by("main", F.struct("length", "main")).alias("family"))
             .withColumn("belongs", F.col("component") == F.col("family"))
-            .join(self._texts.select("node", F.octet_length("text").alias("bytes")), "node")
         )
         sizes = nodes.groupBy(family).agg(F.ceil(2 * F.sum("bytes") / self._chunk_bytes).alias("parts"))
-        chunk = self._chunk(*family, F.pmod(F.xxhash64("node"), F.col("parts")))
+        chunk = F.pmod(F.xxhash64(*family, F.pmod(F.xxhash64("node"), F.col("parts"))), F.lit(self._chunk_count))
         return settle(join_totals(nodes, sizes, family).select("node", chunk.alias("chunk")), "chunks")
 
     def _verify(self, members: DataFrame) -> DataFrame:
@@ -131,9 +151,6 @@ class Verifier:
         tiles = members.join(self._texts, "node").groupBy("tile")
         return tiles.applyInArrow(lambda tile: _spanning_links(tile, similarity), "node long, other long")
 
-    def _chunk(self, *keys: Column | str) -> Column:
-        return F.pmod(F.xxhash64(*keys), F.lit(self._chunk_count))
-
     def _tile(self, probing_chunk: Column, listed_chunk: Column) -> Column:
         return (probing_chunk * self._chunk_count + listed_chunk).alias("tile")
 

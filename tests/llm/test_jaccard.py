@@ -96,6 +96,17 @@ def test_links_that_no_pivot_finds_are_still_found(spark, monkeypatch):
     assert_rows(similarity_components(documents(spark, rows), block_bytes=60_000), brute_force(rows, Similarity()))
 
 
+def test_a_large_star_is_split_and_small_stars_share_tiles(spark, monkeypatch):
+    monkeypatch.setattr(Verifier, "_verify", lambda _, members: members)
+    pivot_of = {node: 0 for node in range(1, 2000)} | {node: -node for node in range(2000, 4000)}
+    rows = [(pivot, node, 0.0, 100, True) for node, pivot in pivot_of.items()]
+    rows += [(pivot, pivot, 1.0, 100, False) for pivot in set(pivot_of.values())]
+    entries = spark.createDataFrame(rows, "list long, node long, centrality double, bytes long, probes boolean")
+    verifier = Verifier(spark.createDataFrame([], "node long, text string"), Similarity(), 600_000, chunk_bytes=10_000)
+    sizes = Counter(tuples(verifier.pivot_links(entries), "tile"))
+    assert len(sizes) == 40 and max(sizes.values()) < 300 and sizes.total() <= len(rows) + len(sizes)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 100), prose(2, 100)
     at_threshold, below = (" ".join(prose(3, 14).split()[:size]) for size in (12, 10))
