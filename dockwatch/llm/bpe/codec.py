@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import uuid
 from itertools import chain
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from tokenizers import Tokenizer
 
 from dockwatch.llm.arrays import Ragged, offsets_of, ranges
 from dockwatch.llm.batches import texts_of
+from dockwatch.llm.bpe.memo import process_memo
 from dockwatch.llm.bpe.merges import GAP, Merges
 from dockwatch.llm.words import is_white_space
 
@@ -43,6 +45,9 @@ _BEYOND_LATIN = r"[^\t-\r -~\xa1-\N{LATIN SMALL LETTER Y WITH STROKE}]"
 # The UTF-8 bytes of a word of lower-case Latin-1 letters.
 _PLAIN_WORD = r"^ ?(?:[a-z]|\xC3[\x9F-\xB6\xB8-\xBF])+$"
 
+# After a letter, each of these starts a new word under both patterns.
+_CLOSING_MARKS = ".,;:!?"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The path of a tokenizer's file in a folder, by default the one that TOKENIZER_DIR names."""
@@ -80,6 +85,8 @@ class BytePairCodec:
         specials = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)"
         self._special = re.compile(f"({specials})")
         self._unusual = re.compile(f"{_BEYOND_LATIN}|{specials}")
+        self._closing_marks = [ord(mark) for mark in _CLOSING_MARKS if mark not in "".join(self.special_ids)]
+        self._id = uuid.uuid4().hex
 
         others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
         byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | {256 + n: byte for n, byte in enumerate(others)}
@@ -104,15 +111,18 @@ class BytePairCodec:
         self._separator = b"" if settings["decoder"] else b" "
 
     def encode(self, texts: pa.Array, allow_special: bool = True) -> Ragged:
-        """The ids of each text. Texts are cut at white space, and each distinct chunk is encoded once."""
+        """The ids of each text. Texts are cut at white space and closing marks, and known chunks are looked up."""
         data = Ragged.of_bytes(texts)
         blank = is_white_space(data.values)
         last_blanks = np.flatnonzero(blank[:-1] & ~blank[1:])
         cuts = np.zeros(len(blank) + 1, bool)
         cuts[last_blanks[~np.isin(data.values[last_blanks + 1], _WIDE_SPACE_LEADS)]] = cuts[data.offsets] = True
+        cuts[self._marks_after_letters(data.values)] = True
         starts = np.flatnonzero(cuts)
         chunks = Ragged(data.values, starts).to_binary().dictionary_encode()
-        ids = self._encode_chunks(chunks.dictionary, allow_special).take(chunks.indices.to_numpy())
+        memo = process_memo(self._id, allow_special)
+        distinct = memo.ids_of(chunks.dictionary, lambda unknown: self._encode_chunks(unknown, allow_special))
+        ids = distinct.take(chunks.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(starts, data.offsets)])
 
     def decode(self, ids: Ragged) -> pa.Array:
@@ -132,6 +142,16 @@ class BytePairCodec:
         cuts[words.offsets] = True
         return np.flatnonzero(cuts)
 
+    def _marks_after_letters(self, data: np.ndarray) -> np.ndarray:
+        """Where a closing mark follows a lower-case Latin-1 letter. Cut off there, the word before it is plain."""
+        is_mark = np.zeros(len(data), bool)
+        for mark in self._closing_marks:
+            is_mark |= data == mark
+        marks = np.flatnonzero(is_mark[2:]) + 2
+        lead, last = data[marks - 2], data[marks - 1]
+        accented = (lead == 0xC3) & (last >= 0x9F) & (last <= 0xBF) & (last != 0xB7)
+        return marks[accented | ((last >= ord("a")) & (last <= ord("z")))]
+
     def _encode_chunks(self, chunks: pa.Array, allow_special: bool) -> Ragged:
         """Most chunks are one lower-case word already. Only the others are normalized and split."""
         plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)

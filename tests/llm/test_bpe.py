@@ -1,6 +1,7 @@
 """Byte-pair encoding against the tokenizers library."""
 
 import json
+import pickle
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 
 from dockwatch.llm import bpe, queries
 from dockwatch.llm.arrays import Ragged
+from dockwatch.llm.bpe.memo import ChunkMemo
 from tests.llm.support import ODD_TEXTS, documents, prose, sha256, stored, with_clashing_columns
 from tests.support.rows import assert_rows, tuples
 
@@ -53,6 +55,38 @@ def test_words_are_cut_only_between_bytes_that_no_token_joins(both):
     assert both[0].fragment_offsets(words).tolist() == [0, 3, 4, 8, 14]
 
 
+def test_closing_marks_after_any_latin_character_are_split_as_the_library_does(both):
+    assert_like_library(both, [f"a{char}. b{char},{char} it's!{char} é?!{char}" for char in map(chr, range(0x400))])
+
+
+def test_a_later_task_encodes_only_the_words_that_are_new_to_its_process(monkeypatch):
+    path = bpe.tokenizer_file(bpe.WORD_TOKENIZER)
+    shipped, library = pickle.dumps(bpe.BytePairCodec(path)), Tokenizer.from_file(str(path))
+    encode_chunks, encoded = bpe.BytePairCodec._encode_chunks, []
+
+    def recording(codec, chunks, allow_special):
+        encoded.append(chunks.to_pylist())
+        return encode_chunks(codec, chunks, allow_special)
+
+    monkeypatch.setattr(bpe.BytePairCodec, "_encode_chunks", recording)
+    for text in ("The rain, the café and the bikes.", "The bikes and the café, the rain. docks"):
+        assert_like_library((pickle.loads(shipped), library), [text])
+    assert encoded[1:] == [[b" docks"]]
+
+
+def test_a_full_memo_starts_afresh():
+    memo, encoded = ChunkMemo(max_bytes=100), []
+
+    def encode(chunks):
+        encoded.extend(chunks.to_pylist())
+        return Ragged.of_bytes(chunks)
+
+    for chunks in ([b"a"], [b"b" * 100, b"a"], [b"a"]):
+        ids = memo.ids_of(pa.array(chunks), encode)
+        assert [bytes(ids[row].tolist()) for row in range(len(ids))] == chunks
+    assert encoded == [b"a", b"b" * 100, b"a"]
+
+
 def test_special_strings_can_be_ordinary_text(both):
     codec = both[0]
     ids = codec.encode(pa.array(["a <|endoftext|> b"]), allow_special=False)
