@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from dockwatch.functions.times import parse_offset_timestamp
 from dockwatch.operators import feeds
 from dockwatch.operators.keyed import last_per_key
-from dockwatch.operators.skew import join_totals
-from dockwatch.schemas import UTC_HOURS
+from dockwatch.operators.skew import tasks_for
+from dockwatch.schemas import STATION, UTC_HOURS
+from dockwatch.scratch import materialize
 
 
 def stated_offsets(responses: DataFrame, registry: DataFrame) -> DataFrame:
@@ -35,5 +36,7 @@ def in_utc(hours: DataFrame, offsets: DataFrame) -> DataFrame:
         "offset_minutes": F.coalesce("offset_minutes", offset),
         "moved_now": unmoved,
     }
-    moved = join_totals(hours, offsets.toDF("city", "stated"), ["city"], "left").withColumns(columns)
-    return last_per_key(moved, UTC_HOURS.keys, ["moved_now"]).drop("moved_now")
+    moved = hours.join(materialize(offsets.toDF("city", "stated"), "offsets"), "city", "left").withColumns(columns)
+    # Left in the partitions of a join by city, a whole city would be deduplicated in one task.
+    by_station = moved.repartition(tasks_for(hours.sparkSession, hours.count()), *STATION)
+    return last_per_key(by_station, UTC_HOURS.keys, ["moved_now"]).drop("moved_now")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,24 @@ from dockwatch.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.dockwatch.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
+ROWS_PER_TASK_SETTING = "spark.dockwatch.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may be given to sort."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Over how many tasks to shuffle rows, so that a task's share doesn't grow with their number.
+
+    Spark sizes tasks by compressed bytes, and these narrow rows take twenty times as much in a sort or hash table.
+    """
+    share = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(ceil(row_count / share), spark.sparkContext.defaultParallelism)
+
+
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys with more than ``limit`` rows and the ``parts`` each needs, or None if there are none.
 
