@@ -24,7 +24,7 @@ from dockwatch.functions.times import (
     next_hour_number,
     on_full_hour,
 )
-from dockwatch.operators.keyed import last_per_key
+from dockwatch.operators.keyed import last_per_key, with_keys_of
 from dockwatch.operators.skew import join_totals
 from dockwatch.schemas import STATION
 from dockwatch.scratch import materialize
@@ -151,13 +151,13 @@ def roster_changes(hours: DataFrame) -> DataFrame:
 def repair_report(repaired: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """For each repaired hour, what the table holds ``after`` the repair and what it held ``before``."""
     keys = [*STATION, "updated_at"]
-    old = before.join(repaired, keys, "left_semi").select(
+    old = with_keys_of(before, repaired, keys, "updated_at").select(
         *keys,
         F.lit("replaced").alias("outcome"),
         F.col("bikes").alias("old_bikes"),
         F.col("capacity").alias("old_capacity"),
     )
-    rows = after.join(repaired, keys, "left_semi").join(old, keys, "left").fillna({"outcome": "inserted"})
+    rows = with_keys_of(after, repaired, keys, "updated_at").join(old, keys, "left").fillna({"outcome": "inserted"})
     return join_totals(rows, after.groupBy(*STATION).agg(F.count("*").alias("stored_rows")), STATION)
 
 

@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockwatch.functions.times import day_number
+
+# Keys are hashed into cells, with separate cells for each day of a cycle. So there are at most about
+# a million however large the tables are, and a busy day can't fill the cells of the quiet ones around it.
+_CYCLE_DAYS = 64
+_CELLS_PER_DAY = 1 << 14
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's last row in ``order``, whole and with its nulls.
@@ -22,6 +29,27 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
 
 
-def overlay(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All updates, and the stored rows whose key has no update."""
-    return stored.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+def overlay(stored: DataFrame, updates: DataFrame, keys: Sequence[str], time_column: str | None = None) -> DataFrame:
+    """All updates, and the stored rows whose key has no update.
+
+    If the ``time_column`` is a key, only the stored rows that share a cell with an update are
+    shuffled. The keys must then have the same types on both sides.
+    """
+    updated = updates.select(*keys)
+    if time_column not in keys:
+        return stored.join(updated, list(keys), "left_anti").unionByName(updates)
+    near, clear = (_join_cells(stored, updated, keys, time_column, how) for how in ("left_semi", "left_anti"))
+    return near.join(updated, list(keys), "left_anti").unionByName(clear).unionByName(updates)
+
+
+def with_keys_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], time_column: str | None) -> DataFrame:
+    """The stored rows whose key is wanted. The ``time_column`` saves shuffling as in :func:`overlay`."""
+    near = _join_cells(stored, wanted, keys, time_column, "left_semi") if time_column in keys else stored
+    return near.join(wanted.select(*keys), list(keys), "left_semi")
+
+
+def _join_cells(stored: DataFrame, others: DataFrame, keys: Sequence[str], time_column: str, how: str) -> DataFrame:
+    day = day_number(time_column)
+    place = F.pmod(F.xxhash64(day, *(name for name in keys if name != time_column)), F.lit(_CELLS_PER_DAY))
+    cell = F.pmod(day, F.lit(_CYCLE_DAYS)) * _CELLS_PER_DAY + place
+    return stored.join(F.broadcast(others.select(cell.alias("_cell")).distinct()), cell == F.col("_cell"), how)

@@ -141,7 +141,7 @@ class ParquetTable(Table):
     def _merge(self, rows: DataFrame) -> None:
         if self._entries():
             stored = self._scan(self._partitions_of(rows) if self.spec.time_column else None)
-            rows = overlay(stored, rows, self.spec.keys)
+            rows = overlay(stored, rows, self.spec.keys, self.spec.time_column)
         self._overwrite(rows)
 
     def _overwrite(self, rows: DataFrame, emptying: set[str] | None = None) -> None:

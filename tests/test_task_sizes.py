@@ -1,9 +1,13 @@
 """More rows make more tasks instead of larger ones, and rows that a job leaves alone aren't shuffled."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockwatch.operators.clocks import in_utc
+from dockwatch.operators.history import repair_report
 from dockwatch.operators.skew import ROWS_PER_TASK_SETTING
+from dockwatch.schemas import STATION_HOURS
+from tests.support.rows import assert_rows, tuples
 
 
 def one_city(spark, stations, hours):
@@ -21,8 +25,55 @@ def task_sizes(rows):
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def shuffled_rows(rows):
+    """Compute the rows, and count all that pass through a shuffle on the way."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def scattered(spark, settings):
+    """24,000 stored hours, new values for one station on every day, and the merged rows. None may be broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    stored, changed = one_city(spark, 200, 120), F.col("station_id") == "7"
+    merged = stored.withColumn("bikes", F.when(~changed | (F.hour("updated_at") > 0), F.col("bikes")))
+    return stored, merged.where(F.col("bikes").isNull()), merged
+
+
 def test_a_large_city_moves_to_utc_in_many_small_tasks(spark, settings):
     settings({ROWS_PER_TASK_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
     hours = one_city(spark, 2000, 2).withColumn("offset_minutes", F.lit(None).cast("int"))
     sizes = task_sizes(in_utc(hours, spark.sql("SELECT 'a' AS city, 60 AS offset_minutes")))
     assert sum(sizes) == 4000 and max(sizes) <= 200
+
+
+def test_an_upsert_joins_only_the_stored_rows_near_its_keys(table, scattered, monkeypatch):
+    stored, updates, merged = scattered
+    hourly, shuffled = table(STATION_HOURS), []
+    hourly.replace(stored)
+    overwrite = hourly._overwrite
+
+    def measuring(rows):
+        shuffled.append(shuffled_rows(rows))
+        overwrite(rows)
+
+    monkeypatch.setattr(hourly, "_overwrite", measuring)
+    hourly.upsert(updates)
+    assert 0 < sum(shuffled) < 1000
+    assert_rows(hourly.read(), tuples(merged))
+
+
+def test_a_repair_report_shuffles_only_the_rows_near_the_repaired_ones(scattered):
+    stored, updates, merged = scattered
+    report = repair_report(updates, stored.coalesce(2), merged.coalesce(2))
+    assert 0 < shuffled_rows(report) < 2000
+    assert_rows(report, [(*row, "replaced", 1.0, 2.0, 120) for row in tuples(updates)])
