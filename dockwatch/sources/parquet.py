@@ -117,7 +117,7 @@ class ParquetTable(Table):
         rows = stored.drop(self._partition)
         if pending := self._changes.pending():
             changes = self._changes.read(pending)
-            return overlay(rows, changes, self.spec.keys) if self._entries() else changes
+            return overlay(rows, changes, self.spec.keys, self.spec.time_column) if self._entries() else changes
         return rows
 
     def _entries(self) -> list[str]:

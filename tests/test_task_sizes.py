@@ -77,3 +77,20 @@ def test_a_repair_report_shuffles_only_the_rows_near_the_repaired_ones(scattered
     report = repair_report(updates, stored.coalesce(2), merged.coalesce(2))
     assert 0 < shuffled_rows(report) < 2000
     assert_rows(report, [(*row, "replaced", 1.0, 2.0, 120) for row in tuples(updates)])
+
+
+def test_reading_a_live_table_shuffles_only_the_rows_near_its_changes(table, scattered):
+    stored, updates, merged = scattered
+    hourly = table(STATION_HOURS)
+    hourly.replace(stored)
+    hourly.upsert_increment(updates)
+    assert 0 < shuffled_rows(hourly.read()) < 1000
+    assert_rows(hourly.read(), tuples(merged))
+
+
+def test_writing_a_few_batch_folders_sorts_no_payloads(spark, tmp_path):
+    write = f"CREATE TABLE batches USING parquet PARTITIONED BY (batch) LOCATION '{tmp_path}'"
+    spark.sql(f"{write} AS SELECT 'x' AS payload, 0L AS batch")
+    (plan,) = spark.sql("EXPLAIN INSERT INTO batches SELECT string(id), id % 3 FROM range(9)").first()
+    spark.sql("DROP TABLE batches")
+    assert "WriteFiles" in plan and "Sort" not in plan
