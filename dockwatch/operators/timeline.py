@@ -8,7 +8,7 @@ from copy import copy
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dockwatch.operators.skew import max_group_rows, oversized_groups
+from dockwatch.operators.skew import max_group_rows, oversized_groups, tasks_for
 from dockwatch.scratch import materialize
 
 _SLICE = "_slice"
@@ -28,7 +28,7 @@ class Timeline:
     If no key is oversized, its methods are plain windows that share one shuffle. Otherwise the
     oversized keys are cut into slices along the first order column, which must be a whole number
     or a timestamp. Each slice is scanned on its own and completed from one summary row per
-    neighbouring slice, with the same result.
+    neighbouring slice, with the same result. The count also sets the number of tasks.
 
     Methods take the rows that were counted, or rows derived from them, and add one column per
     keyword. They may add a helper column too, so select what you need at the end. Keys and order
@@ -39,12 +39,14 @@ class Timeline:
         self.keys = list(keys)
         self.order = list(order)
         self._position = F.col(order[0]).cast("long")
-        oversized = oversized_groups(rows, keys, max_group_rows(rows.sparkSession))
+        largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+        self._tasks, limit = tasks_for(rows.sparkSession, total or 0), max_group_rows(rows.sparkSession)
+        oversized = oversized_groups(rows, keys, limit) if total and largest > limit else None
         self._slice_widths = None if oversized is None else self._measure_widths(rows, oversized)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle by key now if that is safe, so that a deduplication shares the windows' shuffle."""
-        return rows.repartition(*self.keys) if self._slice_widths is None else rows
+        return rows.repartition(self._tasks, *self.keys) if self._slice_widths is None else rows
 
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Each value as of the row before; null on a key's first row."""
@@ -124,7 +126,7 @@ class Timeline:
             return rows
         widths = rows.join(self._slice_widths, self.keys, "left")
         numbered = widths.withColumn(_SLICE, F.floor(self._position / F.col("_width"))).drop("_width")
-        return numbered.repartition(*self.keys, _SLICE)
+        return numbered.repartition(self._tasks, *self.keys, _SLICE)
 
     def _neighbour(
         self,

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from dockwatch.operators.activity import empty_full_episodes
 from dockwatch.operators.clocks import in_utc
 from dockwatch.operators.history import repair_report
 from dockwatch.operators.skew import ROWS_PER_TASK_SETTING
@@ -94,3 +95,10 @@ def test_writing_a_few_batch_folders_sorts_no_payloads(spark, tmp_path):
     (plan,) = spark.sql("EXPLAIN INSERT INTO batches SELECT string(id), id % 3 FROM range(9)").first()
     spark.sql("DROP TABLE batches")
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_a_long_reading_log_is_searched_for_episodes_in_many_small_tasks(spark, settings):
+    settings({ROWS_PER_TASK_SETTING: 100})
+    empty = {"bikes": F.lit(0), "seq": F.col("station_id").cast("long"), "polled_at": F.col("updated_at")}
+    sizes = task_sizes(empty_full_episodes(one_city(spark, 4000, 1).withColumns(empty)))
+    assert sum(sizes) == 4000 and max(sizes) <= 200
