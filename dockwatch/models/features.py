@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockwatch.functions.measures import RAIN_THRESHOLD
 from dockwatch.functions.times import hour_number, rhythm_slot
 from dockwatch.operators.history import observed_hours
+from dockwatch.operators.skew import tasks_for
 from dockwatch.schemas import STATION
 
 
@@ -18,7 +19,7 @@ def station_series(hours: DataFrame) -> DataFrame:
     """
     counts = observed_hours(hours).where(F.col("bikes") >= 0).select(*STATION, "updated_at", "bikes")
     calendar = {"hour": hour_number("updated_at"), "slot": rhythm_slot("updated_at")}
-    return counts.repartition(*STATION).withColumns(calendar)
+    return counts.repartition(tasks_for(hours.sparkSession, hours.count()), *STATION).withColumns(calendar)
 
 
 def earlier_in_slot() -> WindowSpec:

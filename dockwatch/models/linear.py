@@ -1,26 +1,95 @@
-"""Fitting generalized linear models, and applying them as plain column expressions."""
+"""Fitting generalized linear models, and applying them as plain column expressions.
+
+A least-squares step needs only sums of products of a few columns, so each is one aggregate over the
+examples. The steps are those of MLlib's ``GeneralizedLinearRegression``, without a vector object per row.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import log, sqrt
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+import numpy as np
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keeps the equations solvable when a feature never varies.
 _PENALTY = 1e-5
 
+# A logistic fit ends when no coefficient moves by this much, or after this many steps.
+_TOLERANCE = 1e-3
+_MAX_STEPS = 25
+
+# Keeps a fitted chance off 0 and 1, where its row would have no weight.
+_LEAST_CHANCE = 1e-16
+
 
 def fit_and_save(examples: DataFrame, features: Sequence[Column], label: Column, family: str, model_path: str) -> None:
     """Fit a ``gaussian`` or ``binomial`` model to every example, and save it at a path that doesn't exist yet."""
-    rows = examples.select(array_to_vector(F.array(*features).cast("array<double>")), label).toDF("features", "label")
-    GeneralizedLinearRegression(family=family, regParam=_PENALTY, tol=1e-3).fit(rows).save(model_path)
+    names = [f"x{number}" for number in range(len(features))]
+    rows = examples.select(*(value.cast("double") for value in (*features, label))).toDF(*names, "label")
+    fit = {"gaussian": _least_squares, "binomial": _logistic}[family]
+    intercept, *weights = fit(rows, list(map(F.col, names)), F.col("label")).tolist()
+    model_class = "org.apache.spark.ml.regression.GeneralizedLinearRegressionModel"
+    fitted = JavaWrapper._new_java_obj(model_class, "glm", Vectors.dense(weights), intercept)
+    GeneralizedLinearRegressionModel(fitted)._set(family=family, regParam=_PENALTY, tol=_TOLERANCE).save(model_path)
 
 
 def linear_score(model_path: str, features: Sequence[Column]) -> Column:
     """A saved model's intercept plus its weighted features, as a plain column expression."""
     model = GeneralizedLinearRegressionModel.load(model_path)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray(), strict=True))
-    return sum(terms, F.lit(model.intercept))
+    return _weighted(features, [model.intercept, *model.coefficients.toArray()])
+
+
+def _weighted(features: Sequence[Column], coefficients: Sequence[float]) -> Column:
+    intercept, *weights = map(float, coefficients)
+    return sum((feature * weight for feature, weight in zip(features, weights, strict=True)), F.lit(intercept))
+
+
+def _least_squares(rows: DataFrame, features: list[Column], target: Column) -> np.ndarray:
+    """A ridge regression whose penalty applies to standardized columns."""
+    means, covariances = _moments(rows, [*features, target], F.lit(1.0))
+    *variances, target_variance = np.diag(covariances)
+    if target_variance <= 0:
+        return np.append(means[-1], np.zeros(len(features)))
+    return _solve(means, covariances, _PENALTY * np.array(variances) / sqrt(target_variance))
+
+
+def _logistic(rows: DataFrame, features: list[Column], label: Column) -> np.ndarray:
+    """Iteratively reweighted least squares, starting from odds of three to one on each label."""
+    coefficients = _least_squares(rows, features, (2 * label - 1) * log(3))
+    log_odds, chance, weight = F.col("log_odds"), F.col("chance"), F.col("weight")
+    bounded = F.least(F.greatest(1 / (1 + F.exp(-log_odds)), F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
+    for _ in range(_MAX_STEPS):
+        fitted = rows.withColumn("log_odds", _weighted(features, coefficients)).withColumn("chance", bounded)
+        weighted = fitted.withColumn("weight", chance * (1 - chance))
+        moments = _moments(weighted, [*features, log_odds + (label - chance) / weight], weight)
+        before, coefficients = coefficients, _solve(*moments, np.full(len(features), _PENALTY))
+        if np.abs(coefficients - before).max() < _TOLERANCE:
+            break
+    return coefficients
+
+
+def _moments(rows: DataFrame, values: list[Column], weight: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted means and covariances of the values."""
+    terms = [F.lit(1.0), *values]
+    firsts, seconds = np.triu_indices(len(terms))
+    sums = rows.agg(*(F.sum(weight * terms[first] * terms[second]) for first, second in zip(firsts, seconds))).first()
+    if None in tuple(sums):
+        raise ValueError("There are no examples to fit a model to")
+    products = np.empty((len(terms), len(terms)))
+    products[firsts, seconds] = products[seconds, firsts] = np.array(sums) / sums[0]
+    means = products[0, 1:]
+    covariances = products[1:, 1:] - np.outer(means, means)
+    # What is left of a constant column is rounding error.
+    varies = np.diag(covariances) > 1e-12 * means**2
+    return means, covariances * np.outer(varies, varies)
+
+
+def _solve(means: np.ndarray, covariances: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """The intercept and weights that best explain the last value by the others."""
+    weights = np.linalg.lstsq(covariances[:-1, :-1] + np.diag(penalties), covariances[:-1, -1], rcond=None)[0]
+    return np.append(means[-1] - means[:-1] @ weights, weights)
