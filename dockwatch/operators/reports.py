@@ -29,16 +29,18 @@ ROLLING_SPANS = {"24h": 24, "7d": HOURS_PER_WEEK}
 
 def daily_station_summary(hours: DataFrame) -> DataFrame:
     """Each station's whole day, last hour included: extremes, peak hour, and hours empty or full."""
-    hour = hour_of_day("updated_at")
+    # With a plain number for each hour Spark can use a hash table. A struct would make it sort every row.
+    bikes_by_hour = F.array(*(F.max(F.when(F.col("hour") == hour, F.col("bikes"))) for hour in range(24)))
     return (
         observed_hours(hours)
+        .withColumn("hour", hour_of_day("updated_at"))
         .groupBy(*STATION, day_of("updated_at").alias("report_day"))
         .agg(
             F.count("*").alias("hours_seen"),
             F.avg("bikes").alias("avg_bikes"),
             F.min("bikes").alias("min_bikes"),
             F.max("bikes").alias("max_bikes"),
-            F.max_by(hour, F.struct("bikes", -hour)).alias("peak_hour"),
+            (F.array_position(bikes_by_hour, F.max("bikes")) - 1).cast("int").alias("peak_hour"),
             F.avg(F.when(has_occupancy(), occupancy_rate())).alias("avg_occupancy_rate"),
             F.count_if(is_empty()).alias("empty_hours"),
             F.count_if(has_occupancy() & (F.col("bikes") >= F.col("capacity"))).alias("full_hours"),

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Spark decides on a broadcast by file size, and these tables take about a byte per row on disk.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # For the same reason, the usual 128 MB of files would give one task tens of millions of rows.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # A task that writes a few day or batch folders keeps a file open for each, instead of sorting all its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "5",
     # One city can hold a third of all rows. Split its join partitions even at a shuffle's cost.

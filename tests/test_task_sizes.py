@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dockwatch.operators.activity import empty_full_episodes
 from dockwatch.operators.clocks import in_utc
 from dockwatch.operators.history import repair_report
+from dockwatch.operators.reports import daily_station_summary
 from dockwatch.operators.skew import ROWS_PER_TASK_SETTING
 from dockwatch.schemas import STATION_HOURS
 from tests.support.rows import assert_rows, tuples
@@ -102,3 +103,11 @@ def test_a_long_reading_log_is_searched_for_episodes_in_many_small_tasks(spark,
     empty = {"bikes": F.lit(0), "seq": F.col("station_id").cast("long"), "polled_at": F.col("updated_at")}
     sizes = task_sizes(empty_full_episodes(one_city(spark, 4000, 1).withColumns(empty)))
     assert sum(sizes) == 4000 and max(sizes) <= 200
+
+
+def test_the_daily_summary_finds_the_earliest_peak_without_sorting(spark):
+    hours_in = F.unix_seconds("updated_at") / 3600
+    hours = one_city(spark, 1, 72).withColumn("bikes", F.when(hours_in.isin(5, 17, 47), -1.0).otherwise(-2.0))
+    summary = daily_station_summary(hours)
+    assert "Sort" not in summary._jdf.queryExecution().executedPlan().toString()
+    assert [peak for _, peak in tuples(summary, "report_day", "peak_hour")] == [5, 23, 0]
