@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 REPEAT_WINDOW_WORDS = 5
 
+# The lower-case letters of Latin-1. Spelled out in a pattern they are one table lookup, which ranges aren't.
+_COMMON_LETTERS = "".join(filter(str.islower, map(chr, range(256))))
+
 MEASUREMENTS = (
     "n_words",
     "word_chars",
@@ -89,65 +92,99 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a window that the text holds twice or more. Equal windows meet by sorting."""
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, by doubling the span of the words' hashes. There are none unless there are two."""
+
+    def widened(hashes: Column, step: int, span: int) -> Column:
+        def with_later(each: Column) -> Column:
+            later = F.slice(each, step + 1, F.size(each))
+            return F.zip_with(each, later, lambda left, right: F.shiftleft(left, span).bitwiseXOR(right))
+
+        return _let(hashes, with_later)
+
+    hashes, span = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while span < REPEAT_WINDOW_WORDS:
+        step = min(span, REPEAT_WINDOW_WORDS - span)
+        hashes, span = widened(hashes, step, span), span + step
+    count = F.size(words) - (span - 1)
+    return F.slice(hashes, 1, F.when(count > 1, count).otherwise(0))
+
+
+def _words_in_repeated_windows(words: Column, hashes: Column) -> Column:
+    """How many words lie in a window that the text holds twice or more.
+
+    Equal windows meet by sorting: first by their hashes, and those that share a hash then by their words.
+    """
     width = REPEAT_WINDOW_WORDS
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, index: F.least(F.lit(width), F.get(starts, index + 1) - start))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, index - 1)["window"], F.get(ordered, index + 1)["window"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        in_repeats = _let(_let(F.sort_array(entries), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
-
-    firsts = F.sequence(F.lit(0), F.size(words) - width)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", *(words[first + step] for step in range(width))))
-    return F.when(F.size(words) > width, _let(windows, count)).otherwise(0)
-
-
-def _measure(text: Column) -> Column:
-    """A struct of all :data:`MEASUREMENTS` of a text that isn't null."""
-
-    def of_parts(parts: Column) -> Column:
-        words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
-        word_chars = F.length(F.concat_ws("", words))
-        values = {
-            "n_words": F.size(words),
-            "word_chars": word_chars,
-            "n_symbols": F.regexp_count(unusual, F.lit(r"[#*$%&|<>]")),
-            "n_lines": F.size(lines),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _let(words, _words_in_repeated_windows),
-            "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_letters": word_chars - F.regexp_count(unusual, F.lit(r"[^\p{L}\p{M}]")),
-            "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
-        }
-        return F.struct(*(values[name].cast("long").alias(name) for name in MEASUREMENTS))
-
-    # Splitting at one plain character avoids the regular expression engine.
-    spaced = reduce(lambda result, blank: F.replace(result, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", text)
-    parts = F.struct(
-        F.array_remove(F.split(spaced, " "), "").alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
-        F.regexp_replace(text, r"[a-z\x20\t\n\x0B\f\r]+", "").alias("unusual"),
+    def with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def twins(ordered: Column) -> Column:
+            def has_twin(entry: Column, index: Column) -> Column:
+                return (key(entry) == key(F.get(ordered, index - 1))) | (key(entry) == key(F.get(ordered, index + 1)))
+
+            return F.filter(ordered, has_twin)
+
+        return _let(F.sort_array(entries), twins)
+
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, width), " ").alias("window"), start.alias("start"))
+
+    packed = F.transform(hashes, lambda value, start: F.shiftleft(value, 32) + start)
+    suspects = F.transform(with_twins(packed, lambda entry: F.shiftright(entry, 32)), spelled_out)
+    return _let(F.sort_array(with_twins(suspects, lambda entry: entry["window"])["start"]), covered)
+
+
+def _measure(documents: DataFrame, text: Column) -> DataFrame:
+    """Add all :data:`MEASUREMENTS` of a text that isn't null.
+
+    The parts of a text are columns of their own: Spark compiles those, but interprets everything inside a lambda.
+    """
+    helpers = [f"_rule_{name}" for name in ("words", "lines", "unusual", "chars", "hashes", "repeats", "measured")]
+    words, lines, unusual, word_chars, hashes, may_repeat, measured = map(F.col, helpers)
+    # Splitting at one plain character avoids the regular expression engine. Few texts have the rarer blanks.
+    spaced = reduce(lambda result, blank: F.replace(result, F.lit(blank), F.lit(" ")), "\t\v\f\r", text)
+    spaced = F.replace(F.when(unusual.rlike(r"\s"), spaced).otherwise(text), F.lit("\n"), F.lit(" "))
+    parts = {
+        "_rule_words": F.array_remove(F.split(spaced, " "), ""),
+        "_rule_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
+    }
+    values = {
+        "n_words": F.size(words),
+        "word_chars": word_chars,
+        "n_symbols": F.regexp_count(unusual, F.lit(r"[#*$%&|<>]")),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": F.when(may_repeat, _words_in_repeated_windows(words, hashes)).otherwise(0),
+        "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_letters": word_chars - F.regexp_count(unusual, F.lit(r"[^\p{L}\p{M}\s]")),
+        "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+    }
+    without_common = F.regexp_replace(text, rf"[{_COMMON_LETTERS}\x20\n]+", "")
+    return (
+        # Without a generator in front, Spark would measure a local table on one thread while it plans the query.
+        documents.withColumn("_rule_unusual", F.explode(F.array(without_common)))
+        .withColumns(parts)
+        .withColumn("_rule_chars", F.length(F.concat_ws("", words)))
+        .withColumn("_rule_hashes", _let(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes))
+        .withColumn("_rule_repeats", F.size(F.array_distinct(hashes)) < F.size(hashes))
+        .withColumn("_rule_measured", F.struct(*(values[name].cast("long").alias(name) for name in MEASUREMENTS)))
+        .drop(*MEASUREMENTS)
+        # As a generator's output the measurements are computed once: filters on them can't be pushed below it.
+        .select("*", F.inline(F.array(measured)))
+        .drop(*helpers)
     )
-    return _let(parts, of_parts)
 
 
 def rule_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add the :data:`MEASUREMENTS` of each whole text and ``failed_rules``, with one bit per failed rule."""
     flags = (F.when(F.expr(rule.fails_if), 1 << rule.bit).otherwise(0).cast("long") for rule in RULES)
-    # As a generator's output the measurements are computed once: filters on them can't be pushed below it.
-    measured = F.inline(F.array(_measure(F.coalesce(F.col(text), F.lit("")))))
-    return documents.drop(*MEASUREMENTS).select("*", measured).withColumn("failed_rules", reduce(operator.add, flags))
+    measured = _measure(documents, F.coalesce(F.col(text), F.lit("")))
+    return measured.withColumn("failed_rules", reduce(operator.add, flags))
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:

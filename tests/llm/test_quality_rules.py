@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from dockwatch.llm import quality_rules, queries, sql
 from dockwatch.llm.quality_rules import POLICIES, RULES, mask_of
 from tests.llm.support import ODD_TEXTS, assert_matches, documents, prose, stored, with_clashing_columns, write_corpus
@@ -77,3 +79,28 @@ def test_the_standard_policy_agrees_with_the_labels_of_the_sample(spark, sample)
     good = [verdicts[doc_id][1] for doc_id, quality in labels if quality == 1 and not verdicts[doc_id][0]]
     bad = [verdicts[doc_id][1] for doc_id, quality in labels if quality == 0]
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.3 * len(bad)
+
+
+def test_texts_are_split_and_counted_outside_lambdas_where_spark_compiles_the_work(spark):
+    def inside_lambdas(node):
+        if node.nodeName() == "ArrayTransform":
+            return node.sql()
+        return "".join(inside_lambdas(node.children().apply(number)) for number in range(node.children().size()))
+
+    texts = ["a, b c d e x a ,b c d e", "{a} , null , b y {a} , null , b"]
+    ledger = quality_rules.rule_ledger(documents(spark, enumerate(texts)).repartition(1))
+    step, interpreted = ledger._jdf.queryExecution().optimizedPlan(), ""
+    while step.children().size():
+        interpreted += "".join(inside_lambdas(step.expressions().apply(n)) for n in range(step.expressions().size()))
+        step = step.children().head()
+    assert not re.search("split|concat_ws|arrays_zip|array_distinct", interpreted)
+    assert tuples(ledger, "doc_id", "n_repeat_words") == [(0, 0), (1, 10)]
+
+
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    hashes = quality_rules._window_hashes
+    monkeypatch.setattr(quality_rules, "_window_hashes", lambda words: F.transform(hashes(words), lambda one: one % 2))
+    texts = ["a b c d e f x a\tb\vc\fd\re\nf", CLEAN, "ab c d e f x a bc d e f"]
+    ledger = quality_rules.rule_ledger(documents(spark, enumerate(texts)))
+    assert tuples(ledger, "doc_id", "n_repeat_words") == [(0, 12), (1, 0), (2, 0)]
+    assert tuples(ledger.where("doc_id = 0"), "n_words", "n_letters") == [(13, 13)]
