@@ -22,7 +22,9 @@ def seeding_range(now: datetime) -> tuple[datetime, datetime]:
 
 def seed_history(responses: DataFrame, hourly: Table, start: datetime, end: datetime, seed: int = 0) -> DataFrame:
     """Upsert and return placeholder hours for every GBFS station, to give a new deployment a history."""
-    placeholders = placeholder_hours(materialize(listed_stations(responses), "stations"), start, end, seed)
+    stations = materialize(listed_stations(responses), "stations")
+    # Spark takes exploded rows to be as few as the stations, and would broadcast them all in a later join.
+    placeholders = materialize(placeholder_hours(stations, start, end, seed), "placeholders")
     hourly.upsert(placeholders)
     return placeholders
 

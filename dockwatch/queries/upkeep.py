@@ -47,7 +47,9 @@ def seed_station_history(
     hourly = data.working_copy(STATION_HOURS)
     start, end = maintenance.seeding_range(now)
     seeded = maintenance.seed_history(data.read(schemas.FEED_RESPONSES), hourly, start, end, seed)
-    return hourly.read(start, end + timedelta.resolution).join(seeded, list(STATION_HOURS.keys), "left_semi")
+    stored = hourly.read(start, end + timedelta.resolution)
+    # A regular grid of keys takes almost no space on disk, so its file size is no guide to a broadcast.
+    return stored.join(seeded.hint("merge"), list(STATION_HOURS.keys), "left_semi")
 
 
 def hourly_history_repair(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,3 +109,7 @@ def test_a_ranking_is_cut_before_its_shuffle(plan):
 )
 def test_nothing_is_broadcast_crossed_or_funnelled_by_force(plan, name):
     assert not re.search(r"Broadcast|CartesianProduct|SinglePartition|BatchEvalPython", plan(name))
+
+
+def test_the_seeded_rows_are_read_back_without_broadcasting_them(spark, awkward):
+    assert "Broadcast" not in plan_of(all_queries()["seed_station_history"](spark, awkward))
