Move history to UTC without reshuffling its days

Symptom: hourly_history_to_utc shuffled 604 MB for 0.04 GB of input.
Evidence: All 12.8 million rows were shuffled by station to drop doubles that a sound table doesn't have (196 MB), then shuffled back into days to be written (198 MB).
Fix: Keep the rows grouped by day from read to write. Only days that can hold a double are deduplicated, and offsets too large to broadcast are joined in one shuffle by day and city.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1057 -> 780 s, shuffle 5.84 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.63 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 604 -> 126 MB; at 6 GB of input CPU 5129 -> 3504 s, shuffle 36.00 -> 13.67 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 10.08 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 606 -> 638 MB; with hot keys, at 1 GB of input CPU 1057 -> 814 s, shuffle 5.84 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.63 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 126 MB.

@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.functions.times import parse_offset_timestamp
+from dockwatch.functions.times import HOUR, day_number, hour_of_day, parse_offset_timestamp
 from dockwatch.operators import feeds
+from dockwatch.operators.city_days import CityDayTasks
 from dockwatch.operators.keyed import last_per_key
-from dockwatch.operators.skew import tasks_for
+from dockwatch.operators.skew import fits_broadcast, tasks_for
 from dockwatch.schemas import STATION, UTC_HOURS
 from dockwatch.scratch import materialize
 
@@ -28,7 +29,8 @@ def stated_offsets(responses: DataFrame, registry: DataFrame) -> DataFrame:
 def in_utc(hours: DataFrame, offsets: DataFrame) -> DataFrame:
     """Move the rows of ``UTC_HOURS`` that have no ``offset_minutes`` yet, and record in them by how much.
 
-    A row that a stopped run left at both its old and its new time ends up once.
+    A row that a stopped run left at both its old and its new time ends up once. Rows that come
+    grouped by day, as from a table's day folders, are still grouped by day afterwards.
     """
     unmoved, offset = F.col("offset_minutes").isNull(), F.coalesce("stated", F.lit(0))
     columns = {
@@ -36,7 +38,43 @@ def in_utc(hours: DataFrame, offsets: DataFrame) -> DataFrame:
         "offset_minutes": F.coalesce("offset_minutes", offset),
         "moved_now": unmoved,
     }
-    moved = hours.join(materialize(offsets.toDF("city", "stated"), "offsets"), "city", "left").withColumns(columns)
-    # Left in the partitions of a join by city, a whole city would be deduplicated in one task.
-    by_station = moved.repartition(tasks_for(hours.sparkSession, hours.count()), *STATION)
-    return last_per_key(by_station, UTC_HOURS.keys, ["moved_now"]).drop("moved_now")
+    dated = hours.withColumn("day", F.coalesce(day_number("updated_at"), F.lit(0)))
+    sizes = materialize(_city_day_sizes(dated), "city-days")
+    moved = _with_offsets(dated, materialize(offsets.toDF("city", "stated"), "offsets"), sizes).withColumns(columns)
+    doubtful_days = _days_with_doubles(sizes)
+    doubtful = F.col("day").isin(list(doubtful_days))
+    by_station = moved.where(doubtful).repartition(tasks_for(hours.sparkSession, sum(doubtful_days.values())), *STATION)
+    settled = last_per_key(by_station, UTC_HOURS.keys, ["moved_now"]).hint("rebalance", "day")
+    return settled.unionByName(moved.where(~doubtful)).drop("day", "moved_now")
+
+
+def _city_day_sizes(dated: DataFrame) -> DataFrame:
+    """Per city and day, the number of ``rows``, of ``distinct_keys`` that have a time, and of ``moved`` rows."""
+    # Rows that are equally far past the hour differ only in their hour of the day. A flag for each of
+    # the 24 counts them exactly before the shuffle, where count_distinct would shuffle every row.
+    past_the_hour = F.pmod(F.unix_micros("updated_at"), HOUR * 1_000_000)
+    hours_seen = F.coalesce(F.bit_count(F.bit_or(F.expr("shiftleft(1, hour)"))), F.lit(0))
+    counts = {"rows": F.count("*"), "distinct_keys": hours_seen, "moved": F.count("offset_minutes")}
+    return (
+        dated.withColumn("hour", hour_of_day("updated_at"))
+        .groupBy(*STATION, "day", past_the_hour)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy("city", "day")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+
+
+def _days_with_doubles(sizes: DataFrame) -> dict[int, int]:
+    """The row count of each day whose rows may share a key once moved. In a partly moved table, any day's may."""
+    days = sizes.groupBy("day").agg(*(F.sum(name).alias(name) for name in ("rows", "distinct_keys", "moved"))).collect()
+    partly_moved = 0 < sum(day.moved for day in days) < sum(day.rows for day in days)
+    return {day.day: day.rows for day in days if partly_moved or day.distinct_keys < day.rows}
+
+
+def _with_offsets(dated: DataFrame, offsets: DataFrame, sizes: DataFrame) -> DataFrame:
+    if fits_broadcast(offsets):
+        return dated.join(offsets, "city", "left")
+    # A shuffle by city alone would give one task a whole city, and every task all days.
+    tasks = CityDayTasks(sizes)
+    daily_offsets = tasks.copy(sizes.select("city", "day").join(offsets, "city"))
+    return tasks.deal(dated).join(daily_offsets.hint("shuffle_hash"), ["city", "day", "task"], "left").drop("task")

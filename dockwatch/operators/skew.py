@@ -31,6 +31,12 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(ceil(row_count / share), spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark finds the rows small enough to broadcast, so that a join won't shuffle its other side."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys with more than ``limit`` rows and the ``parts`` each needs, or None if there are none.
 

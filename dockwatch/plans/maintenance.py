@@ -57,4 +57,4 @@ def archive_history(live: Table, archive: Table, run_date: date, keep_days: int
 def move_history_to_utc(responses: DataFrame, registry: DataFrame, hourly: Table) -> None:
     """Move a ``UTC_HOURS`` table from each city's clock to UTC. Rows record their offset, so none moves twice."""
     hourly.compact()
-    hourly.replace(in_utc(hourly.read(), stated_offsets(responses, registry)))
+    hourly.replace(in_utc(hourly.read(), stated_offsets(responses, registry)), grouped_by_day=True)

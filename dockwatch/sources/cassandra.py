@@ -28,7 +28,7 @@ class CassandraTable(Table):
     def upsert(self, rows: DataFrame) -> None:
         self.spec.conform(rows).write.save(format=self.FORMAT, mode="append", **self.options)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, grouped_by_day: bool = False) -> None:
         options = self.options | {"confirm.truncate": "true"}
         with staged(self.spec.conform(rows)) as computed:
             computed.write.save(format=self.FORMAT, mode="overwrite", **options)

@@ -14,6 +14,7 @@ from dockwatch.functions.times import as_utc, day_of
 from dockwatch.operators.keyed import overlay
 from dockwatch.schemas import TableSpec
 from dockwatch.scratch import staged
+from dockwatch.session import temporary_setting
 from dockwatch.sources.changes import ChangeSets
 from dockwatch.sources.tables import Bound, Table
 
@@ -22,6 +23,10 @@ logger = logging.getLogger(__name__)
 # A month of days hashed into fewer buckets than this loads the writing tasks unevenly.
 _MIN_DAY_BUCKETS = 64
 
+# A task reads up to four day files, whose rows may move to the day before or after. It sorts its rows
+# unless it may keep a file open for each of these days.
+_OPEN_DAY_FILES = 16
+
 
 class ParquetTable(Table):
     """A Parquet folder with one partition per day, or a single partition if it has no time column.
@@ -76,9 +81,9 @@ class ParquetTable(Table):
             self._merge(self._changes.read(pending))
             self._changes.retire(pending)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, grouped_by_day: bool = False) -> None:
         self.compact()
-        self._overwrite(self.spec.conform(rows), emptying={name.partition("=")[2] for name in self._entries()})
+        self._overwrite(self.spec.conform(rows), self._stored_partitions(), grouped_by_day)
 
     def supersede(self, old: DataFrame, new: DataFrame) -> None:
         self.compact()
@@ -123,6 +128,9 @@ class ParquetTable(Table):
     def _entries(self) -> list[str]:
         return files.list_data(self.spark, self.path)
 
+    def _stored_partitions(self) -> set[str]:
+        return {name.partition("=")[2] for name in self._entries()}
+
     def _is_partitioned(self) -> bool:
         return all(name.startswith(f"{self._partition}=") for name in self._entries())
 
@@ -144,24 +152,33 @@ class ParquetTable(Table):
             rows = overlay(stored, rows, self.spec.keys, self.spec.time_column)
         self._overwrite(rows)
 
-    def _overwrite(self, rows: DataFrame, emptying: set[str] | None = None) -> None:
+    def _overwrite(self, rows: DataFrame, emptying: set[str] | None = None, grouped_by_day: bool = False) -> None:
         """Make the rows the whole content of their partitions, and empty those in ``emptying`` that get none."""
         if not self._entries():
             self._write(rows)
             return
-        rows.write.mode("overwrite").parquet(self._staged)
+        if grouped_by_day:
+            self._stage_in_day_folders(rows)
+        else:
+            rows.write.mode("overwrite").parquet(self._staged)
         files.make_marker(self.spark, f"{self._staged}/_PENDING")
         self._apply_staged()
         if emptying:
             self._empty(emptying - self._partitions_of(self._files(self._staged)))
 
+    def _stage_in_day_folders(self, rows: DataFrame) -> None:
+        writer = rows.withColumn(self._partition, self._partition_value()).write.partitionBy(self._partition)
+        with temporary_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_DAY_FILES):
+            writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self._staged)
+
     def _apply_staged(self) -> None:
         self._write(self._files(self._staged))
         files.move(self.spark, f"{self._staged}/_PENDING", f"{self._staged}/_APPLIED")
 
     def _write(self, rows: DataFrame) -> None:
+        from_day_folders = self._partition in rows.columns
         rows = rows.select(*self.spec.columns, self._partition_value().alias(self._partition))
-        if self.spec.time_column:
+        if self.spec.time_column and not from_day_folders:
             buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_DAY_BUCKETS)
             # Unlike a repartition, this splits a large day over many tasks.
             rows = rows.hint("rebalance", buckets, self._partition)

@@ -33,8 +33,11 @@ class Table(ABC):
         """Add rows. Each wholly replaces the stored row with its key; other rows stay."""
 
     @abstractmethod
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole content. The old content stays if they can't be computed."""
+    def replace(self, rows: DataFrame, grouped_by_day: bool = False) -> None:
+        """Make the rows the whole content. The old content stays if they can't be computed.
+
+        ``grouped_by_day`` says that each task holds only a few days, so the rows needn't be shuffled into days.
+        """
 
     def upsert_increment(self, rows: DataFrame) -> None:
         """:meth:`upsert` for the small, frequent writes of a stream."""
