@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from dockwatch.functions.times import day_number
 _CYCLE_DAYS = 64
 _CELLS_PER_DAY = 1 << 14
 
+# At most about this many keys are broadcast as they are. They take less room than all the cells would.
+_BROADCAST_KEYS = 1 << 16
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's last row in ``order``, whole and with its nulls.
@@ -42,6 +46,35 @@ def overlay(stored: DataFrame, updates: DataFrame, keys: Sequence[str], time_col
     return near.join(updated, list(keys), "left_anti").unionByName(clear).unionByName(updates)
 
 
+def overlay_days(stored: DataFrame, updates: DataFrame, updated_keys: DataFrame, time_column: str) -> DataFrame:
+    """:func:`overlay` for rows in ``day`` folders, without reading them once for the near and once for the clear rows.
+
+    A stream changes much of the newest days, and a few keys of older ones. Those few are broadcast,
+    so that only the busy days are left to :func:`overlay`. ``updated_keys`` may list a key several times.
+    """
+    keys, day = updated_keys.columns, day_number(time_column)
+    sizes = updated_keys.groupBy(day.alias("day")).agg(F.approx_count_distinct(F.xxhash64(*keys)).alias("size"))
+    busy = _busy_days(dict(sizes.dropna().collect()))
+
+    def is_busy(number: Column) -> Column:
+        return F.coalesce(number.isin(list(busy)), F.lit(False))
+
+    in_busy_folder = is_busy(F.unix_date("day"))
+    few_keys = F.broadcast(updated_keys.where(~is_busy(day)).distinct())
+    kept = stored.where(~in_busy_folder).drop("day").join(few_keys, keys, "left_anti")
+    # More keys than cells leave too few of a day's rows clear to pay for a second read.
+    cells_help = min(busy.values(), default=0) <= _CELLS_PER_DAY
+    merged = overlay(stored.where(in_busy_folder).drop("day"), updates, keys, time_column if cells_help else None)
+    return merged.unionByName(kept)
+
+
+def _busy_days(sizes: dict[int, int]) -> dict[int, int]:
+    """The days with more keys than cells, and those that no longer fit the broadcast after all quieter days."""
+    days = sorted(sizes, key=sizes.get)
+    totals = dict(zip(days, accumulate(sizes[day] for day in days)))
+    return {day: size for day, size in sizes.items() if size > _CELLS_PER_DAY or totals[day] > _BROADCAST_KEYS}
+
+
 def with_keys_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], time_column: str | None) -> DataFrame:
     """The stored rows whose key is wanted. The ``time_column`` saves shuffling as in :func:`overlay`."""
     near = _join_cells(stored, wanted, keys, time_column, "left_semi") if time_column in keys else stored

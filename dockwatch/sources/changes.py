@@ -37,13 +37,20 @@ class ChangeSets:
 
     def read(self, versions: list[int]) -> DataFrame:
         """The newest row of each key in the given versions."""
-        rows = self._spark.read.schema(self._spec.schema).parquet(*map(self._path, versions))
+        rows = self._scan(versions)
         return (last_per_key(rows, self._spec.keys, ["version"]) if len(versions) > 1 else rows).drop("version")
 
+    def keys(self, versions: list[int]) -> DataFrame:
+        """The key columns of the given versions. A key is listed once for each version that changes it."""
+        return self._scan(versions).select(*self._spec.keys)
+
     def retire(self, versions: list[int]) -> None:
         """Record that the day folders now hold the versions. Oldest first, so a stop never revives an old row."""
         for path in map(self._path, versions):
             files.move(self._spark, f"{path}/_PENDING", f"{path}/_MERGED")
 
+    def _scan(self, versions: list[int]) -> DataFrame:
+        return self._spark.read.schema(self._spec.schema).parquet(*map(self._path, versions))
+
     def _path(self, version: int) -> str:
         return f"{self._folder}/version={version}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockwatch import files
 from dockwatch.functions.times import as_utc, day_of
-from dockwatch.operators.keyed import overlay
+from dockwatch.operators.keyed import overlay, overlay_days
 from dockwatch.schemas import TableSpec
 from dockwatch.scratch import staged
 from dockwatch.session import temporary_setting
@@ -60,7 +60,7 @@ class ParquetTable(Table):
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with these, read without opening other days."""
-        return self._with_changes(self._scan(self._partitions_of(rows)) if self._entries() else self._scan())
+        return self._with_changes(self._folders(self._partitions_of(rows) if self._entries() else None))
 
     def upsert(self, rows: DataFrame) -> None:
         self.compact()
@@ -110,10 +110,13 @@ class ParquetTable(Table):
     # Reading
 
     def _scan(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        return self._folders(partitions).drop(self._partition)
+
+    def _folders(self, partitions: Iterable[str] | None) -> DataFrame:
         rows = self._files(self.path)
         if partitions is not None:
             rows = rows.where(F.col(self._partition).cast("string").isin(list(partitions)))
-        return rows.drop(self._partition)
+        return rows
 
     def _files(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(path)
@@ -122,6 +125,8 @@ class ParquetTable(Table):
         rows = stored.drop(self._partition)
         if pending := self._changes.pending():
             changes = self._changes.read(pending)
+            if "day" in stored.columns and self.spec.time_column in self.spec.keys:
+                return overlay_days(stored, changes, self._changes.keys(pending), self.spec.time_column)
             return overlay(rows, changes, self.spec.keys, self.spec.time_column) if self._entries() else changes
         return rows
 
