Join past hours to baselines and weather in one shuffle

Symptom: prediction_backtest shuffled 412 MB for 0.04 GB of input.
Evidence: The hourly rows were shuffled by station and day to meet their baselines (183 MB), then again by city and hour to meet the weather (166 MB).
Fix: Deal the hours of days that have a baseline, the baselines and the weather to the same tasks by day and city, and run both joins there. Tasks grow in number with the rows, and a large city is split by station.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 470 -> 437 s, shuffle 5.17 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.76 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 508 -> 151 MB; at 6 GB of input CPU 2442 -> 1610 s, shuffle 32.39 -> 12.00 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 4.93 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 508 -> 268 MB; with hot keys, at 1 GB of input CPU 544 -> 402 s, shuffle 5.17 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.76 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 508 -> 151 MB.

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from dockwatch.functions.measures import RAIN_THRESHOLD, has_occupancy, occupancy_rate
 from dockwatch.functions.times import day_number, day_of, hour_number, hour_of_day, instant
 from dockwatch.operators.availability import daily_occupancy
+from dockwatch.operators.city_days import CityDayTasks
 from dockwatch.operators.history import lag_exactly, observed_hours
 from dockwatch.schemas import STATION
+from dockwatch.scratch import materialize
 
 # The baseline is the same weekday one week earlier.
 BASELINE_DAYS_BACK = 7
@@ -68,19 +70,32 @@ def predict_by_hour_of_day(hours: DataFrame, weather: DataFrame, rule: RainRule
     return rule.apply(paired.select(*STATION, "forecast_at", "proba_rain", "samples", "baseline"))
 
 
-def with_rain(rows: DataFrame, weather_history: DataFrame, how: str = "inner", at: str = "updated_at") -> DataFrame:
-    """Add the ``proba_rain`` that was forecast for each row's city and time."""
-    return rows.join(weather_history.withColumnRenamed("forecast_at", at), ["city", at], how)
+def with_rain(
+    rows: DataFrame, weather_history: DataFrame, how: str = "inner", at: str = "updated_at", also_on: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ``proba_rain`` that was forecast for each row's city and time. ``also_on`` are further join keys."""
+    return rows.join(weather_history.withColumnRenamed("forecast_at", at), ["city", at, *also_on], how)
 
 
 def past_cases(hours: DataFrame, weather_history: DataFrame) -> DataFrame:
-    """Every past hour that the rule could have predicted: ``bikes``, ``baseline`` and ``proba_rain``."""
+    """Every past hour that the rule could have predicted: ``bikes``, ``baseline`` and ``proba_rain``.
+
+    The hours are shuffled once, by city and day, and meet both their baselines and their weather there.
+    """
     known = hours.where(F.col("bikes").isNotNull())
-    baselines = daily_occupancy(known).select(
+    daily = materialize(daily_occupancy(known).drop("avg_occupancy_rate"), "station-days")
+    baselines = daily.select(
         *STATION, (F.col("day") + BASELINE_DAYS_BACK).alias("day"), F.col("avg_bikes").alias("baseline")
     )
-    dated = known.select(*STATION, "updated_at", "bikes", day_number("updated_at").alias("day"))
-    return with_rain(dated.join(baselines, [*STATION, "day"]).drop("day"), weather_history)
+    predictable = F.col("day").isin([day for (day,) in baselines.select("day").distinct().collect()])
+    dated = known.select(*STATION, "updated_at", "bikes", day_number("updated_at").alias("day")).where(predictable)
+    weather = weather_history.withColumn("day", day_number("forecast_at")).where(predictable)
+
+    # Both tables count towards a task's share, which bounds the baselines and forecasts that it has to hash.
+    counts = daily.select("city", "day", "hourly_rows").union(weather.select("city", "day", F.lit(1)))
+    tasks = CityDayTasks(counts.groupBy("city", "day").agg(F.sum("hourly_rows").alias("rows")))
+    cases = tasks.deal(dated).join(tasks.deal(baselines).hint("shuffle_hash"), [*STATION, "day", "task"])
+    return with_rain(cases, tasks.copy(weather).hint("shuffle_hash"), also_on=["day", "task"]).drop("day", "task")
 
 
 def backtest(cases: DataFrame, rule: RainRule = RainRule()) -> DataFrame:
